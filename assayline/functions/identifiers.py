@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 def valid_isin_sql(value: str) -> str:
     """SQL that is true for an ISO 6166 identifier with the right check digit, and otherwise false.
 
-    Letters stand for the numbers 10 to 35, and the resulting digits must pass the Luhn test. Nested
-    ``replace`` calls stay inside generated code and take half the time of a lambda over the characters.
+    Letters stand for the numbers 10 to 35, and the resulting digits must pass the Luhn test. Most ISINs
+    have letters only in the country code. For the rest, nested ``replace`` calls stay inside generated code
+    and take half the time of a lambda over the characters.
     """
+    country = ", ".join(f"string(ascii(substr({value}, {place})) - ascii('A') + 10)" for place in (1, 2))
     digits = value
     for number, letter in enumerate(ascii_uppercase, start=10):
         digits = f"replace({digits}, '{letter}', '{number}')"
-    return rf"coalesce({value} RLIKE r'\A[A-Z]{{2}}[A-Z0-9]{{9}}[0-9]\z' AND luhn_check({digits}), false)"
+    return rf"""CASE WHEN {value} RLIKE r'\A[A-Z]{{2}}\d{{10}}\z' THEN luhn_check(concat({country}, substr({value}, 3)))
+                     WHEN {value} RLIKE r'\A[A-Z]{{2}}[A-Z\d]{{9}}\d\z' THEN luhn_check({digits})
+                     ELSE false END"""
 
 
 def valid_currency_sql(value: str) -> str:

@@ -20,6 +20,11 @@ def has_reference() -> Column:
     return F.expr("coalesce(source_ref != '', false)")
 
 
+def version() -> Column:
+    """A row's content as one struct, which is greatest for a record's latest version."""
+    return F.struct(*VERSION_ORDER)
+
+
 def latest_versions(silver: DataFrame, order: Sequence[str] = VERSION_ORDER, keep_unkeyed: bool = False) -> DataFrame:
     """Keep the greatest version of each record, so that a resend counts once, even an invalid one.
 
@@ -67,12 +72,17 @@ def quarantine(checked: DataFrame, refreshed_at: datetime) -> DataFrame:
     return failing(checked).withColumn("quarantined_at", F.lit(refreshed_at))
 
 
+def trust_rank() -> Column:
+    """A value that is smallest for an event's winner: most trusted source, then newest, then smallest reference."""
+    return F.expr(
+        """struct(priority IS NULL AS unranked, priority, received_ts IS NULL AS undated,
+                  -unix_micros(received_ts) AS age, source, source_ref)"""
+    )
+
+
 def winning_records(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
-    """The whole winning row of each event: most trusted source, then newest, then smallest reference."""
-    order = [F.asc_nulls_last("priority"), F.desc("received_ts"), F.asc("source"), F.asc("source_ref")]
-    if family.keep_unkeyed:
-        order += [F.desc(field) for field in EVENT_FIELDS]
-    return first_per_key(valid, family.event_key, order)
+    """The whole winning row of each event. Only unkeyed rows can tie in rank; their content then decides."""
+    return first_per_key(valid, family.event_key, [trust_rank(), *(EVENT_FIELDS if family.keep_unkeyed else ())])
 
 
 def golden_records(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:

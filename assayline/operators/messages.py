@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.config import DEPOSITARY
-from assayline.operators.mastering import check_latest, check_records, latest_versions, winning_records
+from assayline.operators.mastering import check_records, latest_versions, trust_rank, version
 from assayline.operators.rules import passing
-from assayline.operators.skew import first_per_key, look_up
+from assayline.operators.skew import hashed
 from assayline.operators.standardise import parse_messages, tagged_value
-from assayline.schemas import EVENT_KEY, LINEAGE_COLUMNS, RECORD_COLUMNS, VERSION_ORDER
+from assayline.schemas import EVENT_KEY, RECORD_KEY, VERSION_ORDER
 
 
 def merged_official_events(messages: DataFrame) -> DataFrame:
@@ -19,15 +19,16 @@ def merged_official_events(messages: DataFrame) -> DataFrame:
     The event key cannot tell a regular from a special dividend with the same ex-date; these references can.
     """
     records = parse_messages(messages, DEPOSITARY, tagged_value(":20C::COAF//").alias("official_ref"))
-    newest_first = [F.desc(column) for column in VERSION_ORDER]
-    per_reference = first_per_key(records.drop(*LINEAGE_COLUMNS), ["source_ref", "official_ref"], newest_first)
-    valid = passing(check_latest(per_reference.drop("official_ref"))).select(*RECORD_COLUMNS, "caev")
-
-    current = look_up(per_reference, valid, RECORD_COLUMNS, "inner")
-    events = current.groupBy(*EVENT_KEY).agg(
-        F.expr("sort_array(collect_set(official_ref) FILTER (WHERE official_ref != ''))").alias("official_refs"),
-        F.expr("min(gross_rate) FILTER (WHERE official_ref != '')").alias("min_rate"),
-        F.expr("max(gross_rate) FILTER (WHERE official_ref != '')").alias("max_rate"),
+    variants = records.groupBy(*hashed([*RECORD_KEY, "official_ref"])).agg(F.max(version()).alias("version"))
+    # Copies are merged by now, so the rows that tie for first place differ in their official reference.
+    newest_first = Window.partitionBy(*hashed(RECORD_KEY)).orderBy(F.desc("version"))
+    current = variants.drop("_hash").withColumn("place", F.rank().over(newest_first)).where("place = 1")
+
+    valid = passing(check_records(current.select(*RECORD_KEY, "official_ref", "version.*")))
+    events = valid.where("official_ref != ''").groupBy(*EVENT_KEY).agg(
+        F.sort_array(F.collect_set("official_ref")).alias("official_refs"),
+        F.min("gross_rate").alias("min_rate"),
+        F.max("gross_rate").alias("max_rate"),
     )
     return events.where("size(official_refs) > 1")
 
@@ -42,8 +43,8 @@ def cancelled_golden_events(messages: DataFrame, other_silver: DataFrame) -> Dat
 
     # As the last tie-break, the flag survives whenever any copy of the latest version carries it.
     valid = passing(check_records(latest_versions(silver, order=(*VERSION_ORDER, "cancels"))))
-    others = valid.groupBy(*EVENT_KEY).agg(F.expr("count(*) - 1").alias("other_valid_records"))
-    cancelled = winning_records(valid).where("cancels").join(others, list(EVENT_KEY))
-    return cancelled.selectExpr(
-        *EVENT_KEY, "source_ref", "gross_rate", "received_ts AS cancelled_at", "other_valid_records"
+    winner = F.expr("struct(cancels, source_ref, gross_rate, received_ts AS cancelled_at)")
+    events = valid.groupBy(*hashed(EVENT_KEY)).agg(
+        F.min_by(winner, trust_rank()).alias("winner"), F.expr("count(*) - 1").alias("other_valid_records")
     )
+    return events.where("winner.cancels").select(*EVENT_KEY, "winner.*", "other_valid_records").drop("cancels")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, SOURCES, EventFamily
 from assayline.functions.measures import names_where
-from assayline.operators.mastering import golden_records
-from assayline.operators.skew import look_up
+from assayline.operators.mastering import trust_rank
+from assayline.operators.skew import hashed, look_up
 from assayline.schemas import EVENT_FIELDS, EVENT_KEY
 
 REPORT_COLUMNS = ("source", "gross_rate", "currency")
@@ -70,9 +70,12 @@ def silent_sources(valid: DataFrame, sources: Sequence[str] = SOURCES) -> DataFr
 
 def field_disagreements(valid: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """One row per event and field in which some valid record differs from the golden record."""
-    disputed = valid.groupBy(*EVENT_KEY).agg(names_where({field: disagree([field]) for field in fields}).alias("fields"))
-    golden = golden_records(valid).select(*EVENT_KEY, _as_text(fields).alias("golden"))
-    disputes = golden.join(disputed.where("size(fields) > 0"), list(EVENT_KEY))
+    events = valid.groupBy(*hashed(EVENT_KEY)).agg(
+        F.min_by(F.struct(*fields), trust_rank()).alias("winner"),
+        names_where({field: disagree([field]) for field in fields}).alias("fields"),
+    )
+    disputes = events.where("size(fields) > 0").select(*EVENT_KEY, "fields", "winner.*")
+    disputes = disputes.select(*EVENT_KEY, "fields", _as_text(fields).alias("golden"))
 
     reports = look_up(valid.select(*EVENT_KEY, "source", *fields), disputes, EVENT_KEY, "inner")
     values = reports.select("*", _as_text(fields).alias("reported"), F.explode("fields").alias("field")).selectExpr(

@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from assayline.sources.folders import materialise
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def hashed(keys: Sequence[str]) -> list[Column | str]:
+    """Grouping columns led by their hash, so that sorts compare one number rather than look-alike strings."""
+    return [F.xxhash64(*keys).alias("_hash"), *keys]
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the first row of each key.
 
     Spark plans this filter as a group limit that also runs before the shuffle, so each task sends on at
-    most one row per key. The leading hash lets the sorts compare one number rather than look-alike strings.
+    most one row per key.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    window = Window.partitionBy(*hashed(keys)).orderBy(*order)
     return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
@@ -66,7 +71,7 @@ def with_predecessor(
         F.lag("last").over(across).alias("_row_before"),
     )
 
-    within = Window.partitionBy(F.xxhash64(*keys), "_slice", *keys).orderBy(*order)
+    within = Window.partitionBy(*hashed(["_slice", *keys])).orderBy(*order)
     numbered = sliced.withColumns({"position": F.row_number().over(within), "previous": F.lag(entry).over(within)})
     continued = {
         "position": F.expr("position + coalesce(_rows_before, 0)"),

@@ -38,7 +38,6 @@ def refresh_monitoring(
     datasets = replace(run, warehouse=dashboards).store_all(
         {
             "kpi": kpi,
-            "alert": stp_alert(kpi, (threshold,)).select("run_ts", "stp_pct", "threshold", "fired"),
             "failures_by_rule": run.read(FAILURES_TABLE),
             "source_conflicts": source_conflicts(valid),
             "golden_report": golden_report(run.read(ENRICHED_TABLE)),
@@ -46,6 +45,9 @@ def refresh_monitoring(
             "single_source_events": single_source_events(valid),
         }
     )
+    # The alert also depends on the threshold, so it is written anew even if this run was refreshed before.
+    verdict = stp_alert(kpi, (threshold,)).select("run_ts", "stp_pct", "threshold", "fired")
+    datasets["alert"] = dashboards.table("alert").write(verdict, run.number)
     alert = datasets["alert"].first()
     if alert.fired:
         notify(alert)

@@ -3,3 +3,25 @@
 A query that runs a job keeps the job's tables in a new folder below ``spark.checkpoint.dir`` for as long as
 the application lives. To keep them for good, run the job from :mod:`assayline.plans` on your own warehouse.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every named query: the public functions of this package's topic modules."""
+    topics = (module.name for module in pkgutil.iter_modules(__path__) if module.name not in ("context", "sql"))
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -15,13 +15,12 @@ from assayline.streaming.documents import route_arrivals
 
 def term_sheet_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered text and table elements of every HTML and plain-text term sheet."""
-    return list_elements(read_elements(Archive(spark, data_dir).read("term_sheet_files")))
+    return list_elements(_read(spark, data_dir))
 
 
 def term_sheet_label_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten terms per file, as the strings found behind their labels."""
-    documents = read_elements(Archive(spark, data_dir).read("term_sheet_files"))
-    return extract_by_label(documents).select("file_path", "terms.*")
+    return extract_by_label(_read(spark, data_dir)).select("file_path", "terms.*")
 
 
 def term_sheet_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +95,12 @@ def term_sheet_extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFr
     return evaluation.extraction_accuracy(_routed(spark, data_dir), Archive(spark, data_dir).read("term_labels"))
 
 
+def _read(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_elements(Archive(spark, data_dir).read_documents("term_sheet_files"))
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_elements(Archive(spark, data_dir).read("term_sheet_parses"))
+    return parsed_elements(Archive(spark, data_dir).read_documents("term_sheet_parses"))
 
 
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:

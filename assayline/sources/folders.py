@@ -32,6 +32,10 @@ class Folder:
         found = self._files.globStatus(self._hadoop_path(self.child(pattern))) or []
         return sorted(status.getPath().toString().removeprefix(self.child("")) for status in found)
 
+    def size(self) -> int:
+        """The number of bytes in all files below this folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self.child(name)))
         try:

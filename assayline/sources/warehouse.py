@@ -11,6 +11,7 @@ There must be only one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from assayline.session import concurrently
 from assayline.sources.archive import NO_FILE_IS_TOO_OLD
 from assayline.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 Audit = Callable[[str, DataFrame], None]
 
 _MARKER = "_committed"
@@ -112,8 +115,14 @@ class VersionedTable:
         if self._warehouse.audit:
             self._warehouse.audit(self.name, stored)
         self._folder.create_text(f"{attempt}/{_MARKER}", stored.schema.toDDL())
+        logger.info("committed version %d of %s", version, self.name)
         return stored
 
+    def expose(self, database: str) -> None:
+        """Point the catalog view ``<database>.<name>`` to the current version, for readers that use SQL."""
+        path = self._folder.child(self._committed()[self.versions()[-1]])
+        self._warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{self.name}` AS SELECT * FROM parquet.`{path}`")
+
     def _committed(self) -> dict[int, str]:
         """The folder of each complete version's last complete attempt."""
         markers = self._folder.glob(f"{self.name}/version=*/attempt=*/{_MARKER}")
