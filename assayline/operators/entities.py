@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.parsing import parse_json
 from assayline.operators.skew import first_per_key, look_up, with_predecessor
+from assayline.sources.folders import materialise
 
 _SUCCEEDED = "http_status = 200"
 _MATCH = "attributes struct<lei: string, entity: struct<legalName: struct<name: string>>>"
@@ -53,9 +54,10 @@ def lei_gaps(golden: DataFrame, responses: DataFrame) -> DataFrame:
     return gaps.select("isin", "reason", "requests", "last_request_ts", "golden_events").fillna(0, ["requests"])
 
 
-def lei_changes(responses: DataFrame) -> DataFrame:
-    """The successful responses whose LEI differs from that of the instrument's response before."""
-    answers = parse_responses(responses).select("request_id", "isin", "fetched_ts", "lei")
+def lei_changes(parsed: DataFrame) -> DataFrame:
+    """The parsed responses whose LEI differs from that of the instrument's response before."""
+    # Cutting rows into ranges reads them twice, which should not mean parsing the JSON twice.
+    answers = materialise(parsed.select("request_id", "isin", "fetched_ts", "lei"), "answers")
     sequence = with_predecessor(answers, ["isin"], ["fetched_ts", "request_id", "lei"])
     return sequence.where("position > 1 AND NOT (lei <=> previous.lei)").selectExpr(
         "request_id",

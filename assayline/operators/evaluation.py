@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.text import ascii_lower, substitute
@@ -18,19 +18,14 @@ def ungrounded_terms(extractions: DataFrame, texts: DataFrame) -> DataFrame:
 
     All ten values are searched while the document is still one row, so its text is never repeated.
     """
-    searchable = texts.select("file_path", F.struct(ascii_lower(substitute("ts_text", "&amp;", "&")).alias("text")).alias("document"))
-    values = F.array(
-        *(F.expr(f"named_struct('field', '{term.extracted_as}', 'extracted_value', terms.{term.extracted_as})") for term in TERMS)
-    )
+    fields = (term.extracted_as for term in TERMS)
+    values = F.array(*(F.expr(f"struct('{field}' AS field, terms.{field} AS extracted_value)") for field in fields))
     answers = route_terms(extractions.withColumn("values", values)).select("file_path", "values", "route")
 
-    def is_ungrounded(value):
-        wanted = ascii_lower(F.trim(value["extracted_value"]))
-        return ~F.contains(F.coalesce("document.text", F.lit("")), wanted)
-
-    return answers.join(searchable, "file_path", "left").select(
-        "file_path", F.inline(F.filter("values", is_ungrounded)), F.expr("IF(document IS NULL, NULL, route)").alias("route")
-    )
+    text = F.coalesce(ascii_lower(substitute("ts_text", "&amp;", "&")), F.lit(""))
+    paired = answers.join(texts.select("file_path", text.alias("text")), "file_path", "left")
+    route = F.expr("IF(text IS NULL, NULL, route)").alias("route")  # an answer without a document is not routed
+    return paired.select("file_path", F.inline(F.filter("values", _is_ungrounded)), route)
 
 
 def accuracy_by_field(found: DataFrame, labels: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -52,3 +47,8 @@ def extraction_accuracy(routed: DataFrame, labels: DataFrame) -> DataFrame:
     """Accuracy per route and term, which shows what automatic acceptance lets through."""
     code = F.nullif(F.regexp_replace("sspa_code", r"\D", ""), F.lit(""))
     return accuracy_by_field(routed.withColumn("sspa_code", code), labels, [term.name for term in TERMS], by=["route"])
+
+
+def _is_ungrounded(value: Column) -> Column:
+    """False for a blank value, which every text contains, and null for a null one."""
+    return ~F.contains(F.coalesce("text", F.lit("")), ascii_lower(F.trim(value["extracted_value"])))

@@ -57,8 +57,10 @@ def ask_model(requests: DataFrame, load_model: ModelLoader, tasks: int, batch_si
 
     Copies of a document cost one call. A request that the model cannot handle fails alone, not the job.
     """
-    distinct = requests.select("request_key", "request").dropDuplicates(["request_key"]).repartition(tasks, "request_key")
-    return distinct.mapInArrow(partial(_answer_all, load_model, batch_size), "request_key string, answer string, failure string")
+    distinct = requests.select("request_key", "request").dropDuplicates(["request_key"])
+    return distinct.repartition(tasks, "request_key").mapInArrow(
+        partial(_answer_all, load_model, batch_size), "request_key string, answer string, failure string"
+    )
 
 
 def to_parses(requests: DataFrame, answers: DataFrame) -> DataFrame:
@@ -84,7 +86,10 @@ def _keyed(requests: DataFrame) -> DataFrame:
     return requests.withColumn("request_key", F.sha2("request", 256))
 
 
-def _answer_all(load_model: ModelLoader, batch_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer_all(
+    load_model: ModelLoader, batch_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Answer one task's requests. The model is loaded for the first of them, so never for an empty task."""
     model = cache(load_model)
     for batch in batches:
         for start in range(0, batch.num_rows, batch_size):

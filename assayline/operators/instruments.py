@@ -9,6 +9,7 @@ from assayline.functions.identifiers import is_valid_isin
 from assayline.operators.rules import failing
 from assayline.operators.skew import look_up
 from assayline.schemas import EVENT_KEY, RECORD_KEY
+from assayline.sources.folders import materialise
 
 ISIN_LENGTH = 12
 
@@ -63,12 +64,14 @@ def isin_repair_candidates(checked: DataFrame, snapshots: DataFrame) -> DataFram
     """
     known = snapshots.select(F.upper(F.trim("isin")).alias("candidate_isin")).distinct()
     known = known.where(is_valid_isin("candidate_isin"))
-    suspects = failing(checked).where(f"array_contains(errors, 'ISIN_INVALID') AND length(isin) = {ISIN_LENGTH}")
+    quarantined = materialise(failing(checked).select(*RECORD_KEY, "isin", "errors"), "quarantined")
+    suspects = quarantined.where(f"array_contains(errors, 'ISIN_INVALID') AND length(isin) = {ISIN_LENGTH}")
 
     near = _remainders(suspects.select("isin").distinct(), "isin").join(
         _remainders(known, "candidate_isin"), ["remainder", "differing_position"]
     )
-    repairs = near.groupBy("isin").agg(F.collect_list(F.struct("candidate_isin", "differing_position")).alias("repairs"))
+    repair = F.struct("candidate_isin", "differing_position")
+    repairs = near.groupBy("isin").agg(F.collect_list(repair).alias("repairs"))
     return look_up(suspects, repairs, ["isin"], "inner").selectExpr(
         *RECORD_KEY, "isin", "inline(repairs)", "bigint(size(repairs)) AS candidates"
     )

@@ -4,31 +4,42 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hashing fixes the size of the model, however many documents and words there are.
+from assayline.sources.folders import materialise
+
+# Hashing bounds the size of the model, however many documents and words there are.
 WORD_BUCKETS = 2**14
-SMOOTHING = 0.03
+SIGNIFICANCE = 0.01
+SMOOTHING = 0.3
+
+_WORD = r"(?U)(?<![</])\b(?:\p{L}+|\d+)\b"  # neither tag names nor identifiers that mix letters and digits
 
 
 def train_product_model(texts: DataFrame, labels: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes on which words the labelled documents contain; None if there is nothing to learn from.
 
+    Most of a term sheet is boilerplate, so only words that a chi-squared test ties to the category are used.
     The fit only adds up whole numbers, so it gives the same model for any order and partitioning of rows.
     """
     examples = texts.where("ts_text != ''").join(labels.select("file_path", "sspa_code").dropna(), "file_path")
+    examples = materialise(examples.select("ts_text", "sspa_code"), "examples")
     if examples.isEmpty():
         return None
+    selector = UnivariateFeatureSelector(featuresCol="all_words", outputCol="telling_words", selectionMode="fpr")
     stages = [
         StringIndexer(inputCol="sspa_code", outputCol="label", stringOrderType="alphabetAsc"),
-        RegexTokenizer(inputCol="ts_text", outputCol="words", pattern=r"(?U)(?<![</])\b(?:\p{L}+|\d+)\b", gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=SMOOTHING),
+        RegexTokenizer(inputCol="ts_text", outputCol="words", pattern=_WORD, gaps=False),
+        HashingTF(inputCol="words", outputCol="all_words", numFeatures=WORD_BUCKETS, binary=True),
+        selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(SIGNIFICANCE),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    encoder = Pipeline(stages=stages).fit(examples)
+    features = "telling_words" if encoder.stages[-1].selectedFeatures else "all_words"
+    classifier = NaiveBayes(featuresCol=features, smoothing=SMOOTHING).fit(encoder.transform(examples))
+    return PipelineModel([*encoder.stages, classifier])
 
 
 def predict_products(texts: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -38,82 +38,74 @@ _DATE_FORMATS = {
     r"\d\d? (?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) \d{4}": "d MMM yyyy",
     r"\d\d? (?:jan|feb|mar|apr|jun|jul|aug|sep|oct|nov|dec)[a-z]+ \d{4}": "d MMMM yyyy",
 }
-_IDENTIFIER = r"[a-z]{2}[a-z0-9]{8,10}\d"
 _NUMBER = r"\d+(?:[.,]\d+)?"
-_TOKEN = "|".join([*_DATE_FORMATS, _NUMBER, r"\p{L}[\p{L}\d]*", "%"])
+_TOKEN = "|".join([r"\p{L}[\p{L}\d]*", *_DATE_FORMATS, _NUMBER, "%"])
+_KINDS = {"code": "[a-z]{3}", "number": _NUMBER, "identifier": r"[a-z]{2}[a-z\d]{8,10}\d", "day": r"\d.*"}
 _PASSAGE_END = r"\n|(?i:</(?:tr|p|h\d|li|div)>|<br\s*/?>)|[.;] +(?=\p{Lu}\p{Ll})"
 
 
 def find_candidates(files: DataFrame) -> DataFrame:
-    """One row per token that could be a term: its typed ``value``, ``kind``, ``place`` and ``contexts``."""
-    passages = files.select(
-        "file_path", F.posexplode(F.split(decode_utf8("file_bytes"), _PASSAGE_END)).alias("passage_no", "passage")
-    )
-    worded = passages.withColumn("tokens", F.regexp_extract_all(F.lower(remove_tags("passage", " ")), F.lit(_TOKEN), 0))
-    neighbours = {
-        "before": F.expr(f"slice(tokens, greatest(token_no - {CONTEXT_WORDS}, 0) + 1, least(token_no, {CONTEXT_WORDS}))"),
-        "after": F.expr("coalesce(get(tokens, token_no + 1), '$')"),
-    }
-    tokens = worded.select("file_path", "passage_no", "tokens", F.posexplode_outer("tokens").alias("token_no", "token"))
-    typed = tokens.withColumn("kind", _kind("token")).where("kind IS NOT NULL").withColumns(neighbours)
-    return typed.withColumn("before", F.regexp_replace(F.concat_ws(" ", F.lit("^"), "before"), r"\S*\d\S*", "#")).select(
-        "file_path",
-        "kind",
-        F.struct("passage_no", "token_no").alias("place"),
-        _value("token").alias("value"),
-        _contexts().alias("contexts"),
+    """One row per token that could be a term, with its ``kind``, its place and its weighted ``contexts``.
+
+    A context reaches no further than the token's own table row, line or sentence.
+    """
+    passages = F.posexplode(F.split(decode_utf8("file_bytes"), _PASSAGE_END)).alias("passage_no", "passage")
+    words = F.regexp_extract_all(F.lower(remove_tags("passage", " ")), F.lit(_TOKEN), 0)
+    worded = files.select("file_path", passages).withColumn("tokens", words)
+    tokens = worded.select("*", F.posexplode_outer("tokens").alias("token_no", "token"))
+
+    preceding = f"slice(tokens, greatest(token_no - {CONTEXT_WORDS}, 0) + 1, least(token_no, {CONTEXT_WORDS}))"
+    candidates = tokens.where(matches("token", "|".join(_KINDS.values()))).withColumns(
+        {
+            "kind": F.coalesce(*(F.when(matches("token", shape), kind) for kind, shape in _KINDS.items())),
+            "before": F.regexp_replace(F.concat_ws(" ", F.lit("^"), F.expr(preceding)), r" [a-z]*+\d\S*", " #"),
+            "after": F.expr("coalesce(get(tokens, token_no + 1), '$')"),
+        }
     )
+    return candidates.select("file_path", "passage_no", "token_no", "token", "kind", _contexts().alias("contexts"))
+
 
+def train_term_model(files: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per kind and context, with its ``support`` and the part of it that speaks for each term.
 
-def train_term_model(candidates: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per kind and context: how often it was ``seen``, and the share of hits for each term."""
+    Both are thousandths, shrunk for a rare context. Whole numbers add up the same in any order.
+    """
     keyed = labels.select("file_path", F.struct(*LEARNED_TERMS).alias("keyed"))
-    examples = candidates.join(keyed, "file_path").select("kind", "value", "keyed", F.inline_outer("contexts"))
-    hit_rates = (F.expr(f"count_if({_is_hit(term)}) / count(*)").alias(term) for term in LEARNED_TERMS)
-    return examples.groupBy("kind", "context").agg(F.count("*").alias("seen"), *hit_rates)
+    candidates = find_candidates(files.join(keyed, "file_path", "left_semi")).join(keyed, "file_path")
+    hits = {term: _reading(kind, "token") == F.col(f"keyed.{term}") for term, kind in LEARNED_TERMS.items()}
+    examples = candidates.withColumns(hits).select("kind", *LEARNED_TERMS, F.inline_outer("contexts"))
+    return examples.groupBy("kind", "context").agg(
+        F.expr("1000 * count(*) DIV (count(*) + 1)").alias("support"),
+        *(F.expr(f"1000 * count_if({term}) DIV (count(*) + 1)").alias(term) for term in LEARNED_TERMS),
+    )
 
 
-def predict_terms(files: DataFrame, candidates: DataFrame, model: DataFrame) -> DataFrame:
+def predict_terms(files: DataFrame, model: DataFrame) -> DataFrame:
     """One row per file with the best candidate for each term, the earliest on a tie; null if none convinces."""
-    known = candidates.select("file_path", "kind", "place", "value", F.inline_outer("contexts")).join(model, ["kind", "context"])
-    scores = known.withColumn("trust", F.expr("weight * seen / (seen + 1)")).groupBy("file_path", "place", "value").agg(
-        # Summed as decimals, which unlike doubles give the same total in any order.
-        *(F.expr(f"sum(CAST(trust * {term} AS DECIMAL(8, 4))) / sum(CAST(trust AS DECIMAL(8, 4)))").alias(term) for term in LEARNED_TERMS)
+    evidence = find_candidates(files).select("*", F.inline_outer("contexts")).join(model, ["kind", "context"])
+    scores = evidence.groupBy("file_path", "passage_no", "token_no", "token").agg(
+        *(F.expr(f"sum(weight * {term}) / sum(weight * support)").alias(term) for term in LEARNED_TERMS)
     )
     best = (
-        F.expr(f"min(struct(-{term}, place, value.{kind} AS found)) FILTER (WHERE {term} >= {MIN_SCORE})")["found"].alias(term)
-        for term, kind in LEARNED_TERMS.items()
-    )
-    convincing = scores.where(F.greatest(*LEARNED_TERMS) >= MIN_SCORE)
-    return files.select("file_path").join(convincing.groupBy("file_path").agg(*best), "file_path", "left")
-
-
-def _kind(token: str) -> Column:
-    return (
-        F.when(matches(token, "[a-z]{3}"), "code")
-        .when(matches(token, _NUMBER), "number")
-        .when(matches(token, _IDENTIFIER), "identifier")
-        .when(matches(token, r"\d.*"), "day")
+        F.expr(f"min_by(token, struct(-{term}, passage_no, token_no)) FILTER (WHERE {term} >= {MIN_SCORE})").alias(term)
+        for term in LEARNED_TERMS
     )
+    chosen = scores.where(F.greatest(*LEARNED_TERMS) >= MIN_SCORE).groupBy("file_path").agg(*best)
+    typed = chosen.withColumns({term: _reading(kind, term) for term, kind in LEARNED_TERMS.items()})
+    return files.select("file_path").join(typed, "file_path", "left")
 
 
-def _value(token: str) -> Column:
-    kind = F.col("kind")
-    day = F.coalesce(*(F.when(matches(token, shape), F.try_to_date(token, form)) for shape, form in _DATE_FORMATS.items()))
-    readings = {"identifier": F.upper(token), "code": F.upper(token), "number": parse_percent(token), "day": day}
-    return F.struct(*(F.when(kind == name, reading).alias(name) for name, reading in readings.items()))
+def _reading(kind: str, token: str) -> Column:
+    """The typed value of a token, taken as the given kind."""
+    if kind == "day":
+        dates = (F.when(matches(token, shape), F.try_to_date(token, form)) for shape, form in _DATE_FORMATS.items())
+        return F.coalesce(*dates)
+    return F.when(matches(token, _KINDS[kind]), parse_percent(token) if kind == "number" else F.upper(token))
 
 
 def _contexts() -> Column:
-    """What is known about a candidate's place, each with the weight that it carries in the score."""
-    weights = {"_": 0.1, "= %2$s": 1.0, "_ %3$s": 1.0}
-    contexts = [(F.format_string(form, "before", "token", "after"), weight) for form, weight in weights.items()]
-    contexts += [
-        (F.concat(F.lit(f"{words} "), F.substring_index("before", " ", -words)), 2.0**words) for words in range(1, CONTEXT_WORDS + 1)
-    ]
-    return F.array(*(F.struct(context.alias("context"), F.lit(weight).alias("weight")) for context, weight in contexts))
-
-
-def _is_hit(term: str) -> str:
-    kind = LEARNED_TERMS[term]
-    return f"value.{kind} = {f'upper(keyed.{term})' if kind in ('identifier', 'code') else f'keyed.{term}'}"
+    """Nothing at all, the token itself, the word after it, and ever more of the words before it."""
+    weighted = [(F.lit("any"), 1), (F.concat(F.lit("is "), "token"), 10), (F.concat(F.lit("then "), "after"), 10)]
+    for words in range(1, CONTEXT_WORDS + 1):
+        weighted.append((F.concat(F.lit(f"last {words} "), F.substring_index("before", " ", -words)), 10 * 2**words))
+    return F.array(*(F.struct(context.alias("context"), F.lit(weight).alias("weight")) for context, weight in weighted))

@@ -27,21 +27,25 @@ def reporting_sources(sources: Sequence[str] = SOURCES) -> Column:
 
 
 def reconcile(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
-    """Per event, the sorted ``reported_values`` of its ``valid_records`` and whether they are ``in_conflict``.
+    """Per event: the ``tallies`` of its different reports, its ``valid_records`` and whether it is ``in_conflict``.
 
-    Equal reports travel as one row with a count and are repeated only in the final projection, so an event
-    confirmed by very many records does not crowd a shuffle partition.
+    Equal reports are one tally with a count, so an event that very many records confirm stays a small row.
     """
     distinguishing = dict.fromkeys([*family.event_key, *REPORT_COLUMNS, *family.compared])
-    tallies = valid.groupBy(*distinguishing).agg(F.count("*").cast("int").alias("records"))
+    tallies = valid.groupBy(*distinguishing).agg(F.count("*").alias("records"))
     tally = F.struct(F.struct(*REPORT_COLUMNS).alias("report"), "records")
-    events = tallies.groupBy(*family.event_key).agg(
+    events = tallies.groupBy(*hashed(family.event_key)).agg(
         F.sort_array(F.collect_list(tally)).alias("tallies"),
         disagree(family.compared).alias("in_conflict"),
         F.sum("records").alias("valid_records"),
     )
-    reported = "flatten(transform(tallies, tally -> array_repeat(tally.report, tally.records)))"
-    return events.selectExpr(*family.event_key, f"{reported} AS reported_values", "in_conflict", "valid_records")
+    return events.drop("_hash")
+
+
+def list_reports(reconciliation: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
+    """Spell each event's tallies out as ``reported_values``, with one sorted item per valid record."""
+    reported = "flatten(transform(tallies, tally -> array_repeat(tally.report, int(tally.records))))"
+    return reconciliation.selectExpr(*family.event_key, f"{reported} AS reported_values", "in_conflict")
 
 
 def with_agreement(golden: DataFrame, reconciliation: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:

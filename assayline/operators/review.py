@@ -63,7 +63,7 @@ EXPLANATIONS = {
         flags=_DATES,
         quotes=_DATES,
         on_pass="Initial fixing (%s), final fixing (%s) and redemption (%s) follow one another.",
-        on_failure="The dates fail, as initial fixing (%s), final fixing (%s) and redemption (%s) must follow one another.",
+        on_failure="Initial fixing (%s), final fixing (%s) and redemption (%s) fail to follow one another.",
     ),
 }
 
@@ -135,7 +135,7 @@ def evidence_rows(documents: DataFrame, routed: DataFrame) -> DataFrame:
     """Link the rows of each parsed document's first table on page one to the terms whose label they bear."""
     table = F.expr("get(filter(elements, element -> element.type = 'table' AND element.page_id = 0), 0).content")
     labels = F.transform(table_rows(table), lambda cells: strip(remove_tags(F.get(cells, 0))))
-    tables = documents.select("file_path", labels.alias("labels")).join(routed.select("file_path", "errors"), "file_path")
+    tables = documents.select("file_path", labels.alias("labels")).join(routed, "file_path")
     rows = tables.select("file_path", "errors", F.posexplode_outer("labels").alias("position", "row_label"))
 
     links = (
@@ -145,7 +145,8 @@ def evidence_rows(documents: DataFrame, routed: DataFrame) -> DataFrame:
         )
         for term in TERMS
     )
-    linked = rows.withColumn("folded_label", F.lower("row_label")).select("*", F.inline(F.array_compact(F.array(*links))))
+    folded = rows.withColumn("folded_label", F.lower("row_label"))
+    linked = folded.select("*", F.inline(F.array_compact(F.array(*links))))
     return linked.selectExpr("file_path", "position + 1 AS row_no", "row_label", "field", "flagged")
 
 
@@ -166,7 +167,9 @@ def failures_by_product(routed: DataFrame) -> DataFrame:
         )
         for code in TERM_RULES
     )
-    products = routed.groupBy(product_title()).agg(F.array(*counts).alias("checks"), F.count("*").alias("product_documents"))
+    products = routed.groupBy(product_title()).agg(
+        F.array(*counts).alias("checks"), F.count("*").alias("product_documents")
+    )
     return products.select("title", F.inline("checks"), "product_documents").where("failed_documents > 0")
 
 

@@ -32,7 +32,9 @@ def failing(checked: DataFrame) -> DataFrame:
 
 def failures_by_rule(checked: DataFrame) -> DataFrame:
     """Count the rows that fail each rule, most frequent first."""
-    counts = checked.select(F.explode_outer("errors").alias("rule")).groupBy("rule").agg(F.count("rule").alias("records"))
+    # A plain explode makes the optimiser add a filter for empty arrays, which would evaluate every rule twice.
+    failures = checked.select(F.explode_outer("errors").alias("rule"))
+    counts = failures.groupBy("rule").agg(F.count("rule").alias("records"))
     return counts.where("records > 0").orderBy(F.desc("records"), "rule")
 
 

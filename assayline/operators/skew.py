@@ -58,24 +58,25 @@ def with_predecessor(
     """
     ranges = rows.repartitionByRange(slices, *keys, *order) if slices else rows.repartitionByRange(*keys, *order)
     sliced = materialise(ranges.withColumn("_slice", F.spark_partition_id()), "ranges")
-    entry = F.struct(*order)
+    piece, entry = ["_slice", *keys], F.struct(*order)
 
-    pieces = sliced.groupBy("_slice", *keys).agg(F.count("*").alias("size"), F.max(entry).alias("last"))
-    piece = F.struct(*keys, "size", "last")
-    outermost = pieces.groupBy("_slice").agg(F.array_distinct(F.array(F.min(piece), F.max(piece))).alias("ends"))
+    # Only the first and the last key of a range can continue in another.
+    key = F.struct(*keys)
+    outermost = sliced.groupBy("_slice").agg(F.array(F.min(key), F.max(key)).alias("ends"))
+    at_ends = look_up(sliced, F.broadcast(outermost.select("_slice", F.inline("ends"))), piece, "left_semi")
+    pieces = at_ends.groupBy(*piece).agg(F.count("*").alias("size"), F.max(entry).alias("last"))
     across = Window.partitionBy(*keys).orderBy("_slice")
-    handed_over = outermost.select("_slice", F.inline("ends")).select(
-        "_slice",
-        *keys,
+    handed_over = pieces.select(
+        *piece,
         F.sum("size").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_rows_before"),
         F.lag("last").over(across).alias("_row_before"),
     )
 
-    within = Window.partitionBy(*hashed(["_slice", *keys])).orderBy(*order)
+    within = Window.partitionBy(*hashed(piece)).orderBy(*order)
     numbered = sliced.withColumns({"position": F.row_number().over(within), "previous": F.lag(entry).over(within)})
     continued = {
         "position": F.expr("position + coalesce(_rows_before, 0)"),
         "previous": F.coalesce("previous", "_row_before"),
     }
-    stitched = look_up(numbered, F.broadcast(handed_over), ["_slice", *keys]).withColumns(continued)
+    stitched = look_up(numbered, F.broadcast(handed_over), piece).withColumns(continued)
     return stitched.drop("_slice", "_rows_before", "_row_before")

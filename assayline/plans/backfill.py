@@ -44,7 +44,7 @@ def deliveries(archive: Archive, run_times: Sequence[datetime]) -> list[Delivery
 
 def archived_silver(archive: Archive, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The silver records computed straight from the archive, without storing anything."""
-    return to_silver({feed: to_bronze(feed, archive.read(feed.archive_table)) for feed in feeds})
+    return to_silver({feed: to_bronze(feed, archive.read_spread(feed.archive_table)) for feed in feeds})
 
 
 def archived_golden_with_lei(archive: Archive) -> DataFrame:

@@ -12,6 +12,7 @@ from assayline.operators.inference import (
     to_extractions,
     to_parses,
 )
+from assayline.operators.skew import look_up
 from assayline.sources.warehouse import Run
 
 PARSES_TABLE = "model_parses"
@@ -39,4 +40,5 @@ def _answers(run: Run, name: str, requests: DataFrame, load_model: ModelLoader,
     if not earlier:
         return run.store(name, ask_model(requests, load_model, tasks))
     known = table.history(earlier).where("failure IS NULL").drop("version")
-    return known.unionByName(run.store(name, ask_model(requests.join(known, "request_key", "left_anti"), load_model, tasks)))
+    unanswered = look_up(requests, known, ["request_key"], "left_anti")
+    return known.unionByName(run.store(name, ask_model(unanswered, load_model, tasks)))

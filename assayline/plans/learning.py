@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assayline.functions.text import decode_utf8
 from assayline.operators.evaluation import accuracy_by_field
 from assayline.operators.learned_products import predict_products, train_product_model
-from assayline.operators.learned_terms import LEARNED_TERMS, find_candidates, predict_terms, train_term_model
+from assayline.operators.learned_terms import LEARNED_TERMS, predict_terms, train_term_model
 from assayline.plans.term_sheets import TEXT_TABLE
 from assayline.sources.warehouse import Run
 
@@ -26,9 +26,8 @@ class Learned(NamedTuple):
 def learn_terms(files: DataFrame, labels: DataFrame, cutoff: datetime, run: Run) -> Learned:
     """Train the term extractor and store its model, its predictions and its accuracy per field."""
     training, held_out = _split(labels, cutoff)
-    examples = find_candidates(files.join(training, "file_path", "left_semi"))
-    model = run.store("term_model", train_term_model(examples, training))
-    predictions = run.store("learned_terms", predict_terms(files, find_candidates(files), model))
+    model = run.store("term_model", train_term_model(files, training))
+    predictions = run.store("learned_terms", predict_terms(files, model))
 
     readable = held_out.join(files.where(decode_utf8("file_bytes") != ""), "file_path", "left_semi")
     accuracy = accuracy_by_field(predictions, readable, list(LEARNED_TERMS))

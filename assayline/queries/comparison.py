@@ -17,7 +17,7 @@ from assayline.sources.archive import Archive
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each source reported for every event, and whether the rates disagree; stored as a table."""
     reconciled = reconciling.reconcile(valid_of(spark, data_dir))
-    return new_run(spark).store(RECONCILIATION_TABLE, reconciled).drop("valid_records")
+    return reconciling.list_reports(new_run(spark).store(RECONCILIATION_TABLE, reconciled))
 
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +42,14 @@ def field_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_official_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that merge several official ones, such as a regular and a special dividend."""
-    return messages.merged_official_events(split_messages(Archive(spark, data_dir).read(DEPOSITARY.archive_table)))
+    return messages.merged_official_events(_messages(spark, data_dir))
 
 
 def cancelled_golden_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden records whose winning depositary message is a cancellation."""
-    archive = Archive(spark, data_dir)
-    depositary = split_messages(archive.read(DEPOSITARY.archive_table))
-    return messages.cancelled_golden_events(depositary, archived_silver(archive, [ISSUER, EXCHANGE]))
+    other_silver = archived_silver(Archive(spark, data_dir), [ISSUER, EXCHANGE])
+    return messages.cancelled_golden_events(_messages(spark, data_dir), other_silver)
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_messages(Archive(spark, data_dir).read_spread(DEPOSITARY.archive_table))

@@ -9,14 +9,17 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayline.config import FEEDS
 from assayline.operators.mastering import check_latest
 from assayline.operators.rules import passing
+from assayline.operators.standardise import to_silver
 from assayline.plans.backfill import Delivery, archived_silver, deliveries
 from assayline.session import concurrently
 from assayline.sources.archive import Archive
 from assayline.sources.folders import scratch_folder
 from assayline.sources.landing import Landing
 from assayline.sources.warehouse import Run, Warehouse
+from assayline.streaming.ingestion import follow_archive
 
 T = TypeVar("T")
 
@@ -65,3 +68,12 @@ def in_increments(spark: SparkSession, data_dir: str, tables: Iterable[str], con
         concurrently(spark, [partial(inbox.append, table, delivery.new.read(table)) for table in tables])
         result = consume(inbox)
     return result
+
+
+def refreshed_in_increments(
+    spark: SparkSession, data_dir: str, refresh: Callable[[DataFrame, Warehouse], None]
+) -> Warehouse:
+    """A new warehouse that a streaming job has kept current while all three feeds arrived."""
+    warehouse, tables = new_warehouse(spark), [feed.archive_table for feed in FEEDS]
+    in_increments(spark, data_dir, tables, lambda inbox: refresh(to_silver(follow_archive(inbox)), warehouse))
+    return warehouse

@@ -14,12 +14,13 @@ from assayline.sources.archive import Archive
 
 def parse_lei_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LEI, legal name and number of matches in every successful registry response."""
-    return entities.parse_responses(_responses(spark, data_dir))
+    return entities.parse_responses(Archive(spark, data_dir).read_spread("lei_responses"))
 
 
 def instrument_lei(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LEI and legal name of every instrument that has a golden record; stored as a table."""
-    return new_run(spark).store(LEI_TABLE, entities.instrument_lei(valid_of(spark, data_dir), _responses(spark, data_dir)))
+    lookup = entities.instrument_lei(valid_of(spark, data_dir), _responses(spark, data_dir))
+    return new_run(spark).store(LEI_TABLE, lookup)
 
 
 def golden_with_lei(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def lei_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lei_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When an instrument's LEI appeared, vanished or changed; each such change republishes its events."""
-    return entities.lei_changes(_responses(spark, data_dir))
+    return entities.lei_changes(parse_lei_responses(spark, data_dir))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:

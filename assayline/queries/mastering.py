@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.config import FEEDS, INTEREST_PAYMENTS
+from assayline.config import INTEREST_PAYMENTS
 from assayline.operators import mastering, reports
 from assayline.operators.reconciliation import with_agreement
-from assayline.operators.standardise import to_silver
 from assayline.plans.daily import master_files, replay
 from assayline.plans.lookups import with_stored_lookups
 from assayline.plans.mastering import (
@@ -21,14 +20,13 @@ from assayline.queries.context import (
     MID_YEAR,
     RUN_TIME,
     checked_of,
-    in_increments,
     new_landing,
     new_run,
     new_warehouse,
+    refreshed_in_increments,
     silver_of,
 )
 from assayline.sources.archive import Archive
-from assayline.streaming.ingestion import follow_archive
 from assayline.streaming.refresh import refresh_golden
 
 
@@ -60,6 +58,11 @@ def checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_checked(new_run(spark), silver_of(spark, data_dir)).records
 
 
+def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored records that pass every rule, from which the golden records are chosen."""
+    return store_checked(new_run(spark), silver_of(spark, data_dir)).valid
+
+
 def quarantine_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' work queue: every record of the stored quarantine table, with its reasons."""
     quarantined = mastering.quarantine(checked_of(spark, data_dir), RUN_TIME)
@@ -75,6 +78,5 @@ def configured_event_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_golden_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden records and conflict flags kept current while deliveries stream in out of order."""
-    warehouse, tables = new_warehouse(spark), [feed.archive_table for feed in FEEDS]
-    in_increments(spark, data_dir, tables, lambda inbox: refresh_golden(to_silver(follow_archive(inbox)), warehouse))
+    warehouse = refreshed_in_increments(spark, data_dir, refresh_golden)
     return with_agreement(warehouse.table(GOLDEN_TABLE).read(), warehouse.table(RECONCILIATION_TABLE).read())

@@ -8,7 +8,6 @@ from assayline.config import FEEDS, STP_THRESHOLD
 from assayline.operators import deliveries, quality, rules
 from assayline.operators.mastering import golden_records
 from assayline.operators.reports import row_counts
-from assayline.operators.standardise import to_silver
 from assayline.plans.backfill import backfill_kpi_history
 from assayline.plans.mastering import (
     GOLDEN_TABLE,
@@ -18,9 +17,15 @@ from assayline.plans.mastering import (
     store_quality,
 )
 from assayline.plans.monitoring import refresh_monitoring
-from assayline.queries.context import checked_of, in_increments, new_run, new_warehouse, scheduled_deliveries, silver_of
+from assayline.queries.context import (
+    checked_of,
+    new_run,
+    new_warehouse,
+    refreshed_in_increments,
+    scheduled_deliveries,
+    silver_of,
+)
 from assayline.sources.archive import Archive
-from assayline.streaming.ingestion import follow_archive
 from assayline.streaming.refresh import FILE_QUALITY_TABLE, refresh_file_quality
 
 STRICT_THRESHOLD = 95
@@ -81,9 +86,7 @@ def approx_notice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed file scored against the rules as it arrives, so that a garbled delivery shows at once."""
-    warehouse, tables = new_warehouse(spark), [feed.archive_table for feed in FEEDS]
-    in_increments(spark, data_dir, tables, lambda inbox: refresh_file_quality(to_silver(follow_archive(inbox)), warehouse))
-    return warehouse.table(FILE_QUALITY_TABLE).read()
+    return refreshed_in_increments(spark, data_dir, refresh_file_quality).table(FILE_QUALITY_TABLE).read()
 
 
 def monitoring_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

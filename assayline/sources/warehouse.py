@@ -121,7 +121,8 @@ class VersionedTable:
     def expose(self, database: str) -> None:
         """Point the catalog view ``<database>.<name>`` to the current version, for readers that use SQL."""
         path = self._folder.child(self._committed()[self.versions()[-1]])
-        self._warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{self.name}` AS SELECT * FROM parquet.`{path}`")
+        view = f"`{database}`.`{self.name}`"
+        self._warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
 
     def _committed(self) -> dict[int, str]:
         """The folder of each complete version's last complete attempt."""

@@ -30,13 +30,24 @@ def isin(number: int, wrong_by: int = 0) -> str:
 
 
 def issuer_line(source_ref, **changes) -> dict:
-    values = (source_ref, isin(1), "CASH_DIV", "02/03/2026", "03/03/2026", "05/03/2026", "1,5", "EUR", "2026-02-02T08:00:00")
-    return dict(zip(CSV_COLUMNS, values), source_file="issuer/a.csv", ingest_ts=at("2026-02-02T18:00")) | changes
+    return {
+        "source_ref": source_ref,
+        "isin": isin(1),
+        "event_code": "CASH_DIV",
+        "ex_date": "02/03/2026",
+        "record_date": "03/03/2026",
+        "pay_date": "05/03/2026",
+        "gross_rate": "1,5",
+        "currency": "EUR",
+        "received_ts": "2026-02-02T08:00:00",
+        "source_file": "issuer/a.csv",
+        "ingest_ts": at("2026-02-02T18:00"),
+    } | changes
 
 
 def exchange_line(source_ref, **changes) -> dict:
-    values = (source_ref, isin(1), "10", "20260302", "20260303", "20260305", "1.5", "EUR", "2026-02-02T08:00:00")
-    return dict(zip(CSV_COLUMNS, values), source_file="exchange/a.csv", ingest_ts=at("2026-02-02T18:00")) | changes
+    dates = {"ex_date": "20260302", "record_date": "20260303", "pay_date": "20260305"}
+    return issuer_line(source_ref, event_code="10", gross_rate="1.5", source_file="exchange/a.csv", **dates) | changes
 
 
 def message(source_ref, instrument=isin(1), code="DVCA", amount="EUR1,5", ex_date="20260302", extra="") -> str:

@@ -6,7 +6,8 @@ from datetime import date, timedelta
 
 from tests.builders import at, document, exchange_line, isin, issuer_line, message, message_file, response, terms_table
 
-RATES = [None, "0", "-1", "1.234,56", "0,0000005", "0,0000004", "1e3", " 2,5 ", "12,", ",5", "1234567890123", 'a"b;c,d', "\\"]
+RATES = [None, "0", "-1", "1.234,56", "0,0000005", "0,0000004", "1e3", " 2,5 ", "12,", ",5", "1" * 13]
+QUOTED = ['a"b;c,d', '"', "\\"]
 TIMES = [None, "soon", "2026-02-02", "2026-02-02 08:00", "2026-02-02T09:00:00+01:00", "2026-02-02T08:00:00.25Z", "2026"]
 LOADS = ["2026-04-30T23:59:59.999999", "2026-05-01", "2026-07-01", "2026-08-29T12:00", "2026-09-01", "2027-01-02T13:00"]
 
@@ -37,7 +38,7 @@ def lines_that_files_change() -> list[dict]:
 def _odd_values() -> list[dict]:
     dates = ["31/02/2026", "2/3/2026", " 02/03/2026", "02/03/20260", "07/03/2026", "04/03/2026", "02/03/1500"]
     return [
-        *(issuer_line(f"rate{number}", gross_rate=rate) for number, rate in enumerate(RATES)),
+        *(issuer_line(f"rate{number}", gross_rate=rate) for number, rate in enumerate(RATES + QUOTED)),
         *(issuer_line(f"time{number}", received_ts=time) for number, time in enumerate(TIMES)),
         *(issuer_line(f"date{number}", ex_date=text) for number, text in enumerate(dates)),
         *(issuer_line("ä", isin=text) for text in (f" {isin(1).lower()} ", isin(1) + "\t", "ÜZ0000000010", None)),
@@ -67,11 +68,16 @@ def _tangled_history(chance: random.Random) -> list[dict]:
 def _moving_ex_dates() -> list[dict]:
     """Each record names two consecutive Mondays, which links forty events into one chain."""
     mondays = [(date(2025, 1, 6) + timedelta(weeks=week)).strftime("%d/%m/%Y") for week in range(40)]
-    return [issuer_line(f"M{week}", isin=isin(50), ex_date=day) for week in range(39) for day in mondays[week : week + 2]]
+    return [
+        issuer_line(f"M{week}", isin=isin(50), ex_date=day) for week in range(39) for day in mondays[week : week + 2]
+    ]
 
 
 def _message_files() -> list[dict]:
-    official = [message(f"O{n % 3}", isin(60), amount=f"EUR{n % 3 + 1},", extra=f":20C::COAF//X{n}\n") for n in range(4)]
+    official = [
+        message(f"O{number % 3}", isin(60), amount=f"EUR{number % 3 + 1},", extra=f":20C::COAF//X{number}\n")
+        for number in range(4)
+    ]
     cancelled = [message("C1", isin(61), extra=":23G:CANC\n"), message("C1", isin(61)), message("C2", isin(61))]
     return [
         message_file("empty"),
@@ -86,7 +92,8 @@ def _message_files() -> list[dict]:
 
 def _responses(chance: random.Random) -> list[dict]:
     whole = response(0, "", "LEI-A")["response_body"]
-    bodies = [None, "", "null", "[]", whole[:-1], whole + " trailing", '{"data":{}}', '{"data":[1,null,{}]}', "{'data':[1]}"]
+    bodies = [None, "", "null", "[]", whole[:-1], whole + " trailing"]
+    bodies += ['{"data":{}}', '{"data":[1,null,{}]}', "{'data':[1]}"]
     lookups = [
         response(
             -number,
@@ -119,15 +126,19 @@ def _term_sheets() -> dict[str, list[dict]]:
         body = json.dumps({"document": {"elements": elements}})[:cut]
         return {"file_path": f"term_sheets/{name}", "ingest_ts": at("2026-02-02"), "response_json": body}
 
-    table = {"type": "table", "page_id": 0, "content": "<TR><TH> <b>barrier</b> observation </TH></TR><tr></tr>" + terms_table()}
-    misread = {"isin": " " + isin(9), "issuer": "test bank & CO", "sspa_code": "", "currency": "chf", "strike_pct": "  "}
+    look_alike = "<TR><TH> <b>barrier</b> observation </TH></TR><tr></tr>"
+    table = {"type": "table", "page_id": 0, "content": look_alike + terms_table()}
+    misread = {"isin": " " + isin(9), "issuer": "bank & CO", "sspa_code": "", "currency": "chf", "strike_pct": "  "}
     limits = {"sspa_code": "12-99", "coupon_pct_pa": "-30", "strike_pct": "1.000,5", "barrier_pct": "0.00005"}
+    lines = "ISIN:\r\nISIN: x\r\n \r\nissuer : &amp;lt;a:<b>b</b>\r"
+    page = f"<pre>Coupon: 1</pre><H1 id=a>Strike: 9</h1><p> </p>{terms_table()}<p>Barrier: 3"
+    unpadded = {"coupon_pct_pa": "1.005", "redemption_date": "1.3.2027"}
     return {
         "term_sheet_files": [
             document("ts1_empty.html", b""),
             document("ts1_latin.txt", "Issuer: Zürich".encode("latin-1")),
-            document("_hidden/TS2_lines.txt", "ISIN:\r\nISIN: x\r\n \r\nissuer : &amp;lt;a:<b>b</b>\r", loaded=LOADS[4]),
-            document("ts3_nested.html", f"<pre>Coupon: 1</pre><H1 id=a>Strike: 9</h1><p> </p>{terms_table()}<p>Barrier: 3"),
+            document("_hidden/TS2_lines.txt", lines, loaded=LOADS[4]),
+            document("ts3_nested.html", page),
         ],
         "term_sheet_parses": [
             parse("ts4_full.pdf", {"type": "figure"}, {"content": ""}, table | {"page_id": 1}, table),
@@ -135,7 +146,7 @@ def _term_sheets() -> dict[str, list[dict]]:
             parse("ts6_none.pdf"),
         ],
         "term_extractions": [
-            {"file_path": "term_sheets/ts4_full.pdf", "terms": misread | {"coupon_pct_pa": "1.005", "redemption_date": "1.3.2027"}},
+            {"file_path": "term_sheets/ts4_full.pdf", "terms": misread | unpadded},
             {"file_path": "term_sheets/ts5_cut.pdf", "terms": limits},
             {"file_path": "term_sheets/orphan.pdf", "terms": misread},
         ],

@@ -24,7 +24,12 @@ DISPUTED, RESENT, LONELY, UNSEEN, LIQUIDATED, UNMAPPED = (isin(number) for numbe
 def day(spark, tmp_path_factory):
     """Fourteen made-up reports on five events: one rate conflict, one resend and three faulty records."""
     root = tmp_path_factory.mktemp("day")
-    messages = [message("D1", DISPUTED), message("D2", RESENT), message("D3", LONELY), message("D4", LIQUIDATED, "LIQU")]
+    messages = [
+        message("D1", DISPUTED),
+        message("D2", RESENT),
+        message("D3", LONELY),
+        message("D4", LIQUIDATED, "LIQU"),
+    ]
     issuer = [
         issuer_line("I1", isin=DISPUTED + " ", gross_rate="1,45", currency="eur"),
         issuer_line("I2", isin=RESENT, pay_date="06/03/2026"),
@@ -94,7 +99,8 @@ def test_a_replay_refuses_the_live_warehouse(spark, day):
 
 
 def test_restarted_runs_store_the_same_rows_as_uninterrupted_ones(spark, landing, warehouse, tmp_path, caplog):
-    past = deliveries(Archive(spark, write_archive(tmp_path / "archive", odd_tables())), [at("2026-07-01"), at("2027-01-01")])
+    archive = Archive(spark, write_archive(tmp_path / "archive", odd_tables()))
+    past = deliveries(archive, [at("2026-07-01"), at("2027-01-01")])
     smooth = Warehouse(spark, str(tmp_path / "smooth"))
     for delivery in past:
         run_delivery(delivery, Landing(spark, str(tmp_path / "smooth-landing")), smooth)

@@ -32,7 +32,8 @@ def test_exactly_one_check_digit_is_accepted(spark, bodies):
 def test_isin_is_taken_exactly_as_it_is(spark):
     good = isin(1)
     wide_digits = re.sub(r"\d", lambda digit: chr(0xFF10 + int(digit[0])), good)
-    bad = [None, "", good[:-1], good + "0", good.lower(), good + "\n", " " + good, good[:-1] + "A", wide_digits, "0" * 12]
+    bad = [None, "", good[:-1], good + "0", good.lower(), good + "\n", " " + good, good[:-1] + "A"]
+    bad += [wide_digits, "0" * 12]
     assert_maps(spark, is_valid_isin("value"), {good: True} | dict.fromkeys(bad, False))
 
 
@@ -48,21 +49,23 @@ def test_dates_must_be_real_padded_and_alone(spark):
 
 
 def test_rates_round_half_away_from_zero_and_never_raise(spark):
-    good = {"12,": "12", " -,5 ": "-0.5", "1E2": "100", "0,0000005": "0.000001", "-0.0000005": "-0.000001", "1e-900": "0"}
+    good = {"12,": "12", " -,5 ": "-0.5", "1E2": "100", "1e-900": "0"}
+    good |= {"0,0000005": "0.000001", "-0.0000005": "-0.000001"}
     bad = ["1.234,56", "1234567890123", "999999999999.9999995", "1e-999999999", "NaN", "١٢", "1 2", ",", "", None]
     cases = {text: Decimal(number) for text, number in good.items()} | dict.fromkeys(bad)
     assert_maps(spark, parse_rate("value"), cases)
 
 
 def test_instants_are_utc_unless_they_say_otherwise(spark):
-    same = ["2026-03-01T10:00:00", "2026-03-01 10:00", "2026-03-01T12:00+02", "2026-03-01T08:30:00-0130", "2026-03-01T10:00Z"]
+    same = [f"2026-03-01{time}" for time in ("T10:00:00", " 10:00", "T12:00+02", "T08:30:00-0130", "T10:00Z")]
     bad = ["2026", "10:00:00", "now", "2026-03-01T25:00:00", "2026-02-30", "2026-03-01T10:00:00+99:00", None]
     cases = dict.fromkeys(same, at("2026-03-01T10:00")) | {"2026-03-01": at("2026-03-01")} | dict.fromkeys(bad)
     assert_maps(spark, parse_instant("value"), cases)
 
 
 def test_percentages_ignore_signs_and_words(spark):
-    assert_maps(spark, parse_percent("value"), {"-5%": 5.0, "ca. 8,25 % p.a.": 8.25, "1.000,5": 1.0, "7.": 7.0, "n/a": None})
+    cases = {"-5%": 5.0, "ca. 8,25 % p.a.": 8.25, "1.000,5": 1.0, "7.": 7.0, "n/a": None}
+    assert_maps(spark, parse_percent("value"), cases)
 
 
 def test_json_must_be_whole(spark):
@@ -82,7 +85,8 @@ def test_utc_date_ignores_the_session_zone(spark):
 
 
 def test_monday_follows_friday(spark):
-    assert_maps(spark, weekday_number("value"), {date(1970, 1, 2): -1, date(1970, 1, 5): 0, date(1970, 1, 12): 5}, "date")
+    cases = {date(1970, 1, 2): -1, date(1970, 1, 5): 0, date(1970, 1, 12): 5}
+    assert_maps(spark, weekday_number("value"), cases, "date")
 
 
 def test_entities_are_decoded_once(spark):

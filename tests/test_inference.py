@@ -67,7 +67,8 @@ def test_a_model_is_chosen_by_a_setting(spark):
 
 
 def test_without_a_layout_model_a_pdf_is_reported_and_not_dropped(spark, tmp_path):
-    files = [document("a.html", f"<h1>Terms</h1>{terms_table()}"), document("b.pdf", b"%PDF-1.7"), document("c.txt", b"")]
+    contents = {"a.html": f"<h1>Terms</h1>{terms_table()}", "b.pdf": b"%PDF-1.7", "c.txt": b""}
+    files = [document(name, content) for name, content in contents.items()]
     elements = term_sheet_pdf_parsing(spark, write_archive(tmp_path, {"term_sheet_files": files}))
     assert [row[1:] for row in values_of(elements, "file_path", "element_no", "content", "failure")] == [
         (1, "Terms", None),
@@ -80,6 +81,7 @@ def test_without_a_layout_model_a_pdf_is_reported_and_not_dropped(spark, tmp_pat
 def test_the_stand_in_reader_routes_nearly_like_label_extraction(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     by_label = {row["file_path"]: row["route"] for row in run_statement("term_sheet_file_intake", data_dir)}
-    agrees = [row["route"] == by_label[row["file_path"]] for row in rows_of(term_sheet_model_extraction(spark, data_dir))]
+    by_model = rows_of(term_sheet_model_extraction(spark, data_dir))
+    agrees = [row["route"] == by_label[row["file_path"]] for row in by_model]
     assert len(agrees) == len(by_label)
     assert sum(agrees) / len(agrees) >= 0.95

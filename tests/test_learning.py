@@ -60,8 +60,10 @@ def test_unfamiliar_wording_is_learned_and_odd_files_get_nulls(spark):
         | {"coupon_pct": number + 0.25, "redemption": date(2027, 3, number)}
         for number, file in enumerate(files, start=1)
     ]
-    files += [document("new.txt", prose(7, "9 May 2028")), document("odd-empty", b""), document("odd-bytes", b"\xff 5%")]
-    learned = learn_terms(frame(spark, files, TERM_SHEET_FILES), frame(spark, labels, TERM_LABELS), TRAINING_CUTOFF, new_run(spark))
+    files += [document("new.txt", prose(7, "9 May 2028"))]
+    files += [document("odd-empty", b""), document("odd-bytes", b"\xff 5%")]
+    files, labels = frame(spark, files, TERM_SHEET_FILES), frame(spark, labels, TERM_LABELS)
+    learned = learn_terms(files, labels, TRAINING_CUTOFF, new_run(spark))
     assert [row[1:] for row in values_of(learned.predictions, "file_path", *LEARNED_TERMS)[4:]] == [
         (isin(7), "CHF", 7.25, None, None, None, None, date(2028, 5, 9)),
         (None,) * 8,
@@ -72,6 +74,6 @@ def test_unfamiliar_wording_is_learned_and_odd_files_get_nulls(spark):
 def test_one_known_category_is_predicted_for_every_document_with_text(spark):
     texts = [{"file_path": path, "ts_text": text} for path, text in zip("abcd", ["a warrant", "?!", "", None])]
     texts = frame(spark, texts, "file_path string, ts_text string")
-    labels = frame(spark, [{"file_path": "a", "sspa_code": "2100"}, {"file_path": "c", "sspa_code": "1300"}], TERM_LABELS)
-    predictions = predict_products(texts, train_product_model(texts, labels))
+    labels = [{"file_path": "a", "sspa_code": "2100"}, {"file_path": "c", "sspa_code": "1300"}]
+    predictions = predict_products(texts, train_product_model(texts, frame(spark, labels, TERM_LABELS)))
     assert [code for _, code in values_of(predictions, "file_path", "predicted_code")] == ["2100", "2100", None, None]

@@ -29,14 +29,18 @@ def test_each_rule_on_its_boundary(spark):
         ({"record_date": None, "pay_date": date(2020, 1, 1)}, ["DATE_MISSING"]),
         ({"ex_date": None, "pay_date": monday}, ["DATE_MISSING", "DATE_ORDER"]),
         ({"ex_date": date(2026, 2, 28)}, ["EX_DATE_WEEKEND"]),
-        ({"gross_rate": Decimal(0), "currency": "EUR\n", "isin": None}, ["ISIN_INVALID", "RATE_INVALID", "CCY_INVALID"]),
+        (
+            {"gross_rate": Decimal(0), "currency": "EUR\n", "isin": None},
+            ["ISIN_INVALID", "RATE_INVALID", "CCY_INVALID"],
+        ),
     ]
     silver = frame(spark, [record(**changes) for changes, _ in cases], SILVER)
     assert [row["errors"] for row in rows_of(check_records(silver))] == [errors for _, errors in cases]
 
 
 def test_an_invalid_resend_hands_the_event_to_the_next_source(spark):
-    rows = [record("DEPOSITARY"), record("DEPOSITARY", currency=None, received_ts=LATER), record("EXCHANGE"), record("ISSUER")]
+    resend = record("DEPOSITARY", currency=None, received_ts=LATER)
+    rows = [record("DEPOSITARY"), resend, record("EXCHANGE"), record("ISSUER")]
     assert values_of(master(frame(spark, rows, SILVER)), "golden_source") == ["ISSUER"]
 
 
@@ -59,14 +63,16 @@ def test_a_sequence_number_can_outrank_the_time(spark):
 
 
 def test_unkeyed_rows_collapse_unless_the_family_keeps_them(spark):
-    rows = [record(source_ref=source_ref, isin=isin(number)) for number, source_ref in enumerate([None, None, "", "", "A", "A"])]
+    source_refs = [None, None, "", "", "A", "A"]
+    rows = [record(source_ref=source_ref, isin=isin(number)) for number, source_ref in enumerate(source_refs)]
     silver = frame(spark, rows, SILVER)
     assert values_of(master(silver), "source_ref") == [None, "", "A"]
     assert values_of(master(silver, replace(CASH_EVENTS, keep_unkeyed=True)), "source_ref") == [None, None, "", "", "A"]
 
 
 def test_rules_and_event_key_are_settings(spark):
-    family = replace(CASH_EVENTS, rules=RECORD_RULES | {"TOO_HIGH": "gross_rate > 100"}, event_key=(*EVENT_KEY, "currency"))
+    rules = RECORD_RULES | {"TOO_HIGH": "gross_rate > 100"}
+    family = replace(CASH_EVENTS, rules=rules, event_key=(*EVENT_KEY, "currency"))
     rows = [record(), record("EXCHANGE", currency="USD"), record("DEPOSITARY", gross_rate=Decimal(101))]
     golden = master(frame(spark, rows, SILVER), family)
     assert values_of(golden, "currency", "golden_source") == [("EUR", "ISSUER"), ("USD", "EXCHANGE")]
@@ -75,7 +81,8 @@ def test_rules_and_event_key_are_settings(spark):
 def test_only_the_compared_columns_make_a_conflict(spark):
     valid = passing(check_latest(frame(spark, [record(), record("EXCHANGE", currency="USD")], SILVER)))
     assert values_of(reconcile(valid), "in_conflict") == [False]
-    assert values_of(reconcile(valid, replace(CASH_EVENTS, compared=("gross_rate", "currency"))), "in_conflict") == [True]
+    stricter = replace(CASH_EVENTS, compared=("gross_rate", "currency"))
+    assert values_of(reconcile(valid, stricter), "in_conflict") == [True]
 
 
 @pytest.mark.parametrize(("stp_pct", "fired"), [(79.99, True), (80.0, False), (None, False)])

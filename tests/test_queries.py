@@ -55,7 +55,8 @@ def test_query_accepts_empty_tables(spark, empty_dir, name):
 
 def test_coverage_estimates_are_close_to_the_exact_counts(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    estimates = {(row["source"], row["load_month"]): row for row in rows_of(QUERIES["approx_feed_coverage"](spark, data_dir))}
+    result = rows_of(QUERIES["approx_feed_coverage"](spark, data_dir))
+    estimates = {(row["source"], row["load_month"]): row for row in result}
     exact = run_statement("exact_feed_coverage", data_dir)
     assert len(estimates) == len(exact)
     for row in exact:

@@ -23,7 +23,8 @@ def test_with_predecessor_equals_a_plain_window(spark, slices):
     rows = [{"key": chance.choice(keys), "time": chance.choice([None, 1, 2]), "id": number} for number in range(300)]
     events = frame(spark, rows, "key string, time int, id int")
     window = Window.partitionBy("key").orderBy("time", "id")
-    plain = events.withColumns({"position": F.row_number().over(window), "previous": F.lag(F.struct("time", "id")).over(window)})
+    previous = F.lag(F.struct("time", "id")).over(window)
+    plain = events.withColumns({"position": F.row_number().over(window), "previous": previous})
     assert bag(with_predecessor(events, ["key"], ["time", "id"], slices)) == bag(plain)
 
 
@@ -45,7 +46,9 @@ def test_components_equal_merged_sets(spark, edges_per_task):
 
 
 def test_a_hot_key_is_split_when_looked_up_in_its_own_aggregate(spark):
-    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("IF(id % 2 = 0, NULL, id) AS key", "IF(id % 2 = 0, sha2(string(id), 512), '') AS load")
+    rows = spark.range(0, 60_000, numPartitions=6).selectExpr(
+        "IF(id % 2 = 0, NULL, id) AS key", "IF(id % 2 = 0, sha2(string(id), 512), '') AS load"
+    )
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

@@ -66,7 +66,8 @@ def test_explanations_agree_with_routing(spark, data_root):
 def test_landed_files_are_routed_and_reported(spark, warehouse, tmp_path):
     drop_file(tmp_path, "term_sheets/ts1_terms.html", terms_table())
     drop_file(tmp_path, "term_sheets/ts2_terms.html", terms_table(**{"Barrier": "160%", "Product type": "SSPA 1260"}))
-    main(f"term-sheets --landing {tmp_path}/landing --warehouse {tmp_path}/warehouse --run-time 2026-02-03".split(), spark)
+    folders = f"--landing {tmp_path}/landing --warehouse {tmp_path}/warehouse"
+    main(f"term-sheets {folders} --run-time 2026-02-03".split(), spark)
     assert values_of(warehouse.table("review_verdicts").read(), "ts_id", "title", "detail") == [
         ("TS1", "Barrier Reverse Convertible", "All 5 checks passed"),
         ("TS2", "Express Certificate", "1 of 5 checks failed"),
