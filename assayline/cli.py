@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 from assayline import schemas
 from assayline.config import CASH_EVENTS, INTEREST_PAYMENTS, STP_THRESHOLD, EventFamily
 from assayline.functions.identifiers import register_sql_functions
+from assayline.models import language_model, layout_model
 from assayline.plans.daily import replay, run_daily_job
+from assayline.plans.inference import route_with_models
 from assayline.plans.mastering import GOLDEN_TABLE, KPI_TABLE
 from assayline.plans.monitoring import refresh_monitoring
 from assayline.plans.publishing import PUBLISHED_TABLE, PublishedEvents
@@ -83,7 +85,12 @@ def _replay(spark: SparkSession, options: Namespace) -> None:
 def _term_sheets(spark: SparkSession, options: Namespace) -> None:
     """Route the landed term sheets and store the review report."""
     run = Warehouse(spark, options.warehouse).begin_run(options.run_time)
-    store_review_report(route_files(Landing(spark, options.landing), run), run)["review_totals"].show()
+    landing = Landing(spark, options.landing)
+    if options.models:
+        routed = route_with_models(landing, layout_model(spark), language_model(spark), run)
+    else:
+        routed = route_files(landing, run)
+    store_review_report(routed, run)["review_totals"].show()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -122,6 +129,7 @@ def _parser() -> ArgumentParser:
         "--since": {"type": _instant, "help": "take what arrived at or after this time"},
         "--before": {"type": _instant, "help": "take what arrived before this time"},
         "--documents": {"action": "store_true", "help": "take the term sheets instead of the feeds"},
+        "--models": {"action": "store_true", "help": "read with the configured models instead of by label"},
         "--family": {"type": _family, "default": "cash", "help": "cash, interest, or a JSON file of settings"},
         "--threshold": {"type": float, "default": STP_THRESHOLD, "help": "lowest acceptable straight-through rate"},
         "--database": {"help": "catalog database in which views point to the current tables"},
@@ -133,7 +141,7 @@ def _parser() -> ArgumentParser:
         "monitor": (_monitor, "--warehouse --dashboards --threshold --database"),
         "restore": (_restore, "--warehouse --version --family --database"),
         "replay": (_replay, "--archive --warehouse --run-time --family"),
-        "term-sheets": (_term_sheets, "--landing --warehouse --run-time"),
+        "term-sheets": (_term_sheets, "--landing --warehouse --run-time --models"),
         "query": (_query, "name --archive --output"),
     }
     parser = ArgumentParser(prog="assayline", description=__doc__)

@@ -7,21 +7,23 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assayline.functions.text import sql_string
+
 
 def percentage(part: str, whole: str) -> Column:
     """``100 * part / whole`` of two counts, half up to two places in exact arithmetic; null if whole is 0."""
     return F.expr(f"(CAST({part} AS DECIMAL(20)) * 20000 + {whole}) DIV nullif(2 * {whole}, 0) / 100D")
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition is true, in the order given; an empty array when there are none.
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The names whose SQL condition is true, in the order given; an empty array when there are none.
 
-    Unlike ``array_compact``, which is a lambda in disguise, this keeps the stage in generated code.
+    Unlike ``array_compact``, which Spark rewrites to a lambda, this keeps the stage in generated code.
     """
-    slots = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
-    return F.array_remove(F.array(*slots, F.lit("")), "")
+    slots = "".join(f"IF({condition}, {sql_string(name)}, ''), " for name, condition in conditions.items())
+    return F.expr(f"array_remove(array({slots}''), '')")
 
 
 def differing_fields(left: str, right: str, fields: Iterable[str]) -> Column:
     """The names of the fields in which two struct columns differ, null counting as a value."""
-    return names_where({field: F.expr(f"NOT ({left}.`{field}` <=> {right}.`{field}`)") for field in fields})
+    return names_where({field: f"NOT ({left}.`{field}` <=> {right}.`{field}`)" for field in fields})

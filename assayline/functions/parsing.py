@@ -37,16 +37,17 @@ def digits_to_rate(text: Column | str) -> Column:
     return substitute(text, ",", ".").try_cast("decimal(18,6)")
 
 
-def parse_instant(text: Column | str) -> Column:
-    """Read an ISO date or date-time, which is in UTC unless it states an offset."""
-    in_full = (
-        F.when(matches(text, _ISO_SECOND), F.concat(text, F.lit("Z")))
-        .when(matches(text, _ISO_SECOND + _ISO_OFFSET), F.concat(text))
-        .when(matches(text, _ISO_MINUTE), F.concat(text, F.lit(":00Z")))
-        .when(matches(text, _ISO_MINUTE + _ISO_OFFSET), F.overlay(text, F.lit(":00"), 17, 0))
-        .when(matches(text, _ISO_DATE), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return in_full.try_cast("timestamp")
+def parse_instant(column: str) -> Column:
+    """Read the named column's ISO date or date-time, which is in UTC unless it states an offset."""
+    completions = {
+        _ISO_SECOND: f"{column} || 'Z'",
+        _ISO_SECOND + _ISO_OFFSET: column,
+        _ISO_MINUTE: f"{column} || ':00Z'",
+        _ISO_MINUTE + _ISO_OFFSET: f"overlay({column}, ':00', 17, 0)",
+        _ISO_DATE: f"{column} || 'T00:00:00Z'",
+    }
+    cases = " ".join(rf"WHEN {column} RLIKE r'\A{shape}\z' THEN {in_full}" for shape, in_full in completions.items())
+    return F.expr(f"try_cast(CASE {cases} END AS timestamp)")
 
 
 def parse_percent(text: Column | str) -> Column:

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_string(text: str) -> str:
+    """Quote a setting, such as a source name or reason code, as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text has the pattern's shape. A trailing line break does not slip through."""
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))

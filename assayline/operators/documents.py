@@ -12,7 +12,9 @@ from assayline.functions.markup import element_pattern
 from assayline.functions.parsing import parse_json
 from assayline.functions.text import decode_utf8, has_content
 
-_PARSER_RESPONSE = "struct<document: struct<elements: array<struct<type: string, page_id: int, content: string>>>>"
+# The elements are first read as raw text, so that an oddly shaped one does not cost the whole document.
+_PARSER_RESPONSE = "struct<document: struct<elements: array<string>>>"
+_PARSED_ELEMENT = "type string, page_id int, content string"
 
 
 def document_id() -> Column:
@@ -36,7 +38,8 @@ def read_elements(files: DataFrame) -> DataFrame:
 
 def parsed_elements(parses: DataFrame) -> DataFrame:
     """Replace a document parser's ``response_json`` by ``ts_id`` and its ``elements``; null if unreadable."""
-    elements = parse_json("response_json", _PARSER_RESPONSE)["document"]["elements"]
+    listed = parse_json("response_json", _PARSER_RESPONSE)["document"]["elements"]
+    elements = F.transform(listed, lambda element: F.from_json(element, _PARSED_ELEMENT))
     return parses.withColumns({"ts_id": document_id(), "elements": elements}).drop("response_json")
 
 

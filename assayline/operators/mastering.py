@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,12 +44,11 @@ def classify(records: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame
 
     Both maps are settings of a few entries, so they become constants in the plan instead of joins.
     """
-    code_maps = {source: _constant_map(codes, "string") for source, codes in family.event_codes.items()}
-    source_codes = F.try_element_at(_constant_map(code_maps, "map<string, string>"), "source")
+    event_codes = _constant(family.event_codes, "map<string, map<string, string>>")
     return records.withColumns(
         {
-            "caev": F.try_element_at(source_codes, "event_code"),
-            "priority": F.try_element_at(_constant_map(family.priorities, "int"), "source"),
+            "caev": F.try_element_at(F.try_element_at(event_codes, "source"), "event_code"),
+            "priority": F.try_element_at(_constant(family.priorities, "map<string, int>"), "source"),
         }
     )
 
@@ -103,5 +102,6 @@ def event_code_usage(latest: DataFrame, family: EventFamily = CASH_EVENTS) -> Da
     return classify(counts, family).select("source", "event_code", "caev", "priority", "records")
 
 
-def _constant_map(entries: Mapping[str, object], value_type: str) -> Column:
-    return F.create_map(*map(F.lit, chain.from_iterable(entries.items()))).cast(f"map<string, {value_type}>")
+def _constant(entries: Mapping, map_type: str) -> Column:
+    """A map that the optimiser folds into a literal."""
+    return F.from_json(F.lit(json.dumps(entries, default=dict)), map_type)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, SOURCES, EventFamily
 from assayline.functions.measures import names_where
+from assayline.functions.text import sql_string
 from assayline.operators.mastering import trust_rank
 from assayline.operators.skew import hashed, look_up
 from assayline.schemas import EVENT_FIELDS, EVENT_KEY
@@ -16,14 +17,14 @@ from assayline.schemas import EVENT_FIELDS, EVENT_KEY
 REPORT_COLUMNS = ("source", "gross_rate", "currency")
 
 
-def disagree(columns: Sequence[str]) -> Column:
+def disagree_sql(*columns: str) -> str:
     """An aggregate that is true when any of the columns holds more than one value; no distinct count needed."""
-    return F.expr(" OR ".join(f"NOT (min(`{column}`) <=> max(`{column}`))" for column in columns))
+    return " OR ".join(f"NOT (min(`{column}`) <=> max(`{column}`))" for column in columns)
 
 
 def reporting_sources(sources: Sequence[str] = SOURCES) -> Column:
     """An aggregate that lists which of the sources occur in the group, with a buffer of fixed size."""
-    return names_where({source: F.bool_or(F.col("source") == source) for source in sources})
+    return names_where({source: f"bool_or(source = {sql_string(source)})" for source in sources})
 
 
 def reconcile(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
@@ -36,7 +37,7 @@ def reconcile(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
     tally = F.struct(F.struct(*REPORT_COLUMNS).alias("report"), "records")
     events = tallies.groupBy(*hashed(family.event_key)).agg(
         F.sort_array(F.collect_list(tally)).alias("tallies"),
-        disagree(family.compared).alias("in_conflict"),
+        F.expr(disagree_sql(*family.compared)).alias("in_conflict"),
         F.sum("records").alias("valid_records"),
     )
     return events.drop("_hash")
@@ -56,7 +57,7 @@ def with_agreement(golden: DataFrame, reconciliation: DataFrame, family: EventFa
 
 def source_conflicts(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
     """Every valid report of the events that are in conflict."""
-    events = valid.groupBy(*family.event_key).agg(disagree(family.compared).alias("in_conflict"))
+    events = valid.groupBy(*family.event_key).agg(F.expr(disagree_sql(*family.compared)).alias("in_conflict"))
     reports = valid.select(*dict.fromkeys([*family.event_key, *REPORT_COLUMNS, *family.compared]))
     return look_up(reports, events.where("in_conflict"), family.event_key, "left_semi")
 
@@ -76,7 +77,7 @@ def field_disagreements(valid: DataFrame, fields: Sequence[str] = EVENT_FIELDS)
     """One row per event and field in which some valid record differs from the golden record."""
     events = valid.groupBy(*hashed(EVENT_KEY)).agg(
         F.min_by(F.struct(*fields), trust_rank()).alias("winner"),
-        names_where({field: disagree([field]) for field in fields}).alias("fields"),
+        names_where({field: disagree_sql(field) for field in fields}).alias("fields"),
     )
     disputes = events.where("size(fields) > 0").select(*EVENT_KEY, "fields", "winner.*")
     disputes = disputes.select(*EVENT_KEY, "fields", _as_text(fields).alias("golden"))

@@ -12,7 +12,7 @@ from assayline.functions.measures import names_where
 
 def apply_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add ``errors``: the codes whose SQL condition is true, in rule order. A null condition does not fire."""
-    return rows.withColumn("errors", names_where({code: F.expr(fails) for code, fails in rules.items()}))
+    return rows.withColumn("errors", names_where(rules))
 
 
 def passed() -> Column:

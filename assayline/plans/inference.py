@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from assayline.operators.documents import document_texts, parsed_elements
 from assayline.operators.inference import (
     ModelLoader,
     ask_model,
@@ -13,12 +14,23 @@ from assayline.operators.inference import (
     to_parses,
 )
 from assayline.operators.skew import look_up
+from assayline.operators.terms import route_terms
+from assayline.plans.term_sheets import ROUTED_TABLE, TEXT_TABLE
+from assayline.sources.landing import Landing
 from assayline.sources.warehouse import Run
 
 PARSES_TABLE = "model_parses"
 EXTRACTIONS_TABLE = "model_extractions"
 
 
+def route_with_models(landing: Landing, load_layout: ModelLoader, load_reader: ModelLoader, run: Run) -> DataFrame:
+    """The whole flow for PDFs and scans: parse the landed files, extract their terms, check and route them."""
+    with landing.many_small_files():
+        parses = parse_with_model(landing.read_documents(), load_layout, run)
+    texts = run.store(TEXT_TABLE, document_texts(parsed_elements(parses)))
+    return run.store(ROUTED_TABLE, route_terms(extract_with_model(texts, load_reader, run)))
+
+
 def parse_with_model(files: DataFrame, load_model: ModelLoader, run: Run, tasks: int | None = None) -> DataFrame:
     """Store a layout model's response for every file: ``file_path, ingest_ts, response_json, failure``."""
     requests = layout_requests(files)

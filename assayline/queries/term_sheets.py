@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assayline.operators import evaluation, review
 from assayline.operators.documents import document_texts, list_elements, parsed_elements, read_elements
 from assayline.operators.terms import attach_extractions, extract_by_label, route_terms, type_terms
-from assayline.plans.term_sheets import TEXT_TABLE, route_extractions, route_files, store_review_report
+from assayline.plans.term_sheets import ROUTED_TABLE, TEXT_TABLE, route_extractions, route_files, store_review_report
 from assayline.queries.context import in_increments, new_landing, new_run, new_warehouse
 from assayline.sources.archive import Archive
 from assayline.streaming.documents import route_arrivals
@@ -55,7 +55,8 @@ def term_sheet_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_sheet_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the review report and return its head: each document's product, verdict and failed checks."""
-    report = store_review_report(_routed(spark, data_dir), new_run(spark))
+    run = new_run(spark)
+    report = store_review_report(run.store(ROUTED_TABLE, _routed(spark, data_dir)), run)
     return report["review_verdicts"].orderBy("ts_id", "file_path")
 
 

@@ -19,21 +19,20 @@ _SMALLEST_SPLIT = 4 * 2**20
 
 
 class ArchiveTable(NamedTuple):
-    """A table's schema, the column that says when a row arrived, and columns whose values vary widely."""
+    """A table's schema and the column that says when a row arrived."""
 
     schema: str
     arrival_time: str | None
-    spread_by: tuple[str, ...] = ()
 
 
 TABLES = {
-    "depositary_files": ArchiveTable(schemas.MESSAGE_FILES, "ingest_ts", ("source_file",)),
-    "issuer_feed": ArchiveTable(schemas.BRONZE_CSV, "ingest_ts", ("source_ref", "received_ts")),
-    "exchange_feed": ArchiveTable(schemas.BRONZE_CSV, "ingest_ts", ("source_ref", "received_ts")),
-    "lei_responses": ArchiveTable(schemas.LEI_RESPONSES, "fetched_ts", ("request_id",)),
+    "depositary_files": ArchiveTable(schemas.MESSAGE_FILES, "ingest_ts"),
+    "issuer_feed": ArchiveTable(schemas.BRONZE_CSV, "ingest_ts"),
+    "exchange_feed": ArchiveTable(schemas.BRONZE_CSV, "ingest_ts"),
+    "lei_responses": ArchiveTable(schemas.LEI_RESPONSES, "fetched_ts"),
     "instrument_snapshots": ArchiveTable(schemas.INSTRUMENT_SNAPSHOTS, None),
-    "term_sheet_files": ArchiveTable(schemas.TERM_SHEET_FILES, "ingest_ts", ("file_path",)),
-    "term_sheet_parses": ArchiveTable(schemas.TERM_SHEET_PARSES, "ingest_ts", ("file_path",)),
+    "term_sheet_files": ArchiveTable(schemas.TERM_SHEET_FILES, "ingest_ts"),
+    "term_sheet_parses": ArchiveTable(schemas.TERM_SHEET_PARSES, "ingest_ts"),
     "term_extractions": ArchiveTable(schemas.TERM_EXTRACTIONS, None),
     "term_labels": ArchiveTable(schemas.TERM_LABELS, "keyed_ts"),
 }
@@ -60,13 +59,13 @@ class Archive:
         return self._in_period(name, self.spark.read.schema(TABLES[name].schema).parquet(self.path(name)))
 
     def read_spread(self, name: str) -> DataFrame:
-        """Scan a table whose rows take long to parse, making sure that every core gets a share of them.
+        """Scan a table of whole files or responses, which take long to parse, so that every core gets some.
 
-        Only a table too small to split that far by itself is shuffled; a large one is scanned as it is.
+        Only a table too small to split that far by itself is shuffled, by the key in its first column.
         """
-        cores = self.spark.sparkContext.defaultParallelism
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
         is_small = Folder(self.spark, self.path(name)).size() < cores * _SMALLEST_SPLIT
-        return self.read(name).repartition(cores, *TABLES[name].spread_by) if is_small else self.read(name)
+        return rows.repartition(cores, rows.columns[0]) if is_small else rows
 
     def stream(self, name: str) -> DataFrame:
         """Read a table as a stream that picks up files appended to it."""

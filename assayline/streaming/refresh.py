@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, EventFamily
 from assayline.operators.quality import score_files, tally_files
-from assayline.plans.mastering import CHECKED_TABLE, store_master_tables
+from assayline.plans.mastering import CHECKED_TABLE, GOLDEN_TABLE, store_master_tables
 from assayline.schemas import RECORD_COLUMNS
 from assayline.sources.warehouse import Run, Warehouse
 
+FILE_TALLIES_TABLE = "file_tallies"
 FILE_QUALITY_TABLE = "file_quality"
 
 
@@ -32,16 +33,16 @@ def refresh_golden(silver: DataFrame, warehouse: Warehouse, family: EventFamily
         contenders = _with_previous(increment.select(*RECORD_COLUMNS), run, CHECKED_TABLE)
         store_master_tables(run, contenders, family)
 
-    _for_each_increment(silver, warehouse, "golden_refresh", refresh)
+    _for_each_increment(silver, warehouse, GOLDEN_TABLE, refresh)
 
 
 def refresh_file_quality(silver: DataFrame, warehouse: Warehouse, family: EventFamily = CASH_EVENTS) -> None:
     """Keep one quality row per feed file, also when a file is spread over several increments."""
 
     def refresh(run: Run, increment: DataFrame) -> None:
-        tallies = _with_previous(tally_files(increment, family), run, "file_tallies")
+        tallies = _with_previous(tally_files(increment, family), run, FILE_TALLIES_TABLE)
         totals = tallies.groupBy("source", "source_file", "errors").agg(F.sum("rows").alias("rows"))
-        run.store(FILE_QUALITY_TABLE, score_files(run.store("file_tallies", totals), family))
+        run.store(FILE_QUALITY_TABLE, score_files(run.store(FILE_TALLIES_TABLE, totals), family))
 
     _for_each_increment(silver, warehouse, FILE_QUALITY_TABLE, refresh)
 
@@ -53,15 +54,14 @@ def _with_previous(rows: DataFrame, run: Run, table: str) -> DataFrame:
 
 
 def _for_each_increment(
-    stream: DataFrame, warehouse: Warehouse, name: str, refresh: Callable[[Run, DataFrame], None]
+    stream: DataFrame, warehouse: Warehouse, table: str, refresh: Callable[[Run, DataFrame], None]
 ) -> None:
-    """Handle the increments, numbered from 1. Until one arrives, an empty version 0 is there to be read."""
+    """Handle the increments, numbered from 1. Until one arrives, readers of ``table`` get an empty version 0."""
 
     def handle(increment: DataFrame, batch_id: int) -> None:
         refresh(Run(warehouse, batch_id + 1, datetime.now(timezone.utc)), increment)
 
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    query = writer.start(checkpointLocation=warehouse.checkpoint(name))
-    query.awaitTermination()
-    if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+    writer.start(checkpointLocation=warehouse.checkpoint(table)).awaitTermination()
+    if not warehouse.table(table).versions():
         handle(warehouse.spark.createDataFrame([], stream.schema), batch_id=-1)

@@ -122,7 +122,7 @@ def _snapshots(chance: random.Random) -> list[dict]:
 
 
 def _term_sheets() -> dict[str, list[dict]]:
-    def parse(name: str, *elements: dict, cut: int | None = None) -> dict:
+    def parse(name: str, *elements, cut: int | None = None) -> dict:
         body = json.dumps({"document": {"elements": elements}})[:cut]
         return {"file_path": f"term_sheets/{name}", "ingest_ts": at("2026-02-02"), "response_json": body}
 
@@ -144,6 +144,8 @@ def _term_sheets() -> dict[str, list[dict]]:
             parse("ts4_full.pdf", {"type": "figure"}, {"content": ""}, table | {"page_id": 1}, table),
             parse("ts5_cut.pdf", table, cut=-1),
             parse("ts6_none.pdf"),
+            parse("ts7_shapes.pdf", {"page_id": "i", "content": "preface"}, None, {"type": {}, "content": "😀"}, table),
+            parse("ts8_stray.pdf", {"content": "before"}, "stray", {"content": "after"}),
         ],
         "term_extractions": [
             {"file_path": "term_sheets/ts4_full.pdf", "terms": misread | unpadded},

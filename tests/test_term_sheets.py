@@ -1,5 +1,7 @@
 """Checking term sheets and explaining the outcome. The documents are made up for the tests."""
 
+import pytest
+
 from assayline.cli import main
 from assayline.operators.documents import read_elements
 from assayline.operators.review import display_fields, explain_checks
@@ -63,11 +65,12 @@ def test_explanations_agree_with_routing(spark, data_root):
         assert row["passed"] == (row["check_code"] not in errors[row["file_path"]]) == ("fail" not in row["message"])
 
 
-def test_landed_files_are_routed_and_reported(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("reader", ["", "--models"])
+def test_landed_files_are_routed_and_reported(spark, warehouse, tmp_path, reader):
     drop_file(tmp_path, "term_sheets/ts1_terms.html", terms_table())
     drop_file(tmp_path, "term_sheets/ts2_terms.html", terms_table(**{"Barrier": "160%", "Product type": "SSPA 1260"}))
     folders = f"--landing {tmp_path}/landing --warehouse {tmp_path}/warehouse"
-    main(f"term-sheets {folders} --run-time 2026-02-03".split(), spark)
+    main(f"term-sheets {folders} --run-time 2026-02-03 {reader}".split(), spark)
     assert values_of(warehouse.table("review_verdicts").read(), "ts_id", "title", "detail") == [
         ("TS1", "Barrier Reverse Convertible", "All 5 checks passed"),
         ("TS2", "Express Certificate", "1 of 5 checks failed"),
