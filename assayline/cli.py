@@ -9,13 +9,13 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from assayline import schemas
 from assayline.config import CASH_EVENTS, INTEREST_PAYMENTS, STP_THRESHOLD, EventFamily
 from assayline.functions.identifiers import register_sql_functions
 from assayline.models import language_model, layout_model
-from assayline.plans.daily import replay, run_daily_job
+from assayline.plans.daily import replay, run_daily_job, stored_tables
 from assayline.plans.inference import route_with_models
 from assayline.plans.mastering import GOLDEN_TABLE, KPI_TABLE
 from assayline.plans.monitoring import refresh_monitoring
@@ -25,6 +25,7 @@ from assayline.queries import catalog
 from assayline.session import build_session
 from assayline.sources.archive import Archive
 from assayline.sources.landing import Landing
+from assayline.sources.registry import Registry, fetch_from
 from assayline.sources.warehouse import Warehouse
 
 FAMILIES = {"cash": CASH_EVENTS, "interest": INTEREST_PAYMENTS}
@@ -53,7 +54,10 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 def _daily(spark: SparkSession, options: Namespace) -> None:
     """Ingest new files, master all records and publish. Repeat the run time to resume a failed run."""
     warehouse = Warehouse(spark, options.warehouse)
-    responses = spark.read.schema(schemas.LEI_RESPONSES).parquet(options.responses)
+    if options.registry_url:
+        responses = Registry(options.responses, fetch_from(options.registry_url))
+    else:
+        responses = spark.read.schema(schemas.LEI_RESPONSES).parquet(options.responses)
     run = run_daily_job(Landing(spark, options.landing), responses, warehouse, options.run_time, options.family)
     _expose_published(warehouse, options)
     run.read(KPI_TABLE).show()
@@ -95,7 +99,17 @@ def _term_sheets(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on an archive, and show its first rows or write all of them."""
-    result = catalog()[options.name](spark, options.archive)
+    _deliver(catalog()[options.name](spark, options.archive), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run SQL on the current tables of the daily job, and show the first rows or write all of them."""
+    for name, rows in stored_tables(Warehouse(spark, options.warehouse)).items():
+        rows.createOrReplaceTempView(name)
+    _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -119,6 +133,7 @@ def _family(name: str) -> EventFamily:
 def _parser() -> ArgumentParser:
     options = {
         "name": {"choices": sorted(catalog()), "metavar": "NAME", "help": "one of: %(choices)s"},
+        "statement": {"help": "a SELECT statement"},
         "--archive": {"required": True, "help": "folder of the archive's Parquet tables"},
         "--landing": {"required": True, "help": "folder in which raw files arrive"},
         "--warehouse": {"required": True, "help": "folder of the job's tables"},
@@ -130,6 +145,7 @@ def _parser() -> ArgumentParser:
         "--before": {"type": _instant, "help": "take what arrived before this time"},
         "--documents": {"action": "store_true", "help": "take the term sheets instead of the feeds"},
         "--models": {"action": "store_true", "help": "read with the configured models instead of by label"},
+        "--registry-url": {"help": "address to ask for missing LEIs, with {isin} for the instrument"},
         "--family": {"type": _family, "default": "cash", "help": "cash, interest, or a JSON file of settings"},
         "--threshold": {"type": float, "default": STP_THRESHOLD, "help": "lowest acceptable straight-through rate"},
         "--database": {"help": "catalog database in which views point to the current tables"},
@@ -137,12 +153,13 @@ def _parser() -> ArgumentParser:
     }
     commands: dict[str, tuple[Callable, str]] = {
         "import": (_import, "--archive --landing --since --before --documents"),
-        "daily": (_daily, "--landing --warehouse --responses --run-time --family --database"),
+        "daily": (_daily, "--landing --warehouse --responses --registry-url --run-time --family --database"),
         "monitor": (_monitor, "--warehouse --dashboards --threshold --database"),
         "restore": (_restore, "--warehouse --version --family --database"),
         "replay": (_replay, "--archive --warehouse --run-time --family"),
         "term-sheets": (_term_sheets, "--landing --warehouse --run-time --models"),
         "query": (_query, "name --archive --output"),
+        "sql": (_sql, "statement --warehouse --output"),
     }
     parser = ArgumentParser(prog="assayline", description=__doc__)
     subparsers = parser.add_subparsers(required=True)

@@ -48,6 +48,7 @@ class CsvFeed(Feed):
     bronze_schema = schemas.BRONZE_CSV
 
 
+# The three sources and their file formats.
 DEPOSITARY = MessageFeed("DEPOSITARY", "depositary_files")
 ISSUER = CsvFeed("ISSUER", "issuer_feed", separator=";", date_format="dd/MM/yyyy")
 EXCHANGE = CsvFeed("EXCHANGE", "exchange_feed", separator=",", date_format="yyyyMMdd")
@@ -89,6 +90,7 @@ class EventFamily:
     keep_unkeyed: bool = False
 
 
+# Cash dividends and liquidations: each source's codes for them, and the order in which sources are trusted.
 CASH_EVENTS = EventFamily(
     event_codes={
         "DEPOSITARY": {"DVCA": "DVCA", "LIQU": "LIQU"},

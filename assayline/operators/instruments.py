@@ -9,7 +9,6 @@ from assayline.functions.identifiers import is_valid_isin
 from assayline.operators.rules import failing
 from assayline.operators.skew import look_up
 from assayline.schemas import EVENT_KEY, RECORD_KEY
-from assayline.sources.folders import materialise
 
 ISIN_LENGTH = 12
 
@@ -64,8 +63,9 @@ def isin_repair_candidates(checked: DataFrame, snapshots: DataFrame) -> DataFram
     """
     known = snapshots.select(F.upper(F.trim("isin")).alias("candidate_isin")).distinct()
     known = known.where(is_valid_isin("candidate_isin"))
-    quarantined = materialise(failing(checked).select(*RECORD_KEY, "isin", "errors"), "quarantined")
-    suspects = quarantined.where(f"array_contains(errors, 'ISIN_INVALID') AND length(isin) = {ISIN_LENGTH}")
+    suspects = failing(checked, "ISIN_INVALID").where(f"length(isin) = {ISIN_LENGTH}").select(*RECORD_KEY, "isin")
+    # The suspects are used twice. Both uses share this small shuffle, so the rules are evaluated once.
+    suspects = suspects.repartition(*RECORD_KEY)
 
     near = _remainders(suspects.select("isin").distinct(), "isin").join(
         _remainders(known, "candidate_isin"), ["remainder", "differing_position"]

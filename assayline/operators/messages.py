@@ -9,7 +9,7 @@ from assayline.config import DEPOSITARY
 from assayline.operators.mastering import check_records, latest_versions, trust_rank, version
 from assayline.operators.rules import passing
 from assayline.operators.skew import hashed
-from assayline.operators.standardise import parse_messages, tagged_value
+from assayline.operators.standardise import message_field, parse_messages
 from assayline.schemas import EVENT_KEY, RECORD_KEY, VERSION_ORDER
 
 
@@ -18,7 +18,7 @@ def merged_official_events(messages: DataFrame) -> DataFrame:
 
     The event key cannot tell a regular from a special dividend with the same ex-date; these references can.
     """
-    records = parse_messages(messages, DEPOSITARY, tagged_value(":20C::COAF//").alias("official_ref"))
+    records = parse_messages(messages, DEPOSITARY, message_field("official_ref").alias("official_ref"))
     variants = records.groupBy(*hashed([*RECORD_KEY, "official_ref"])).agg(F.max(version()).alias("version"))
     # Copies are merged by now, so the rows that tie for first place differ in their official reference.
     newest_first = Window.partitionBy(*hashed(RECORD_KEY)).orderBy(F.desc("version"))
@@ -38,7 +38,7 @@ def cancelled_golden_events(messages: DataFrame, other_silver: DataFrame) -> Dat
 
     ``other_silver`` holds the other sources' records, which count among an event's ``other_valid_records``.
     """
-    cancels = (tagged_value(":23G:", "CANC|") == "CANC").alias("cancels")
+    cancels = message_field("function").startswith("CANC").alias("cancels")
     silver = parse_messages(messages, DEPOSITARY, cancels).unionByName(other_silver, allowMissingColumns=True)
 
     # As the last tie-break, the flag survives whenever any copy of the latest version carries it.

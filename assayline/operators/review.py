@@ -23,6 +23,13 @@ PRODUCT_NAMES = {
     "2300": "Constant Leverage Certificate",
 }
 
+# The fixed wording and the display formats of the report.
+DEFAULT_TITLE = "Structured product"
+ACCEPTED_VERDICT, ACCEPTED_DETAIL = "Accepted automatically", "All %d checks passed"
+REVIEW_VERDICT, REVIEW_DETAIL = "Sent to analyst review", "%d of %d checks failed"
+MISSING_VALUE = "not found"
+COUPON_FORMAT, PERCENT_FORMAT, DATE_FORMAT = "%.2f%% p.a.", "%.4f%%", "dd MMM yyyy"
+
 
 class Explanation(NamedTuple):
     """The terms that a failed check flags, the terms that its sentence quotes, and both sentences."""
@@ -78,7 +85,7 @@ def product_name(code: str = "sspa_code") -> Column:
 
 def product_title() -> Column:
     """The heading under which a document is shown and counted."""
-    return F.coalesce(F.nullif(product_name(), F.lit("")), F.lit("Structured product")).alias("title")
+    return F.coalesce(F.nullif(product_name(), F.lit("")), F.lit(DEFAULT_TITLE)).alias("title")
 
 
 def verdicts(routed: DataFrame) -> DataFrame:
@@ -91,9 +98,9 @@ def verdicts(routed: DataFrame) -> DataFrame:
         product_name().alias("product_name"),
         product_title(),
         failed.alias("failed_checks"),
-        F.when(passed(), "Accepted automatically").otherwise("Sent to analyst review").alias("verdict"),
-        F.when(passed(), f"All {checks} checks passed")
-        .otherwise(F.format_string(f"%d of {checks} checks failed", failed))
+        F.when(passed(), ACCEPTED_VERDICT).otherwise(REVIEW_VERDICT).alias("verdict"),
+        F.when(passed(), ACCEPTED_DETAIL % checks)
+        .otherwise(F.format_string(REVIEW_DETAIL, failed, F.lit(checks)))
         .alias("detail"),
     )
 
@@ -177,14 +184,14 @@ def _displayed(term: Term) -> Column:
     if term.name == "sspa_code":
         text = product_name()
     elif term.name == "coupon_pct":
-        text = F.format_string("%.2f%% p.a.", term.name)
+        text = F.format_string(COUPON_FORMAT, term.name)
     elif term.kind == "percent":
-        text = F.regexp_replace(F.format_string("%.4f%%", term.name), r"\.?0*%", "%")
+        text = F.regexp_replace(F.format_string(PERCENT_FORMAT, term.name), r"\.?0*%", "%")
     elif term.kind == "date":
-        text = F.date_format(term.name, "dd MMM yyyy")
+        text = F.date_format(term.name, DATE_FORMAT)
     else:
         text = F.col(term.name)
-    return F.when(F.isnull(term.name), "not found").otherwise(text)
+    return F.when(F.isnull(term.name), MISSING_VALUE).otherwise(text)
 
 
 def _flagged(term: Term) -> Column:

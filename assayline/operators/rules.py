@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.measures import names_where
+from assayline.functions.text import sql_string
 
 
 def apply_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -25,9 +26,9 @@ def passing(checked: DataFrame) -> DataFrame:
     return _keep(checked, "size(errors) = 0")
 
 
-def failing(checked: DataFrame) -> DataFrame:
-    """The checked rows with errors."""
-    return _keep(checked, "size(errors) > 0")
+def failing(checked: DataFrame, code: str | None = None) -> DataFrame:
+    """The checked rows with any error, or with the given one."""
+    return _keep(checked, f"array_contains(errors, {sql_string(code)})" if code else "size(errors) > 0")
 
 
 def failures_by_rule(checked: DataFrame) -> DataFrame:

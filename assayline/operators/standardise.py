@@ -13,20 +13,35 @@ from assayline.functions.parsing import digits_to_rate, parse_date, parse_instan
 from assayline.functions.text import has_content, substitute
 from assayline.schemas import LINEAGE_COLUMNS
 
-# The MT564 tags of the three dates and of the gross amount.
-_DATE_TAGS = {"ex_date": ":98A::XDTE//", "record_date": ":98A::RDTE//", "pay_date": ":98A::PAYD//"}
-_AMOUNT_TAG = ":92F::GRSS//"
+# The MT564 fields that are read: each one's tag, and the shape of the value that must directly follow it.
+MESSAGE_FIELDS = {
+    "source_ref": (":20C::CORP//", r"\S+"),
+    "official_ref": (":20C::COAF//", r"\S+"),
+    "function": (":23G:", r"\S*"),
+    "event_code": (":22F::CAEV//", r"\S+"),
+    "isin": (":35B:ISIN ", r"\S+"),
+    "ex_date": (":98A::XDTE//", r"\d{8}"),
+    "record_date": (":98A::RDTE//", r"\d{8}"),
+    "pay_date": (":98A::PAYD//", r"\d{8}"),
+    "currency": (":92F::GRSS//", "[A-Z]{3}"),
+    "gross_rate": (":92F::GRSS//[A-Z]{3}", r"[\d,.]+"),
+}
+MESSAGE_DATE_FORMAT = "yyyyMMdd"
+MESSAGE_SEPARATOR = "\n-\n"
+
+_DATES = ("ex_date", "record_date", "pay_date")
 
 
 def split_messages(files: DataFrame) -> DataFrame:
     """Split message files at the lines that hold a single hyphen, into one numbered row per message."""
-    pieces = F.split(substitute("file_text", "\r\n", "\n"), "\n-\n")
+    pieces = F.split(substitute("file_text", "\r\n", "\n"), MESSAGE_SEPARATOR)
     messages = files.select(*LINEAGE_COLUMNS, F.posexplode(F.filter(pieces, has_content)).alias("position", "block"))
     return messages.selectExpr("source_file", "position + 1 AS message_no", "block", "ingest_ts")
 
 
-def tagged_value(tag: str, shape: str = r"\S+") -> Column:
-    """The first value of the given shape that directly follows a tag in a message; empty without one."""
+def message_field(name: str) -> Column:
+    """The first well-shaped value of a field in the message ``block``; empty without one."""
+    tag, shape = MESSAGE_FIELDS[name]
     return F.regexp_extract("block", f"{tag}({shape})", 1)
 
 
@@ -34,12 +49,12 @@ def parse_messages(messages: DataFrame, feed: MessageFeed, *extra: Column) -> Da
     """Turn MT564 messages into records. A message states no time, so it counts as received when loaded."""
     return messages.select(
         F.lit(feed.source).alias("source"),
-        tagged_value(":20C::CORP//").alias("source_ref"),
-        F.upper(tagged_value(":35B:ISIN ")).alias("isin"),
-        tagged_value(":22F::CAEV//").alias("event_code"),
-        *(parse_date(tagged_value(tag, r"\d{8}"), "yyyyMMdd").alias(name) for name, tag in _DATE_TAGS.items()),
-        digits_to_rate(tagged_value(_AMOUNT_TAG + "[A-Z]{3}", r"[\d,.]+")).alias("gross_rate"),
-        tagged_value(_AMOUNT_TAG, "[A-Z]{3}").alias("currency"),
+        message_field("source_ref").alias("source_ref"),
+        F.upper(message_field("isin")).alias("isin"),
+        message_field("event_code").alias("event_code"),
+        *(parse_date(message_field(name), MESSAGE_DATE_FORMAT).alias(name) for name in _DATES),
+        digits_to_rate(message_field("gross_rate")).alias("gross_rate"),
+        message_field("currency").alias("currency"),
         F.col("ingest_ts").alias("received_ts"),
         *LINEAGE_COLUMNS,
         *extra,
@@ -53,7 +68,7 @@ def normalise_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
         F.trim("source_ref").alias("source_ref"),
         F.upper(F.trim("isin")).alias("isin"),
         F.trim("event_code").alias("event_code"),
-        *(parse_date(name, feed.date_format).alias(name) for name in _DATE_TAGS),
+        *(parse_date(name, feed.date_format).alias(name) for name in _DATES),
         parse_rate("gross_rate").alias("gross_rate"),
         F.upper(F.trim("currency")).alias("currency"),
         parse_instant("received_ts").alias("received_ts"),

@@ -24,6 +24,7 @@ class Term(NamedTuple):
     kind: Literal["text", "currency", "percent", "date"]
 
 
+# The ten terms, and the two ways in which their dates may be written.
 TERMS = (
     Term("isin", "isin", "ISIN", "text"),
     Term("issuer", "issuer", "Issuer", "text"),
@@ -36,6 +37,7 @@ TERMS = (
     Term("final_fixing", "final_fixing_date", "Final fixing", "date"),
     Term("redemption", "redemption_date", "Redemption", "date"),
 )
+DATE_FORMATS = ("dd.MM.yyyy", "yyyy-MM-dd")
 
 # Reason codes in reporting order, each with the condition under which it fails. A missing value fails.
 TERM_RULES = {
@@ -52,7 +54,7 @@ _READERS = {
     "text": F.col,
     "currency": F.upper,
     "percent": parse_percent,
-    "date": lambda text: parse_date(text, "dd.MM.yyyy", "yyyy-MM-dd"),
+    "date": lambda text: parse_date(text, *DATE_FORMATS),
 }
 
 

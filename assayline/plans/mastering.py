@@ -15,6 +15,7 @@ from assayline.operators.quality import quality_kpi
 from assayline.operators.reconciliation import reconcile
 from assayline.operators.rules import failures_by_rule, passed
 from assayline.session import concurrently
+from assayline.sources.registry import Registry
 from assayline.sources.warehouse import Run, Warehouse
 
 CHECKED_TABLE = "checked_records"
@@ -75,13 +76,15 @@ def store_quality(run: Run) -> DataFrame:
     return run.store_all({KPI_TABLE: kpi, FAILURES_TABLE: failures_by_rule(checked.quarantined)})[KPI_TABLE]
 
 
-def store_enrichment(run: Run, responses: DataFrame) -> DataFrame:
+def store_enrichment(run: Run, responses: DataFrame | Registry) -> DataFrame:
     """Store the LEI of each golden instrument and the golden records with their LEI, and return the latter."""
     golden = run.read(GOLDEN_TABLE)
+    if isinstance(responses, Registry):
+        responses = responses.responses_for(golden)
     return run.store(ENRICHED_TABLE, with_lei(golden, run.store(LEI_TABLE, instrument_lei(golden, responses))))
 
 
-def measure_and_enrich(run: Run, responses: DataFrame) -> None:
+def measure_and_enrich(run: Run, responses: DataFrame | Registry) -> None:
     """Run the two steps that need only the master tables side by side."""
     concurrently(run.warehouse.spark, [partial(store_quality, run), partial(store_enrichment, run, responses)])
 

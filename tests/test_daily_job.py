@@ -85,6 +85,12 @@ def test_monitoring_alerts_and_leaves_the_warehouse_alone(spark, day):
     assert sorted((day / "warehouse").rglob("*")) == before
 
 
+def test_the_stored_tables_can_be_queried_in_sql(spark, day):
+    statement = "SELECT source_file FROM silver_records WHERE NOT is_valid_isin(isin)"
+    main(["sql", statement, "--warehouse", f"{day}/warehouse", "--output", f"{day}/answer"], spark)
+    assert values_of(spark.read.parquet(f"{day}/answer"), "source_file") == ["issuer/day.csv"]
+
+
 def test_repeating_the_run_changes_nothing(spark, day):
     warehouse = Warehouse(spark, f"{day}/warehouse")
     before = {name: bag(rows) for name, rows in stored_tables(warehouse).items()}
