@@ -1,6 +1,6 @@
 """Connected components of a graph that is too large for one machine.
 
-Each task first contracts the edges it holds into stars. Components that span tasks are then finished by
+Each task first collapses the edges it holds into stars. Components that span tasks are then finished by
 the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
 which never add edges and shorten chains geometrically.
 """
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     # Linked nodes tend to sort close together, so ranges keep most components within one task.
     ranges = edges.repartitionByRange(edges.count() // edges_per_task + 1, "neighbour", "node")
-    edges = materialise(ranges.mapInArrow(_contract, "node string, neighbour string"), "stars")
+    edges = materialise(ranges.mapInArrow(_collapse, "node string, neighbour string"), "stars")
     while not _are_separate_stars(edges):
         edges = materialise(_small_star(materialise(_large_star(edges), "stars")), "stars")
 
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return edges.unionByName(roots).withColumnRenamed("neighbour", "root")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one task's edges by edges from each node to the smallest node that they connect it with."""
     held = list(batches)
     if not held:

@@ -40,7 +40,11 @@ def instrument_history(snapshots: DataFrame) -> DataFrame:
 
 
 def check_against_instruments(golden: DataFrame, history: DataFrame) -> DataFrame:
-    """Attach the instrument as it stood on each event's ex-date; flag unknown ones and other currencies."""
+    """Attach the instrument as it stood on each event's ex-date; flag unknown ones and other currencies.
+
+    An instrument has at most one event per type and day and one period per snapshot, so the calendar bounds
+    its share of the join however many raw rows it had.
+    """
     periods = history.withColumnsRenamed({"isin": "listed_isin", "currency": "instrument_currency"})
     in_force = "isin = listed_isin AND valid_from <= ex_date AND (valid_to IS NULL OR ex_date < valid_to)"
     return golden.join(periods, F.expr(in_force), "left").selectExpr(

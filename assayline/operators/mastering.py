@@ -44,11 +44,14 @@ def classify(records: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame
 
     Both maps are settings of a few entries, so they become constants in the plan instead of joins.
     """
-    event_codes = _constant(family.event_codes, "map<string, map<string, string>>")
+    # One flat map: Spark never finds two nested map literals equal, and so would not reuse a shuffle above them.
+    event_types = {
+        f"{source}:{code}": caev for source, codes in family.event_codes.items() for code, caev in codes.items()
+    }
     return records.withColumns(
         {
-            "caev": F.try_element_at(F.try_element_at(event_codes, "source"), "event_code"),
-            "priority": F.try_element_at(_constant(family.priorities, "map<string, int>"), "source"),
+            "caev": F.try_element_at(_constant(event_types, "string"), F.expr("source || ':' || event_code")),
+            "priority": F.try_element_at(_constant(family.priorities, "int"), "source"),
         }
     )
 
@@ -102,6 +105,6 @@ def event_code_usage(latest: DataFrame, family: EventFamily = CASH_EVENTS) -> Da
     return classify(counts, family).select("source", "event_code", "caev", "priority", "records")
 
 
-def _constant(entries: Mapping, map_type: str) -> Column:
+def _constant(entries: Mapping[str, object], value_type: str) -> Column:
     """A map that the optimiser folds into a literal."""
-    return F.from_json(F.lit(json.dumps(entries, default=dict)), map_type)
+    return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {value_type}>")

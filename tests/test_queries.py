@@ -1,5 +1,6 @@
 """Every named query against its SQL statement, on the smallest data set with odd rows mixed in."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,8 +15,6 @@ from tests.support import bag, rows_of, run_statement
 QUERIES = catalog()
 STATED = [name for name in sql.statement_names() if name in QUERIES]
 MASTERED_FROM_FILES = {"golden_records", "replay_from_files", "daily_job", "daily_job_restart"}
-# On empty input, each of these takes the same path as another query that is tested.
-REDUNDANT_WHEN_EMPTY = {"daily_job", "replay_from_files", "published_as_of", "publish_drift", "bronze_exchange"}
 
 
 def mixed_archive(folder: Path, data_root: Path, extra_lines: list[dict]) -> str:
@@ -40,17 +39,27 @@ def empty_dir(spark, tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, odd_dir, deliverable_dir, name):
-    data_dir = deliverable_dir if name in MASTERED_FROM_FILES else odd_dir
-    actual, expected = bag(QUERIES[name](spark, data_dir)), bag(run_statement(name, data_dir))
-    assert expected
-    assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir, deliverable_dir, empty_dir):
+    """The future result of each selected comparison. On inputs this small they mostly wait, so they overlap."""
+
+    def compare(name: str, tables: str):
+        data_dir = empty_dir if tables == "empty" else deliverable_dir if name in MASTERED_FROM_FILES else odd_dir
+        return bag(QUERIES[name](spark, data_dir)), bag(run_statement(name, data_dir) if name in STATED else [])
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - REDUNDANT_WHEN_EMPTY))
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    assert bag(QUERIES[name](spark, empty_dir)) == bag(run_statement(name, empty_dir) if name in STATED else [])
+@pytest.mark.parametrize(
+    ("name", "tables"), [*((name, "odd") for name in STATED), *((name, "empty") for name in sorted(QUERIES))]
+)
+def test_query_equals_its_statement(request, outcomes, name, tables):
+    actual, expected = outcomes[request.node.nodeid].result()
+    assert expected or tables == "empty", f"the test data does not exercise {name}"
+    assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
 
 
 def test_coverage_estimates_are_close_to_the_exact_counts(spark, data_root):

@@ -82,6 +82,11 @@ def test_feeds_are_parsed_once_and_in_the_jvm(spark, data_root, name):
     assert not [word for word in ("Python", "MapInArrow", "CartesianProduct", "NestedLoop") if word in plan]
 
 
+def test_repair_candidates_evaluate_the_rules_once(spark, data_root):
+    plan = executed_plan(catalog()["isin_repair_candidates"](spark, str(data_root / "sf0.001")))
+    assert plan.count("EX_DATE_WEEKEND") == 1
+
+
 def test_versions_and_events_are_reduced_before_their_shuffles(spark, data_root):
     plan = executed_plan(catalog()["golden_report"](spark, str(data_root / "sf0.001")))
     assert plan.count("row_number(), 1, Partial") == plan.count("row_number(), 1, Final") == 3
