@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from assayline.operators.mastering import check_latest, golden_records, quaranti
 from assayline.operators.quality import quality_kpi
 from assayline.operators.reconciliation import reconcile
 from assayline.operators.rules import failures_by_rule, passed
+from assayline.schemas import RECORD_COLUMNS
 from assayline.session import concurrently
 from assayline.sources.registry import Registry
 from assayline.sources.warehouse import Run, Warehouse
@@ -30,13 +32,16 @@ REPLACED_TABLES = (CHECKED_TABLE, QUARANTINE_TABLE, GOLDEN_TABLE, RECONCILIATION
 
 
 class CheckedTable(NamedTuple):
-    """The stored checked records. Valid and quarantined ones lie in folders of their own, written in one pass."""
+    """The stored latest version of every record, written in one pass to a folder per ``status``.
+
+    A record is ``valid``, ``quarantined``, or ``skipped`` because it belongs to another event family.
+    """
 
     stored: DataFrame
 
     @property
     def records(self) -> DataFrame:
-        return self.stored.drop("status")
+        return self.stored.where("status != 'skipped'").drop("status")
 
     @property
     def valid(self) -> DataFrame:
@@ -51,15 +56,31 @@ def read_checked(run: Run) -> CheckedTable:
     return CheckedTable(run.read(CHECKED_TABLE))
 
 
-def store_checked(run: Run, silver: DataFrame, family: EventFamily = CASH_EVENTS) -> CheckedTable:
-    """Store the latest version of every record with its errors, the valid apart from the quarantined."""
-    status = F.when(passed(), "valid").otherwise("quarantined")
-    return CheckedTable(run.store(CHECKED_TABLE, check_latest(silver, family).withColumn("status", status), ["status"]))
+def last_checked_run(warehouse: Warehouse, before: int | None = None) -> int:
+    """The number of the newest run, or the newest below ``before``, that stored its checked records; else 0."""
+    stored = warehouse.table(CHECKED_TABLE).versions()
+    return max((number for number in stored if before is None or number < before), default=0)
+
+
+def store_checked(run: Run, new_silver: DataFrame, family: EventFamily = CASH_EVENTS) -> CheckedTable:
+    """Fold the silver rows that no earlier run has checked into the latest versions, and check all of those.
+
+    A superseded version can never win again, so the previous checked table stands in for all history. That
+    is why it also keeps skipped records: their older versions, should they turn up, must lose.
+    """
+    contenders = new_silver.select(*RECORD_COLUMNS)
+    if previous := last_checked_run(run.warehouse, before=run.number):
+        contenders = contenders.unionByName(run.warehouse.table(CHECKED_TABLE).read(previous).select(*RECORD_COLUMNS))
+
+    checked = check_latest(contenders, replace(family, skip_unmapped=False))
+    is_skipped = F.isnull("caev") & F.lit(family.skip_unmapped)
+    status = F.when(is_skipped, "skipped").when(passed(), "valid").otherwise("quarantined")
+    return CheckedTable(run.store(CHECKED_TABLE, checked.withColumn("status", status), ["status"]))
 
 
-def store_master_tables(run: Run, silver: DataFrame, family: EventFamily = CASH_EVENTS) -> None:
+def store_master_tables(run: Run, new_silver: DataFrame, family: EventFamily = CASH_EVENTS) -> None:
     """Store the checked and valid records and, from them, the quarantine, golden and reconciliation tables."""
-    checked = store_checked(run, silver, family)
+    checked = store_checked(run, new_silver, family)
     run.store_all(
         {
             QUARANTINE_TABLE: quarantine(checked.quarantined, run.time),

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, EventFamily
 from assayline.operators.quality import score_files, tally_files
-from assayline.plans.mastering import CHECKED_TABLE, GOLDEN_TABLE, store_master_tables
-from assayline.schemas import RECORD_COLUMNS
+from assayline.plans.mastering import GOLDEN_TABLE, store_master_tables
 from assayline.sources.warehouse import Run, Warehouse
 
 FILE_TALLIES_TABLE = "file_tallies"
@@ -24,35 +24,23 @@ FILE_QUALITY_TABLE = "file_quality"
 
 
 def refresh_golden(silver: DataFrame, warehouse: Warehouse, family: EventFamily = CASH_EVENTS) -> None:
-    """Refresh the checked, quarantine, golden and reconciliation tables after each increment.
-
-    A superseded version can never win again, so the previous checked table stands in for all history.
-    """
-
-    def refresh(run: Run, increment: DataFrame) -> None:
-        contenders = _with_previous(increment.select(*RECORD_COLUMNS), run, CHECKED_TABLE)
-        store_master_tables(run, contenders, family)
-
-    _for_each_increment(silver, warehouse, GOLDEN_TABLE, refresh)
+    """Refresh the checked, quarantine, golden and reconciliation tables after each increment."""
+    _for_each_increment(silver, warehouse, GOLDEN_TABLE, partial(store_master_tables, family=family))
 
 
 def refresh_file_quality(silver: DataFrame, warehouse: Warehouse, family: EventFamily = CASH_EVENTS) -> None:
     """Keep one quality row per feed file, also when a file is spread over several increments."""
 
     def refresh(run: Run, increment: DataFrame) -> None:
-        tallies = _with_previous(tally_files(increment, family), run, FILE_TALLIES_TABLE)
+        tallies = tally_files(increment, family)
+        if run.number > 1:
+            tallies = tallies.unionByName(warehouse.table(FILE_TALLIES_TABLE).read(as_of=run.number - 1))
         totals = tallies.groupBy("source", "source_file", "errors").agg(F.sum("rows").alias("rows"))
         run.store(FILE_QUALITY_TABLE, score_files(run.store(FILE_TALLIES_TABLE, totals), family))
 
     _for_each_increment(silver, warehouse, FILE_QUALITY_TABLE, refresh)
 
 
-def _with_previous(rows: DataFrame, run: Run, table: str) -> DataFrame:
-    if run.number <= 1:
-        return rows
-    return rows.unionByName(run.warehouse.table(table).read(as_of=run.number - 1).select(*rows.columns))
-
-
 def _for_each_increment(
     stream: DataFrame, warehouse: Warehouse, table: str, refresh: Callable[[Run, DataFrame], None]
 ) -> None:

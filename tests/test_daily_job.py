@@ -5,14 +5,16 @@ import logging
 import pytest
 
 from assayline.cli import ALERT_FIRED, main
+from assayline.config import ISSUER
 from assayline.plans.backfill import deliveries, run_delivery
-from assayline.plans.daily import replay, stored_tables
+from assayline.plans.daily import master_files, replay, stored_tables
+from assayline.plans.mastering import CHECKED_TABLE
 from assayline.plans.publishing import PublishedEvents
 from assayline.plans.recovery import drill_daily_job, drill_ingestion
 from assayline.sources.archive import Archive
 from assayline.sources.landing import Landing
 from assayline.sources.warehouse import Warehouse
-from assayline.streaming.ingestion import read_silver
+from assayline.streaming.ingestion import read_silver, read_unchecked_silver
 from tests.builders import at, csv_text, drop_file, exchange_line, isin, issuer_line, message, response, write_archive
 from tests.odd_rows import odd_tables
 from tests.support import bag, values_of
@@ -119,6 +121,25 @@ def test_restarted_runs_store_the_same_rows_as_uninterrupted_ones(spark, landing
         assert bag(rows) == bag(expected[name]), name
 
 
+def test_rows_ingested_by_an_abandoned_or_repeated_run_are_mastered_by_the_next(spark, landing, warehouse, tmp_path):
+    def fail_on_checked(name, _rows):
+        if name == CHECKED_TABLE:
+            raise OSError("storage is away")
+
+    def deliver_and_master(source_ref: str, day: str, target: Warehouse = warehouse):
+        drop_file(tmp_path, f"issuer/{source_ref}.csv", csv_text(";", issuer_line(source_ref)))
+        return master_files(landing, target, at(day), feeds=[ISSUER])
+
+    deliver_and_master("A", "2026-02-01")
+    deliver_and_master("B", "2026-02-01")
+    with pytest.raises(OSError):
+        deliver_and_master("C", "2026-02-02", Warehouse(spark, warehouse.folder.path, audit=fail_on_checked))
+    run = deliver_and_master("D", "2026-02-03")
+
+    assert values_of(read_unchecked_silver(run), "source_ref") == ["B", "C", "D"]
+    assert values_of(run.read(CHECKED_TABLE), "source_ref") == ["A", "B", "C", "D"]
+
+
 def test_the_ingestion_drill_really_fails_an_increment(spark, landing, warehouse, tmp_path, caplog):
     lines = [issuer_line(f"R{month}", ingest_ts=at(f"2026-0{month}-01")) for month in range(1, 5)]
     archive = Archive(spark, write_archive(tmp_path / "archive", {"issuer_feed": lines}))

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from assayline.config import ISSUER
+from assayline.config import INTEREST_PAYMENTS, ISSUER
 from assayline.operators.standardise import to_silver
 from assayline.plans.mastering import GOLDEN_TABLE, QUARANTINE_TABLE
 from assayline.schemas import BRONZE_CSV, TERM_SHEET_FILES
@@ -50,6 +50,15 @@ def test_golden_records_follow_the_newest_version_whichever_arrives_first(inbox,
     assert values_of(warehouse.table(QUARANTINE_TABLE).read(), "errors") == [["CCY_INVALID"]]
 
 
+def test_a_record_that_left_the_family_is_not_revived_by_an_older_version(inbox, warehouse):
+    newer = issuer_line("R1", event_code="CASH_DIV", received_ts="2026-02-05")
+    older = issuer_line("R1", event_code="INTEREST", received_ts="2026-02-01")
+    for line in (newer, older):
+        refresh_golden(deliver(inbox, line), warehouse, INTEREST_PAYMENTS)
+    assert warehouse.table(GOLDEN_TABLE).read().isEmpty()
+    assert warehouse.table(QUARANTINE_TABLE).read().isEmpty()
+
+
 def test_a_failed_increment_is_not_counted_twice(spark, inbox, warehouse):
     def fail_after_tallies(name, _rows):
         if name == FILE_QUALITY_TABLE:
