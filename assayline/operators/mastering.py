@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, EventFamily
+from assayline.operators.merging import changes_between
 from assayline.operators.rules import apply_rules, failing, passing
 from assayline.operators.skew import first_per_key
 from assayline.schemas import EVENT_FIELDS, LINEAGE_COLUMNS, RECORD_KEY, VERSION_ORDER
@@ -99,6 +100,11 @@ def master(silver: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
     return golden_records(passing(check_latest(silver, family)), family)
 
 
+def settings_impact(silver: DataFrame, proposed: EventFamily, current: EventFamily = CASH_EVENTS) -> DataFrame:
+    """The golden records that other codes, priorities or rules would INSERT, UPDATE or DELETE."""
+    return changes_between(master(silver, current), master(silver, proposed), current.event_key)
+
+
 def event_code_usage(latest: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
     """Count the records per source and event code; a null ``caev`` marks a code without a mapping."""
     counts = latest.groupBy("source", "event_code").agg(F.count("*").alias("records"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from assayline.config import DEPOSITARY
 from assayline.operators.mastering import check_records, latest_versions, trust_rank, version
 from assayline.operators.rules import passing
-from assayline.operators.skew import hashed
+from assayline.operators.skew import first_per_key, hashed
 from assayline.operators.standardise import message_field, parse_messages
-from assayline.schemas import EVENT_KEY, RECORD_KEY, VERSION_ORDER
+from assayline.schemas import EVENT_FIELDS, EVENT_KEY, RECORD_KEY, VERSION_ORDER
 
 
 def merged_official_events(messages: DataFrame) -> DataFrame:
@@ -33,6 +33,17 @@ def merged_official_events(messages: DataFrame) -> DataFrame:
     return events.where("size(official_refs) > 1")
 
 
+def official_event_records(messages: DataFrame) -> DataFrame:
+    """One trusted record per official event reference, from the valid messages that carry one.
+
+    Unlike the event key, the reference keeps two dividends of one day apart and survives a moved ex-date.
+    """
+    records = parse_messages(messages, DEPOSITARY, message_field("official_ref").alias("official_ref"))
+    valid = passing(check_records(latest_versions(records, order=(*VERSION_ORDER, "official_ref"))))
+    winners = first_per_key(valid.where("official_ref != ''"), ["official_ref"], [trust_rank()])
+    return winners.select("official_ref", *EVENT_KEY, *EVENT_FIELDS, "source_ref")
+
+
 def cancelled_golden_events(messages: DataFrame, other_silver: DataFrame) -> DataFrame:
     """The golden events won by a cancellation, which mastering takes for an announcement.
 

@@ -45,6 +45,11 @@ def merged_official_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.merged_official_events(_messages(spark, data_dir))
 
 
+def official_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depositary's events mastered by their official reference instead of by ISIN, type and ex-date."""
+    return messages.official_event_records(_messages(spark, data_dir))
+
+
 def cancelled_golden_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden records whose winning depositary message is a cancellation."""
     other_silver = archived_silver(Archive(spark, data_dir), [ISSUER, EXCHANGE])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.config import INTEREST_PAYMENTS
+from assayline.config import CASH_EVENTS, INTEREST_PAYMENTS, EventFamily
 from assayline.operators import mastering, reports
 from assayline.operators.reconciliation import with_agreement
 from assayline.plans.daily import master_files, replay
@@ -29,6 +31,11 @@ from assayline.queries.context import (
 from assayline.sources.archive import Archive
 from assayline.streaming.refresh import refresh_golden
 
+# The exchange reports liquidations under code 90, which has no mapping and so ends in quarantine.
+PROPOSED_MAPPING = replace(
+    CASH_EVENTS, event_codes={**CASH_EVENTS.event_codes, "EXCHANGE": {"10": "DVCA", "90": "LIQU"}}
+)
+
 
 def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trusted record per event, from raw files through stored bronze, silver, checked and quarantine tables."""
@@ -48,6 +55,11 @@ def event_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return mastering.event_code_usage(latest_versions(spark, data_dir), family)
 
 
+def mapping_change_impact(spark: SparkSession, data_dir: str, proposed: EventFamily = PROPOSED_MAPPING) -> DataFrame:
+    """Preview how the golden records would change under proposed settings, before these go live."""
+    return mastering.settings_impact(silver_of(spark, data_dir), proposed)
+
+
 def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each record, valid or not."""
     return mastering.latest_versions(silver_of(spark, data_dir))

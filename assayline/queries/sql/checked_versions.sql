@@ -9,8 +9,9 @@ SELECT *,
        || IF(regexp_full_match(currency, '[A-Z]{3}'), [], ['CCY_INVALID']) AS errors,
        dense_rank() OVER (
            PARTITION BY source, source_ref
-           ORDER BY received_ts DESC NULLS LAST, isin DESC NULLS LAST, event_code DESC NULLS LAST, ex_date DESC NULLS LAST,
-                    record_date DESC NULLS LAST, pay_date DESC NULLS LAST, gross_rate DESC NULLS LAST, currency DESC NULLS LAST
+           ORDER BY received_ts DESC NULLS LAST, isin DESC NULLS LAST, event_code DESC NULLS LAST,
+                    ex_date DESC NULLS LAST, record_date DESC NULLS LAST, pay_date DESC NULLS LAST,
+                    gross_rate DESC NULLS LAST, currency DESC NULLS LAST
        ) AS recency
 FROM (
     SELECT *,

@@ -5,4 +5,5 @@ FROM checked_records
 WHERE source || ':' || event_code IN ('DEPOSITARY:INTR', 'ISSUER:INTEREST', 'EXCHANGE:20')
   AND NOT list_has_any(errors, ['ISIN_INVALID', 'DATE_MISSING', 'DATE_ORDER', 'CCY_INVALID'])
   AND gross_rate > 0
-ORDER BY list_position(['ISSUER', 'DEPOSITARY', 'EXCHANGE'], source), received_ts DESC NULLS LAST, source_ref NULLS FIRST
+ORDER BY list_position(['ISSUER', 'DEPOSITARY', 'EXCHANGE'], source), received_ts DESC NULLS LAST,
+         source_ref NULLS FIRST

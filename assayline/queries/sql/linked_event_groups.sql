@@ -3,7 +3,8 @@ WITH RECURSIVE mentions AS (
     FROM checked_versions
     WHERE source_ref <> '' AND len(errors) = 0
 ), links AS (
-    SELECT DISTINCT one.event, other.event AS neighbour FROM mentions AS one JOIN mentions AS other USING (source, source_ref)
+    SELECT DISTINCT one.event, other.event AS neighbour
+    FROM mentions AS one JOIN mentions AS other USING (source, source_ref)
 ), reach AS (
     SELECT event, neighbour FROM links
     UNION SELECT reach.event, links.neighbour FROM reach JOIN links ON links.event = reach.neighbour

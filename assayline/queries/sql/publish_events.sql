@@ -7,4 +7,5 @@ WITH actions AS (
 )
 SELECT * FROM golden_with_lei JOIN actions USING (isin, caev, ex_date) WHERE merge_action IN ('INSERTED', 'UPDATED')
 UNION ALL
-SELECT * FROM golden_with_lei_before_20260901 JOIN actions USING (isin, caev, ex_date) WHERE merge_action IN ('UNCHANGED', 'KEPT')
+SELECT * FROM golden_with_lei_before_20260901 JOIN actions USING (isin, caev, ex_date)
+WHERE merge_action IN ('UNCHANGED', 'KEPT')

@@ -4,12 +4,14 @@ FROM (
     SELECT source, source_ref, arg_max(errors, load_ts) AS errors, bool_or(len(errors) = 0) AS was_valid,
            min(load_ts) FILTER (fails_from_here) AS failing_since
     FROM (
-        SELECT *, bool_and(len(errors) > 0) OVER (PARTITION BY source, source_ref ORDER BY load_ts DESC) AS fails_from_here
+        SELECT *,
+               bool_and(len(errors) > 0) OVER (PARTITION BY source, source_ref ORDER BY load_ts DESC) AS fails_from_here
         FROM (
             SELECT loads.source, loads.source_ref, load_ts, arg_min(errors, recency) AS errors
             FROM (SELECT DISTINCT source, source_ref, ingest_ts AS load_ts FROM silver_records) AS loads
             JOIN checked_versions AS v
-              ON v.source = loads.source AND v.source_ref IS NOT DISTINCT FROM loads.source_ref AND v.ingest_ts <= load_ts
+              ON v.source = loads.source AND v.source_ref IS NOT DISTINCT FROM loads.source_ref
+              AND v.ingest_ts <= load_ts
             GROUP BY ALL
         )
     )

@@ -6,7 +6,8 @@ FROM (
            lag(received_ts) OVER history AS previous_received_ts, lag(content) OVER history AS earlier
     FROM (
         SELECT DISTINCT source, source_ref, recency, received_ts,
-               [isin, event_code, ex_date::TEXT, record_date::TEXT, pay_date::TEXT, gross_rate::TEXT, currency] AS content
+               [isin, event_code, ex_date::TEXT, record_date::TEXT, pay_date::TEXT, gross_rate::TEXT,
+                   currency] AS content
         FROM checked_versions
         WHERE source_ref <> ''
     )

@@ -6,6 +6,7 @@ SELECT source, count(*) AS records_in, count(golden_source) AS records_valid,
        count(*) FILTER (c.gross_rate <> g.gross_rate) AS rates_overruled
 FROM checked_records AS c
 LEFT JOIN (
-    SELECT *, concat_ws(' ', isin, caev, ex_date) AS event FROM golden_records JOIN event_sources USING (isin, caev, ex_date)
+    SELECT *, concat_ws(' ', isin, caev, ex_date) AS event
+    FROM golden_records JOIN event_sources USING (isin, caev, ex_date)
 ) AS g ON g.event = IF(len(c.errors) = 0, concat_ws(' ', c.isin, c.caev, c.ex_date), NULL)
 GROUP BY source

@@ -1,4 +1,5 @@
-SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY place) AS INTEGER) AS element_no, element_type, content
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY place) AS INTEGER) AS element_no,
+       element_type, content
 FROM (
     SELECT file_path, place, IF(is_html AND span ILIKE '<table%', 'table', 'text') AS element_type,
            IF(is_html AND element_type = 'text', regexp_replace(span, '^<[^>]*>|</[^<>]*>$', '', 'g'), span) AS content

@@ -7,10 +7,12 @@ WITH table_rows AS (
     )
 ), pairs AS (
     SELECT file_path, [element_no, row_no] AS place,
-           [regexp_replace(regexp_replace(cell, '<[^>]*>', '', 'g').replace('&lt;', '<').replace('&gt;', '>').replace('&amp;', '&'),
+           [regexp_replace(regexp_replace(cell, '<[^>]*>', '', 'g').replace('&lt;', '<').replace('&gt;',
+               '>').replace('&amp;', '&'),
                            '^[[:space:]]+|[[:space:]]+$', '', 'g') FOR cell IN cells] AS pair
     FROM (
-        SELECT file_path, element_no, row_no, regexp_extract_all(markup, '(?is)<t[dh](\s[^>]*)?>(.*?)</t[dh]\s*>', 2) AS cells
+        SELECT file_path, element_no, row_no, regexp_extract_all(markup, '(?is)<t[dh](\s[^>]*)?>(.*?)</t[dh]\s*>',
+               2) AS cells
         FROM table_rows
         UNION ALL
         SELECT file_path, element_no, 1, [content[:instr(content, ':') - 1], content[instr(content, ':') + 1:]]

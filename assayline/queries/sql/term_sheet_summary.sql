@@ -1,2 +1,3 @@
-SELECT count(*) AS documents, count(*) FILTER (route = 'AUTO_ACCEPT') AS accepted, count(*) FILTER (route = 'REVIEW') AS review
+SELECT count(*) AS documents, count(*) FILTER (route = 'AUTO_ACCEPT') AS accepted,
+       count(*) FILTER (route = 'REVIEW') AS review
 FROM term_sheet_routing

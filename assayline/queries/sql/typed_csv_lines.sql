@@ -3,7 +3,8 @@ SELECT source, trim(source_ref, ' ') AS source_ref, upper(trim(isin, ' ')) AS is
        CASE WHEN regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             THEN TRY_CAST(amount AS DECIMAL(18, 6)) END AS gross_rate,
        upper(trim(currency, ' ')) AS currency,
-       TRY_CAST(sent.day || ' ' || coalesce(nullif(sent.minute, ''), '00:00') || coalesce(nullif(sent.second, ''), ':00')
+       TRY_CAST(sent.day || ' ' || coalesce(nullif(sent.minute, ''), '00:00') || coalesce(nullif(sent.second, ''),
+           ':00')
                 || coalesce(nullif(sent.zone, ''), 'Z') AS TIMESTAMPTZ) AS received_ts,
        source_file, ingest_ts
 FROM (
@@ -17,7 +18,8 @@ FROM (
         FROM issuer_feed
         UNION ALL
         SELECT 'EXCHANGE', *,
-               [try_strptime(regexp_extract(written, '^\d{8}$'), '%Y%m%d')::DATE FOR written IN [ex_date, record_date, pay_date]]
+               [try_strptime(regexp_extract(written, '^\d{8}$'), '%Y%m%d')::DATE
+                   FOR written IN [ex_date, record_date, pay_date]]
         FROM exchange_feed
     )
 )

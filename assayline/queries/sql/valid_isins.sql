@@ -2,7 +2,8 @@
 SELECT isin
 FROM (
     SELECT isin,
-           reverse(array_to_string([ascii(symbol) - IF(symbol >= 'A', 55, 48) FOR symbol IN string_split(isin, '')], '')) AS digits
+           reverse(array_to_string([ascii(symbol) - IF(symbol >= 'A', 55, 48) FOR symbol IN string_split(isin, '')],
+               '')) AS digits
     FROM (
         SELECT isin FROM silver_records
         UNION SELECT upper(trim(isin, ' ')) FROM instrument_snapshots

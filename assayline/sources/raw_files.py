@@ -25,7 +25,7 @@ _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified": pa
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's binary ``content`` to its relative ``path`` below the folder.
 
-    A file appears whole, by renaming a hidden draft, and a repeated task writes the same files again.
+    A file appears whole, by renaming a hidden draft, and one that is already there is left alone.
     """
     files.select("path", "content").foreachPartition(partial(_write, folder))
 
@@ -48,14 +48,17 @@ def _write(folder: str, files: Iterator[Row]) -> None:
     storage, root = _connect(folder)
     created = set()
     for path, content in files:
-        parent = f"{root}/{path}".rpartition("/")[0]
+        target = f"{root}/{path}"
+        if storage.get_file_info(target).is_file:
+            continue
+        parent = target.rpartition("/")[0]
         if parent not in created:
             storage.create_dir(parent)
             created.add(parent)
         draft = f"{parent}/.{uuid.uuid4().hex}"
         with storage.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
-        storage.move(draft, f"{root}/{path}")
+        storage.move(draft, target)
 
 
 def _expand(folder: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ def odd_tables() -> dict[str, list[dict]]:
             exchange_line("T1", event_code="010", source_file="exchange/_ü *[x]%2F+~!.csv.gz"),
             exchange_line("T2", gross_rate="1.50", currency="usd", source_file="../" + "long/" * 90),
             exchange_line("T3", event_code="20", ex_date="20260301"),
+            exchange_line("T4", event_code="90", isin=isin(78)),
             exchange_line(None, isin=isin(77)),
         ],
         "depositary_files": _message_files(),
