@@ -7,16 +7,26 @@ from pyspark.sql import functions as F
 
 from assayline.functions.text import strip, substitute
 
+# From an opening tag with one of the inserted names to the next closing tag of that name.
+_ELEMENT = r"(?is)<(%s)(?:\s[^>]*)?>(.*?)</\1\s*>"
+_WHOLE, _INSIDE = 0, 2
+_NO_TAG = "(?!)"
 
-def element_pattern(*tags: str) -> str:
-    """A pattern from one of the opening tags to its next closing tag. Group 2 is what stands between."""
-    return rf"(?is)<({'|'.join(tags)})(?:\s[^>]*)?>(.*?)</\1\s*>"
+
+def find_elements(markup: Column | str, *tags: str, with_tags: bool = False) -> Column:
+    """The elements with one of the names, left to right and without overlaps; unclosed ones are skipped.
+
+    A name that the markup never closes is not searched for, or each of its openings would scan to the end.
+    """
+    closed = (F.when(F.regexp_like(markup, F.lit(rf"(?i)</{tag}\s*>")), tag) for tag in tags)
+    pattern = F.format_string(_ELEMENT, F.concat_ws("|", *closed, F.lit(_NO_TAG)))
+    return F.regexp_extract_all(markup, pattern, _WHOLE if with_tags else _INSIDE)
 
 
 def table_rows(table: Column | str) -> Column:
     """The rows of an HTML table, each as the array of its cells' inner markup."""
-    rows = F.regexp_extract_all(table, F.lit(element_pattern("tr")), 2)
-    return F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(element_pattern("td", "th")), 2))
+    cell = F.lit(_ELEMENT % "td|th")
+    return F.transform(find_elements(table, "tr"), lambda row: F.regexp_extract_all(row, cell, _INSIDE))
 
 
 def remove_tags(markup: Column | str, replacement: str = "") -> Column:

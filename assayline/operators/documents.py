@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.markup import element_pattern
+from assayline.functions.markup import find_elements
 from assayline.functions.parsing import parse_json
 from assayline.functions.text import decode_utf8, has_content
 
@@ -28,7 +28,7 @@ def read_elements(files: DataFrame) -> DataFrame:
     An HTML file yields its headings, paragraphs and whole tables, any other file its lines. Blank elements
     are dropped, and a file that is not valid UTF-8 has null.
     """
-    spans = F.regexp_extract_all("text", F.lit(element_pattern("h1", "h2", "p", "table")), 0)
+    spans = find_elements("text", "h1", "h2", "p", "table", with_tags=True)
     lines = F.transform(F.split("text", r"\r?\n"), lambda line: _element("text", line))
     elements = F.when(F.endswith("file_path", F.lit(".html")), F.transform(spans, _html_element)).otherwise(lines)
     kept = F.filter(elements, lambda element: has_content(element["content"]))

@@ -36,6 +36,11 @@ def test_terms_are_found_at_the_end_of_a_very_long_document(spark):
     assert values_of(route(spark, preamble + terms_table()), "route") == ["AUTO_ACCEPT"]
 
 
+def test_a_long_document_that_never_closes_its_paragraphs_and_rows_is_read(spark):
+    sloppy = "<p>A risk worth noting." * 100_000 + f"<table>{'<tr><td>Scenario' * 100_000}</table>"
+    assert values_of(route(spark, sloppy + terms_table()), "route") == ["AUTO_ACCEPT"]
+
+
 def test_display_values_round_half_up_and_drop_trailing_zeros(spark):
     fields = display_fields(route(spark, terms_table(Coupon="1.005", Strike="1200", Barrier="62.50005", Issuer=None)))
     shown = dict(values_of(fields, "label", "display_value"))
