@@ -27,7 +27,7 @@ EDGES_PER_TASK = 250_000
 
 
 def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For links ``(node, neighbour)`` between strings, return each linked ``node`` and its ``root``.
+    """For links ``(node, neighbour)`` between strings or numbers, return each linked ``node`` and its ``root``.
 
     The root is the smallest node of the component. Self-links are ignored.
     """
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     # Linked nodes tend to sort close together, so ranges keep most components within one task.
     ranges = edges.repartitionByRange(edges.count() // edges_per_task + 1, "neighbour", "node")
-    edges = materialise(ranges.mapInArrow(_collapse, "node string, neighbour string"), "stars")
+    edges = materialise(ranges.mapInArrow(_collapse, edges.schema), "stars")
     while not _are_separate_stars(edges):
         edges = materialise(_small_star(materialise(_large_star(edges), "stars")), "stars")
 
