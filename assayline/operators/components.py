@@ -46,6 +46,16 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return edges.unionByName(roots).withColumnRenamed("neighbour", "root")
 
 
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes ``0..count - 1`` and edges that fit in memory, the smallest node that each is connected with."""
+    parent = np.arange(count)
+    while (parent[left] != parent[right]).any():
+        np.minimum.at(parent, np.maximum(parent[left], parent[right]), np.minimum(parent[left], parent[right]))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    return parent
+
+
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one task's edges by edges from each node to the smallest node that they connect it with."""
     held = list(batches)
@@ -54,13 +64,7 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edges = pa.Table.from_batches(held)
     names = pc.unique(pa.chunked_array(edges["node"].chunks + edges["neighbour"].chunks)).sort()
     left, right = (pc.index_in(edges[end], names).to_numpy() for end in ("node", "neighbour"))
-
-    parent = np.arange(len(names))
-    while (parent[left] != parent[right]).any():
-        np.minimum.at(parent, np.maximum(parent[left], parent[right]), np.minimum(parent[left], parent[right]))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-
+    parent = smallest_connected(len(names), left, right)
     members = np.flatnonzero(parent != np.arange(len(names)))
     yield pa.record_batch({"node": names.take(members), "neighbour": names.take(parent[members])})
 
