@@ -7,12 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.llm.decontamination import find_contamination
 from assayline.llm.frames import in_fold
+from assayline.llm.html_extraction import extract_main_text
+from assayline.llm.jaccard_join import jaccard_join
+from assayline.llm.lm_scoring import score_with_language_model
 from assayline.llm.mixing import plan_mix
 from assayline.llm.quality_classifier import classify_quality, fit_quality_classifier
 from assayline.llm.quality_rules import apply_quality_rules
+from assayline.llm.sanitisation import IDENTIFIERS, sanitise
 from assayline.llm.secret_scan import GENERIC_DETECTORS, find_secrets
+from assayline.llm.span_dedup import remove_repeated_spans
 from assayline.llm.tables import read_table
+from assayline.operators.skew import look_up
 
 # Dealt to the sources in code-point order, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -31,12 +38,54 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "expected_copies", "source")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item with at most a fifth of its words edited, and which."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_contamination(documents, read_table(spark, data_dir, "benchmark"))
+    per_document = found.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.struct("item_id", "edits", "end_word"))).alias("matches")
+    )
+    return look_up(documents.select("doc_id"), per_document, ["doc_id"]).selectExpr(
+        "doc_id",
+        "matches IS NOT NULL AS contaminated",
+        "coalesce(array_size(matches), 0) AS n_items",
+        "to_json(matches) AS matches",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability under a self-attention model, and under word counts, of six sevenths of the corpus."""
+    return score_with_language_model(read_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, where a link is 80% Jaccard similarity of five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, with counts and a digest of those that the generic detectors find."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", *_span_report(F.col("secrets"), [detector.kind for detector in GENERIC_DETECTORS]))
 
 
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the site's template around it."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal identifiers or terms that reveal them, with counts of the identifiers."""
+    sanitised = sanitise(read_table(spark, data_dir, "documents"))
+    return sanitised.select("doc_id", *_span_report(F.col("spans"), [identifier.kind for identifier in IDENTIFIERS]))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of sentences that the corpus had before, and how much it lost."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents"))
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score from a model that never saw the labels of the ``held_out`` third."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
