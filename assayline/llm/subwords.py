@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -51,3 +52,7 @@ class SubwordEncoder:
         lengths = np.diff(piece_bounds)[kinds]
         ids, bounds = pieces[ranges(piece_bounds[kinds], lengths)], bounds_of(lengths)[words.bounds]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+
+    def decode(self, ids: Sequence[int]) -> str:
+        """The text that ids other than ``end_id`` spell."""
+        return self._encoding.decode(ids)
