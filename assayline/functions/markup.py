@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,28 +12,43 @@ from assayline.functions.text import strip, substitute
 # From an opening tag with one of the inserted names to the next closing tag of that name.
 _ELEMENT = r"(?is)<(%s)(?:\s[^>]*)?>(.*?)</\1\s*>"
 _WHOLE, _INSIDE = 0, 2
-_NO_TAG = "(?!)"
+
+# Put behind the "<" of an opening tag to hide it from the search, and taken out of the results again.
+_HIDDEN = "<\x00"
+
+_UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+_CELL_START = r"(?i)<t[dh](?=[\s>])"
+_LINE_START = r"(?i)</?(?:p|div|br|hr|h[1-6]|li|dt|tr|table|title|section)(?=[\s/>])"
 
 
 def find_elements(markup: Column | str, *tags: str, with_tags: bool = False) -> Column:
     """The elements with one of the names, left to right and without overlaps; unclosed ones are skipped.
 
-    A name that the markup never closes is not searched for, or each of its openings would scan to the end.
+    Each opening tag without a later closing one would scan to the end in vain, so those are hidden first. Every
+    other scan ends in a match and is not repeated, which makes the search linear.
     """
-    closed = (F.when(F.regexp_like(markup, F.lit(rf"(?i)</{tag}\s*>")), tag) for tag in tags)
-    pattern = F.format_string(_ELEMENT, F.concat_ws("|", *closed, F.lit(_NO_TAG)))
-    return F.regexp_extract_all(markup, pattern, _WHOLE if with_tags else _INSIDE)
+    searchable = F.array(substitute(markup, _HIDDEN, _HIDDEN + _HIDDEN[1]))
+    for tag in tags:
+        searchable = F.transform(searchable, partial(_hide_unclosed, tag))
+    found = F.regexp_extract_all(searchable[0], F.lit(_ELEMENT % "|".join(tags)), _WHOLE if with_tags else _INSIDE)
+    return F.transform(found, lambda element: substitute(element, _HIDDEN, "<"))
 
 
 def table_rows(table: Column | str) -> Column:
     """The rows of an HTML table, each as the array of its cells' inner markup."""
-    cell = F.lit(_ELEMENT % "td|th")
-    return F.transform(find_elements(table, "tr"), lambda row: F.regexp_extract_all(row, cell, _INSIDE))
+    return F.transform(find_elements(table, "tr"), lambda row: find_elements(row, "td", "th"))
 
 
 def remove_tags(markup: Column | str, replacement: str = "") -> Column:
-    """Take out every tag and keep the text between tags."""
-    return F.regexp_replace(markup, "<[^>]*>", replacement)
+    """Take out every tag and keep the text between tags, and that after a ``<`` which no ``>`` follows."""
+    return F.regexp_replace(markup, "<[^>]*+>|(<[^>]*+)", f"$1{replacement}")
+
+
+def readable_text(markup: Column | str) -> Column:
+    """All text that a browser would show, however broken the markup: a line per block, and tabs between cells."""
+    flowing = F.regexp_replace(F.regexp_replace(markup, _UNSEEN, ""), r"\s+", " ")
+    laid_out = F.regexp_replace(F.regexp_replace(flowing, _CELL_START, "\t$0"), _LINE_START, "\n$0")
+    return F.regexp_replace(visible_text(laid_out), r"\n\s+", "\n")
 
 
 def visible_text(markup: Column | str) -> Column:
@@ -40,3 +57,12 @@ def visible_text(markup: Column | str) -> Column:
     for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
         text = substitute(text, entity, character)
     return strip(text)
+
+
+def _hide_unclosed(tag: str, markup: Column) -> Column:
+    closable = F.regexp_extract(markup, rf"(?is)\A.*>(?=[^>]*</{tag}\s*>)", 0)
+
+    def with_rest(head: Column) -> Column:
+        return F.concat(head, F.regexp_replace(F.substr(markup, F.length(head) + 1), rf"(?i)<(?={tag}[\s>])", _HIDDEN))
+
+    return F.transform(F.array(closable), with_rest)[0]

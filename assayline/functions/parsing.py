@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.text import matches, substitute
 
-# The exponent is kept short because Spark's decimal cast raises on an astronomical one, even in try mode.
-_DECIMAL = r" *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+)(?:[eE][+-]?0*\d{1,4})? *"
+_MANTISSA = r" *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+)"
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_MINUTE = rf"{_ISO_DATE}[T ]\d\d:\d\d"
 _ISO_SECOND = rf"{_ISO_MINUTE}:\d\d(?:\.\d+)?"
@@ -29,7 +28,13 @@ def parse_date(text: Column | str, *formats: str) -> Column:
 
 def parse_rate(text: Column | str) -> Column:
     """Read a number with a decimal comma or point, to six places. Thousands marks make it unreadable."""
-    return F.when(matches(text, _DECIMAL), digits_to_rate(text))
+    mantissa, exponent = (F.regexp_extract(text, r"\A([^eE]*)[eE](\S*)", part) for part in (1, 2))
+    # Spark's cast raises on an astronomical exponent. Beyond this reach the number is 0 or too large either way.
+    reach = F.length(text) + 20
+    near = F.greatest(F.least(exponent.try_cast("double"), reach), -reach).cast("int")
+    scientific = F.when(mantissa.rlike("[1-9]"), F.concat_ws("e", mantissa, near)).otherwise("0")
+    plain = F.when(matches(text, f"{_MANTISSA} *"), F.trim(text))
+    return digits_to_rate(plain.when(matches(text, rf"{_MANTISSA}[eE][+-]?\d+ *"), scientific))
 
 
 def digits_to_rate(text: Column | str) -> Column:

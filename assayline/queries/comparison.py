@@ -57,4 +57,4 @@ def cancelled_golden_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_messages(Archive(spark, data_dir).read_spread(DEPOSITARY.archive_table))
+    return split_messages(Archive(spark, data_dir).read(DEPOSITARY.archive_table))

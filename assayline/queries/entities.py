@@ -14,7 +14,7 @@ from assayline.sources.archive import Archive
 
 def parse_lei_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LEI, legal name and number of matches in every successful registry response."""
-    return entities.parse_responses(Archive(spark, data_dir).read_spread("lei_responses"))
+    return entities.parse_responses(Archive(spark, data_dir).read("lei_responses"))
 
 
 def instrument_lei(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,6 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     landing, warehouse = new_landing(spark), new_warehouse(spark)
-    landing.import_feeds(Archive(spark, data_dir), [feed])
+    landing.import_feeds(Archive(spark, data_dir), [feed], plain_csv=True)
     ingest_bronze(landing, warehouse, [feed])
     return read_bronze(warehouse, feed)

@@ -51,18 +51,18 @@ def term_sheet_pdf_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_sheet_model_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that the configured language model reads from each file, stored and then checked and routed."""
-    run, files = new_run(spark), Archive(spark, data_dir).read_spread("term_sheet_files")
+    run, files = new_run(spark), Archive(spark, data_dir).read("term_sheet_files")
     texts = run.store(TEXT_TABLE, document_texts(read_elements(files)))
     return route_terms(extract_with_model(texts, language_model(spark), run))
 
 
 def _learned_terms(spark: SparkSession, data_dir: str) -> Learned:
     archive = Archive(spark, data_dir)
-    files = archive.read_spread("term_sheet_files")
+    files = archive.read("term_sheet_files")
     return learn_terms(files, archive.read("term_labels"), TRAINING_CUTOFF, new_run(spark))
 
 
 def _learned_products(spark: SparkSession, data_dir: str) -> Learned:
     archive = Archive(spark, data_dir)
-    texts = document_texts(parsed_elements(archive.read_spread("term_sheet_parses")))
+    texts = document_texts(parsed_elements(archive.read("term_sheet_parses")))
     return learn_products(texts, archive.read("term_labels"), TRAINING_CUTOFF, new_run(spark))

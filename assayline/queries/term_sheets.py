@@ -97,11 +97,11 @@ def term_sheet_extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _read(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_elements(Archive(spark, data_dir).read_spread("term_sheet_files"))
+    return read_elements(Archive(spark, data_dir).read("term_sheet_files"))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_elements(Archive(spark, data_dir).read_spread("term_sheet_parses"))
+    return parsed_elements(Archive(spark, data_dir).read("term_sheet_parses"))
 
 
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:

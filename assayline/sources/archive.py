@@ -10,13 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline import schemas
-from assayline.sources.folders import Folder
 
 # By default a file stream silently skips files a week older than the newest one it has seen.
 NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 
-_SMALLEST_SPLIT = 4 * 2**20
-
 
 class ArchiveTable(NamedTuple):
     """A table's schema and the column that says when a row arrived."""
@@ -58,15 +55,6 @@ class Archive:
         """Scan a table. The period is pushed down to the files."""
         return self._in_period(name, self.spark.read.schema(TABLES[name].schema).parquet(self.path(name)))
 
-    def read_spread(self, name: str) -> DataFrame:
-        """Scan a table of whole files or responses, which take long to parse, so that every core gets some.
-
-        Only a table too small to split that far by itself is shuffled, by the key in its first column.
-        """
-        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        is_small = Folder(self.spark, self.path(name)).size() < cores * _SMALLEST_SPLIT
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
-
     def stream(self, name: str) -> DataFrame:
         """Read a table as a stream that picks up files appended to it."""
         # A stream accepts only a folder or a pattern. The braces make a pattern that also fits a single file.

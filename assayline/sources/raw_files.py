@@ -8,13 +8,15 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,12 +24,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified": pa.timestamp("us", "UTC")})
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's binary ``content`` to its relative ``path`` below the folder.
+def write_files(parts: DataFrame, folder: str, header: bytes = b"") -> None:
+    """Write each row's binary ``content`` to its relative ``path`` below the folder, after the header.
 
-    A file appears whole, by renaming a hidden draft, and one that is already there is left alone.
+    Consecutive rows with one path are streamed into one file, which appears whole, by renaming a hidden draft.
+    A file that is already there is left alone, and it is an error if its size is not what the rows add up to.
     """
-    files.select("path", "content").foreachPartition(partial(_write, folder))
+    written = parts.select("path", "content").mapInArrow(partial(_write, folder, header), "files long")
+    written.write.format("noop").mode("append").save()
 
 
 def list_empty_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,21 +48,28 @@ def _connect(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
 
 
-def _write(folder: str, files: Iterator[Row]) -> None:
+def _write(folder: str, header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, root = _connect(folder)
-    created = set()
-    for path, content in files:
-        target = f"{root}/{path}"
-        if storage.get_file_info(target).is_file:
-            continue
-        parent = target.rpartition("/")[0]
-        if parent not in created:
-            storage.create_dir(parent)
-            created.add(parent)
-        draft = f"{parent}/.{uuid.uuid4().hex}"
-        with storage.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        storage.move(draft, target)
+
+    @cache
+    def sizes_in(parent: str) -> dict[str, int]:
+        storage.create_dir(parent)
+        return {info.base_name: info.size for info in storage.get_file_info(fs.FileSelector(parent))}
+
+    files = 0
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+    for path, parts in groupby(rows, itemgetter(0)):
+        parent, _, name = f"{root}/{path}".rpartition("/")
+        contents = chain([header], map(itemgetter(1), parts))
+        if name not in sizes_in(parent):
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            with storage.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+                stream.writelines(contents)
+            storage.move(draft, f"{parent}/{name}")
+            files += 1
+        elif sizes_in(parent)[name] != sum(map(len, contents)):
+            raise ValueError(f"{path} has already landed with other content")
+    yield pa.record_batch({"files": [files]})
 
 
 def _expand(folder: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,6 @@
 """Every named query against its SQL statement, on the smallest data set with odd rows mixed in."""
 
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,24 +13,15 @@ from tests.support import bag, rows_of, run_statement
 
 QUERIES = catalog()
 STATED = [name for name in sql.statement_names() if name in QUERIES]
-MASTERED_FROM_FILES = {"golden_records", "replay_from_files", "daily_job", "daily_job_restart"}
-
-
-def mixed_archive(folder: Path, data_root: Path, extra_lines: list[dict]) -> str:
-    odd = odd_tables()
-    odd["issuer_feed"] += extra_lines
-    given = {name: pq.read_table(data_root / "sf0.001" / f"{name}.parquet").to_pylist() for name in TABLES}
-    return write_archive(folder, {name: rows + odd.get(name, []) for name, rows in given.items()})
 
 
 @pytest.fixture(scope="module")
 def odd_dir(spark, data_root, tmp_path_factory):
-    return mixed_archive(tmp_path_factory.mktemp("odd"), data_root, lines_that_files_change())
-
-
-@pytest.fixture(scope="module")
-def deliverable_dir(spark, data_root, tmp_path_factory):
-    return mixed_archive(tmp_path_factory.mktemp("deliverable"), data_root, [])
+    odd = odd_tables()
+    odd["issuer_feed"] += lines_that_files_change()
+    given = {name: pq.read_table(data_root / "sf0.001" / f"{name}.parquet").to_pylist() for name in TABLES}
+    mixed = {name: rows + odd.get(name, []) for name, rows in given.items()}
+    return write_archive(tmp_path_factory.mktemp("odd"), mixed)
 
 
 @pytest.fixture(scope="module")
@@ -40,11 +30,11 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, odd_dir, deliverable_dir, empty_dir):
+def outcomes(request, spark, odd_dir, empty_dir):
     """The future result of each selected comparison. On inputs this small they mostly wait, so they overlap."""
 
     def compare(name: str, tables: str):
-        data_dir = empty_dir if tables == "empty" else deliverable_dir if name in MASTERED_FROM_FILES else odd_dir
+        data_dir = empty_dir if tables == "empty" else odd_dir
         return bag(QUERIES[name](spark, data_dir)), bag(run_statement(name, data_dir) if name in STATED else [])
 
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]

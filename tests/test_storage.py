@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from assayline.config import DEPOSITARY, ISSUER
 from assayline.session import scoped_settings
@@ -11,6 +12,7 @@ from assayline.sources.archive import Archive
 from assayline.sources.folders import scratch_folder
 from assayline.sources.landing import Landing
 from assayline.sources.warehouse import Warehouse
+from assayline.streaming.ingestion import ingest
 from tests.builders import at, csv_text, document, drop_file, issuer_line, message, message_file, write_archive
 from tests.support import bag, values_of
 
@@ -23,13 +25,31 @@ def test_a_dropped_file_is_known_by_its_path_and_modification_time(landing, tmp_
     ]
 
 
-def test_a_large_file_is_imported_in_pieces_under_stable_names(spark, landing, tmp_path):
-    archive = Archive(spark, write_archive(tmp_path / "archive", {"issuer_feed": [issuer_line("same")] * 25}))
-    for _ in range(2):
-        landing.import_feeds(archive, [ISSUER], lines_per_piece=10)
-    pieces = [path.read_bytes() for path in (tmp_path / "landing").rglob("*") if path.is_file()]
-    assert sorted(piece.count(b"\r\n") - 1 for piece in pieces) == [5, 10, 10]
-    assert bag(landing.read_feed(ISSUER)) == bag(archive.read("issuer_feed"))
+def test_a_large_file_is_imported_in_the_same_pieces_from_any_layout_of_the_archive(spark, landing, tmp_path):
+    lines = [issuer_line("same")] * 25 + [issuer_line(f"R{number}") for number in range(100)]
+    for layout in (lines, lines[::-1]):
+        archive = Archive(spark, write_archive(tmp_path / "archive", {"issuer_feed": layout}))
+        landing.import_feeds(archive, [ISSUER], bytes_per_piece=4000)
+    assert len([path for path in (tmp_path / "landing").rglob("*") if path.is_file()]) == 3
+    assert bag(landing.read_feed(ISSUER)) == bag(lines)
+
+
+def test_a_rewritten_archive_adds_only_its_new_deliveries(spark, landing, warehouse, tmp_path):
+    def import_and_ingest(*lines: dict) -> list[str]:
+        landing.import_feeds(Archive(spark, write_archive(tmp_path / "archive", {"issuer_feed": list(lines)})), [ISSUER])
+        return values_of(ingest(landing, warehouse, [ISSUER]), "source_ref")
+
+    assert import_and_ingest(issuer_line("A")) == ["A"]
+    assert import_and_ingest(issuer_line("B", source_file="issuer/b.csv"), issuer_line("A")) == ["A", "B"]
+    with pytest.raises(PythonException, match="already landed with other content"):
+        import_and_ingest(issuer_line("A"), issuer_line("slipped into an old delivery"))
+
+
+def test_any_value_survives_the_import(spark, landing, tmp_path):
+    values = [None, "", " ", "a\r\nb", "\x1b", "\x1b%41", "\x00", '";', "\\", "+é"]
+    lines = [issuer_line(value, currency=value) for value in values]
+    landing.import_feeds(Archive(spark, write_archive(tmp_path / "archive", {"issuer_feed": lines})), [ISSUER])
+    assert bag(landing.read_feed(ISSUER)) == bag(lines)
 
 
 def test_any_name_survives_the_import(spark, tmp_path):

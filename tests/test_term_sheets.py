@@ -1,8 +1,13 @@
 """Checking term sheets and explaining the outcome. The documents are made up for the tests."""
 
+import random
+import re
+import time
+
 import pytest
 
 from assayline.cli import main
+from assayline.functions.markup import find_elements
 from assayline.operators.documents import read_elements
 from assayline.operators.review import display_fields, explain_checks
 from assayline.operators.terms import TERM_RULES, extract_by_label, route_terms
@@ -41,6 +46,29 @@ def test_a_long_document_that_never_closes_its_paragraphs_and_rows_is_read(spark
     assert values_of(route(spark, sloppy + terms_table()), "route") == ["AUTO_ACCEPT"]
 
 
+def test_one_closed_tag_before_very_many_unclosed_ones_does_not_stall_the_scan(spark):
+    sloppy = [
+        "<p>x</p>" + "<p>A risk worth noting." * 100_000,
+        f"<table><tr><td>a</td></tr>{'<tr><td>Scenario' * 100_000}</table>",
+        f"<table><tr><td>a</td>{'<td>Scenario' * 100_000}</tr></table>",
+        "<p " * 100_000 + "</p>",
+        f"<p>{'<' * 300_000}: x</p>",
+    ]
+    started = time.monotonic()
+    assert values_of(route(spark, *(start + terms_table() for start in sloppy)), "route") == ["AUTO_ACCEPT"] * 5
+    assert time.monotonic() - started < 60
+
+
+def test_elements_equal_those_of_a_plain_search(spark):
+    chance = random.Random(1)
+    pieces = ["<p>", "<P a=1>", "<p ", "</p>", "</P >", "<h1>", "</h1>", "<pre>", "<\x00", "<", ">", "é\U0001f600", "\n"]
+    texts = sorted({"".join(chance.choices(pieces, k=12)) for _ in range(2000)})
+    rows = frame(spark, [{"text": text} for text in texts], "text string")
+    found = values_of(rows.withColumn("found", find_elements("text", "p", "h1")), "text", "found")
+    plain = re.compile(r"(?is)<(p|h1)(?:\s[^>]*)?>(.*?)</\1\s*>")
+    assert found == [(text, [match[2] for match in plain.finditer(text)]) for text in texts]
+
+
 def test_display_values_round_half_up_and_drop_trailing_zeros(spark):
     fields = display_fields(route(spark, terms_table(Coupon="1.005", Strike="1200", Barrier="62.50005", Issuer=None)))
     shown = dict(values_of(fields, "label", "display_value"))
