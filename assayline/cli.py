@@ -5,22 +5,24 @@ from __future__ import annotations
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assayline import schemas
-from assayline.config import CASH_EVENTS, INTEREST_PAYMENTS, STP_THRESHOLD, EventFamily
+from assayline.config import CASH_EVENTS, INTEREST_PAYMENTS, STOCK_SPLITS, STP_THRESHOLD, EventFamily
 from assayline.functions.identifiers import register_sql_functions
 from assayline.models import language_model, layout_model
+from assayline.plans.audit import compare_with_replay, published_audit_trail
 from assayline.plans.daily import replay, run_daily_job, stored_tables
 from assayline.plans.inference import route_with_models
 from assayline.plans.mastering import GOLDEN_TABLE, KPI_TABLE
 from assayline.plans.monitoring import refresh_monitoring
 from assayline.plans.publishing import PUBLISHED_TABLE, PublishedEvents
-from assayline.plans.term_sheets import route_files, store_review_report
+from assayline.plans.retention import superseded_folders
+from assayline.plans.term_sheets import STAGE_TABLES, route_files, store_review_report
 from assayline.queries import catalog
 from assayline.session import build_session
 from assayline.sources.archive import Archive
@@ -28,7 +30,7 @@ from assayline.sources.landing import Landing
 from assayline.sources.registry import Registry, fetch_from
 from assayline.sources.warehouse import Warehouse
 
-FAMILIES = {"cash": CASH_EVENTS, "interest": INTEREST_PAYMENTS}
+FAMILIES = {"cash": CASH_EVENTS, "interest": INTEREST_PAYMENTS, "splits": STOCK_SPLITS}
 ALERT_FIRED = 3
 
 
@@ -59,7 +61,7 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
     else:
         responses = spark.read.schema(schemas.LEI_RESPONSES).parquet(options.responses)
     run = run_daily_job(Landing(spark, options.landing), responses, warehouse, options.run_time, options.family)
-    _expose_published(warehouse, options)
+    _expose(warehouse, [PUBLISHED_TABLE], options)
     run.read(KPI_TABLE).show()
 
 
@@ -67,9 +69,7 @@ def _monitor(spark: SparkSession, options: Namespace) -> int:
     """Refresh the dashboards' datasets. Exits with status 3 if the alert fires."""
     dashboards = Warehouse(spark, options.dashboards)
     datasets = refresh_monitoring(Warehouse(spark, options.warehouse), dashboards, options.threshold)
-    if options.database:
-        for name in datasets:
-            dashboards.table(name).expose(options.database)
+    _expose(dashboards, datasets, options)
     return ALERT_FIRED if datasets["alert"].first().fired else 0
 
 
@@ -77,13 +77,28 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
     """Make an earlier version of the published table current again."""
     warehouse = Warehouse(spark, options.warehouse)
     PublishedEvents(warehouse, options.family.event_key).restore(options.version)
-    _expose_published(warehouse, options)
+    _expose(warehouse, [PUBLISHED_TABLE], options)
 
 
 def _replay(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild, in a new warehouse, what a run at an earlier time decided."""
-    run = replay(Archive(spark, options.archive), Warehouse(spark, options.warehouse), options.run_time, options.family)
-    run.read(GOLDEN_TABLE).show()
+    """Rebuild from the landed files, in a new warehouse, what a run at an earlier time decided."""
+    landing, replayed = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
+    if options.compare_with:
+        live = Warehouse(spark, options.compare_with)
+        _deliver(compare_with_replay(landing, live, replayed, options.run_time, options.family), options)
+    else:
+        _deliver(replay(landing, replayed, options.run_time, options.family).read(GOLDEN_TABLE), options)
+
+
+def _trace(spark: SparkSession, options: Namespace) -> None:
+    """Trace published events to the run, the feed files and the registry response that supplied their values."""
+    _deliver(published_audit_trail(Warehouse(spark, options.warehouse), options.family, options.isin), options)
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a warehouse that nothing needs any more, one per line. Deletes nothing."""
+    for folder in superseded_folders(Warehouse(spark, options.warehouse)):
+        print(folder)
 
 
 def _term_sheets(spark: SparkSession, options: Namespace) -> None:
@@ -94,7 +109,9 @@ def _term_sheets(spark: SparkSession, options: Namespace) -> None:
         routed = route_with_models(landing, layout_model(spark), language_model(spark), run)
     else:
         routed = route_files(landing, run)
-    store_review_report(routed, run)["review_totals"].show()
+    report = store_review_report(routed, run)
+    _expose(run.warehouse, [*STAGE_TABLES, *report], options)
+    report["review_totals"].show()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -103,8 +120,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run SQL on the current tables of the daily job, and show the first rows or write all of them."""
-    for name, rows in stored_tables(Warehouse(spark, options.warehouse)).items():
+    """Run SQL on the current tables of any job's warehouse, and show the first rows or write all of them."""
+    for name, rows in stored_tables(Warehouse(spark, options.warehouse), options.family).items():
         rows.createOrReplaceTempView(name)
     _deliver(spark.sql(options.statement), options)
 
@@ -116,9 +133,10 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _expose_published(warehouse: Warehouse, options: Namespace) -> None:
+def _expose(warehouse: Warehouse, names: Iterable[str], options: Namespace) -> None:
     if options.database:
-        warehouse.table(PUBLISHED_TABLE).expose(options.database)
+        for name in names:
+            warehouse.table(name).expose(options.database)
 
 
 def _instant(text: str) -> datetime:
@@ -146,9 +164,11 @@ def _parser() -> ArgumentParser:
         "--documents": {"action": "store_true", "help": "take the term sheets instead of the feeds"},
         "--models": {"action": "store_true", "help": "read with the configured models instead of by label"},
         "--registry-url": {"help": "address to ask for missing LEIs, with {isin} for the instrument"},
-        "--family": {"type": _family, "default": "cash", "help": "cash, interest, or a JSON file of settings"},
+        "--family": {"type": _family, "default": "cash", "help": "cash, interest, splits, or a JSON file of settings"},
         "--threshold": {"type": float, "default": STP_THRESHOLD, "help": "lowest acceptable straight-through rate"},
         "--database": {"help": "catalog database in which views point to the current tables"},
+        "--compare-with": {"help": "live warehouse whose present outcomes to set against the replay's"},
+        "--isin": {"help": "trace only this instrument"},
         "--output": {"help": "new folder for the result, as Parquet"},
     }
     commands: dict[str, tuple[Callable, str]] = {
@@ -156,10 +176,12 @@ def _parser() -> ArgumentParser:
         "daily": (_daily, "--landing --warehouse --responses --registry-url --run-time --family --database"),
         "monitor": (_monitor, "--warehouse --dashboards --threshold --database"),
         "restore": (_restore, "--warehouse --version --family --database"),
-        "replay": (_replay, "--archive --warehouse --run-time --family"),
-        "term-sheets": (_term_sheets, "--landing --warehouse --run-time --models"),
+        "replay": (_replay, "--landing --warehouse --run-time --family --compare-with --output"),
+        "trace": (_trace, "--warehouse --isin --family --output"),
+        "superseded": (_superseded, "--warehouse"),
+        "term-sheets": (_term_sheets, "--landing --warehouse --run-time --models --database"),
         "query": (_query, "name --archive --output"),
-        "sql": (_sql, "statement --warehouse --output"),
+        "sql": (_sql, "statement --warehouse --family --output"),
     }
     parser = ArgumentParser(prog="assayline", description=__doc__)
     subparsers = parser.add_subparsers(required=True)

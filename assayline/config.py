@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from assayline import schemas
 from assayline.functions.identifiers import valid_currency_sql, valid_isin_sql
@@ -79,6 +79,9 @@ class EventFamily:
         event_key: The columns that identify an event.
         skip_unmapped: Leave records with other codes to other families, instead of quarantining them.
         keep_unkeyed: Treat every row without a source reference as a record of its own.
+        own_fields: Further text fields, each with the tag that precedes it in a message. They are null for CSV
+            feeds. Rules may use them, and they break the last ties between versions.
+        golden_fields: The standard fields that a golden record takes from its winner, besides the own ones.
     """
 
     event_codes: Mapping[str, Mapping[str, str]]
@@ -88,6 +91,16 @@ class EventFamily:
     event_key: Sequence[str] = schemas.EVENT_KEY
     skip_unmapped: bool = False
     keep_unkeyed: bool = False
+    own_fields: Mapping[str, str] = field(default_factory=dict)
+    golden_fields: Sequence[str] = schemas.EVENT_FIELDS
+
+    @property
+    def version_order(self) -> list[str]:
+        return [*schemas.VERSION_ORDER, *self.own_fields]
+
+    @property
+    def silver_schema(self) -> str:
+        return ", ".join([schemas.SILVER, *(f"`{name}` string" for name in self.own_fields)])
 
 
 # Cash dividends and liquidations: each source's codes for them, and the order in which sources are trusted.
@@ -109,3 +122,15 @@ INTEREST_PAYMENTS = EventFamily(
     compared=("pay_date",),
     skip_unmapped=True,
 )
+
+# A split has no rate or currency. Its messages say whether holders may choose, and whether it is confirmed.
+STOCK_SPLITS = EventFamily(
+    event_codes={"DEPOSITARY": {"SPLF": "SPLF"}, "ISSUER": {"SPLIT": "SPLF"}, "EXCHANGE": {"30": "SPLF"}},
+    priorities=CASH_EVENTS.priorities,
+    rules={code: RECORD_RULES[code] for code in ("ISIN_INVALID", "DATE_MISSING", "DATE_ORDER", "EX_DATE_WEEKEND")}
+    | {"UNCONFIRMED": "processing_status = 'PREU'"},
+    compared=("record_date",),
+    skip_unmapped=True,
+    own_fields={"participation": ":22F::CAMV//", "processing_status": ":25D::PROC//"},
+    golden_fields=("record_date", "pay_date"),
+)

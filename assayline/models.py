@@ -1,14 +1,18 @@
 """Choosing the document-layout model and the language model.
 
 Name a loader as ``package.module:function`` in the Spark settings ``spark.assayline.layoutModel`` and
-``spark.assayline.languageModel``. No trained model ships with the library. Without a setting, the simple
-rule-based stand-ins below let the flow be tried out: they read text files, but neither PDFs nor prose.
+``spark.assayline.languageModel``. Append ``@`` and a version when the model behind a loader changes, so that its
+stored answers are not reused.
+
+No trained model ships with the library. Without a setting, a warning is logged and the rule-based stand-ins below
+let the flow be tried out: they read text files, but neither PDFs nor prose. Every answer names its model.
 """
 
 from __future__ import annotations
 
 import html
 import json
+import logging
 import pkgutil
 import re
 import sys
@@ -16,24 +20,31 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from assayline.operators.inference import Model, ModelLoader
+from assayline.operators.inference import Model, ModelLoader, NamedModel
 from assayline.operators.terms import TERMS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+logger = logging.getLogger(__name__)
+
 _LABELS = {term.extracted_as: term.label for term in TERMS}
 
 
-def layout_model(spark: SparkSession) -> ModelLoader:
+def layout_model(spark: SparkSession) -> NamedModel:
     """The configured model from file bytes to ``{"document": {"elements": [{type, page_id, content}]}}``."""
-    name = spark.conf.get("spark.assayline.layoutModel", None)
-    return pkgutil.resolve_name(name) if name else load_stand_in_layout
+    return _configured(spark, "spark.assayline.layoutModel", load_stand_in_layout)
 
 
-def language_model(spark: SparkSession) -> ModelLoader:
+def language_model(spark: SparkSession) -> NamedModel:
     """The configured model from a prompt to its reply."""
-    name = spark.conf.get("spark.assayline.languageModel", None)
-    return pkgutil.resolve_name(name) if name else load_stand_in_reader
+    return _configured(spark, "spark.assayline.languageModel", load_stand_in_reader)
+
+
+def _configured(spark: SparkSession, setting: str, stand_in: ModelLoader) -> NamedModel:
+    if name := spark.conf.get(setting, None):
+        return NamedModel(name, pkgutil.resolve_name(name.partition("@")[0]))
+    logger.warning("%s is not set, so a rule-based stand-in answers instead of a model", setting)
+    return NamedModel("stand-in", stand_in)
 
 
 def load_stand_in_layout() -> Model:
@@ -43,8 +54,8 @@ def load_stand_in_layout() -> Model:
         if content.startswith(b"%PDF"):
             raise ValueError("reading a PDF needs a model in spark.assayline.layoutModel")
         elements = []
-        for position, part in enumerate(re.split(r"(?is)(<table\b.*?</table>)", content.decode())):
-            kind, pieces = ("table", [part]) if position % 2 else ("text", re.sub(r"<[^>]*>", "", part).splitlines())
+        for position, part in enumerate(re.split(r"(?is)(<table\b.*?(?:</table>|\Z))", content.decode())):
+            kind, pieces = ("table", [part]) if position % 2 else ("text", re.sub(r"<[^<>]*>", "", part).splitlines())
             elements += [{"type": kind, "page_id": 0, "content": piece} for piece in pieces if piece.strip()]
         return json.dumps({"document": {"elements": elements}})
 
@@ -55,8 +66,8 @@ def load_stand_in_reader() -> Model:
     """Reply with what follows each term's label in a table row or on a line."""
 
     def reply(prompt: str) -> str:
-        rows = re.sub(r"(?i)</tr>", "\n", re.sub(r"(?i)</t[dh]>\s*<t[dh][^>]*>", ":", prompt))
-        lines = html.unescape(re.sub(r"<[^>]*>", "", rows))
+        rows = re.sub(r"(?i)</tr>", "\n", re.sub(r"(?i)\t|</t[dh]>\s*<t[dh][^>]*>", ":", prompt))
+        lines = html.unescape(re.sub(r"<[^<>]*>", "", rows))
         found = {field: re.search(rf"(?im)^ *{label}[^:\n]*:(.*)", lines) for field, label in _LABELS.items()}
         return json.dumps({field: match and match[1].strip() for field, match in found.items()})
 

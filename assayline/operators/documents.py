@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.markup import find_elements
+from assayline.functions.markup import find_elements, readable_text
 from assayline.functions.parsing import parse_json
 from assayline.functions.text import decode_utf8, has_content
 
@@ -36,6 +36,18 @@ def read_elements(files: DataFrame) -> DataFrame:
     return decoded.withColumns({"ts_id": document_id(), "elements": kept}).drop("file_bytes", "text")
 
 
+def read_whole_texts(files: DataFrame) -> DataFrame:
+    """``file_path, ts_id, ts_text, failure`` with all the visible text of each HTML or plain-text file.
+
+    A file that is not UTF-8 is read as Latin-1. If that gives control characters, it has a failure and no text.
+    """
+    latin = F.decode("file_bytes", "ISO-8859-1")
+    text = F.coalesce(decode_utf8("file_bytes"), F.when(~latin.rlike(r"[\x00-\x08\x0E-\x1F]"), latin))
+    visible = F.when(F.col("file_path").rlike(r"(?i)\.html?\z"), readable_text("text")).otherwise(F.col("text"))
+    failure = F.when(F.isnull("text"), "the file is neither UTF-8 nor Latin-1 text")
+    return files.withColumn("text", text).select("file_path", document_id(), visible.alias("ts_text"), failure.alias("failure"))
+
+
 def parsed_elements(parses: DataFrame) -> DataFrame:
     """Replace a document parser's ``response_json`` by ``ts_id`` and its ``elements``; null if unreadable."""
     listed = parse_json("response_json", _PARSER_RESPONSE)["document"]["elements"]

@@ -31,18 +31,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def current_answers(responses: DataFrame) -> DataFrame:
     """Each instrument's newest successful response, parsed. A failed request never erases an answer."""
     newest = first_per_key(responses.where(_SUCCEEDED), ["isin"], [F.desc("fetched_ts"), F.desc("request_id")])
-    return parse_responses(newest).select("isin", "lei", "entity_name", "match_count")
+    return parse_responses(newest).selectExpr("isin", "lei", "entity_name", "match_count", "request_id AS lei_request_id")
 
 
 def instrument_lei(events: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per instrument among the events, with its LEI, legal name and number of matches."""
+    """One row per instrument among the events, with its LEI, legal name, number of matches and their request."""
     instruments = events.select("isin").distinct()
     return instruments.join(current_answers(responses), "isin", "left").fillna(0, ["match_count"])
 
 
 def with_lei(golden: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add ``entity_name`` and ``lei`` from one answer per instrument. An event without a match stays."""
-    return look_up(golden, answers.select("isin", "entity_name", "lei"), ["isin"])
+    """Add ``entity_name``, ``lei`` and ``lei_request_id`` from one answer per instrument. Other events stay too."""
+    return look_up(golden, answers.select("isin", "entity_name", "lei", "lei_request_id"), ["isin"])
 
 
 def lei_gaps(golden: DataFrame, responses: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 A model is a function from a batch of inputs to one text answer each. It is supplied as a *loader*, which
 every task calls once, so weights or client connections are set up where they are used. The answers come
 back in the shapes of the archive's saved parses and extractions, so all checks and reports apply to them.
+
+A model raises ``ValueError`` for an input that it cannot read, which fails that document alone. Any other
+exception, such as a lost connection, fails the task and in the end the run.
 """
 
 from __future__ import annotations
@@ -10,14 +13,14 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.parsing import parse_json
-from assayline.operators.skew import look_up
 from assayline.operators.terms import TERMS
 from assayline.schemas import EXTRACTED_TERMS
 
@@ -36,12 +39,17 @@ INSTRUCTION = (
     f"{', '.join(term.extracted_as for term in TERMS)}. Copy each value exactly as written, or give null.\n\n"
 )
 
-_ANSWER = pa.schema({"request_key": pa.string(), "answer": pa.string(), "failure": pa.string()})
+
+class NamedModel(NamedTuple):
+    """A model's loader and its name. Answers are reused under the same name only, so a new version needs a new one."""
+
+    name: str
+    load: ModelLoader
 
 
 def layout_requests(files: DataFrame) -> DataFrame:
     """One request per file, holding its bytes."""
-    return _keyed(files.selectExpr("file_path", "ingest_ts", "file_bytes AS request"))
+    return files.selectExpr("file_path", "ingest_ts", "file_bytes AS request")
 
 
 def extraction_requests(texts: DataFrame, length: int = PASSAGE_LENGTH, overlap: int = PASSAGE_OVERLAP) -> DataFrame:
@@ -49,60 +57,81 @@ def extraction_requests(texts: DataFrame, length: int = PASSAGE_LENGTH, overlap:
     starts = F.expr(f"sequence(1, greatest(length(ts_text) - {overlap}, 1), {length - overlap})")
     passages = F.transform(starts, lambda start: F.substring("ts_text", start, length))
     parts = texts.where("ts_text != ''").select("file_path", F.posexplode(passages).alias("passage_no", "passage"))
-    return _keyed(parts.select("file_path", "passage_no", F.concat(F.lit(INSTRUCTION), "passage").alias("request")))
+    return parts.select("file_path", "passage_no", F.concat(F.lit(INSTRUCTION), "passage").alias("request"))
 
 
-def ask_model(requests: DataFrame, load_model: ModelLoader, tasks: int, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """One ``answer`` or ``failure`` per distinct request, from at most ``tasks`` copies of the model.
+def ask_model(
+    requests: DataFrame, model: NamedModel, tasks: int, earlier: DataFrame | None = None, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Replace each ``request`` by its ``request_key``, the ``answer`` or ``failure``, and the ``model``'s name.
 
-    Copies of a document cost one call. A request that the model cannot handle fails alone, not the job.
+    At most ``tasks`` copies of the model run. Copies of a request cost one call, and a request that the same model
+    answered in an ``earlier`` result costs none. Requests are read, hashed, shuffled and sorted once.
     """
-    distinct = requests.select("request_key", "request").dropDuplicates(["request_key"])
-    return distinct.repartition(tasks, "request_key").mapInArrow(
-        partial(_answer_all, load_model, batch_size), "request_key string, answer string, failure string"
-    )
+    keyed = requests.withColumn("request_key", F.sha2("request", 256)).repartition(tasks, "request_key")
+    if earlier is None:
+        keyed = keyed.withColumn("answer", F.lit(None).cast("string"))
+    else:
+        usable = earlier.where((F.col("model") == model.name) & F.isnull("failure")).select("request_key", "answer")
+        keyed = keyed.join(usable.repartition(tasks, "request_key").dropDuplicates(["request_key"]), "request_key", "left")
+    schema = f"{keyed.drop('request').schema.toDDL()}, failure string"
+    answered = keyed.sortWithinPartitions("request_key").mapInArrow(partial(_answer_all, model.load, batch_size), schema)
+    return answered.withColumn("model", F.lit(model.name))
+
 
+def reject_unreadable_replies(answers: DataFrame) -> DataFrame:
+    """Make a reply without a complete JSON object a failure, so that the next run asks again."""
+    return answers.withColumn("failure", F.coalesce("failure", F.when(F.isnull(_terms_in_reply()), "unreadable reply")))
 
-def to_parses(requests: DataFrame, answers: DataFrame) -> DataFrame:
+
+def to_parses(answers: DataFrame) -> DataFrame:
     """The layout model's response for every file."""
-    return look_up(requests.drop("request"), answers, ["request_key"]).selectExpr(
-        "file_path", "ingest_ts", "answer AS response_json", "failure"
-    )
+    return answers.selectExpr("file_path", "ingest_ts", "answer AS response_json", "failure", "model")
+
 
+def to_extractions(texts: DataFrame, answers: DataFrame) -> DataFrame:
+    """The ``terms`` of every document: each from the first passage for which the language model gave it.
 
-def to_extractions(texts: DataFrame, requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """The ``terms`` of every document: each from the first passage for which the language model gave it."""
-    terms = parse_json(F.regexp_substr("answer", F.lit(r"(?s)\{.*\}")), EXTRACTED_TERMS)
-    passages = look_up(requests.drop("request"), answers, ["request_key"]).withColumn("read", terms)
+    A document's ``failure`` is that of its text, where ``texts`` has such a column, or else that of a passage.
+    """
     earliest = (
         F.expr(f"min_by(read.{field}, passage_no) FILTER (WHERE read.{field} != '')").alias(field)
         for field in (term.extracted_as for term in TERMS)
     )
-    merged = passages.groupBy("file_path").agg(F.struct(*earliest).alias("terms"), F.min("failure").alias("failure"))
-    return texts.select("file_path", "ts_id").join(merged, "file_path", "left")
+    merged = answers.withColumn("read", _terms_in_reply()).groupBy("file_path").agg(
+        F.struct(*earliest).alias("terms"), F.min("failure").alias("reply_failure"), F.min("model").alias("model")
+    )
+    failure = F.coalesce(*({"failure"} & set(texts.columns)), "reply_failure").alias("failure")
+    return texts.join(merged, "file_path", "left").select("file_path", "ts_id", "terms", failure, "model")
 
 
-def _keyed(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("request_key", F.sha2("request", 256))
+def _terms_in_reply() -> Column:
+    return parse_json(F.regexp_extract("answer", r"(?s)\A[^{]*+(\{.*\})", 1), EXTRACTED_TERMS)
 
 
 def _answer_all(
     load_model: ModelLoader, batch_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Answer one task's requests. The model is loaded for the first of them, so never for an empty task."""
-    model = cache(load_model)
+    """Answer one task's requests, which come ordered by key. The model is loaded only if one of them is new."""
+    model, outcomes = cache(load_model), {}
     for batch in batches:
-        for start in range(0, batch.num_rows, batch_size):
-            part = batch.slice(start, batch_size)
-            answers, failures = zip(*_answer(model(), part["request"].to_pylist()))
-            yield pa.record_batch([part["request_key"], answers, failures], schema=_ANSWER)
+        keys = batch["request_key"].to_pylist()
+        outcomes = {key: outcomes[key] for key in keys[:1] if key in outcomes}
+        outcomes |= {key: (known, None) for key, known in zip(keys, batch["answer"].to_pylist()) if known is not None}
+        new_rows = list({key: row for row, key in enumerate(keys) if key not in outcomes}.values())
+        for start in range(0, len(new_rows), batch_size):
+            rows = new_rows[start : start + batch_size]
+            outcomes.update(zip((keys[row] for row in rows), _answer(model(), batch["request"].take(rows).to_pylist())))
+        answers, failures = (pa.array([outcomes[key][part] for key in keys], pa.string()) for part in (0, 1))
+        yield batch.drop_columns(["request", "answer"]).append_column("answer", answers).append_column("failure", failures)
 
 
 def _answer(model: Model, inputs: list) -> list[tuple[str | None, str | None]]:
-    """An answer or a failure for each input. After a failed batch, its inputs are tried one by one."""
+    """An answer or a failure for each input. A batch with an unreadable input is halved until that stands alone."""
     try:
-        return [(answer, None) for answer, _ in zip(model(inputs), inputs, strict=True)]
-    except Exception as error:
+        answers = model(inputs)
+    except ValueError as error:
         if len(inputs) == 1:
             return [(None, f"{type(error).__name__}: {error}")]
-        return [outcome for single in inputs for outcome in _answer(model, [single])]
+        return _answer(model, inputs[: len(inputs) // 2]) + _answer(model, inputs[len(inputs) // 2 :])
+    return [(answer, None) for answer, _ in zip(answers, inputs, strict=True)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from assayline.functions.markup import remove_tags
 from assayline.functions.parsing import parse_percent
 from assayline.functions.text import decode_utf8, matches
+from assayline.operators.skew import look_up_salted
 
 # The terms that are learned, each with the kind of candidate that can hold it.
 LEARNED_TERMS = {
@@ -82,7 +83,8 @@ def train_term_model(files: DataFrame, labels: DataFrame) -> DataFrame:
 
 def predict_terms(files: DataFrame, model: DataFrame) -> DataFrame:
     """One row per file with the best candidate for each term, the earliest on a tie; null if none convinces."""
-    evidence = find_candidates(files).select("*", F.inline_outer("contexts")).join(model, ["kind", "context"])
+    contexts = find_candidates(files).select("*", F.inline_outer("contexts")).drop("contexts")
+    evidence = look_up_salted(contexts, model, ["kind", "context"], spread_by="file_path")
     scores = evidence.groupBy("file_path", "passage_no", "token_no", "token").agg(
         *(F.expr(f"sum(weight * {term}) / sum(weight * support)").alias(term) for term in LEARNED_TERMS)
     )

@@ -5,17 +5,28 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, EventFamily
 from assayline.operators.merging import changes_between
-from assayline.operators.rules import apply_rules, failing, passing
-from assayline.operators.skew import first_per_key
+from assayline.operators.rules import apply_rules, failing, passed, passing
+from assayline.operators.skew import first_per_key, flag_members, look_up
 from assayline.schemas import EVENT_FIELDS, LINEAGE_COLUMNS, RECORD_KEY, VERSION_ORDER
 
 
+class Lookups(NamedTuple):
+    """Tables that replace a family's code map and priorities, with one row per key.
+
+    ``event_codes`` has ``source, event_code, caev`` and ``priorities`` has ``source, priority``.
+    """
+
+    event_codes: DataFrame
+    priorities: DataFrame
+
+
 def has_reference() -> Column:
     """Whether a row has a source reference by which a resend can replace it; never null."""
     return F.expr("coalesce(source_ref != '', false)")
@@ -40,11 +51,23 @@ def latest_versions(silver: DataFrame, order: Sequence[str] = VERSION_ORDER, kee
     return keyed.unionByName(versions.where(~has_reference()))
 
 
-def classify(records: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
+def fold_versions(latest: DataFrame, arrived: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
+    """The latest versions after more have arrived. Only the records that those touch are ranked again.
+
+    When ``arrived`` is a small stored table, Spark broadcasts its keys and the other records are not shuffled.
+    """
+    touched, untouched = (look_up(latest, arrived, RECORD_KEY, how) for how in ("left_semi", "left_anti"))
+    return untouched.unionByName(latest_versions(touched.unionByName(arrived), family.version_order, family.keep_unkeyed))
+
+
+def classify(records: DataFrame, family: EventFamily = CASH_EVENTS, lookups: Lookups | None = None) -> DataFrame:
     """Add the standard event type ``caev`` and the source's ``priority``, each null where none is set.
 
-    Both maps are settings of a few entries, so they become constants in the plan instead of joins.
+    Lookup tables, of any size, are joined. Without them, the family's own few entries are constants in the plan.
     """
+    if lookups:
+        return look_up(look_up(records, lookups.event_codes, ["source", "event_code"]), lookups.priorities, ["source"])
+
     # One flat map: Spark never finds two nested map literals equal, and so would not reuse a shuffle above them.
     event_types = {
         f"{source}:{code}": caev for source, codes in family.event_codes.items() for code, caev in codes.items()
@@ -57,9 +80,9 @@ def classify(records: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame
     )
 
 
-def check_records(records: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
+def check_records(records: DataFrame, family: EventFamily = CASH_EVENTS, lookups: Lookups | None = None) -> DataFrame:
     """Classify each row and list the family's rules that it fails in ``errors``."""
-    classified = classify(records, family)
+    classified = classify(records, family, lookups)
     if family.skip_unmapped:
         classified = classified.where("caev IS NOT NULL")
     return apply_rules(classified, family.rules)
@@ -67,7 +90,7 @@ def check_records(records: DataFrame, family: EventFamily = CASH_EVENTS) -> Data
 
 def check_latest(silver: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
     """The latest version of every record, checked."""
-    return check_records(latest_versions(silver, keep_unkeyed=family.keep_unkeyed), family)
+    return check_records(latest_versions(silver, family.version_order, family.keep_unkeyed), family)
 
 
 def quarantine(checked: DataFrame, refreshed_at: datetime) -> DataFrame:
@@ -85,12 +108,13 @@ def trust_rank() -> Column:
 
 def winning_records(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
     """The whole winning row of each event. Only unkeyed rows can tie in rank; their content then decides."""
-    return first_per_key(valid, family.event_key, [trust_rank(), *(EVENT_FIELDS if family.keep_unkeyed else ())])
+    content = (*EVENT_FIELDS, *family.own_fields) if family.keep_unkeyed else ()
+    return first_per_key(valid, family.event_key, [trust_rank(), *content])
 
 
 def golden_records(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
     """One trusted record per event. All values come from the winner; fields are never mixed."""
-    fields = [field for field in EVENT_FIELDS if field not in family.event_key]
+    fields = [field for field in (*family.golden_fields, *family.own_fields) if field not in family.event_key]
     winners = winning_records(valid, family)
     return winners.selectExpr(*family.event_key, *fields, "source AS golden_source", "source_ref")
 
@@ -105,10 +129,35 @@ def settings_impact(silver: DataFrame, proposed: EventFamily, current: EventFami
     return changes_between(master(silver, current), master(silver, proposed), current.event_key)
 
 
-def event_code_usage(latest: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
+def event_code_usage(latest: DataFrame, lookups: Lookups | None = None) -> DataFrame:
     """Count the records per source and event code; a null ``caev`` marks a code without a mapping."""
     counts = latest.groupBy("source", "event_code").agg(F.count("*").alias("records"))
-    return classify(counts, family).select("source", "event_code", "caev", "priority", "records")
+    return classify(counts, lookups=lookups).select("source", "event_code", "caev", "priority", "records")
+
+
+def record_outcomes(checked: DataFrame, golden: DataFrame) -> DataFrame:
+    """Add each checked record's ``outcome``: QUARANTINED, GOLDEN if it won its event, or else OUTRANKED."""
+    flagged = flag_members(checked, golden.withColumnRenamed("golden_source", "source"), RECORD_KEY, "won")
+    outcome = F.when(~passed(), "QUARANTINED").when(F.col("won"), "GOLDEN").otherwise("OUTRANKED")
+    return flagged.withColumn("outcome", outcome).drop("won")
+
+
+def compare_outcomes(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Each present record with its outcome and errors at two times, and its ``change_type``.
+
+    It is NEW, or RESENT with other content, or RERANKED because other records changed, or UNCHANGED.
+    """
+    state = F.struct("outcome", "errors", version().alias("version"))
+    pairs = look_up(now.select(*RECORD_KEY, state.alias("new")), then.select(*RECORD_KEY, state.alias("old")), RECORD_KEY)
+    return pairs.selectExpr(
+        *RECORD_KEY,
+        "old.outcome AS outcome_then",
+        "old.errors AS errors_then",
+        "new.outcome AS outcome_now",
+        "new.errors AS errors_now",
+        """CASE WHEN old IS NULL THEN 'NEW' WHEN NOT (old.version <=> new.version) THEN 'RESENT'
+                WHEN old.outcome != new.outcome THEN 'RERANKED' ELSE 'UNCHANGED' END AS change_type""",
+    )
 
 
 def _constant(entries: Mapping[str, object], value_type: str) -> Column:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.config import DEPOSITARY
 from assayline.operators.mastering import check_records, latest_versions, trust_rank, version
+from assayline.operators.reconciliation import disagree_sql
 from assayline.operators.rules import passing
-from assayline.operators.skew import first_per_key, hashed
+from assayline.operators.skew import first_per_key, hashed, look_up
 from assayline.operators.standardise import message_field, parse_messages
-from assayline.schemas import EVENT_FIELDS, EVENT_KEY, RECORD_KEY, VERSION_ORDER
+from assayline.schemas import EVENT_FIELDS, EVENT_KEY, LINEAGE_COLUMNS, RECORD_KEY, VERSION_ORDER
+from assayline.sources.folders import materialise
 
 
 def merged_official_events(messages: DataFrame) -> DataFrame:
@@ -44,6 +48,41 @@ def official_event_records(messages: DataFrame) -> DataFrame:
     return winners.select("official_ref", *EVENT_KEY, *EVENT_FIELDS, "source_ref")
 
 
+def join_official_events(messages: DataFrame, other_silver: DataFrame) -> DataFrame:
+    """Every valid record of all sources with the ``official_ref`` that it belongs to, and its ``match_status``.
+
+    A depositary record carries the smallest reference in its latest messages. Any other record takes the only
+    reference carried for its ISIN, event type and ex-date, or the only one carried there with its rate and
+    currency. Both are OFFICIAL. A record left without one is AMBIGUOUS if it had a choice, else UNREFERENCED.
+    """
+    stated = parse_messages(messages, DEPOSITARY, F.nullif(message_field("official_ref"), F.lit("")).alias("official_ref"))
+    silver = stated.unionByName(other_silver, allowMissingColumns=True).drop(*LINEAGE_COLUMNS)
+    latest = first_per_key(silver, RECORD_KEY, [*map(F.desc, VERSION_ORDER), F.asc_nulls_last("official_ref")])
+    valid = materialise(passing(check_records(latest)).drop("errors"), "valid")
+
+    def choice(keys: Sequence[str], name: str) -> DataFrame:
+        sole = F.expr("struct(IF(min(official_ref) = max(official_ref), min(official_ref), NULL) AS sole)")
+        return valid.where("official_ref IS NOT NULL").groupBy(*keys).agg(sole.alias(name))
+
+    same_payout = [*EVENT_KEY, "gross_rate", "currency"]
+    offered = look_up(look_up(valid, choice(EVENT_KEY, "by_day"), EVENT_KEY), choice(same_payout, "by_rate"), same_payout)
+    joined = offered.withColumn("official_ref", F.coalesce("official_ref", "by_day.sole", "by_rate.sole"))
+    status = F.when(F.isnotnull("official_ref"), "OFFICIAL").when(F.isnull("by_day"), "UNREFERENCED")
+    return joined.withColumn("match_status", status.otherwise("AMBIGUOUS")).drop("by_day", "by_rate")
+
+
+def official_golden_records(members: DataFrame) -> DataFrame:
+    """One golden record per official event of :func:`join_official_events`, and per event key for the rest."""
+    unofficial_key = (F.when(F.isnull("official_ref"), F.col(column)) for column in ("caev", "ex_date"))
+    winner = F.struct("caev", "ex_date", *EVENT_FIELDS, F.col("source").alias("golden_source"), "source_ref", "match_status")
+    events = members.groupBy(*hashed(["official_ref", "isin"]), *unofficial_key).agg(
+        F.min_by(winner, trust_rank()).alias("winner"),
+        F.count("*").alias("valid_records"),
+        F.expr(disagree_sql("gross_rate")).alias("in_conflict"),
+    )
+    return events.select("official_ref", "isin", "winner.*", "valid_records", "in_conflict")
+
+
 def cancelled_golden_events(messages: DataFrame, other_silver: DataFrame) -> DataFrame:
     """The golden events won by a cancellation, which mastering takes for an announcement.
 

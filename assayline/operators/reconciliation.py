@@ -15,6 +15,7 @@ from assayline.operators.skew import hashed, look_up
 from assayline.schemas import EVENT_FIELDS, EVENT_KEY
 
 REPORT_COLUMNS = ("source", "gross_rate", "currency")
+AGREEMENT_COLUMNS = ("in_conflict", "valid_records", "sources")
 
 
 def disagree_sql(*columns: str) -> str:
@@ -27,44 +28,60 @@ def reporting_sources(sources: Sequence[str] = SOURCES) -> Column:
     return names_where({source: f"bool_or(source = {sql_string(source)})" for source in sources})
 
 
-def reconcile(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
-    """Per event: the ``tallies`` of its different reports, its ``valid_records`` and whether it is ``in_conflict``.
+def tally_reports(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
+    """One row per event and different report, with the number of valid ``records`` that make it."""
+    distinguishing = dict.fromkeys([*family.event_key, *REPORT_COLUMNS, *family.compared])
+    return valid.groupBy(*distinguishing).agg(F.count("*").alias("records"))
+
+
+def event_agreement(reports: DataFrame, family: EventFamily = CASH_EVENTS, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """Per event, in a row of fixed size: whether it is ``in_conflict``, its ``valid_records`` and their ``sources``.
 
-    Equal reports are one tally with a count, so an event that very many records confirm stays a small row.
+    ``reports`` are valid records or their tallies.
     """
-    distinguishing = dict.fromkeys([*family.event_key, *REPORT_COLUMNS, *family.compared])
-    tallies = valid.groupBy(*distinguishing).agg(F.count("*").alias("records"))
-    tally = F.struct(F.struct(*REPORT_COLUMNS).alias("report"), "records")
-    events = tallies.groupBy(*hashed(family.event_key)).agg(
-        F.sort_array(F.collect_list(tally)).alias("tallies"),
+    records = F.sum("records") if "records" in reports.columns else F.count("*")
+    return reports.groupBy(*family.event_key).agg(
         F.expr(disagree_sql(*family.compared)).alias("in_conflict"),
-        F.sum("records").alias("valid_records"),
+        records.alias("valid_records"),
+        reporting_sources(sources).alias("sources"),
     )
-    return events.drop("_hash")
 
 
-def list_reports(reconciliation: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
-    """Spell each event's tallies out as ``reported_values``, with one sorted item per valid record."""
+def event_key_of(agreement: DataFrame) -> list[str]:
+    """The event key with which a table of :func:`event_agreement` was made."""
+    return [column for column in agreement.columns if column not in AGREEMENT_COLUMNS]
+
+
+def list_reports(tallies: DataFrame, agreement: DataFrame) -> DataFrame:
+    """Each event's ``reported_values``, one sorted item per valid record, and whether it is ``in_conflict``.
+
+    This is a view for readers: it holds a whole event in one row, so no job depends on it.
+    """
+    keys, tally = event_key_of(agreement), F.struct(F.struct(*REPORT_COLUMNS).alias("report"), "records")
+    lists = tallies.groupBy(*keys).agg(F.sort_array(F.collect_list(tally)).alias("tallies"))
     reported = "flatten(transform(tallies, tally -> array_repeat(tally.report, int(tally.records))))"
-    return reconciliation.selectExpr(*family.event_key, f"{reported} AS reported_values", "in_conflict")
+    return agreement.join(lists, keys, "left").selectExpr(*keys, f"{reported} AS reported_values", "in_conflict")
 
 
-def with_agreement(golden: DataFrame, reconciliation: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
+def with_agreement(golden: DataFrame, agreement: DataFrame) -> DataFrame:
     """Add to each golden record whether its event is ``in_conflict`` and its number of ``valid_records``."""
-    agreement = reconciliation.select(*family.event_key, "in_conflict", "valid_records")
-    return golden.join(agreement, list(family.event_key))
+    return golden.join(agreement.drop("sources"), event_key_of(agreement))
+
+
+def reports_in_conflict(reports: DataFrame, agreement: DataFrame) -> DataFrame:
+    """The rows whose event is in conflict."""
+    return look_up(reports, agreement.where("in_conflict"), event_key_of(agreement), "left_semi")
 
 
 def source_conflicts(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFrame:
     """Every valid report of the events that are in conflict."""
-    events = valid.groupBy(*family.event_key).agg(F.expr(disagree_sql(*family.compared)).alias("in_conflict"))
     reports = valid.select(*dict.fromkeys([*family.event_key, *REPORT_COLUMNS, *family.compared]))
-    return look_up(reports, events.where("in_conflict"), family.event_key, "left_semi")
+    return reports_in_conflict(reports, event_agreement(valid, family))
 
 
-def single_source_events(valid: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
+def single_source_events(agreement: DataFrame) -> DataFrame:
     """The events that only one source validly reported."""
-    return valid.groupBy(*EVENT_KEY).agg(reporting_sources(sources).alias("sources")).where("size(sources) = 1")
+    return agreement.where("size(sources) = 1").select(*event_key_of(agreement), "sources")
 
 
 def silent_sources(valid: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.config import CsvFeed, Feed, MessageFeed
+from assayline.config import CASH_EVENTS, CsvFeed, EventFamily, Feed, MessageFeed
 from assayline.functions.parsing import digits_to_rate, parse_date, parse_instant, parse_rate
 from assayline.functions.text import has_content, substitute
 from assayline.schemas import LINEAGE_COLUMNS
@@ -81,10 +82,17 @@ def to_bronze(feed: Feed, delivered: DataFrame) -> DataFrame:
     return split_messages(delivered) if isinstance(feed, MessageFeed) else delivered
 
 
-def to_silver(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
+def to_silver(bronze: Mapping[Feed, DataFrame], family: EventFamily = CASH_EVENTS) -> DataFrame:
     """Standardise each feed's bronze rows and put them in one table. Repeats and bad records stay."""
-    records = (
-        parse_messages(rows, feed) if isinstance(feed, MessageFeed) else normalise_lines(rows, feed)
-        for feed, rows in bronze.items()
-    )
-    return reduce(DataFrame.unionByName, records)
+    own_fields = [
+        F.nullif(F.regexp_extract("block", rf"{re.escape(tag)}(\S+)", 1), F.lit("")).alias(name)
+        for name, tag in family.own_fields.items()
+    ]
+    absent = {name: F.lit(None).cast("string") for name in family.own_fields}
+
+    def standardise(feed: Feed, rows: DataFrame) -> DataFrame:
+        if isinstance(feed, MessageFeed):
+            return parse_messages(rows, feed, *own_fields)
+        return normalise_lines(rows, feed).withColumns(absent)
+
+    return reduce(DataFrame.unionByName, (standardise(feed, rows) for feed, rows in bronze.items()))

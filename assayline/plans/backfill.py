@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assayline.config import FEEDS, Feed
+from assayline.config import CASH_EVENTS, FEEDS, EventFamily, Feed
 from assayline.operators.entities import current_answers, with_lei
 from assayline.operators.mastering import check_latest, master
 from assayline.operators.quality import quality_kpi
 from assayline.operators.rules import passing
 from assayline.operators.standardise import to_bronze, to_silver
-from assayline.plans.daily import run_daily_job
+from assayline.plans.daily import publish_run, run_daily_job
 from assayline.plans.mastering import ENRICHED_TABLE, KPI_TABLE, read_kpi_history
 from assayline.plans.publishing import PublishedEvents
 from assayline.schemas import EVENT_KEY
 from assayline.session import concurrently
 from assayline.sources.archive import Archive
+from assayline.sources.folders import materialise
 from assayline.sources.landing import Landing
 from assayline.sources.warehouse import Run, Warehouse
 
@@ -42,9 +44,9 @@ def deliveries(archive: Archive, run_times: Sequence[datetime]) -> list[Delivery
     ]
 
 
-def archived_silver(archive: Archive, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def archived_silver(archive: Archive, feeds: Sequence[Feed] = FEEDS, family: EventFamily = CASH_EVENTS) -> DataFrame:
     """The silver records computed straight from the archive, without storing anything."""
-    return to_silver({feed: to_bronze(feed, archive.read(feed.archive_table)) for feed in feeds})
+    return to_silver({feed: to_bronze(feed, archive.read(feed.archive_table)) for feed in feeds}, family)
 
 
 def archived_golden_with_lei(archive: Archive) -> DataFrame:
@@ -61,11 +63,11 @@ def run_delivery(delivery: Delivery, landing: Landing, warehouse: Warehouse) ->
 def backfill_kpi_history(past: Sequence[Delivery], warehouse: Warehouse) -> DataFrame:
     """Store only the KPI row of each run, and return the history."""
 
-    def record(run: Run, seen: Archive) -> None:
-        checked = check_latest(archived_silver(seen))
+    def record(run: Run, silver: DataFrame, _seen: Archive) -> None:
+        checked = check_latest(silver)
         run.store(KPI_TABLE, quality_kpi(checked, passing(checked).select(*EVENT_KEY).distinct(), run.time))
 
-    concurrently(warehouse.spark, [partial(record, warehouse.begin_run(each.run_time), each.seen) for each in past])
+    _for_each_run(past, warehouse, record)
     return read_kpi_history(warehouse)
 
 
@@ -75,12 +77,23 @@ def backfill_published(past: Sequence[Delivery], warehouse: Warehouse) -> Publis
     The runs' golden records do not depend on each other and are computed side by side; the merges do.
     """
 
-    def enrich(run: Run, seen: Archive) -> None:
-        run.store(ENRICHED_TABLE, archived_golden_with_lei(seen))
+    def enrich(run: Run, silver: DataFrame, seen: Archive) -> None:
+        run.store(ENRICHED_TABLE, with_lei(master(silver), current_answers(seen.read("lei_responses"))))
+
+    for run in _for_each_run(past, warehouse, enrich):
+        publish_run(run)
+    return PublishedEvents(warehouse)
+
+
+def _for_each_run(
+    past: Sequence[Delivery], warehouse: Warehouse, step: Callable[[Run, DataFrame, Archive], None]
+) -> list[Run]:
+    """Parse the feeds once, and give each run the silver rows and the part of the archive that it had seen."""
+    silver = materialise(archived_silver(past[-1].seen), "silver")
+
+    def take_step(run: Run, seen: Archive) -> None:
+        step(run, silver.where(F.col("ingest_ts") < F.lit(seen.before)) if seen.before else silver, seen)
 
     runs = [warehouse.begin_run(delivery.run_time) for delivery in past]
-    concurrently(warehouse.spark, [partial(enrich, run, delivery.seen) for run, delivery in zip(runs, past)])
-    published = PublishedEvents(warehouse)
-    for run in runs:
-        published.publish(run.read(ENRICHED_TABLE), run.number)
-    return published
+    concurrently(warehouse.spark, [partial(take_step, run, delivery.seen) for run, delivery in zip(runs, past)])
+    return runs

@@ -4,53 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from assayline.operators.documents import document_texts, parsed_elements
+from assayline.operators.documents import parsed_elements, with_text
 from assayline.operators.inference import (
-    ModelLoader,
+    NamedModel,
     ask_model,
     extraction_requests,
     layout_requests,
+    reject_unreadable_replies,
     to_extractions,
     to_parses,
 )
-from assayline.operators.skew import look_up
 from assayline.operators.terms import route_terms
-from assayline.plans.term_sheets import ROUTED_TABLE, TEXT_TABLE
+from assayline.plans.term_sheets import EXTRACTED_TABLE, ROUTED_TABLE, TEXT_TABLE
 from assayline.sources.landing import Landing
 from assayline.sources.warehouse import Run
 
-PARSES_TABLE = "model_parses"
-EXTRACTIONS_TABLE = "model_extractions"
+LAYOUT_ANSWERS_TABLE = "layout_answers"
+EXTRACTION_ANSWERS_TABLE = "extraction_answers"
 
 
-def route_with_models(landing: Landing, load_layout: ModelLoader, load_reader: ModelLoader, run: Run) -> DataFrame:
+def route_with_models(landing: Landing, layout: NamedModel, reader: NamedModel, run: Run) -> DataFrame:
     """The whole flow for PDFs and scans: parse the landed files, extract their terms, check and route them."""
     with landing.many_small_files():
-        parses = parse_with_model(landing.read_documents(), load_layout, run)
-    texts = run.store(TEXT_TABLE, document_texts(parsed_elements(parses)))
-    return run.store(ROUTED_TABLE, route_terms(extract_with_model(texts, load_reader, run)))
+        parses = parse_with_model(landing.read_documents(), layout, run)
+    texts = run.store(TEXT_TABLE, with_text(parsed_elements(parses)).select("file_path", "ts_id", "ts_text", "failure"))
+    return run.store(ROUTED_TABLE, route_terms(extract_with_model(texts, reader, run)))
 
 
-def parse_with_model(files: DataFrame, load_model: ModelLoader, run: Run, tasks: int | None = None) -> DataFrame:
-    """Store a layout model's response for every file: ``file_path, ingest_ts, response_json, failure``."""
-    requests = layout_requests(files)
-    return run.store(PARSES_TABLE, to_parses(requests, _answers(run, "layout_answers", requests, load_model, tasks)))
+def parse_with_model(files: DataFrame, model: NamedModel, run: Run, tasks: int | None = None) -> DataFrame:
+    """Store a layout model's response for every file: ``file_path, ingest_ts, response_json, failure, model``."""
+    answers = _ask(run, LAYOUT_ANSWERS_TABLE, layout_requests(files), model, tasks)
+    return to_parses(run.store(LAYOUT_ANSWERS_TABLE, answers))
 
 
-def extract_with_model(texts: DataFrame, load_model: ModelLoader, run: Run, tasks: int | None = None) -> DataFrame:
-    """Store the terms that a language model reads from every text: ``file_path, ts_id, terms, failure``."""
-    requests = extraction_requests(texts)
-    answers = _answers(run, "extraction_answers", requests, load_model, tasks)
-    return run.store(EXTRACTIONS_TABLE, to_extractions(texts, requests, answers))
+def extract_with_model(texts: DataFrame, model: NamedModel, run: Run, tasks: int | None = None) -> DataFrame:
+    """Store the terms that a language model reads from every text: ``file_path, ts_id, terms, failure, model``."""
+    answers = reject_unreadable_replies(_ask(run, EXTRACTION_ANSWERS_TABLE, extraction_requests(texts), model, tasks))
+    return run.store(EXTRACTED_TABLE, to_extractions(texts, run.store(EXTRACTION_ANSWERS_TABLE, answers)))
 
 
-def _answers(run: Run, name: str, requests: DataFrame, load_model: ModelLoader, tasks: int | None) -> DataFrame:
-    """The answers of earlier runs, and this run's to the requests that are new or had failed before."""
+def _ask(run: Run, name: str, requests: DataFrame, model: NamedModel, tasks: int | None) -> DataFrame:
+    """Ask only what the last run's table of this name has no good answer to from this model."""
     table = run.warehouse.table(name)
-    tasks = tasks or run.warehouse.spark.sparkContext.defaultParallelism
-    earlier = [version for version in table.versions() if version < run.number]
-    if not earlier:
-        return run.store(name, ask_model(requests, load_model, tasks))
-    known = table.history(earlier).where("failure IS NULL").drop("version")
-    unanswered = look_up(requests, known, ["request_key"], "left_anti")
-    return known.unionByName(run.store(name, ask_model(unanswered, load_model, tasks)))
+    earlier = table.read(run.number - 1) if any(version < run.number for version in table.versions()) else None
+    return ask_model(requests, model, tasks or run.warehouse.spark.sparkContext.defaultParallelism, earlier)

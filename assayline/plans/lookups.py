@@ -2,41 +2,41 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import partial
 
 import pandas as pd
-from pyspark.sql import Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, EventFamily
+from assayline.operators.mastering import Lookups
+from assayline.session import concurrently
 from assayline.sources.warehouse import Warehouse
 
 EVENT_MAP_TABLE = "event_code_map"
 PRIORITY_TABLE = "source_priority"
 
-# Lookups become constants in query plans, which is right only as long as they are settings and not data.
-MAX_ENTRIES = 10_000
 
+def stored_lookups(warehouse: Warehouse, family: EventFamily = CASH_EVENTS) -> Lookups:
+    """The warehouse's code map and priorities. The first call stores the family's own.
 
-def with_stored_lookups(warehouse: Warehouse, family: EventFamily = CASH_EVENTS) -> EventFamily:
-    """The family with the warehouse's code map and priorities. The first call stores the family's own."""
+    A job that reads a table in which one key has several values fails.
+    """
     mappings = [(source, *pair) for source, codes in family.event_codes.items() for pair in codes.items()]
-    stored_codes = _settings(warehouse, EVENT_MAP_TABLE, "source string, source_code string, caev string", mappings)
-    stored_ranks = _settings(warehouse, PRIORITY_TABLE, "source string, priority int", list(family.priorities.items()))
+    tables = [
+        partial(_lookup_table, warehouse, EVENT_MAP_TABLE, "source string, source_code string, caev string", mappings),
+        partial(_lookup_table, warehouse, PRIORITY_TABLE, "source string, priority int", list(family.priorities.items())),
+    ]
+    event_codes, priorities = concurrently(warehouse.spark, tables)
+    return Lookups(event_codes.withColumnRenamed("source_code", "event_code"), priorities)
 
-    event_codes: dict[str, dict[str, str]] = {}
-    for source, code, caev in stored_codes:
-        event_codes.setdefault(source, {})[code] = caev
-    return replace(family, event_codes=event_codes, priorities=dict(stored_ranks))
 
-
-def _settings(warehouse: Warehouse, name: str, schema: str, initial: list[tuple]) -> list[Row]:
-    """The rows of a lookup table whose last column is the value and whose others are the key."""
+def _lookup_table(warehouse: Warehouse, name: str, schema: str, initial: list[tuple]) -> DataFrame:
+    """A table whose last column is the value and whose others are the key."""
     table = warehouse.table(name)
     if not table.versions():
-        table.write(warehouse.spark.createDataFrame(pd.DataFrame(initial), schema).coalesce(1))
-    entries = table.read().take(MAX_ENTRIES + 1)
-    if len(entries) > MAX_ENTRIES:
-        raise ValueError(f"lookup table {name} has more than {MAX_ENTRIES} entries")
-    if len({entry[:-1] for entry in entries}) < len(set(entries)):
-        raise ValueError(f"lookup table {name} gives one key several values")
-    return entries
+        return table.write(warehouse.spark.createDataFrame(pd.DataFrame(initial), schema).coalesce(1))
+    entries = table.read()
+    *keys, value = entries.columns
+    sole_value = f"IF(min({value}) <=> max({value}), min({value}), raise_error('{name} gives one key several values'))"
+    return entries.groupBy(*keys).agg(F.expr(sole_value).alias(value))

@@ -11,24 +11,27 @@ from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, EventFamily
 from assayline.operators.entities import instrument_lei, with_lei
-from assayline.operators.mastering import check_latest, golden_records, quarantine
+from assayline.operators.mastering import check_records, fold_versions, golden_records, latest_versions, quarantine
 from assayline.operators.quality import quality_kpi
-from assayline.operators.reconciliation import reconcile
+from assayline.operators.reconciliation import event_agreement, list_reports, tally_reports, with_agreement
 from assayline.operators.rules import failures_by_rule, passed
+from assayline.plans.lookups import stored_lookups
 from assayline.schemas import RECORD_COLUMNS
 from assayline.session import concurrently
+from assayline.sources.folders import materialise
 from assayline.sources.registry import Registry
 from assayline.sources.warehouse import Run, Warehouse
 
 CHECKED_TABLE = "checked_records"
 QUARANTINE_TABLE = "quarantine_queue"
 GOLDEN_TABLE = "golden_records"
-RECONCILIATION_TABLE = "reconciliation"
+AGREEMENT_TABLE = "event_agreement"
+TALLIES_TABLE = "report_tallies"
+RECONCILIATION_VIEW = "reconciliation"
 KPI_TABLE = "kpi_history"
 FAILURES_TABLE = "failures_by_rule"
 LEI_TABLE = "instrument_lei"
 ENRICHED_TABLE = "golden_with_lei"
-REPLACED_TABLES = (CHECKED_TABLE, QUARANTINE_TABLE, GOLDEN_TABLE, RECONCILIATION_TABLE, LEI_TABLE, ENRICHED_TABLE)
 
 
 class CheckedTable(NamedTuple):
@@ -66,13 +69,16 @@ def store_checked(run: Run, new_silver: DataFrame, family: EventFamily = CASH_EV
     """Fold the silver rows that no earlier run has checked into the latest versions, and check all of those.
 
     A superseded version can never win again, so the previous checked table stands in for all history. That
-    is why it also keeps skipped records: their older versions, should they turn up, must lose.
+    is why it also keeps skipped records: their older versions, should they turn up, must lose. Codes and
+    priorities are those stored in the warehouse.
     """
-    contenders = new_silver.select(*RECORD_COLUMNS)
+    columns = [*RECORD_COLUMNS, *family.own_fields]
+    latest = latest_versions(new_silver.select(*columns), family.version_order, family.keep_unkeyed)
     if previous := last_checked_run(run.warehouse, before=run.number):
-        contenders = contenders.unionByName(run.warehouse.table(CHECKED_TABLE).read(previous).select(*RECORD_COLUMNS))
+        earlier = run.warehouse.table(CHECKED_TABLE).read(previous).select(*columns)
+        latest = fold_versions(earlier, materialise(latest, "arrived"), family)
 
-    checked = check_latest(contenders, replace(family, skip_unmapped=False))
+    checked = check_records(latest, replace(family, skip_unmapped=False), stored_lookups(run.warehouse, family))
     is_skipped = F.isnull("caev") & F.lit(family.skip_unmapped)
     status = F.when(is_skipped, "skipped").when(passed(), "valid").otherwise("quarantined")
     return CheckedTable(run.store(CHECKED_TABLE, checked.withColumn("status", status), ["status"]))
@@ -85,11 +91,22 @@ def store_master_tables(run: Run, new_silver: DataFrame, family: EventFamily = C
         {
             QUARANTINE_TABLE: quarantine(checked.quarantined, run.time),
             GOLDEN_TABLE: golden_records(checked.valid, family),
-            RECONCILIATION_TABLE: reconcile(checked.valid, family),
+            AGREEMENT_TABLE: event_agreement(checked.valid, family),
+            TALLIES_TABLE: tally_reports(checked.valid, family),
         }
     )
 
 
+def read_reconciliation(warehouse: Warehouse) -> DataFrame:
+    """What each source reported for every event, from the newest run that stored both tables behind this view."""
+    return list_reports(*warehouse.read_together(TALLIES_TABLE, AGREEMENT_TABLE))
+
+
+def read_golden_with_agreement(warehouse: Warehouse) -> DataFrame:
+    """The newest golden records, each with its event's conflict flag and number of valid records."""
+    return with_agreement(*warehouse.read_together(GOLDEN_TABLE, AGREEMENT_TABLE))
+
+
 def store_quality(run: Run) -> DataFrame:
     """Add the run's row to the KPI history, store its failures by rule, and return the KPI row."""
     checked = read_checked(run)

@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame, Row
 
 from assayline.config import STP_THRESHOLD
 from assayline.operators.quality import stp_alert
-from assayline.operators.reconciliation import single_source_events, source_conflicts
+from assayline.operators.reconciliation import reports_in_conflict, single_source_events
 from assayline.operators.reports import golden_report, quarantine_queue
-from assayline.plans.mastering import ENRICHED_TABLE, FAILURES_TABLE, KPI_TABLE, QUARANTINE_TABLE, read_checked
+from assayline.plans.mastering import (
+    AGREEMENT_TABLE,
+    ENRICHED_TABLE,
+    FAILURES_TABLE,
+    KPI_TABLE,
+    QUARANTINE_TABLE,
+    TALLIES_TABLE,
+    read_checked,
+)
 from assayline.sources.warehouse import Run, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,18 +39,19 @@ def refresh_monitoring(
     """Store the seven datasets in ``dashboards`` and call ``notify`` if the straight-through rate is too low.
 
     All seven describe the newest finished run and carry its number as their version, even while the next
-    run is under way. The job's own warehouse is only read.
+    run is under way. The job's own warehouse is only read, and conflicts are those that the run itself found.
     """
     run = newest_finished_run(warehouse)
-    kpi, valid = run.read(KPI_TABLE), read_checked(run).valid
+    kpi, agreement = run.read(KPI_TABLE), run.read(AGREEMENT_TABLE)
+    reports = read_checked(run).valid.select(*run.read(TALLIES_TABLE).drop("records").columns)
     datasets = replace(run, warehouse=dashboards).store_all(
         {
             "kpi": kpi,
             "failures_by_rule": run.read(FAILURES_TABLE),
-            "source_conflicts": source_conflicts(valid),
+            "source_conflicts": reports_in_conflict(reports, agreement),
             "golden_report": golden_report(run.read(ENRICHED_TABLE)),
             "quarantine_queue": quarantine_queue(run.read(QUARANTINE_TABLE)),
-            "single_source_events": single_source_events(valid),
+            "single_source_events": single_source_events(agreement),
         }
     )
     # The alert also depends on the threshold, so it is written anew even if this run was refreshed before.
@@ -56,8 +65,7 @@ def refresh_monitoring(
 
 def newest_finished_run(warehouse: Warehouse) -> Run:
     """The latest run that has stored everything the dashboards need."""
-    stored = (set(warehouse.table(name).versions()) for name in (KPI_TABLE, FAILURES_TABLE, ENRICHED_TABLE))
-    finished = set.intersection(*stored)
-    if not finished:
+    number = warehouse.newest_common_version(KPI_TABLE, FAILURES_TABLE, ENRICHED_TABLE)
+    if number is None:
         raise LookupError(f"no run in {warehouse.folder.path} has finished")
-    return warehouse.runs()[max(finished) - 1]
+    return next(run for run in warehouse.runs() if run.number == number)

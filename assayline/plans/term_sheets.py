@@ -6,13 +6,39 @@ from pyspark.sql import DataFrame
 
 from assayline.operators.documents import document_texts, parsed_elements, read_elements, with_text
 from assayline.operators.review import display_fields, explain_checks, summarise, verdicts
-from assayline.operators.terms import attach_extractions, extract_by_label, route_terms
+from assayline.operators.terms import ACCEPTED, TERMS, attach_extractions, extract_by_label, route_terms
 from assayline.sources.landing import Landing
-from assayline.sources.warehouse import Run
+from assayline.sources.warehouse import Run, Warehouse
 
 TEXT_TABLE = "term_sheet_texts"
 EXTRACTED_TABLE = "term_sheet_extracted"
 ROUTED_TABLE = "term_sheet_checked"
+STAGE_TABLES = (TEXT_TABLE, EXTRACTED_TABLE, ROUTED_TABLE)
+
+_TERM_STATES = ", ".join(
+    f"""struct('{term.name}' AS name, coalesce(extracted.terms.{term.extracted_as} = '', true) AS missing,
+               checked.{term.name} IS NULL AS untyped)"""
+    for term in TERMS
+)
+
+# No check reads the issuer or the product code, so their absence is never why a document failed.
+FAILED_STAGES_SQL = f"""
+    SELECT file_path, ts_id, text_length,
+           filter(states, term -> term.missing).name AS missing_terms,
+           filter(states, term -> term.untyped AND NOT term.missing).name AS untyped_terms,
+           errors, route,
+           CASE WHEN route = '{ACCEPTED}' THEN NULL
+                WHEN coalesce(text_length, 0) = 0 THEN 'PARSING'
+                WHEN size(array_except(missing_terms, array('issuer', 'sspa_code'))) > 0 THEN 'EXTRACTION'
+                WHEN size(untyped_terms) > 0 THEN 'TYPING'
+                ELSE 'CHECKS' END AS failed_stage
+    FROM (
+        SELECT file_path, checked.ts_id, length(ts_text) AS text_length, array({_TERM_STATES}) AS states, errors, route
+        FROM {ROUTED_TABLE} AS checked
+        LEFT JOIN {EXTRACTED_TABLE} AS extracted USING (file_path)
+        LEFT JOIN {TEXT_TABLE} USING (file_path)
+    )
+"""
 
 
 def route_files(landing: Landing, run: Run) -> DataFrame:
@@ -31,6 +57,13 @@ def route_extractions(parses: DataFrame, extractions: DataFrame, run: Run) -> Da
     return run.store(ROUTED_TABLE, route_terms(stored[EXTRACTED_TABLE]))
 
 
+def trace_failed_stages(warehouse: Warehouse) -> DataFrame:
+    """Offer the three stage tables to SQL by name, and follow each document to the stage at which it failed."""
+    for name, rows in zip(STAGE_TABLES, warehouse.read_together(*STAGE_TABLES)):
+        rows.createOrReplaceTempView(name)
+    return warehouse.spark.sql(FAILED_STAGES_SQL)
+
+
 def store_review_report(routed: DataFrame, run: Run) -> dict[str, DataFrame]:
     """Store the four tables of the review report. The routed documents are only read."""
     return run.store_all(

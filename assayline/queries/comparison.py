@@ -9,15 +9,18 @@ from assayline.operators import messages
 from assayline.operators import reconciliation as reconciling
 from assayline.operators.standardise import split_messages
 from assayline.plans.backfill import archived_silver
-from assayline.plans.mastering import RECONCILIATION_TABLE
+from assayline.plans.mastering import AGREEMENT_TABLE, TALLIES_TABLE, read_reconciliation
+from assayline.plans.official_events import master_official_events
 from assayline.queries.context import new_run, valid_of
 from assayline.sources.archive import Archive
 
 
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each source reported for every event, and whether the rates disagree; stored as a table."""
-    reconciled = reconciling.reconcile(valid_of(spark, data_dir))
-    return reconciling.list_reports(new_run(spark).store(RECONCILIATION_TABLE, reconciled))
+    """What each source reported for every event, and whether the rates disagree; stored as tables."""
+    run = new_run(spark)
+    tallies = run.store(TALLIES_TABLE, reconciling.tally_reports(valid_of(spark, data_dir)))
+    run.store(AGREEMENT_TABLE, reconciling.event_agreement(tallies))
+    return read_reconciliation(run.warehouse)
 
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +30,7 @@ def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_source_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that only one source validly reported, for analysts to confirm."""
-    return reconciling.single_source_events(valid_of(spark, data_dir))
+    return reconciling.single_source_events(reconciling.event_agreement(valid_of(spark, data_dir)))
 
 
 def silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,12 @@ def official_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.official_event_records(_messages(spark, data_dir))
 
 
+def official_event_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three sources mastered by official event reference, so that two dividends of one day stay apart."""
+    other_silver = archived_silver(Archive(spark, data_dir), [ISSUER, EXCHANGE])
+    return master_official_events(new_run(spark), _messages(spark, data_dir), other_silver)
+
+
 def cancelled_golden_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden records whose winning depositary message is a cancellation."""
     other_silver = archived_silver(Archive(spark, data_dir), [ISSUER, EXCHANGE])

@@ -13,7 +13,7 @@ from assayline.config import FEEDS
 from assayline.operators.mastering import check_latest
 from assayline.operators.rules import passing
 from assayline.operators.standardise import to_silver
-from assayline.plans.backfill import Delivery, archived_silver, deliveries
+from assayline.plans.backfill import Delivery, archived_silver, deliveries, run_delivery
 from assayline.session import concurrently
 from assayline.sources.archive import Archive
 from assayline.sources.folders import scratch_folder
@@ -46,6 +46,14 @@ def scheduled_deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
     return deliveries(Archive(spark, data_dir), RUN_TIMES)
 
 
+def after_scheduled_runs(spark: SparkSession, data_dir: str) -> tuple[Landing, Warehouse]:
+    """A new landing folder and warehouse on which the whole daily job has run for each scheduled delivery."""
+    landing, warehouse = new_landing(spark), new_warehouse(spark)
+    for delivery in scheduled_deliveries(spark, data_dir):
+        run_delivery(delivery, landing, warehouse)
+    return landing, warehouse
+
+
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_silver(Archive(spark, data_dir))
 

@@ -20,12 +20,13 @@ def parse_lei_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def instrument_lei(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LEI and legal name of every instrument that has a golden record; stored as a table."""
     lookup = entities.instrument_lei(valid_of(spark, data_dir), _responses(spark, data_dir))
-    return new_run(spark).store(LEI_TABLE, lookup)
+    return new_run(spark).store(LEI_TABLE, lookup).drop("lei_request_id")
 
 
 def golden_with_lei(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every golden record with its issuer's legal name and LEI; stored as the table that publishing reads."""
-    return new_run(spark).store(ENRICHED_TABLE, archived_golden_with_lei(Archive(spark, data_dir)))
+    enriched = archived_golden_with_lei(Archive(spark, data_dir))
+    return new_run(spark).store(ENRICHED_TABLE, enriched).drop("lei_request_id")
 
 
 def golden_report(spark: SparkSession, data_dir: str) -> DataFrame:

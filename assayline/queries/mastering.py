@@ -6,15 +6,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.config import CASH_EVENTS, INTEREST_PAYMENTS, EventFamily
+from assayline.config import CASH_EVENTS, INTEREST_PAYMENTS, STOCK_SPLITS, EventFamily
 from assayline.operators import mastering, reports
-from assayline.operators.reconciliation import with_agreement
 from assayline.plans.daily import master_files, replay
-from assayline.plans.lookups import with_stored_lookups
+from assayline.plans.lookups import stored_lookups
 from assayline.plans.mastering import (
     GOLDEN_TABLE,
     QUARANTINE_TABLE,
-    RECONCILIATION_TABLE,
+    read_golden_with_agreement,
     store_checked,
     store_master_tables,
 )
@@ -29,6 +28,7 @@ from assayline.queries.context import (
     silver_of,
 )
 from assayline.sources.archive import Archive
+from assayline.streaming.ingestion import append_silver, follow_archive
 from assayline.streaming.refresh import refresh_golden
 
 # The exchange reports liquidations under code 90, which has no mapping and so ends in quarantine.
@@ -46,13 +46,14 @@ def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden records as they stood at mid-year, rebuilt from the files loaded before then."""
-    return replay(Archive(spark, data_dir), new_warehouse(spark), MID_YEAR).read(GOLDEN_TABLE)
+    landing = new_landing(spark)
+    landing.import_feeds(Archive(spark, data_dir, before=MID_YEAR))
+    return replay(landing, new_warehouse(spark), MID_YEAR).read(GOLDEN_TABLE)
 
 
 def event_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the code map and the priorities, and show which codes each source sends and how they map."""
-    family = with_stored_lookups(new_warehouse(spark))
-    return mastering.event_code_usage(latest_versions(spark, data_dir), family)
+    return mastering.event_code_usage(latest_versions(spark, data_dir), stored_lookups(new_warehouse(spark)))
 
 
 def mapping_change_impact(spark: SparkSession, data_dir: str, proposed: EventFamily = PROPOSED_MAPPING) -> DataFrame:
@@ -85,10 +86,17 @@ def configured_event_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden interest payments and their conflict flags, from the same job with other settings."""
     run = new_run(spark)
     store_master_tables(run, silver_of(spark, data_dir), INTEREST_PAYMENTS)
-    return with_agreement(run.read(GOLDEN_TABLE), run.read(RECONCILIATION_TABLE)).drop("valid_records")
+    return read_golden_with_agreement(run.warehouse).drop("valid_records")
+
+
+def event_family_own_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden stock splits, with two fields that only this family reads from the messages, from the same job."""
+    run = new_run(spark)
+    silver = append_silver(follow_archive(Archive(spark, data_dir)), run.warehouse, STOCK_SPLITS)
+    store_master_tables(run, silver, STOCK_SPLITS)
+    return read_golden_with_agreement(run.warehouse).drop("valid_records")
 
 
 def stream_golden_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden records and conflict flags kept current while deliveries stream in out of order."""
-    warehouse = refreshed_in_increments(spark, data_dir, refresh_golden)
-    return with_agreement(warehouse.table(GOLDEN_TABLE).read(), warehouse.table(RECONCILIATION_TABLE).read())
+    return read_golden_with_agreement(refreshed_in_increments(spark, data_dir, refresh_golden))

@@ -6,20 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayline.operators import merging
 from assayline.operators.reports import row_counts
-from assayline.plans.backfill import backfill_published, deliveries, run_delivery
+from assayline.plans.backfill import backfill_published, deliveries
 from assayline.plans.daily import stored_tables
 from assayline.plans.mastering import ENRICHED_TABLE, GOLDEN_TABLE
 from assayline.plans.publishing import PUBLISHED_TABLE, PublishedEvents
 from assayline.plans.recovery import drill_daily_job
-from assayline.queries.context import RUN_TIMES, new_landing, new_warehouse, scheduled_deliveries
+from assayline.queries.context import RUN_TIMES, after_scheduled_runs, new_landing, new_warehouse, scheduled_deliveries
 from assayline.sources.archive import Archive
 
+_COUNTED_TABLES = (
+    "bronze_depositary",
+    "bronze_issuer",
+    "bronze_exchange",
+    "silver_records",
+    "checked_records",
+    "quarantine_queue",
+    "golden_records",
+    "reconciliation",
+    "instrument_lei",
+    "golden_with_lei",
+    "kpi_history",
+    "publish_change_log",
+    "published",
+)
+
 
 def daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job, from raw files to publishing, on each scheduled delivery; return the published table."""
-    landing, warehouse = new_landing(spark), new_warehouse(spark)
-    for delivery in scheduled_deliveries(spark, data_dir):
-        run_delivery(delivery, landing, warehouse)
+    _, warehouse = after_scheduled_runs(spark, data_dir)
     return PublishedEvents(warehouse).read()
 
 
@@ -27,14 +41,16 @@ def daily_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail run 2 before its golden table and run 3 inside publishing, restart both, and count every table."""
     warehouse, stops = new_warehouse(spark), {2: GOLDEN_TABLE, 3: PUBLISHED_TABLE}
     drill_daily_job(scheduled_deliveries(spark, data_dir), new_landing(spark), warehouse, stops)
-    return row_counts(stored_tables(warehouse), "table_name")
+    tables = stored_tables(warehouse)
+    return row_counts({name: tables[name] for name in _COUNTED_TABLES}, "table_name")
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the final golden records into the table published one run earlier; show each event's merge action."""
     warehouse = new_warehouse(spark)
     published = backfill_published(deliveries(Archive(spark, data_dir), RUN_TIMES[-2:]), warehouse)
-    return merging.merge_outcome(published.read(as_of=1), warehouse.table(ENRICHED_TABLE).read())
+    changes = published.change_log().where("version = 2")
+    return merging.merge_actions(published.read(), changes, warehouse.table(ENRICHED_TABLE).read())
 
 
 def publish_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.models import language_model, layout_model
-from assayline.operators.documents import document_texts, parsed_elements, read_elements
+from assayline.operators.documents import document_texts, parsed_elements, read_whole_texts
 from assayline.operators.terms import route_terms
 from assayline.plans.inference import extract_with_model, parse_with_model
 from assayline.plans.learning import Learned, learn_products, learn_terms
@@ -46,13 +46,14 @@ def term_sheet_pdf_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
         "element.type AS element_type",
         "element.content",
         "failure",
+        "model",
     )
 
 
 def term_sheet_model_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that the configured language model reads from each file, stored and then checked and routed."""
     run, files = new_run(spark), Archive(spark, data_dir).read("term_sheet_files")
-    texts = run.store(TEXT_TABLE, document_texts(read_elements(files)))
+    texts = run.store(TEXT_TABLE, read_whole_texts(files))
     return route_terms(extract_with_model(texts, language_model(spark), run))
 
 

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from assayline.operators import evaluation, review
 from assayline.operators.documents import document_texts, list_elements, parsed_elements, read_elements
 from assayline.operators.terms import attach_extractions, extract_by_label, route_terms, type_terms
-from assayline.plans.term_sheets import ROUTED_TABLE, TEXT_TABLE, route_extractions, route_files, store_review_report
+from assayline.plans.term_sheets import (
+    ROUTED_TABLE,
+    TEXT_TABLE,
+    route_extractions,
+    route_files,
+    store_review_report,
+    trace_failed_stages,
+)
 from assayline.queries.context import in_increments, new_landing, new_run, new_warehouse
 from assayline.sources.archive import Archive
 from assayline.streaming.documents import route_arrivals
@@ -53,6 +60,13 @@ def term_sheet_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_extractions(archive.read("term_sheet_parses"), archive.read("term_extractions"), new_run(spark))
 
 
+def term_sheet_sql_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each stage as a table that SQL can name, and tell from those where each document failed."""
+    run, archive = new_run(spark), Archive(spark, data_dir)
+    route_extractions(archive.read("term_sheet_parses"), archive.read("term_extractions"), run)
+    return trace_failed_stages(run.warehouse)
+
+
 def term_sheet_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the review report and return its head: each document's product, verdict and failed checks."""
     run = new_run(spark)

@@ -5,6 +5,7 @@ marker file exists, so readers see the old table or the new one, and a failed at
 
     <table>/version=<n>/attempt=<m>/part-*.parquet
     <table>/version=<n>/attempt=<m>/_committed      the schema, written last
+    runs/<number>-<time>/
 
 There must be only one writer at a time.
 """
@@ -47,6 +48,19 @@ class Warehouse:
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self, name)
 
+    def table_names(self) -> list[str]:
+        """The versioned tables that have a complete version."""
+        return sorted({marker.partition("/")[0] for marker in self.folder.glob(f"*/version=*/attempt=*/{_MARKER}")})
+
+    def newest_common_version(self, *names: str) -> int | None:
+        """The newest version that is complete in all the named tables, if there is one."""
+        return max(set.intersection(*(set(self.table(name).versions()) for name in names)), default=None)
+
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Several tables as one and the same run stored them, even while the next run is under way."""
+        version = self.newest_common_version(*names)
+        return [self.table(name).read(version) for name in names]
+
     def checkpoint(self, stream_name: str) -> str:
         return self.folder.child(f"checkpoints/{stream_name}")
 
@@ -65,9 +79,11 @@ class Warehouse:
 
     def runs(self) -> list[Run]:
         """Every run begun so far, oldest first."""
-        stamps = (entry.removeprefix("runs/") for entry in self.folder.glob("runs/*"))
-        times = (datetime.strptime(stamp, _RUN_STAMP).replace(tzinfo=timezone.utc) for stamp in stamps)
-        return [Run(self, number, time) for number, time in enumerate(times, start=1)]
+        entries = (entry.removeprefix("runs/").split("-") for entry in self.folder.glob("runs/*"))
+        return [
+            Run(self, number, datetime.strptime(stamp, _RUN_STAMP).replace(tzinfo=timezone.utc))
+            for number, stamp in sorted((int(number), stamp) for number, stamp in entries)
+        ]
 
     def begin_run(self, time: datetime) -> Run:
         """Begin the next run, or resume the latest one if it has this very time."""
@@ -76,8 +92,9 @@ class Warehouse:
             return runs[-1]
         if runs and time < runs[-1].time:
             raise ValueError(f"a run at {time} cannot follow the run at {runs[-1].time}")
-        self.folder.ensure(f"runs/{time.strftime(_RUN_STAMP)}")
-        return Run(self, len(runs) + 1, time)
+        number = runs[-1].number + 1 if runs else 1
+        self.folder.ensure(f"runs/{number}-{time.strftime(_RUN_STAMP)}")
+        return Run(self, number, time)
 
 
 class VersionedTable:
@@ -118,6 +135,11 @@ class VersionedTable:
         logger.info("committed version %d of %s", version, self.name)
         return stored
 
+    def folders_before(self, version: int) -> list[str]:
+        """The folders of all lower versions, complete or not."""
+        homes = self._folder.glob(f"{self.name}/version=*")
+        return [self._folder.child(home) for home in homes if int(home.rpartition("=")[2]) < version]
+
     def expose(self, database: str) -> None:
         """Point the catalog view ``<database>.<name>`` to the current version, for readers that use SQL."""
         path = self._folder.child(self._committed()[self.versions()[-1]])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, EventFamily
 from assayline.operators.quality import score_files, tally_files
+from assayline.plans.lookups import stored_lookups
 from assayline.plans.mastering import GOLDEN_TABLE, store_master_tables
 from assayline.sources.warehouse import Run, Warehouse
 
@@ -32,7 +33,7 @@ def refresh_file_quality(silver: DataFrame, warehouse: Warehouse, family: EventF
     """Keep one quality row per feed file, also when a file is spread over several increments."""
 
     def refresh(run: Run, increment: DataFrame) -> None:
-        tallies = tally_files(increment, family)
+        tallies = tally_files(increment, family, stored_lookups(warehouse, family))
         if run.number > 1:
             tallies = tallies.unionByName(warehouse.table(FILE_TALLIES_TABLE).read(as_of=run.number - 1))
         totals = tallies.groupBy("source", "source_file", "errors").agg(F.sum("rows").alias("rows"))

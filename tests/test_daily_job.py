@@ -1,6 +1,7 @@
 """One day of deliveries from files to dashboards, through the command line, and recovery from failures."""
 
 import logging
+import os
 
 import pytest
 
@@ -10,11 +11,11 @@ from assayline.plans.backfill import deliveries, run_delivery
 from assayline.plans.daily import master_files, replay, stored_tables
 from assayline.plans.mastering import CHECKED_TABLE
 from assayline.plans.publishing import PublishedEvents
-from assayline.plans.recovery import drill_daily_job, drill_ingestion
+from assayline.plans.recovery import DrillMissed, drill_daily_job, drill_ingestion
 from assayline.sources.archive import Archive
 from assayline.sources.landing import Landing
 from assayline.sources.warehouse import Warehouse
-from assayline.streaming.ingestion import read_silver, read_unchecked_silver
+from assayline.streaming.ingestion import read_bronze, read_silver, read_unchecked_silver
 from tests.builders import at, csv_text, drop_file, exchange_line, isin, issuer_line, message, response, write_archive
 from tests.odd_rows import odd_tables
 from tests.support import bag, values_of
@@ -93,6 +94,12 @@ def test_the_stored_tables_can_be_queried_in_sql(spark, day):
     assert values_of(spark.read.parquet(f"{day}/answer"), "source_file") == ["issuer/day.csv"]
 
 
+def test_sql_shows_what_each_source_reported(spark, day):
+    statement = "SELECT report.source FROM reconciliation LATERAL VIEW explode(reported_values) AS report WHERE in_conflict"
+    main(["sql", statement, "--warehouse", f"{day}/warehouse", "--output", f"{day}/reports"], spark)
+    assert values_of(spark.read.parquet(f"{day}/reports"), "source") == ["DEPOSITARY", "EXCHANGE", "ISSUER"]
+
+
 def test_repeating_the_run_changes_nothing(spark, day):
     warehouse = Warehouse(spark, f"{day}/warehouse")
     before = {name: bag(rows) for name, rows in stored_tables(warehouse).items()}
@@ -103,19 +110,19 @@ def test_repeating_the_run_changes_nothing(spark, day):
 
 def test_a_replay_refuses_the_live_warehouse(spark, day):
     with pytest.raises(ValueError, match="new location"):
-        replay(Archive(spark, f"{day}/archive"), Warehouse(spark, f"{day}/warehouse"), at("2026-03-01"))
+        replay(Landing(spark, f"{day}/landing"), Warehouse(spark, f"{day}/warehouse"), at("2026-03-01"))
 
 
 def test_restarted_runs_store_the_same_rows_as_uninterrupted_ones(spark, landing, warehouse, tmp_path, caplog):
     archive = Archive(spark, write_archive(tmp_path / "archive", odd_tables()))
-    past = deliveries(archive, [at("2026-07-01"), at("2027-01-01")])
+    past = deliveries(archive, [at("2026-05-01"), at("2026-07-01"), at("2027-01-01")])
     smooth = Warehouse(spark, str(tmp_path / "smooth"))
     for delivery in past:
         run_delivery(delivery, Landing(spark, str(tmp_path / "smooth-landing")), smooth)
 
     with caplog.at_level(logging.INFO, "assayline"):
-        drill_daily_job(past, landing, warehouse, {1: "kpi_history", 2: "published"})
-    assert caplog.text.count("restarting run") == 2
+        drill_daily_job(past, landing, warehouse, {1: "kpi_history", 2: "golden_records", 3: "published"})
+    assert caplog.text.count("restarting run") == 3 and "before committing published" in caplog.text
     expected = stored_tables(smooth)
     for name, rows in stored_tables(warehouse).items():
         assert bag(rows) == bag(expected[name]), name
@@ -140,10 +147,33 @@ def test_rows_ingested_by_an_abandoned_or_repeated_run_are_mastered_by_the_next(
     assert values_of(run.read(CHECKED_TABLE), "source_ref") == ["A", "B", "C", "D"]
 
 
-def test_the_ingestion_drill_really_fails_an_increment(spark, landing, warehouse, tmp_path, caplog):
+def test_the_ingestion_drill_really_fails_a_bronze_and_a_silver_increment(spark, landing, warehouse, tmp_path, caplog):
     lines = [issuer_line(f"R{month}", ingest_ts=at(f"2026-0{month}-01")) for month in range(1, 5)]
     archive = Archive(spark, write_archive(tmp_path / "archive", {"issuer_feed": lines}))
     with caplog.at_level(logging.INFO, "assayline"):
         drill_ingestion(archive, landing, warehouse, at("2026-02-15"))
-    assert "restarting ingestion" in caplog.text
+    assert "inside a bronze increment" in caplog.text and "inside a silver increment" in caplog.text
+    assert bag(read_bronze(warehouse, ISSUER)) == bag(lines)
     assert values_of(read_silver(warehouse), "source_ref") == ["R1", "R2", "R3", "R4"]
+
+
+def test_a_drill_whose_stop_never_comes_fails(spark, landing, warehouse, tmp_path):
+    past = deliveries(Archive(spark, write_archive(tmp_path / "archive", {})), [at("2027-01-01")])
+    with pytest.raises(DrillMissed):
+        drill_daily_job(past, landing, warehouse, {1: "no_such_table"})
+
+
+def test_dropped_files_can_be_traced_and_replayed_without_an_archive(spark, tmp_path):
+    for day, rate in (("2026-02-01", "1"), ("2026-02-02", "2")):
+        path = drop_file(tmp_path, f"issuer/{day}.csv", csv_text(";", issuer_line("R1", gross_rate=rate, received_ts=day)))
+        os.utime(path, (0, at(day).timestamp()))
+    write_archive(tmp_path / "archive", {"lei_responses": [response(7, isin(1), "LEI-1")]})
+    run_daily(spark, tmp_path)
+
+    main(f"trace --warehouse {tmp_path}/warehouse --isin {isin(1)} --output {tmp_path}/trace".split(), spark)
+    traced = spark.read.parquet(f"{tmp_path}/trace")
+    assert values_of(traced, "gross_rate", "source_file", "lei_request_id") == [(2, "issuer/2026-02-02.csv", 7)]
+
+    folders = f"--landing {tmp_path}/landing --warehouse {tmp_path}/earlier --output {tmp_path}/replayed"
+    main(f"replay {folders} --run-time 2026-02-02".split(), spark)
+    assert values_of(spark.read.parquet(f"{tmp_path}/replayed"), "gross_rate") == [1]

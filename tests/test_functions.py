@@ -50,8 +50,9 @@ def test_dates_must_be_real_padded_and_alone(spark):
 
 def test_rates_round_half_away_from_zero_and_never_raise(spark):
     good = {"12,": "12", " -,5 ": "-0.5", "1E2": "100", "1e-900": "0"}
-    good |= {"0,0000005": "0.000001", "-0.0000005": "-0.000001"}
-    bad = ["1.234,56", "1234567890123", "999999999999.9999995", "1e-999999999", "NaN", "١٢", "1 2", ",", "", None]
+    good |= {"0,0000005": "0.000001", "-0.0000005": "-0.000001", f"1{'0' * 50}e-49": "10"}
+    good |= dict.fromkeys(["1e-10000", "0e10000", "0,0E50", "1e-999999999", f"1e-{'9' * 400}"], "0")
+    bad = ["1.234,56", "1234567890123", "999999999999.9999995", "1e999999999", "NaN", "١٢", "1 2", ",", "", None]
     cases = {text: Decimal(number) for text, number in good.items()} | dict.fromkeys(bad)
     assert_maps(spark, parse_rate("value"), cases)
 

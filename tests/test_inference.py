@@ -4,15 +4,16 @@ import json
 import re
 
 import pytest
+from pyspark.errors import PythonException
 
 from assayline.models import language_model, load_stand_in_layout
-from assayline.operators.inference import INSTRUCTION, extraction_requests
+from assayline.operators.inference import INSTRUCTION, NamedModel, ask_model, extraction_requests, layout_requests
 from assayline.plans.inference import extract_with_model, parse_with_model
 from assayline.queries.term_models import term_sheet_model_extraction, term_sheet_pdf_parsing
 from assayline.schemas import TERM_SHEET_FILES
 from assayline.session import scoped_settings
 from tests.builders import at, document, frame, terms_table, write_archive
-from tests.support import rows_of, run_statement, values_of
+from tests.support import executed_plan, rows_of, run_statement, values_of
 
 TEXTS = "file_path string, ts_id string, ts_text string"
 
@@ -28,7 +29,7 @@ def test_a_model_sees_each_document_once_and_failures_again(spark, warehouse, tm
                 log.write(b"".join(files))
             return [json.dumps({"read": content.decode()}) for content in files]
 
-        return lambda: model
+        return NamedModel("reader", lambda: model)
 
     files = frame(spark, [document(name, content) for name, content in zip("1234", "aabc")], TERM_SHEET_FILES)
     first = parse_with_model(files, loader(broken=b"c"), warehouse.begin_run(at("2026-01-01")), tasks=1)
@@ -39,6 +40,56 @@ def test_a_model_sees_each_document_once_and_failures_again(spark, warehouse, tm
     assert sorted(calls.read_text()) == ["a", "b", "c"]
 
 
+def test_a_changed_model_and_an_unreadable_reply_are_asked_again(spark, warehouse):
+    def extract(day: int, name: str, reply: str) -> tuple:
+        model = NamedModel(name, lambda: lambda prompts: [reply] * len(prompts))
+        texts = frame(spark, [{"file_path": "a", "ts_text": "Currency: see below"}], TEXTS)
+        extracted = extract_with_model(texts, model, warehouse.begin_run(at(f"2026-01-0{day}")))
+        return tuple(extracted.select("terms.currency", "failure", "model").first())
+
+    assert extract(1, "old", '{"currency": "EUR", "isin": {}') == (None, "unreadable reply", "old")
+    assert extract(2, "old", '{"currency": "EUR"}') == ("EUR", None, "old")
+    assert extract(3, "old", '{"currency": "not asked"}') == ("EUR", None, "old")
+    assert extract(4, "new", '{"currency": "CHF"}') == ("CHF", None, "new")
+
+
+def test_an_outage_fails_the_run_and_stores_nothing(spark, warehouse):
+    def model(_files):
+        raise ConnectionError("the model is down")
+
+    files = frame(spark, [document("a", "text")], TERM_SHEET_FILES)
+    with pytest.raises(PythonException, match="the model is down"):
+        parse_with_model(files, NamedModel("reader", lambda: model), warehouse.begin_run(at("2026-01-01")))
+    assert warehouse.table_names() == []
+
+
+def test_bytes_are_read_hashed_shuffled_and_sorted_once(spark, data_root):
+    requests = layout_requests(spark.read.parquet(str(data_root / "sf0.001/term_sheet_files.parquet")))
+    answer = {"request_key": "other", "answer": "{}", "model": "reader"}
+    earlier = frame(spark, [answer], "request_key string, answer string, failure string, model string")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(ask_model(requests, NamedModel("reader", load_stand_in_layout), 3, earlier))
+    path_of_the_bytes = plan.partition("FileScan")[0]
+    assert [path_of_the_bytes.count(step) for step in ("sha2(", "Exchange", "Sort [")] == [1, 1, 1]
+    assert plan.count("FileScan") == 1
+
+
+def test_all_visible_text_reaches_the_model(spark, tmp_path):
+    contents = {
+        "a.html": "<script>Currency: XXX</script><ul><li>Strike: 1<li>Currency: <b>CHF</b></ul>",
+        "b.html": "<div>Strike: 1</div><div>Currency:\n CHF</div>",
+        "c.html": "<table><tr><th>Currency</th><td>CHF",
+        "d.txt": "Währung\nCurrency: CHF".encode("latin-1"),
+        "e.txt": b"\xff\x00\x01",
+    }
+    files = [document(name, content) for name, content in contents.items()]
+    extracted = term_sheet_model_extraction(spark, write_archive(tmp_path, {"term_sheet_files": files}))
+    assert [row[1:] for row in values_of(extracted, "file_path", "currency", "failure", "model")] == [
+        *[("CHF", None, "stand-in")] * 4,
+        (None, "the file is neither UTF-8 nor Latin-1 text", None),
+    ]
+
+
 @pytest.mark.parametrize("size", [1, 10, 11, 17, 18, 26])
 def test_passages_cover_the_whole_text(spark, size):
     text = "abcdefghijklmnopqrstuvwxyz"[:size]
@@ -54,7 +105,7 @@ def test_replies_to_the_passages_of_a_long_text_are_merged(spark, warehouse):
 
     long_text = f"currency=CHF;{' filler' * 9_000} currency=USD; strike_pct=95;"
     texts = frame(spark, [{"file_path": "long", "ts_text": long_text}, {"file_path": "none"}], TEXTS)
-    extracted = extract_with_model(texts, lambda: model, warehouse.begin_run(at("2026-01-01")))
+    extracted = extract_with_model(texts, NamedModel("reader", lambda: model), warehouse.begin_run(at("2026-01-01")))
     assert values_of(extracted.select("file_path", "terms.*"), "file_path", "currency", "strike_pct") == [
         ("long", "CHF", "95"),
         ("none", None, None),
@@ -62,8 +113,8 @@ def test_replies_to_the_passages_of_a_long_text_are_merged(spark, warehouse):
 
 
 def test_a_model_is_chosen_by_a_setting(spark):
-    with scoped_settings(spark, {"spark.assayline.languageModel": "assayline.models:load_stand_in_layout"}):
-        assert language_model(spark) is load_stand_in_layout
+    with scoped_settings(spark, {"spark.assayline.languageModel": "assayline.models:load_stand_in_layout@2"}):
+        assert language_model(spark) == ("assayline.models:load_stand_in_layout@2", load_stand_in_layout)
 
 
 def test_without_a_layout_model_a_pdf_is_reported_and_not_dropped(spark, tmp_path):

@@ -1,5 +1,6 @@
 """The learned models: accurate on later labels, and uninfluenced by them. Small inputs are made up."""
 
+import json
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -9,12 +10,19 @@ from assayline.operators.learned_products import predict_products, train_product
 from assayline.operators.learned_terms import LEARNED_TERMS
 from assayline.plans.learning import learn_products, learn_terms
 from assayline.queries.context import TRAINING_CUTOFF, new_run
-from assayline.queries.term_models import term_sheet_learned_product, term_sheet_learned_terms
+from assayline.queries.term_models import (
+    term_sheet_learned_product,
+    term_sheet_learned_product_accuracy,
+    term_sheet_learned_terms,
+    term_sheet_learned_terms_accuracy,
+)
 from assayline.schemas import TERM_LABELS, TERM_SHEET_FILES
 from assayline.sources.archive import Archive
-from tests.builders import at, document, frame, isin
+from tests.builders import at, document, frame, isin, write_archive
 from tests.support import bag, rows_of, values_of
 
+FIGURES = ("documents", "correct", "missed", "spurious", "wrong", "accuracy")
+
 
 def split_labels(archive: Archive):
     labels, is_early = archive.read("term_labels"), F.col("keyed_ts") < F.lit(TRAINING_CUTOFF)
@@ -77,3 +85,28 @@ def test_one_known_category_is_predicted_for_every_document_with_text(spark):
     labels = [{"file_path": "a", "sspa_code": "2100"}, {"file_path": "c", "sspa_code": "1300"}]
     predictions = predict_products(texts, train_product_model(texts, frame(spark, labels, TERM_LABELS)))
     assert [code for _, code in values_of(predictions, "file_path", "predicted_code")] == ["2100", "2100", None, None]
+
+
+def test_term_accuracy_equals_a_count_by_hand(spark, tmp_path):
+    early = [(f"Coupon {number}%", number) for number in range(1, 7)]
+    later = [("Coupon 7%", 7), ("Coupon 8%", 8), ("No terms", 9), ("Coupon 7%", None), ("Coupon 7%", 1), ("", 1)]
+    files = [document(f"{number}.txt", text) for number, (text, _) in enumerate(early + later)]
+    labels = [
+        {"file_path": files[number]["file_path"], "coupon_pct": coupon, "keyed_ts": at(f"2026-{1 + 9 * (number > 5):02}-01")}
+        for number, (_, coupon) in enumerate(early + later)
+    ]
+    accuracy = term_sheet_learned_terms_accuracy(spark, write_archive(tmp_path, {"term_sheet_files": files, "term_labels": labels}))
+    assert values_of(accuracy.where("field = 'coupon_pct'"), *FIGURES) == [(5, 2, 1, 1, 1, 0.4)]
+
+
+def test_product_accuracy_equals_a_count_by_hand(spark, tmp_path):
+    early = [("leveraged call warrant", "2100"), ("index tracker certificate", "1300")] * 12
+    later = [*early[:3], ("index tracker certificate", "2100"), ("", "2100"), ("leveraged call warrant", None)]
+    tables = {"term_sheet_parses": [], "term_labels": []}
+    for number, (text, code) in enumerate(early + later):
+        keyed = at("2026-01-01" if number < len(early) else "2026-10-01")
+        parsed = json.dumps({"document": {"elements": [{"type": "text", "content": text}]}})
+        tables["term_sheet_parses"].append({"file_path": str(number), "ingest_ts": keyed, "response_json": parsed})
+        tables["term_labels"].append({"file_path": str(number), "keyed_ts": keyed, "sspa_code": code})
+    accuracy = term_sheet_learned_product_accuracy(spark, write_archive(tmp_path, tables))
+    assert values_of(accuracy, *FIGURES) == [(4, 3, 0, 0, 1, 0.75)]

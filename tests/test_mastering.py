@@ -5,14 +5,15 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, RECORD_RULES
 from assayline.operators.mastering import check_latest, check_records, latest_versions, master
 from assayline.operators.quality import stp_alert
-from assayline.operators.reconciliation import reconcile
+from assayline.operators.reconciliation import event_agreement
 from assayline.operators.rules import passing
-from assayline.plans.lookups import EVENT_MAP_TABLE, PRIORITY_TABLE, with_stored_lookups
+from assayline.plans.lookups import EVENT_MAP_TABLE, PRIORITY_TABLE, stored_lookups
 from assayline.schemas import EVENT_KEY, SILVER, VERSION_ORDER
 from tests.builders import at, frame, isin, record
 from tests.support import rows_of, values_of
@@ -80,9 +81,9 @@ def test_rules_and_event_key_are_settings(spark):
 
 def test_only_the_compared_columns_make_a_conflict(spark):
     valid = passing(check_latest(frame(spark, [record(), record("EXCHANGE", currency="USD")], SILVER)))
-    assert values_of(reconcile(valid), "in_conflict") == [False]
+    assert values_of(event_agreement(valid), "in_conflict") == [False]
     stricter = replace(CASH_EVENTS, compared=("gross_rate", "currency"))
-    assert values_of(reconcile(valid, stricter), "in_conflict") == [True]
+    assert values_of(event_agreement(valid, stricter), "in_conflict") == [True]
 
 
 @pytest.mark.parametrize(("stp_pct", "fired"), [(79.99, True), (80.0, False), (None, False)])
@@ -92,16 +93,20 @@ def test_the_alert_looks_only_at_the_newest_run(spark, stp_pct, fired):
 
 
 def test_lookups_are_stored_once_and_then_govern(spark, warehouse):
-    assert with_stored_lookups(warehouse) == CASH_EVENTS
+    first = stored_lookups(warehouse)
+    codes = sorted((source, *pair) for source, mapped in CASH_EVENTS.event_codes.items() for pair in mapped.items())
+    assert values_of(first.event_codes, "source", "event_code", "caev") == codes
+    assert dict(values_of(first.priorities, "source", "priority")) == CASH_EVENTS.priorities
     added = spark.sql("SELECT 'EXCHANGE', '90', 'LIQU'")
     warehouse.table(EVENT_MAP_TABLE).write(warehouse.table(EVENT_MAP_TABLE).read().union(added))
 
-    assert with_stored_lookups(warehouse).event_codes["EXCHANGE"] == {"10": "DVCA", "90": "LIQU"}
+    exchange = stored_lookups(warehouse).event_codes.where("source = 'EXCHANGE'")
+    assert values_of(exchange, "event_code", "caev") == [("10", "DVCA"), ("90", "LIQU")]
     assert warehouse.table(PRIORITY_TABLE).versions() == [1]
 
 
 def test_a_contradictory_lookup_is_refused(spark, warehouse):
     ranks = spark.range(2).select(F.lit("ISSUER").alias("source"), F.col("id").cast("int").alias("priority"))
     warehouse.table(PRIORITY_TABLE).write(ranks)
-    with pytest.raises(ValueError, match="several values"):
-        with_stored_lookups(warehouse)
+    with pytest.raises(PySparkException, match="several values"):
+        stored_lookups(warehouse).priorities.collect()

@@ -3,16 +3,19 @@
 import random
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from assayline.operators.components import connected_components
+from assayline.operators.mastering import fold_versions
 from assayline.operators.skew import look_up, with_predecessor
+from assayline.plans.mastering import AGREEMENT_TABLE, store_master_tables
 from assayline.queries import catalog
 from assayline.queries.context import MID_YEAR
+from assayline.schemas import RECORD_COLUMNS, SILVER
 from assayline.session import scoped_settings
 from assayline.sources.archive import Archive
-from tests.builders import frame
+from tests.builders import frame, message, message_file, record, write_archive
 from tests.support import bag, executed_plan, values_of
 
 
@@ -82,6 +85,42 @@ def test_feeds_are_parsed_once_and_in_the_jvm(spark, data_root, name):
     assert not [word for word in ("Python", "MapInArrow", "CartesianProduct", "NestedLoop") if word in plan]
 
 
+@pytest.mark.parametrize(
+    "name",
+    "kpi_history latest_kpi_alert publish_events publish_change_log published_as_of publish_restore publish_drift "
+    "unkeyed_records".split(),
+)
+def test_jobs_over_several_runs_scan_the_raw_feeds_once(spark, tmp_path, monkeypatch, name):
+    def scans(rows) -> int:
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [source_file#")
+
+    def counting_writer(rows):
+        written.append(scans(rows))
+        return DataFrameWriter(rows)
+
+    written = []
+    monkeypatch.setattr(type(spark.range(0)), "write", property(counting_writer))
+    result = catalog()[name](spark, write_archive(tmp_path, {"depositary_files": [message_file("a", message("D1"))]}))
+    assert sum(written) + scans(result) == 1
+
+
+def test_an_event_with_very_many_rates_makes_no_large_row(spark, warehouse):
+    reports = frame(spark, [record()], SILVER).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(300_000))))
+    varied = {"source_ref": F.expr("string(number)"), "gross_rate": F.col("number").cast("decimal(18,6)")}
+    store_master_tables(warehouse.begin_run(MID_YEAR), reports.withColumns(varied))
+    assert values_of(warehouse.table(AGREEMENT_TABLE).read(), "in_conflict", "valid_records") == [(True, 300_000)]
+    columns = (column for name in warehouse.table_names() for column in warehouse.table(name).read().dtypes)
+    assert {name for name, kind in columns if kind.startswith("array")} == {"errors", "sources"}
+
+
+def test_a_small_increment_does_not_shuffle_the_records_it_leaves_alone(spark, warehouse):
+    earlier = frame(spark, [record(source_ref=f"R{number}") for number in range(50)], SILVER).select(*RECORD_COLUMNS)
+    arrived = frame(spark, [record(currency="USD")], SILVER).select(*RECORD_COLUMNS)
+    folded = fold_versions(warehouse.table("earlier").write(earlier), warehouse.table("arrived").write(arrived))
+    assert executed_plan(folded).count("Exchange hashpartitioning") == 1
+    assert values_of(folded, "currency") == ["EUR"] * 49 + ["USD"]
+
+
 def test_repair_candidates_evaluate_the_rules_once(spark, data_root):
     plan = executed_plan(catalog()["isin_repair_candidates"](spark, str(data_root / "sf0.001")))
     assert plan.count("EX_DATE_WEEKEND") == 1

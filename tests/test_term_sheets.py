@@ -103,9 +103,14 @@ def test_landed_files_are_routed_and_reported(spark, warehouse, tmp_path, reader
     drop_file(tmp_path, "term_sheets/ts1_terms.html", terms_table())
     drop_file(tmp_path, "term_sheets/ts2_terms.html", terms_table(**{"Barrier": "160%", "Product type": "SSPA 1260"}))
     folders = f"--landing {tmp_path}/landing --warehouse {tmp_path}/warehouse"
-    main(f"term-sheets {folders} --run-time 2026-02-03 {reader}".split(), spark)
+    main(f"term-sheets {folders} --run-time 2026-02-03 --database default {reader}".split(), spark)
     assert values_of(warehouse.table("review_verdicts").read(), "ts_id", "title", "detail") == [
         ("TS1", "Barrier Reverse Convertible", "All 5 checks passed"),
         ("TS2", "Express Certificate", "1 of 5 checks failed"),
     ]
     assert values_of(warehouse.table("review_totals").read(), "documents", "accepted", "review") == [(2, 1, 1)]
+    assert spark.table("default.term_sheet_extracted").count() == 2
+
+    statement = "SELECT route FROM term_sheet_checked JOIN term_sheet_texts USING (file_path) WHERE ts_text LIKE '%160%'"
+    main(["sql", statement, "--warehouse", f"{tmp_path}/warehouse", "--output", f"{tmp_path}/answer"], spark)
+    assert values_of(spark.read.parquet(f"{tmp_path}/answer"), "route") == ["REVIEW"]
