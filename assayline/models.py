@@ -66,7 +66,7 @@ def load_stand_in_reader() -> Model:
     """Reply with what follows each term's label in a table row or on a line."""
 
     def reply(prompt: str) -> str:
-        rows = re.sub(r"(?i)</tr>", "\n", re.sub(r"(?i)\t|</t[dh]>\s*<t[dh][^>]*>", ":", prompt))
+        rows = re.sub(r"(?i)</tr>", "\n", re.sub(r"(?i):?\t|</t[dh]>\s*<t[dh][^>]*>", ":", prompt))
         lines = html.unescape(re.sub(r"<[^<>]*>", "", rows))
         found = {field: re.search(rf"(?im)^ *{label}[^:\n]*:(.*)", lines) for field, label in _LABELS.items()}
         return json.dumps({field: match and match[1].strip() for field, match in found.items()})
