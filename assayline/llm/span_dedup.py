@@ -31,14 +31,14 @@ _CLOSERS = list(b"\"')]")
 class Spans:
     """Which runs of consecutive sentences are compared.
 
-    A span is a run of ``sentences`` sentences. One with under ``min_words`` words could repeat by chance, so it
-    grows, forwards and also backwards, until it has that many. A shorter run is a span too if it has
-    ``long_words`` words. Sentences end at a line break or at a word that ends in ``.``, ``!`` or ``?``, perhaps
+    A span is a run of ``sentences`` sentences. One with under ``min_words`` words may be a stock phrase or repeat
+    by chance, so it grows, forwards and also backwards, until it has that many. A shorter run is a span too if it
+    has ``long_words`` words. Sentences end at a line break or at a word that ends in ``.``, ``!`` or ``?``, perhaps
     followed by a closing quote or bracket. They are compared word by word, with A-Z lowered.
     """
 
     sentences: int = 3
-    min_words: int = 12
+    min_words: int = 20
     long_words: int = 25
 
 

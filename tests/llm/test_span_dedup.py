@@ -31,7 +31,7 @@ def spans_of(sentences):
     for first in range(count - 2):
         forwards = ((first, end) for end in range(first + 3, count + 1))
         backwards = ((start, first + 3) for start in range(first, -1, -1))
-        spans |= {next((span for span in growing if words(span) >= 12), None) for growing in (forwards, backwards)}
+        spans |= {next((span for span in growing if words(span) >= 20), None) for growing in (forwards, backwards)}
     return sorted(spans - {None})
 
 
