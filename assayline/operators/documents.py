@@ -45,7 +45,8 @@ def read_whole_texts(files: DataFrame) -> DataFrame:
     text = F.coalesce(decode_utf8("file_bytes"), F.when(~latin.rlike(r"[\x00-\x08\x0E-\x1F]"), latin))
     visible = F.when(F.col("file_path").rlike(r"(?i)\.html?\z"), readable_text("text")).otherwise(F.col("text"))
     failure = F.when(F.isnull("text"), "the file is neither UTF-8 nor Latin-1 text")
-    return files.withColumn("text", text).select("file_path", document_id(), visible.alias("ts_text"), failure.alias("failure"))
+    decoded = files.withColumn("text", text)
+    return decoded.select("file_path", document_id(), visible.alias("ts_text"), failure.alias("failure"))
 
 
 def parsed_elements(parses: DataFrame) -> DataFrame:

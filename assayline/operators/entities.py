@@ -31,7 +31,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def current_answers(responses: DataFrame) -> DataFrame:
     """Each instrument's newest successful response, parsed. A failed request never erases an answer."""
     newest = first_per_key(responses.where(_SUCCEEDED), ["isin"], [F.desc("fetched_ts"), F.desc("request_id")])
-    return parse_responses(newest).selectExpr("isin", "lei", "entity_name", "match_count", "request_id AS lei_request_id")
+    parsed = parse_responses(newest)
+    return parsed.selectExpr("isin", "lei", "entity_name", "match_count", "request_id AS lei_request_id")
 
 
 def instrument_lei(events: DataFrame, responses: DataFrame) -> DataFrame:

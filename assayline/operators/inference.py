@@ -73,9 +73,11 @@ def ask_model(
         keyed = keyed.withColumn("answer", F.lit(None).cast("string"))
     else:
         usable = earlier.where((F.col("model") == model.name) & F.isnull("failure")).select("request_key", "answer")
-        keyed = keyed.join(usable.repartition(tasks, "request_key").dropDuplicates(["request_key"]), "request_key", "left")
+        known = usable.repartition(tasks, "request_key").dropDuplicates(["request_key"])
+        keyed = keyed.join(known, "request_key", "left")
     schema = f"{keyed.drop('request').schema.toDDL()}, failure string"
-    answered = keyed.sortWithinPartitions("request_key").mapInArrow(partial(_answer_all, model.load, batch_size), schema)
+    answer = partial(_answer_all, model.load, batch_size)
+    answered = keyed.sortWithinPartitions("request_key").mapInArrow(answer, schema)
     return answered.withColumn("model", F.lit(model.name))
 
 
@@ -123,7 +125,8 @@ def _answer_all(
             rows = new_rows[start : start + batch_size]
             outcomes.update(zip((keys[row] for row in rows), _answer(model(), batch["request"].take(rows).to_pylist())))
         answers, failures = (pa.array([outcomes[key][part] for key in keys], pa.string()) for part in (0, 1))
-        yield batch.drop_columns(["request", "answer"]).append_column("answer", answers).append_column("failure", failures)
+        kept = batch.drop_columns(["request", "answer"])
+        yield kept.append_column("answer", answers).append_column("failure", failures)
 
 
 def _answer(model: Model, inputs: list) -> list[tuple[str | None, str | None]]:

@@ -57,7 +57,8 @@ def fold_versions(latest: DataFrame, arrived: DataFrame, family: EventFamily = C
     When ``arrived`` is a small stored table, Spark broadcasts its keys and the other records are not shuffled.
     """
     touched, untouched = (look_up(latest, arrived, RECORD_KEY, how) for how in ("left_semi", "left_anti"))
-    return untouched.unionByName(latest_versions(touched.unionByName(arrived), family.version_order, family.keep_unkeyed))
+    ranked = latest_versions(touched.unionByName(arrived), family.version_order, family.keep_unkeyed)
+    return untouched.unionByName(ranked)
 
 
 def classify(records: DataFrame, family: EventFamily = CASH_EVENTS, lookups: Lookups | None = None) -> DataFrame:
@@ -148,7 +149,8 @@ def compare_outcomes(then: DataFrame, now: DataFrame) -> DataFrame:
     It is NEW, or RESENT with other content, or RERANKED because other records changed, or UNCHANGED.
     """
     state = F.struct("outcome", "errors", version().alias("version"))
-    pairs = look_up(now.select(*RECORD_KEY, state.alias("new")), then.select(*RECORD_KEY, state.alias("old")), RECORD_KEY)
+    earlier = then.select(*RECORD_KEY, state.alias("old"))
+    pairs = look_up(now.select(*RECORD_KEY, state.alias("new")), earlier, RECORD_KEY)
     return pairs.selectExpr(
         *RECORD_KEY,
         "old.outcome AS outcome_then",

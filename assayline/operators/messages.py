@@ -55,7 +55,8 @@ def join_official_events(messages: DataFrame, other_silver: DataFrame) -> DataFr
     reference carried for its ISIN, event type and ex-date, or the only one carried there with its rate and
     currency. Both are OFFICIAL. A record left without one is AMBIGUOUS if it had a choice, else UNREFERENCED.
     """
-    stated = parse_messages(messages, DEPOSITARY, F.nullif(message_field("official_ref"), F.lit("")).alias("official_ref"))
+    reference = F.nullif(message_field("official_ref"), F.lit("")).alias("official_ref")
+    stated = parse_messages(messages, DEPOSITARY, reference)
     silver = stated.unionByName(other_silver, allowMissingColumns=True).drop(*LINEAGE_COLUMNS)
     latest = first_per_key(silver, RECORD_KEY, [*map(F.desc, VERSION_ORDER), F.asc_nulls_last("official_ref")])
     valid = materialise(passing(check_records(latest)).drop("errors"), "valid")
@@ -65,7 +66,8 @@ def join_official_events(messages: DataFrame, other_silver: DataFrame) -> DataFr
         return valid.where("official_ref IS NOT NULL").groupBy(*keys).agg(sole.alias(name))
 
     same_payout = [*EVENT_KEY, "gross_rate", "currency"]
-    offered = look_up(look_up(valid, choice(EVENT_KEY, "by_day"), EVENT_KEY), choice(same_payout, "by_rate"), same_payout)
+    offered = look_up(valid, choice(EVENT_KEY, "by_day"), EVENT_KEY)
+    offered = look_up(offered, choice(same_payout, "by_rate"), same_payout)
     joined = offered.withColumn("official_ref", F.coalesce("official_ref", "by_day.sole", "by_rate.sole"))
     status = F.when(F.isnotnull("official_ref"), "OFFICIAL").when(F.isnull("by_day"), "UNREFERENCED")
     return joined.withColumn("match_status", status.otherwise("AMBIGUOUS")).drop("by_day", "by_rate")
@@ -74,7 +76,8 @@ def join_official_events(messages: DataFrame, other_silver: DataFrame) -> DataFr
 def official_golden_records(members: DataFrame) -> DataFrame:
     """One golden record per official event of :func:`join_official_events`, and per event key for the rest."""
     unofficial_key = (F.when(F.isnull("official_ref"), F.col(column)) for column in ("caev", "ex_date"))
-    winner = F.struct("caev", "ex_date", *EVENT_FIELDS, F.col("source").alias("golden_source"), "source_ref", "match_status")
+    origin = F.col("source").alias("golden_source"), "source_ref", "match_status"
+    winner = F.struct("caev", "ex_date", *EVENT_FIELDS, *origin)
     events = members.groupBy(*hashed(["official_ref", "isin"]), *unofficial_key).agg(
         F.min_by(winner, trust_rank()).alias("winner"),
         F.count("*").alias("valid_records"),

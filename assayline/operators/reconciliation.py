@@ -34,7 +34,9 @@ def tally_reports(valid: DataFrame, family: EventFamily = CASH_EVENTS) -> DataFr
     return valid.groupBy(*distinguishing).agg(F.count("*").alias("records"))
 
 
-def event_agreement(reports: DataFrame, family: EventFamily = CASH_EVENTS, sources: Sequence[str] = SOURCES) -> DataFrame:
+def event_agreement(
+    reports: DataFrame, family: EventFamily = CASH_EVENTS, sources: Sequence[str] = SOURCES
+) -> DataFrame:
     """Per event, in a row of fixed size: whether it is ``in_conflict``, its ``valid_records`` and their ``sources``.
 
     ``reports`` are valid records or their tallies.

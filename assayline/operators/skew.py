@@ -39,7 +39,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right, F.expr(same_key), how).drop("_key_hash", *names.values())
 
 
-def look_up_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts: int = 16) -> DataFrame:
+def look_up_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts: int = 16
+) -> DataFrame:
     """An inner :func:`look_up` that splits every key's rows by another column, for keys known to be hot."""
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))

@@ -23,9 +23,10 @@ def stored_lookups(warehouse: Warehouse, family: EventFamily = CASH_EVENTS) -> L
     A job that reads a table in which one key has several values fails.
     """
     mappings = [(source, *pair) for source, codes in family.event_codes.items() for pair in codes.items()]
+    ranks = list(family.priorities.items())
     tables = [
         partial(_lookup_table, warehouse, EVENT_MAP_TABLE, "source string, source_code string, caev string", mappings),
-        partial(_lookup_table, warehouse, PRIORITY_TABLE, "source string, priority int", list(family.priorities.items())),
+        partial(_lookup_table, warehouse, PRIORITY_TABLE, "source string, priority int", ranks),
     ]
     event_codes, priorities = concurrently(warehouse.spark, tables)
     return Lookups(event_codes.withColumnRenamed("source_code", "event_code"), priorities)

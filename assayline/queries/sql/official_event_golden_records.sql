@@ -1,4 +1,5 @@
-SELECT official_ref, isin, caev, ex_date, record_date, pay_date, gross_rate, currency, source AS golden_source, source_ref,
+SELECT official_ref, isin, caev, ex_date, record_date, pay_date, gross_rate, currency,
+       source AS golden_source, source_ref,
        CASE WHEN official_ref IS NOT NULL THEN 'OFFICIAL' WHEN len(candidates) > 0 THEN 'AMBIGUOUS'
             ELSE 'UNREFERENCED' END AS match_status,
        count(*) OVER members AS valid_records, count(DISTINCT gross_rate) OVER members > 1 AS in_conflict

@@ -95,7 +95,7 @@ def test_the_stored_tables_can_be_queried_in_sql(spark, day):
 
 
 def test_sql_shows_what_each_source_reported(spark, day):
-    statement = "SELECT report.source FROM reconciliation LATERAL VIEW explode(reported_values) AS report WHERE in_conflict"
+    statement = "SELECT inline(reported_values) FROM reconciliation WHERE in_conflict"
     main(["sql", statement, "--warehouse", f"{day}/warehouse", "--output", f"{day}/reports"], spark)
     assert values_of(spark.read.parquet(f"{day}/reports"), "source") == ["DEPOSITARY", "EXCHANGE", "ISSUER"]
 
@@ -165,7 +165,8 @@ def test_a_drill_whose_stop_never_comes_fails(spark, landing, warehouse, tmp_pat
 
 def test_dropped_files_can_be_traced_and_replayed_without_an_archive(spark, tmp_path):
     for day, rate in (("2026-02-01", "1"), ("2026-02-02", "2")):
-        path = drop_file(tmp_path, f"issuer/{day}.csv", csv_text(";", issuer_line("R1", gross_rate=rate, received_ts=day)))
+        line = issuer_line("R1", gross_rate=rate, received_ts=day)
+        path = drop_file(tmp_path, f"issuer/{day}.csv", csv_text(";", line))
         os.utime(path, (0, at(day).timestamp()))
     write_archive(tmp_path / "archive", {"lei_responses": [response(7, isin(1), "LEI-1")]})
     run_daily(spark, tmp_path)

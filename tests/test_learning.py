@@ -92,10 +92,12 @@ def test_term_accuracy_equals_a_count_by_hand(spark, tmp_path):
     later = [("Coupon 7%", 7), ("Coupon 8%", 8), ("No terms", 9), ("Coupon 7%", None), ("Coupon 7%", 1), ("", 1)]
     files = [document(f"{number}.txt", text) for number, (text, _) in enumerate(early + later)]
     labels = [
-        {"file_path": files[number]["file_path"], "coupon_pct": coupon, "keyed_ts": at(f"2026-{1 + 9 * (number > 5):02}-01")}
+        {"file_path": files[number]["file_path"], "coupon_pct": coupon}
+        | {"keyed_ts": at("2026-01-01" if number < len(early) else "2026-10-01")}
         for number, (_, coupon) in enumerate(early + later)
     ]
-    accuracy = term_sheet_learned_terms_accuracy(spark, write_archive(tmp_path, {"term_sheet_files": files, "term_labels": labels}))
+    data_dir = write_archive(tmp_path, {"term_sheet_files": files, "term_labels": labels})
+    accuracy = term_sheet_learned_terms_accuracy(spark, data_dir)
     assert values_of(accuracy.where("field = 'coupon_pct'"), *FIGURES) == [(5, 2, 1, 1, 1, 0.4)]
 
 

@@ -36,7 +36,8 @@ def test_a_large_file_is_imported_in_the_same_pieces_from_any_layout_of_the_arch
 
 def test_a_rewritten_archive_adds_only_its_new_deliveries(spark, landing, warehouse, tmp_path):
     def import_and_ingest(*lines: dict) -> list[str]:
-        landing.import_feeds(Archive(spark, write_archive(tmp_path / "archive", {"issuer_feed": list(lines)})), [ISSUER])
+        archive = Archive(spark, write_archive(tmp_path / "archive", {"issuer_feed": list(lines)}))
+        landing.import_feeds(archive, [ISSUER])
         return values_of(ingest(landing, warehouse, [ISSUER]), "source_ref")
 
     assert import_and_ingest(issuer_line("A")) == ["A"]

@@ -61,7 +61,8 @@ def test_one_closed_tag_before_very_many_unclosed_ones_does_not_stall_the_scan(s
 
 def test_elements_equal_those_of_a_plain_search(spark):
     chance = random.Random(1)
-    pieces = ["<p>", "<P a=1>", "<p ", "</p>", "</P >", "<h1>", "</h1>", "<pre>", "<\x00", "<", ">", "é\U0001f600", "\n"]
+    pieces = ["<p>", "<P a=1>", "<p ", "</p>", "</P >", "<h1>", "</h1>", "<pre>"]
+    pieces += ["<\x00", "<", ">", "é\U0001f600", "\n"]
     texts = sorted({"".join(chance.choices(pieces, k=12)) for _ in range(2000)})
     rows = frame(spark, [{"text": text} for text in texts], "text string")
     found = values_of(rows.withColumn("found", find_elements("text", "p", "h1")), "text", "found")
@@ -111,6 +112,7 @@ def test_landed_files_are_routed_and_reported(spark, warehouse, tmp_path, reader
     assert values_of(warehouse.table("review_totals").read(), "documents", "accepted", "review") == [(2, 1, 1)]
     assert spark.table("default.term_sheet_extracted").count() == 2
 
-    statement = "SELECT route FROM term_sheet_checked JOIN term_sheet_texts USING (file_path) WHERE ts_text LIKE '%160%'"
+    tables = "term_sheet_checked JOIN term_sheet_texts USING (file_path)"
+    statement = f"SELECT route FROM {tables} WHERE ts_text LIKE '%160%'"
     main(["sql", statement, "--warehouse", f"{tmp_path}/warehouse", "--output", f"{tmp_path}/answer"], spark)
     assert values_of(spark.read.parquet(f"{tmp_path}/answer"), "route") == ["REVIEW"]
