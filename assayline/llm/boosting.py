@@ -75,7 +75,12 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    binned: np.ndarray, places: np.ndarray, width: int, residuals: np.ndarray, curvatures: np.ndarray, settings: Boosting
+    binned: np.ndarray,
+    places: np.ndarray,
+    width: int,
+    residuals: np.ndarray,
+    curvatures: np.ndarray,
+    settings: Boosting,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of one level, the feature to split on and the last bin that goes left."""
     first_cells = places * settings.bins

@@ -73,7 +73,8 @@ def find_contamination(
     blocks = (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     texts, folder = documents.select(F.col("doc_id").cast("long"), "text"), scratch_folder(spark, "contamination")
     for block in range(blocks):
-        index = _ItemIndex(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow(), matching)
+        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
+        index = _ItemIndex(items.where(in_block).toArrow(), matching)
         texts.mapInArrow(index.search, _MATCHES).write.mode("append").parquet(folder)
     return spark.read.schema(_MATCHES).parquet(folder)
 
@@ -121,7 +122,8 @@ class _ItemIndex:
         self.pair_table[_pair_slots(self.symbols)[ranges(starts, lengths - 1)]] |= bit
         hardest = np.argmax(edits / lengths)
         hasher = WalkHasher.reaching(self.matching.recall, int(_WINDOW_SIZES[number]), lengths[hardest], edits[hardest])
-        keys = np.vstack([hasher.keys(self.symbols, starts[at], (starts + lengths)[at]) for at in _batches(len(starts))])
+        ends = starts + lengths
+        keys = np.vstack([hasher.keys(self.symbols, starts[at], ends[at]) for at in _batches(len(starts))])
         order = np.argsort(keys, axis=None)
         pieces = (order // keys.shape[1]).astype(np.int32)
 

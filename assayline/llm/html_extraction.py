@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.llm.frames import BROADCAST_ROWS
-from assayline.llm.page_tree import DIGITS, PROSE, Element, Page, fingerprint, parse_page
+from assayline.llm.page_tree import DIGITS, HEADINGS, PROSE, Element, Page, fingerprint, parse_page
 from assayline.llm.words import sliced, text_function
 from assayline.operators.skew import look_up
 from assayline.sources.folders import materialise
@@ -94,7 +94,8 @@ def site_style_trees(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
     nodes = materialise(merged.where("node_pages > 1"), "style-nodes")
     roots = nodes.where("node = 0").selectExpr("site", "node_pages AS site_pages")
     template = look_up(nodes, roots, ["site"], "inner").where(F.col("node_pages") >= min_share * F.col("site_pages"))
-    return template.groupBy("site").agg(F.collect_list(F.struct("node", "styles", "presentation", "content")).alias("nodes"))
+    node = F.struct("node", "styles", "presentation", "content")
+    return template.groupBy("site").agg(F.collect_list(node).alias("nodes"))
 
 
 def _site() -> Column:
@@ -115,7 +116,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 chars[element.key, fingerprint(DIGITS.sub("0", block))] += len(block)
             rows += [(site, node, feature, count) for (node, feature), count in chars.items()]
         if rows:
-            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], ["site", "node", "feature", "chars"])
+            columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
+            yield pa.record_batch(columns, ["site", "node", "feature", "chars"])
 
 
 def _extract(threshold: float, markups: pa.Array, sites: pa.Array, nodes: pa.Array) -> pa.Array:
@@ -178,7 +180,9 @@ def _is_furniture(element: Element) -> bool:
 
 
 def _looks_like_furniture(element: Element) -> bool:
-    return element.tag == "form" or any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(element.label))
+    # A heading's id is usually made from its text, as in "related-work".
+    names = () if element.tag in HEADINGS else _NAME_WORD.findall(element.label)
+    return element.tag == "form" or any(name.lower() in _FURNITURE_WORDS for name in names)
 
 
 def _is_article(element: Element) -> bool:

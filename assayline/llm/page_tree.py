@@ -27,7 +27,8 @@ _INLINE = frozenset(
     "wbr".split()
 )
 _BREAKS = frozenset("br hr html head body".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption caption thead tbody tr td th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p li dt dd blockquote pre figcaption caption thead tbody tr td th".split())
 
 # For each element whose end tag may be left out, the start tags that end it. Any block ends a paragraph.
 _ENDED_BY = {
@@ -124,7 +125,8 @@ class _Builder:
 
         # Paragraphs and list items of one parent are one place in the layout; look-alike boxes are not.
         self.siblings[parent, label] += tag not in PROSE or tag == "td"
-        element = Element(tag, attributes, label, fingerprint(f"{label} {self.siblings[parent, label]}", parent.key), parent)
+        key = fingerprint(f"{label} {self.siblings[parent, label]}", parent.key)
+        element = Element(tag, attributes, label, key, parent)
         parent.children.append(element)
         self.page.elements.append(element)
         self.stack.append(element)

@@ -156,7 +156,8 @@ def binomial_tail(successes: Column, trials: Column, rate: Column) -> Column:
 
     def add_term(state: Column, count: Column) -> Column:
         next_ratio = F.log((trials - count) / (count + 1) * rate / (1 - rate))
-        return F.struct((state.log_term + next_ratio).alias("log_term"), (state.sum + F.exp(state.log_term)).alias("sum"))
+        total = state.sum + F.exp(state.log_term)
+        return F.struct((state.log_term + next_ratio).alias("log_term"), total.alias("sum"))
 
     start = F.struct((trials * F.log1p(-rate)).alias("log_term"), F.lit(0.0).alias("sum"))
     return F.aggregate(F.sequence(F.lit(0), successes), start, add_term).sum
@@ -197,7 +198,7 @@ def _words_in_repeated_windows(words: Column, width: int = 3) -> Column:
     """Sorting brings equal windows together, so a text of n words takes n log n steps."""
     count = F.size(words) - (width - 1)
     shifted = F.arrays_zip(*(F.slice(words, shift + 1, count) for shift in range(width)))
-    windows = F.transform(shifted, lambda window, start: F.struct(F.xxhash64(window).alias("key"), start.alias("start")))
+    windows = F.transform(shifted, lambda run, start: F.struct(F.xxhash64(run).alias("key"), start.alias("start")))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:

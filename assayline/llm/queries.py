@@ -54,7 +54,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's log10 probability under a self-attention model, and under word counts, of six sevenths of the corpus."""
+    """Each text's log10 probability under a self-attention model and under word counts; a seventh is held out."""
     return score_with_language_model(read_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
 
 

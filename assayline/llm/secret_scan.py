@@ -92,10 +92,13 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
         scanner = _Scanner(detectors)
         return pa.array([scanner.spans(text or "") for text in texts.to_pylist()], _SPANS)
 
-    return documents.withColumn("secrets", text_function(scan, "array<struct<kind:string,start:long,end:long>>")("text"))
+    secrets = text_function(scan, "array<struct<kind:string,start:long,end:long>>")
+    return documents.withColumn("secrets", secrets("text"))
 
 
-def redact_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, mask: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, mask: str = "[SECRET]"
+) -> DataFrame:
     """Replace each secret, or group of overlapping ones, by the mask. Texts without one, and null, stay as they are."""
 
     def redact(texts: pa.Array) -> pa.Array:

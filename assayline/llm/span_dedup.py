@@ -116,7 +116,8 @@ def _distinct_spans(spans: Spans, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in sliced(batches):
         runs = _runs(Words.of(pc.ascii_lower(batch["text"])), spans)
         kept = runs.first_in_text()
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(runs.rows[kept]), "span": runs.hashes[kept].view(np.int64)})
+        doc_ids = batch["doc_id"].take(runs.rows[kept])
+        yield pa.record_batch({"doc_id": doc_ids, "span": runs.hashes[kept].view(np.int64)})
 
 
 def _cut(spans: Spans, texts: pa.Array, earlier: pa.Array) -> pa.Array:

@@ -47,7 +47,8 @@ def documents(spark: SparkSession, texts: list, **columns: list) -> DataFrame:
 
 
 def labels(spark: SparkSession, pairs) -> DataFrame:
-    return frame(spark, [{"doc_id": doc_id, "quality": quality} for doc_id, quality in pairs], "doc_id long, quality int")
+    rows = [{"doc_id": doc_id, "quality": quality} for doc_id, quality in pairs]
+    return frame(spark, rows, "doc_id long, quality int")
 
 
 def with_clashing(rows: DataFrame, names: str) -> DataFrame:

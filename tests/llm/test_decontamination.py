@@ -53,11 +53,12 @@ def test_edited_copies_are_found_at_the_wanted_recall_and_nothing_else(spark, bl
         + invented_words(chance, chance.choice([0, 30]))
         for item_id, percent in planted
     ]
-    closest = ((doc_id, item_id, *by_table(items[item_id], texts[doc_id])) for doc_id, (item_id, _) in enumerate(planted))
+    closest = ((doc_id, item, *by_table(items[item], texts[doc_id])) for doc_id, (item, _) in enumerate(planted))
     expected = {match for match in closest if 5 * match[2] <= len(items[match[1]])}
 
     corpus, listed = documents(spark, list(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
-    found = values_of(find_contamination(corpus, listed, block_bytes=block_bytes), "doc_id", "item_id", "edits", "end_word")
+    matches = find_contamination(corpus, listed, block_bytes=block_bytes)
+    found = values_of(matches, "doc_id", "item_id", "edits", "end_word")
     assert {match for match in expected if match[2] == 0} <= set(found) <= expected
     assert len(found) == len(set(found)) >= 0.98 * len(expected)
 
@@ -65,8 +66,10 @@ def test_edited_copies_are_found_at_the_wanted_recall_and_nothing_else(spark, bl
 def test_case_punctuation_and_odd_rows(spark):
     item = "Große Wörter, die keiner sonst so schreibt, stehen hier."
     long = " ".join(invented_words(random.Random(2), 200_000))
-    texts = [item.upper().replace(" ", "!!\n"), f"{long} {item}", "Große Wörter, die keiner", "sonst so schreibt, stehen hier."]
-    rows = with_clashing(documents(spark, texts + ODD_TEXTS).coalesce(1).sortWithinPartitions("doc_id"), "item_id edits")
+    halves = ["Große Wörter, die keiner", "sonst so schreibt, stehen hier."]
+    texts = [item.upper().replace(" ", "!!\n"), f"{long} {item}", *halves]
+    in_order = documents(spark, texts + ODD_TEXTS).coalesce(1).sortWithinPartitions("doc_id")
+    rows = with_clashing(in_order, "item_id edits")
     items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "one")])
     kept = decontaminate(rows.union(rows), items)
     assert kept.dtypes == rows.dtypes
@@ -79,7 +82,8 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, data_root):
-    items = [" ".join(text.casefold().split()) for text in pq.read_table(data_root / "sf0.01/benchmark.parquet")["text"].to_pylist()]
+    listed = pq.read_table(data_root / "sf0.01/benchmark.parquet")["text"].to_pylist()
+    items = [" ".join(text.casefold().split()) for text in listed]
     flagged = by_id(benchmark_contamination(spark, str(data_root / "sf0.01")))
     for row in pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist():
         text = " ".join(row["text"].casefold().split())

@@ -22,8 +22,9 @@ TEMPLATES = {
     "semantic": """<header><h1>The Site</h1></header><nav>{noise}</nav><main><article><header><h1>{title}</h1></header>
         {body}<aside>{noise}</aside><form><label>{noise}</label></form></article>
         <section id=comments><article><p>{noise}</p></article></section></main><footer>{noise}</footer>""",
-    "wrapped": """<form><div class="page with-sidebar"><div class=cookieNotice>{noise}</div><div class=c1><h1>{title}</h1>
-        <div class=c2>{body}</div><div style="display: none">{noise}</div></div><div class=c3><p>{noise}</p></div></div></form>""",
+    "wrapped": """<form><div class="page with-sidebar"><div class=cookieNotice>{noise}</div>
+        <div class=c1><h1>{title}</h1><div class=c2>{body}</div><div style="display: none">{noise}</div></div>
+        <div class=c3><p>{noise}</p></div></div></form>""",
 }
 
 
@@ -76,4 +77,5 @@ def test_the_query_returns_each_article(spark, data_root):
     for page in pq.read_table(data_root / "sf0.01/pages.parquet").to_pylist():
         blocks = re.split(r"<[^>]*>", re.search(r"(?s)<article>(.*)</article>", page["html"])[1])
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        assert extracted[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        expected = {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert extracted[page["page_id"]] == expected

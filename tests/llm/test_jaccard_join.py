@@ -20,7 +20,8 @@ def all_pairs(texts: dict, width=5, percent=80):
     sets = {}
     for doc_id, text in texts.items():
         words = words_of(lower_ascii(text))
-        sets[doc_id] = {hash(tuple(words[start : start + width])) for start in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     groups, links = {doc_id: {doc_id} for doc_id in sets}, dict.fromkeys(sets, 0)
     for (one, left), (other, right) in combinations(sets.items(), 2):
         common = len(left & right)
@@ -48,7 +49,9 @@ def hard_texts():
     return texts
 
 
-@pytest.mark.parametrize(("width", "scheme", "block"), [(5, PartEnum(), 512), (5, PartEnum(), 16), (2, PartEnum(55, 4, 1), 512)])
+@pytest.mark.parametrize(
+    ("width", "scheme", "block"), [(5, PartEnum(), 512), (5, PartEnum(), 16), (2, PartEnum(55, 4, 1), 512)]
+)
 def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, scheme, block):
     texts = hard_texts()
     joined = jaccard_join(with_clashing(documents(spark, texts), "n_shingles digest copies"), width, scheme, block)
@@ -71,7 +74,8 @@ def test_one_document_of_each_class_stays(spark):
     rows = with_clashing(documents(spark, texts, doc_id=[7, 3, 4, 4, 4, 5, 6, 8, None]), "row rows stays component_id")
     kept = drop_near_duplicates(rows)
     assert kept.dtypes == rows.dtypes
-    assert values_of(kept, "doc_id", "text") == [(None, "a b c"), (3, "A  b c"), (4, "d e f"), (5, None), (6, ""), (8, "")]
+    expected = [(None, "a b c"), (3, "A  b c"), (4, "d e f"), (5, None), (6, ""), (8, "")]
+    assert values_of(kept, "doc_id", "text") == expected
 
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])

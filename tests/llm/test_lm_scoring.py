@@ -36,7 +36,8 @@ def assert_baseline(scored: dict, texts: dict, is_held_out):
         known = sum(token in counts for token in tokens[doc_id])
         expected = (is_held_out(doc_id), len(tokens[doc_id]), known, total)
         assert (row["held_out"], row["n_tokens"], row["n_known"], row["train_tokens"]) == expected
-        assert row["base_score"] == pytest.approx(sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens[doc_id]))
+        logs = (math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens[doc_id])
+        assert row["base_score"] == pytest.approx(sum(logs))
         assert -math.inf < row["score"] < 0
     assert scored.keys() == texts.keys()
 
@@ -73,7 +74,8 @@ def test_subwords_spell_the_lowered_words():
     encoder, texts = SubwordEncoder(), [*ODD_TEXTS, "It's  12,345\n<|endoftext|> É \xa0", prose(random.Random(1), 20)]
     ids, bounds = encoder.encode(pa.array(texts))
     for text, (*own, last) in zip(texts, np.split(ids, bounds[1:-1])):
-        assert (encoder.decode(own), last) == ("".join(f" {word}" for word in words_of(lower_ascii(text))), encoder.end_id)
+        assert encoder.decode(own) == "".join(f" {word}" for word in words_of(lower_ascii(text)))
+        assert last == encoder.end_id
 
 
 def test_the_model_learns_to_look_back_and_ignores_held_out_texts(spark):

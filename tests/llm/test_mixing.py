@@ -16,7 +16,8 @@ def reshared(sizes: dict) -> dict:
     order = sorted(sizes, key=lambda source: (source is None, source))
     weights, full = {source: (5, 2, 1)[place % 3] for place, source in enumerate(order)}, {}
     while True:
-        level = (sum(sizes.values()) - sum(full.values())) / sum(weights[source] for source in sizes if source not in full)
+        open_weight = sum(weights[source] for source in sizes if source not in full)
+        level = (sum(sizes.values()) - sum(full.values())) / open_weight
         targets = {source: full.get(source, level * weights[source]) for source in sizes}
         if not (over := {source: 3 * size for source, size in sizes.items() if targets[source] > 3 * size}):
             return targets
@@ -53,9 +54,11 @@ def test_targets_are_capped_reshared_and_met_whatever_the_row_order(spark):
 def test_a_sample_has_a_fixed_size_and_the_wanted_unequal_probabilities(spark):
     rows = spark.range(12_000).selectExpr("id AS doc_id", "'' AS text", "IF(id < 9000, 'a', 'b') AS source")
     plan = plan_mix(rows, {"a": 1.0}, budget_share=0.375, size=F.lit(1), preference="doc_id % 3 / 2")
-    assert values_of(plan.groupBy("source").agg(F.sum("copies").alias("copies")), "source", "copies") == [("a", 4500), ("b", 0)]
+    taken = plan.groupBy("source").agg(F.sum("copies").alias("copies"))
+    assert values_of(taken, "source", "copies") == [("a", 4500), ("b", 0)]
     shares = plan.where("source = 'a'").groupBy("expected_copies").agg(F.avg("copies").alias("share"))
-    assert values_of(shares, "expected_copies", "share") == [(p, pytest.approx(p, abs=0.025)) for p in (0.25, 0.5, 0.75)]
+    expected = [(chance, pytest.approx(chance, abs=0.025)) for chance in (0.25, 0.5, 0.75)]
+    assert values_of(shares, "expected_copies", "share") == expected
 
 
 def test_the_corpus_repeats_documents_as_planned(spark):

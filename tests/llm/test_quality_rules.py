@@ -31,7 +31,7 @@ def counted(text):
 
 
 def exact_tail(successes, trials, rate):
-    return sum(math.comb(trials, count) * rate**count * (1 - rate) ** (trials - count) for count in range(successes + 1))
+    return sum(math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(successes + 1))
 
 
 def test_measures_equal_plain_counts_and_without_labels_only_base_rules_reject(spark):
@@ -50,13 +50,15 @@ def test_only_a_stratum_with_enough_labels_rejects(spark):
     verdicts = [(number, int(number % 10 > 0)) for number in range(330)]
     judged = apply_quality_rules(rows.union(rows), labels(spark, verdicts * 9 + [(None, 1), (1, None), (999, 0)]))
     assert values_of(judged.where("NOT kept"), "doc_id") == sorted(list(range(0, 300, 10)) * 2)
-    assert values_of(judged.where("stratum = 'rare'").select("false_rejection_bound").distinct(), "false_rejection_bound") == [0]
+    assert set(values_of(judged.where("stratum = 'rare'"), "false_rejection_bound")) == {0}
 
 
 def test_no_stratum_exceeds_the_promised_risk_even_where_more_would_catch_more(spark):
     # Good documents are uniform on [0, 1], so a cutoff c truly rejects 1 - c of them. The bad ones crowd above 0.8.
-    rows = spark.range(90_000, numPartitions=3).selectExpr("id AS doc_id", "id % 30 AS stratum", "int(id < 60000) AS quality")
-    measures = rows.selectExpr("doc_id", "stratum", "false AS base_failed", "1 - rand(7) * IF(quality = 1, 1, 0.2) AS x")
+    rows = spark.range(90_000, numPartitions=3).selectExpr(
+        "id AS doc_id", "id % 30 AS stratum", "int(id < 60000) AS quality", "false AS base_failed"
+    )
+    measures = rows.selectExpr("doc_id", "stratum", "base_failed", "1 - rand(7) * IF(quality = 1, 1, 0.2) AS x")
     rule = Rule("x", "x", tuple(1 - step / 200 for step in range(1, 41)))
     chosen = rows_of(calibrate(measures, rows, [rule], max_false_rejection=0.1))
     assert len(chosen) == 30
@@ -67,7 +69,8 @@ def test_no_stratum_exceeds_the_promised_risk_even_where_more_would_catch_more(s
 @pytest.mark.parametrize(("successes", "trials"), [(0, 59), (3, 40), (45, 1000)])
 def test_binomial_bounds_are_exact(spark, successes, trials):
     counts = F.lit(successes), F.lit(trials)
-    tail, bound = spark.range(1).select(binomial_tail(*counts, F.lit(0.05)), upper_confidence_bound(*counts, F.lit(0.01))).first()
+    figures = binomial_tail(*counts, F.lit(0.05)), upper_confidence_bound(*counts, F.lit(0.01))
+    tail, bound = spark.range(1).select(*figures).first()
     assert tail == pytest.approx(exact_tail(successes, trials, 0.05))
     assert exact_tail(successes, trials, bound) == pytest.approx(0.01, rel=1e-5)
 
@@ -81,6 +84,7 @@ def test_the_query_counts_exactly_keeps_good_documents_and_rejects_junk(spark, d
     for document in pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist():
         assert counted(document["text"]).items() <= judged[document["doc_id"]].items()
     verdicts = pq.read_table(data_root / "sf0.01/labels.parquet").to_pylist()
-    outcomes = Counter((row["quality"], judged[row["doc_id"]]["kept"]) for row in verdicts if not judged[row["doc_id"]]["base_failed"])
+    pairs = ((row["quality"], judged[row["doc_id"]]) for row in verdicts)
+    outcomes = Counter((quality, row["kept"]) for quality, row in pairs if not row["base_failed"])
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, False] > 0

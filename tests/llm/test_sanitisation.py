@@ -18,7 +18,8 @@ def digits_of(match):
 
 def is_card(match):
     digits = digits_of(match)
-    return 13 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+    checksum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 13 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 KINDS = {
@@ -39,8 +40,8 @@ def searched(text):
 
 
 def test_the_query_finds_what_plain_patterns_find(spark, tmp_path):
-    pieces = ["ann", "@", "@test.example", ".", "_", "-", " ", " ", "+", "+1 (555) ", "1", "00255", "256", "10.0.", "1.2"]
-    pieces += ["4111 1111 1111 1111", "5550100", "\n", "é\U0001f600", "٣"]
+    pieces = ["ann", "@", "@test.example", ".", "_", "-", " ", " ", "+", "+1 (555) ", "1", "00255", "256"]
+    pieces += ["10.0.", "1.2", "4111 1111 1111 1111", "5550100", "\n", "é\U0001f600", "٣"]
     chance = random.Random(1)
     texts = [*ODD_TEXTS, "1 " * 50_000, "10.0.0.1 é " * 5_000, "a@b" + ".c" * 20_000]
     texts += ["".join(chance.choices(pieces, k=chance.randint(2, 25))) for _ in range(1500)]
@@ -67,8 +68,10 @@ def test_telling_terms_are_generalised_or_removed_and_other_texts_stay(spark):
     rows = planted(spark)
     result, before = by_id(sanitise(with_clashing(rows, "row spans term entity rank edits"))), by_id(rows)
     assert result[1]["text"] == "É b: write to [REMOVED] mar*, harbour pilot, at [EMAIL] today"
-    assert [tuple(span.values()) for span in result[1]["spans"]] == [("email", 49, 65), ("term", 14, 21), ("term", 22, 29)]
-    assert all((result[doc_id]["text"], result[doc_id]["spans"]) == (before[doc_id]["text"], []) for doc_id in range(3, 97))
+    spans = [tuple(span.values()) for span in result[1]["spans"]]
+    assert spans == [("email", 49, 65), ("term", 14, 21), ("term", 22, 29)]
+    for doc_id in range(3, 97):
+        assert (result[doc_id]["text"], result[doc_id]["spans"]) == (before[doc_id]["text"], [])
     assert result[99]["text"] == "Quillon, at [EMAIL]", "copies of one text are no evidence"
 
 
@@ -80,5 +83,6 @@ def test_a_stricter_threshold_and_another_hierarchy(spark):
 def test_overlapping_spans_and_odd_rows(spark):
     texts = ["from 10.0.0.1@a.example.", "+1 555 555 0100", "+1 555 555 0100", "1.2.3", None, ""]
     result = sanitise(documents(spark, texts, doc_id=[None, 1, 1, 2, 3, 4]))
-    assert [text for _, text in values_of(result, "doc_id", "text")] == ["from [EMAIL].", "[PHONE]", "[PHONE]", *texts[3:]]
+    expected = ["from [EMAIL].", "[PHONE]", "[PHONE]", *texts[3:]]
+    assert [text for _, text in values_of(result, "doc_id", "text")] == expected
     assert sanitise(documents(spark, [])).isEmpty()

@@ -63,7 +63,8 @@ def test_a_token_counts_only_with_its_checksum(spark):
 def test_checksums_accept_the_published_examples_of_their_encodings():
     assert is_bech32("A12UEL5L") and is_bech32("abcdef1qpzry9x8gf2tvdw0s3jn54khce6mua7lmqqqxw")
     assert is_base58check("1111111111111111111114oLvT2")
-    assert not (is_bech32("A12UEL5M") or is_base58check("1111111111111111111114oLvT3") or ends_in_crc32("ghp_" + "a" * 36))
+    assert not is_bech32("A12UEL5M") and not is_base58check("1111111111111111111114oLvT3")
+    assert not ends_in_crc32("ghp_" + "a" * 36)
 
 
 def test_redaction_merges_overlaps_and_keeps_rows_and_columns(spark):

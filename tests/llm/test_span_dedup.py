@@ -27,7 +27,8 @@ def spans_of(sentences):
         return sum(map(len, sentences[span[0] : span[1]]))
 
     count = len(sentences)
-    spans = {(first, first + size) for size in (1, 2) for first in range(count - size + 1) if words((first, first + size)) >= 25}
+    short_runs = ((first, first + size) for size in (1, 2) for first in range(count - size + 1))
+    spans = {run for run in short_runs if words(run) >= 25}
     for first in range(count - 2):
         forwards = ((first, end) for end in range(first + 3, count + 1))
         backwards = ((start, first + 3) for start in range(first, -1, -1))
@@ -46,7 +47,8 @@ def assert_equals_sequential_pass(result, texts: dict):
             seen.add(key)
         kept = [word for place, sentence in enumerate(sentences) if place not in removed for word in sentence]
         row = cleaned[doc_id]
-        assert (words_of(row["text"]), row["n_sentences"], row["n_removed_sentences"]) == (kept, len(sentences), len(removed))
+        assert words_of(row["text"]) == kept
+        assert (row["n_sentences"], row["n_removed_sentences"]) == (len(sentences), len(removed))
         assert row["n_removed_words"] == len(words_of(text)) - len(kept)
         assert removed or row["text"] == text
     assert any(row["n_removed_words"] for row in cleaned.values())
@@ -65,7 +67,8 @@ def test_cuts_keep_the_lines_apart_and_rows_without_their_own_id_stay(spark):
     passage = prose(random.Random(2), 1, 60)
     texts = [passage, passage, f"Before. {passage} After.", f"Above. {passage}\nBelow.", f" {passage}\n", passage]
     result = remove_repeated_spans(documents(spark, texts, doc_id=[1, 1, 2, 3, 4, None]))
-    assert [text for _, text in values_of(result, "doc_id", "text")] == [passage] * 3 + ["Before. After.", "Above.\nBelow.", ""]
+    expected = [passage] * 3 + ["Before. After.", "Above.\nBelow.", ""]
+    assert [text for _, text in values_of(result, "doc_id", "text")] == expected
 
 
 def test_tables_without_sentences(spark):
