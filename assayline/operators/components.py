@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.operators.skew import look_up
-from assayline.sources.folders import materialise
+from assayline.sources.folders import LoopState
 
 # The task function travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,13 +34,14 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     downward = links.where("node != neighbour").selectExpr(
         "greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour"
     )
-    edges = materialise(downward.distinct(), "edges")
+    state = LoopState(links.sparkSession, "edges")
+    edges = state.advance(downward.distinct())
 
     # Linked nodes tend to sort close together, so ranges keep most components within one task.
     ranges = edges.repartitionByRange(edges.count() // edges_per_task + 1, "neighbour", "node")
-    edges = materialise(ranges.mapInArrow(_collapse, edges.schema), "stars")
+    edges = state.advance(ranges.mapInArrow(_collapse, edges.schema))
     while not _are_separate_stars(edges):
-        edges = materialise(_small_star(materialise(_large_star(edges), "stars")), "stars")
+        edges = state.advance(_small_star(state.advance(_large_star(edges))))
 
     roots = edges.selectExpr("neighbour AS node", "neighbour").distinct()
     return edges.unionByName(roots).withColumnRenamed("neighbour", "root")

@@ -77,3 +77,17 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class LoopState:
+    """Materialises the states of a loop, each computed from the one before alone, and keeps only the newest."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = Folder(spark, scratch_folder(spark, purpose))
+        self._steps = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        folder, self._steps = self._folder, self._steps + 1
+        rows.write.parquet(path := folder.child(f"step-{self._steps}"))
+        folder._files.delete(folder._hadoop_path(folder.child(f"step-{self._steps - 1}")), True)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
