@@ -2,10 +2,12 @@
 
 1. Documents with equal shingle sets collapse into one representative.
 2. All PartEnum signatures meet in one shuffle. A set goes on only if it shares as many as a similar set must.
-3. Each remaining set gives up its most common signatures, as far as the PartEnum guarantee allows.
-4. Sets that still share a signature meet under the smallest id that has it, and are compared exactly. A large
+3. Sets that differ only in shingles that no other has, like one page with ever new serial numbers, are twins.
+   They are equally similar to everything else, so one stands for all.
+4. Each remaining set gives up its most common signatures, as far as the PartEnum guarantee allows.
+5. Sets that still share a signature meet under the smallest id that has it, and are compared exactly. A large
    meeting is cut into tiles of bounded size. A tile returns one row per document, never its pairs.
-5. Connected components of those rows are the classes.
+6. Connected components of those rows are the classes.
 
 No step loses a link. Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
 """
@@ -57,13 +59,14 @@ def jaccard_join(
     hopeful_texts = texts.join(broadcast_if_few(materialise(hopeful, "hopeful")), "doc_id")
     candidates = materialise(_described(hopeful_texts, width, with_shingles=True), "candidates")
 
+    twins = materialise(_twins(candidates, scheme.percent), "twins")
+    eldest = twins.where("doc_id = eldest").selectExpr("doc_id", "all_copies AS copies")
+    candidates = candidates.drop("copies").join(broadcast_if_few(eldest), "doc_id")
     meetings = materialise(_meetings(_rare_signatures(candidates, scheme)), "meetings")
     verified = materialise(_verify(candidates, meetings, scheme.percent, sets_per_block), "links")
-    roots = connected_components(verified.selectExpr("doc_id AS node", "root AS neighbour"))
-    links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
-
-    linked = classes.join(links, "doc_id", "left").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    outcomes = linked.selectExpr("digest", "coalesce(root, doc_id) AS root", "coalesce(links, 0) + copies - 1 AS links")
+    outcomes = classes.join(_roots_and_links(twins, verified), "doc_id", "left").selectExpr(
+        "digest", "coalesce(root, doc_id) AS root", "coalesce(links, 0) + copies - 1 AS links"
+    )
     return look_up(sets, outcomes, ["digest"]).selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
     )
@@ -153,6 +156,39 @@ def _count_shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, sha
     return by_shard.groupBy("doc_id", "band").agg(F.sum("shared").alias("shared"))
 
 
+def _twins(candidates: DataFrame, percent: int) -> DataFrame:
+    """Each set that shares enough shingles to be linked, with the ``eldest`` of its twins, the number of documents
+    that they stand for, and whether they are ``alike`` enough to be linked with each other.
+    """
+    holdings = candidates.select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = holdings.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+    private = holders.where("holders = 1").groupBy("doc_id").agg(
+        F.count("*").alias("n_private"), F.bit_xor("shingle").alias("private")
+    )
+    cores = candidates.selectExpr("doc_id", "copies", "n_shingles", "reduce(shingles, 0L, (x, y) -> x ^ y) AS whole")
+    cores = cores.join(private, "doc_id", "left").fillna(0, ["n_private", "private"])
+    shared = F.col("n_shingles") - F.col("n_private")
+    cores = cores.where(100 * shared >= percent * F.col("n_shingles")).withColumn("core", F.expr("whole ^ private"))
+
+    cores, same_core = materialise(cores, "cores"), ["core", "n_shingles", "n_private"]
+    families = cores.groupBy(*same_core).agg(F.min("doc_id").alias("eldest"), F.sum("copies").alias("all_copies"))
+    alike = 100 * shared >= percent * (F.col("n_shingles") + F.col("n_private"))
+    return look_up(cores, families, same_core, "inner").select(
+        "doc_id", "copies", "eldest", "all_copies", alike.alias("alike")
+    )
+
+
+def _roots_and_links(twins: DataFrame, verified: DataFrame) -> DataFrame:
+    """Hand each eldest twin's component and links on to the others, and add the links among them."""
+    roots = connected_components(verified.selectExpr("doc_id AS node", "root AS neighbour"))
+    links = verified.groupBy(F.col("doc_id").alias("eldest")).agg(F.sum("links").alias("links"))
+    return look_up(twins, links.join(roots.withColumnRenamed("node", "eldest"), "eldest"), ["eldest"]).selectExpr(
+        "doc_id",
+        "coalesce(root, IF(alike, eldest, doc_id)) AS root",
+        "coalesce(links, 0) + IF(alike, all_copies - copies, 0) AS links",
+    )
+
+
 def _rare_signatures(candidates: DataFrame, scheme: PartEnum) -> DataFrame:
     """The shared signatures that each set must keep so that it still has one in common with every similar set.
 

@@ -34,13 +34,16 @@ def all_pairs(texts: dict, width=5, percent=80):
 
 
 def hard_texts():
-    """Pairs right at the threshold, a crowd of near copies, a long chain and a passage that many texts share."""
+    """Pairs right at the threshold, near copies, linked and unlinked twins, a long chain and a common passage."""
     chance, texts = random.Random(1), []
     for shingles in (1, 4, 8, 12, 28, 64, 200):
         words = invented_words(chance, 400)
         texts += [words[: 4 + size] for size in (shingles, shingles * 5 // 4, shingles * 5 // 4 + 1)]
     crowd, chain, passage = (invented_words(chance, count) for count in (120, 500, 30))
     texts += [[word if chance.random() > 0.012 else f"x{chance.random()}" for word in crowd] for _ in range(120)]
+    texts += [crowd + [f"serial{number}"] for number in range(9)] * 2
+    for stem, suffixes in ((invented_words(chance, 84), (0, 15, 15, 15)), (invented_words(chance, 84), (15, 15, 15))):
+        texts += [stem + [f"x{chance.random()}" for _ in range(count)] for count in suffixes]
     texts += [chain[start : start + 100] for start in range(0, 400, 9)]
     texts += [passage + invented_words(chance, chance.randint(0, 25)) for _ in range(80)]
     texts += [long := invented_words(chance, 30_000), long[2000:]]
@@ -69,6 +72,13 @@ def test_sets_at_the_threshold_share_a_signature_and_unrelated_ones_do_not():
         assert first & similar and not first & set(found.hashes[(found.sets == 2) & ~found.empty])
 
 
+def test_very_many_near_copies_are_not_compared_in_pairs(spark):
+    page = " ".join(invented_words(random.Random(2), 30))
+    rows = spark.range(40_000).selectExpr("id AS doc_id", f"concat('{page} ', id) AS text")
+    outcomes = jaccard_join(rows).groupBy(*COLUMNS[1:]).count()
+    assert values_of(outcomes, *COLUMNS[1:], "count") == [(27, 0, 39_999, 40_000)]
+
+
 def test_one_document_of_each_class_stays(spark):
     texts = ["a b c", "A  b c", "d e f", "d e f", "d", None, "", "", "a b c"]
     rows = with_clashing(documents(spark, texts, doc_id=[7, 3, 4, 4, 4, 5, 6, 8, None]), "row rows stays component_id")
