@@ -14,6 +14,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +58,7 @@ def _write(folder: str, header: bytes, batches: Iterator[pa.RecordBatch]) -> Ite
         return {info.base_name: info.size for info in storage.get_file_info(fs.FileSelector(parent))}
 
     files = 0
-    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
-    for path, parts in groupby(rows, itemgetter(0)):
+    for path, parts in groupby(chain.from_iterable(map(_joined_runs, batches)), itemgetter(0)):
         parent, _, name = f"{root}/{path}".rpartition("/")
         contents = chain([header], map(itemgetter(1), parts))
         if name not in sizes_in(parent):
@@ -72,6 +72,13 @@ def _write(folder: str, header: bytes, batches: Iterator[pa.RecordBatch]) -> Ite
     yield pa.record_batch({"files": [files]})
 
 
+def _joined_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """The path and the joined content of each run of rows with one path."""
+    runs, contents = pc.run_end_encode(batch["path"]), batch["content"]
+    lists = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], contents)
+    return zip(runs.values.to_pylist(), pc.binary_join(lists, pa.scalar(b"", contents.type)).to_pylist())
+
+
 def _expand(folder: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder among the entries by the folders and empty files in it. Hidden ones are skipped."""
     storage, root = _connect(folder)
