@@ -141,7 +141,7 @@ class _Branch:
 
 def _main_text(page: Page, tree: dict[int, dict], threshold: float) -> str:
     branches = _weigh(_without_furniture(page), tree)
-    main = _main_branch(branches)
+    main = _main_branch(branches, threshold)
     cutoff, kept = threshold * branches[main].peak, {main}
     for element, branch in branches.items():
         # A plain paragraph or heading of the article stays even if many articles have it.
@@ -213,25 +213,38 @@ def _weigh(elements: list[Element], tree: dict[int, dict]) -> dict[Element, _Bra
     return branches
 
 
-def _main_branch(branches: dict[Element, _Branch]) -> Element:
-    """The smallest branch around the weightiest headline that is an article or holds much of the page's importance.
+def _main_branch(branches: dict[Element, _Branch], threshold: float) -> Element:
+    """The declared article, or else the smallest branch that joins the headline to the page's weightiest text.
 
-    Without a headline, it is the weightiest declared article, or else the whole page.
+    The headline is the weightiest ``h1``, or the first ``h2``, that is not the same all over the site. Without
+    one, the main branch is the whole page.
     """
 
     def mass(element: Element) -> float:
         return branches[element].mass
 
+    def running_mass(element: Element) -> float:
+        boxes = (child for child in element.children if child in branches and child.tag not in PROSE)
+        return 0.0 if element.tag in PROSE else mass(element) - sum(map(mass, boxes))
+
     root = next(iter(branches))
-    headline = max((element for element in branches if element.tag == "h1" and mass(element)), key=mass, default=None)
-    if headline is None:
-        articles = (element for element in branches if _is_article(element) and 4 * mass(element) > mass(root))
-        return max(articles, key=mass, default=root)
-
-    around = [headline.parent]
-    while around[-1].parent:
-        around.append(around[-1].parent)
-    with_body = [element for element in around if mass(element) > mass(headline)]
-    declared = (element for element in with_body if _is_article(element))
-    weighty = (element for element in with_body if 4 * (mass(element) - mass(headline)) > mass(root) - mass(headline))
-    return next(declared, None) or next(weighty, root)
+    headings = [element for element in branches if element.tag in HEADINGS and branches[element].peak >= threshold]
+    headline = max((heading for heading in headings if heading.tag == "h1"), key=mass, default=None)
+    around = [element for element in _ancestry(headline) if mass(element) > mass(headline)]
+    if article := next(filter(_is_article, around), None):
+        return article
+    declared = [element for element in branches if _is_article(element) and 4 * mass(element) >= mass(root)]
+    if declared and not headline:
+        return max(declared, key=mass)
+
+    headline = headline or next((heading for heading in headings if heading.tag == "h2"), None)
+    body = max(branches, key=lambda box: running_mass(box) - (mass(headline) if headline in box.children else 0))
+    around_body = set(_ancestry(body))
+    return next((element for element in _ancestry(headline) if element in around_body), root)
+
+
+def _ancestry(element: Element | None) -> Iterator[Element]:
+    """The element and all that it lies in, innermost first."""
+    while element:
+        yield element
+        element = element.parent

@@ -22,6 +22,8 @@ TEMPLATES = {
     "semantic": """<header><h1>The Site</h1></header><nav>{noise}</nav><main><article><header><h1>{title}</h1></header>
         {body}<aside>{noise}</aside><form><label>{noise}</label></form></article>
         <section id=comments><article><p>{noise}</p></article></section></main><footer>{noise}</footer>""",
+    "talkative": """<div><h1>Our Site</h1></div><div><div><div><h2>{title}</h2></div><div>{body}</div></div>"""
+    + "<div><b>A reader</b> <p>{noise} {noise}</p></div>" * 12,
     "wrapped": """<form><div class="page with-sidebar"><div class=cookieNotice>{noise}</div>
         <div class=c1><h1>{title}</h1><div class=c2>{body}</div><div style="display: none">{noise}</div></div>
         <div class=c3><p>{noise}</p></div></div></form>""",
