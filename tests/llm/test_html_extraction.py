@@ -56,7 +56,7 @@ def test_articles_come_back_from_their_templates(spark, broadcast_nodes):
 
 def test_it_takes_other_pages_of_the_same_host_to_know_a_template(spark):
     rows = [(number, f"https://host{number}.example/", markup) for number, _, markup in site("boxes", 8)[0]]
-    assert all("Founded in 1999" in text for text in values_of(extract_main_text(pages(spark, rows)), "text"))
+    assert all("no responsibility" in text for text in values_of(extract_main_text(pages(spark, rows)), "text"))
 
 
 def test_odd_pages(spark):
