@@ -147,13 +147,11 @@ def _count_shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, sha
         fingerprints, doc_ids, bands = (from_lists(shard[name])[0] for name in ("fingerprint", "doc_id", "band"))
         _, places, occurrences = np.unique(fingerprints, return_inverse=True, return_counts=True)
         shared = (occurrences[places] > 1) | (fingerprints == _KNOWN_TO_BE_SHARED)
-        holders = pa.table({"doc_id": doc_ids[shared], "band": bands[shared].astype(np.int32)})
-        counts = holders.group_by(["doc_id", "band"], use_threads=False).aggregate([([], "count_all")])
-        return counts.rename_columns(["doc_id", "band", "shared"])
+        return pa.table({"doc_id": doc_ids[shared], "band": bands[shared].astype(np.int32)})
 
     dealt = texts.mapInArrow(deal, "shard long, fingerprint array<int>, doc_id array<long>, band array<byte>")
-    by_shard = dealt.groupBy("shard").applyInArrow(count, "doc_id long, band int, shared long")
-    return by_shard.groupBy("doc_id", "band").agg(F.sum("shared").alias("shared"))
+    by_shard = dealt.groupBy("shard").applyInArrow(count, "doc_id long, band int")
+    return by_shard.groupBy("doc_id", "band").agg(F.count("*").alias("shared"))
 
 
 def _twins(candidates: DataFrame, percent: int) -> DataFrame:
