@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from assayline.llm.frames import broadcast_if_few
 from assayline.llm.partenum import PartEnum, shingle_sets
 from assayline.llm.ragged import from_lists, owners, scramble, sums, to_lists
-from assayline.llm.words import SLICE_BYTES, sliced, slices_by_size, text_function
+from assayline.llm.words import SLICE_BYTES, SMALL_ARROW_BATCHES, sliced, slices_by_size, text_function
 from assayline.operators.components import connected_components, smallest_connected
 from assayline.operators.skew import first_per_key, look_up
+from assayline.session import scoped_settings
 from assayline.sources.folders import materialise
 
 SHINGLES_PER_SHARD = 2**20
@@ -49,21 +50,23 @@ def jaccard_join(
     share an id are one document, the one with most shingles; rows without an id and other columns are ignored.
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    sets = materialise(_described(texts, width, with_shingles=False), "sets")
-    equal_sets = sets.where("n_shingles > 0").groupBy("digest", "n_shingles")
-    classes = materialise(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "classes")
-
-    shards = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_SHARD + 1
-    sharing = _count_shared_signatures(texts, width, scheme, shards).join(classes, "doc_id")
-    hopeful = sharing.where(F.col("shared") >= _fewest_shared(scheme)).select("doc_id", "copies").distinct()
-    hopeful_texts = texts.join(broadcast_if_few(materialise(hopeful, "hopeful")), "doc_id")
-    candidates = materialise(_described(hopeful_texts, width, with_shingles=True), "candidates")
-
-    twins = materialise(_twins(candidates, scheme.percent), "twins")
-    eldest = twins.where("doc_id = eldest").selectExpr("doc_id", "all_copies AS copies")
-    candidates = candidates.drop("copies").join(broadcast_if_few(eldest), "doc_id")
-    meetings = materialise(_meetings(_rare_signatures(candidates, scheme)), "meetings")
-    verified = materialise(_verify(candidates, meetings, scheme.percent, sets_per_block), "links")
+    with scoped_settings(documents.sparkSession, SMALL_ARROW_BATCHES):
+        sets = materialise(_described(texts, width, with_shingles=False), "sets")
+        equal_sets = sets.where("n_shingles > 0").groupBy("digest", "n_shingles")
+        classes = materialise(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "classes")
+
+        shards = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_SHARD + 1
+        sharing = _count_shared_signatures(texts, width, scheme, shards).join(classes, "doc_id")
+        hopeful = sharing.where(F.col("shared") >= _fewest_shared(scheme)).select("doc_id", "copies").distinct()
+        hopeful_texts = texts.join(broadcast_if_few(materialise(hopeful, "hopeful")), "doc_id")
+        candidates = materialise(_described(hopeful_texts, width, with_shingles=True), "candidates")
+
+        twins = materialise(_twins(candidates, scheme.percent), "twins")
+        eldest = twins.where("doc_id = eldest").selectExpr("doc_id", "all_copies AS copies")
+        candidates = candidates.drop("copies").join(broadcast_if_few(eldest), "doc_id")
+        meetings = materialise(_meetings(_rare_signatures(candidates, scheme)), "meetings")
+        verified = materialise(_verify(candidates, meetings, scheme.percent, sets_per_block), "links")
+
     outcomes = classes.join(_roots_and_links(twins, verified), "doc_id", "left").selectExpr(
         "digest", "coalesce(root, doc_id) AS root", "coalesce(links, 0) + copies - 1 AS links"
     )
@@ -79,7 +82,8 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, scheme: PartEnum
     """
     rows_per_id = documents.groupBy("doc_id").agg(F.count("*").alias("rows"))
     classes = jaccard_join(documents, width, scheme).join(rows_per_id, "doc_id")
-    affected = classes.where("doc_id != component_id OR rows > 1").selectExpr("doc_id", "doc_id = component_id AS stays")
+    verdicts = classes.withColumn("stays", F.col("doc_id") == F.col("component_id"))
+    affected = verdicts.where("NOT stays OR rows > 1").select("doc_id", "stays")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     marked = rows.join(broadcast_if_few(materialise(affected, "duplicates")), "doc_id", "left")
     thinned = first_per_key(marked.where("stays"), ["doc_id"], [F.length("row.text").desc(), "row.text"])

@@ -17,6 +17,9 @@ from assayline.llm.ragged import STEP, bounds_of, ranges, scramble, sums
 # Texts are worked on in slices of about this size, which bounds a task's memory. A longer text stays whole.
 SLICE_BYTES = 2**20
 
+# Spark's default of 64 MB per Arrow batch is held several times over by each task, outside the executor's heap.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 8 * SLICE_BYTES}
+
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
