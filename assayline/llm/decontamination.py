@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from assayline.llm.cgk import WalkHasher, closest_occurrence
 from assayline.llm.frames import broadcast_if_few
 from assayline.llm.ragged import STEP, bounds_of, owners, ranges
-from assayline.llm.words import Words, sliced
+from assayline.llm.words import Words, limit_arrow_batches, sliced
 from assayline.sources.folders import materialise, scratch_folder
 
 BLOCK_BYTES = 2 * 2**20
@@ -69,6 +69,7 @@ def find_contamination(
     gives its rows again, null ids are passed through and other columns are ignored.
     """
     spark = documents.sparkSession
+    limit_arrow_batches(spark)
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     blocks = (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     texts, folder = documents.select(F.col("doc_id").cast("long"), "text"), scratch_folder(spark, "contamination")

@@ -18,16 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.llm.frames import broadcast_if_few
 from assayline.llm.partenum import PartEnum, shingle_sets
 from assayline.llm.ragged import from_lists, owners, scramble, sums, to_lists
-from assayline.llm.words import SLICE_BYTES, SMALL_ARROW_BATCHES, sliced, slices_by_size, text_function
+from assayline.llm.words import SLICE_BYTES, sliced, slices_by_size, text_function
 from assayline.operators.components import connected_components, smallest_connected
 from assayline.operators.skew import first_per_key, look_up
-from assayline.session import scoped_settings
 from assayline.sources.folders import materialise
 
 SHINGLES_PER_SHARD = 2**20
@@ -50,22 +50,21 @@ def jaccard_join(
     share an id are one document, the one with most shingles; rows without an id and other columns are ignored.
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    with scoped_settings(documents.sparkSession, SMALL_ARROW_BATCHES):
-        sets = materialise(_described(texts, width, with_shingles=False), "sets")
-        equal_sets = sets.where("n_shingles > 0").groupBy("digest", "n_shingles")
-        classes = materialise(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "classes")
-
-        shards = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_SHARD + 1
-        sharing = _count_shared_signatures(texts, width, scheme, shards).join(classes, "doc_id")
-        hopeful = sharing.where(F.col("shared") >= _fewest_shared(scheme)).select("doc_id", "copies").distinct()
-        hopeful_texts = texts.join(broadcast_if_few(materialise(hopeful, "hopeful")), "doc_id")
-        candidates = materialise(_described(hopeful_texts, width, with_shingles=True), "candidates")
-
-        twins = materialise(_twins(candidates, scheme.percent), "twins")
-        eldest = twins.where("doc_id = eldest").selectExpr("doc_id", "all_copies AS copies")
-        candidates = candidates.drop("copies").join(broadcast_if_few(eldest), "doc_id")
-        meetings = materialise(_meetings(_rare_signatures(candidates, scheme)), "meetings")
-        verified = materialise(_verify(candidates, meetings, scheme.percent, sets_per_block), "links")
+    sets = materialise(_described(texts, width, with_shingles=False), "sets")
+    equal_sets = sets.where("n_shingles > 0").groupBy("digest", "n_shingles")
+    classes = materialise(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "classes")
+
+    shards = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_SHARD + 1
+    sharing = _count_shared_signatures(texts, width, scheme, shards).join(classes, "doc_id")
+    hopeful = sharing.where(F.col("shared") >= _fewest_shared(scheme)).select("doc_id", "copies").distinct()
+    hopeful_texts = texts.join(broadcast_if_few(materialise(hopeful, "hopeful")), "doc_id")
+    candidates = materialise(_described(hopeful_texts, width, with_shingles=True), "candidates")
+
+    twins = materialise(_twins(candidates, scheme.percent), "twins")
+    eldest = twins.where("doc_id = eldest").selectExpr("doc_id", "all_copies AS copies")
+    candidates = candidates.drop("copies").join(broadcast_if_few(eldest), "doc_id")
+    meetings = materialise(_meetings(_rare_signatures(candidates, scheme)), "meetings")
+    verified = materialise(_verify(candidates, meetings, scheme.percent, sets_per_block), "links")
 
     outcomes = classes.join(_roots_and_links(twins, verified), "doc_id", "left").selectExpr(
         "digest", "coalesce(root, doc_id) AS root", "coalesce(links, 0) + copies - 1 AS links"
@@ -148,13 +147,14 @@ def _count_shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, sha
             yield pa.record_batch(lists)
 
     def count(shard: pa.Table) -> pa.Table:
-        fingerprints, doc_ids, bands = (from_lists(shard[name])[0] for name in ("fingerprint", "doc_id", "band"))
-        _, places, occurrences = np.unique(fingerprints, return_inverse=True, return_counts=True)
-        shared = (occurrences[places] > 1) | (fingerprints == _KNOWN_TO_BE_SHARED)
-        return pa.table({"doc_id": doc_ids[shared], "band": bands[shared].astype(np.int32)})
+        fingerprints, doc_ids, bands = (pc.list_flatten(shard[name]) for name in ("fingerprint", "doc_id", "band"))
+        ordered = np.sort(fingerprints.to_numpy())
+        repeated = np.append(ordered[1:][ordered[1:] == ordered[:-1]], np.int32(_KNOWN_TO_BE_SHARED))
+        is_shared = pc.is_in(fingerprints, pa.array(repeated))
+        return pa.table({"doc_id": doc_ids, "band": bands}).filter(is_shared).combine_chunks()
 
     dealt = texts.mapInArrow(deal, "shard long, fingerprint array<int>, doc_id array<long>, band array<byte>")
-    by_shard = dealt.groupBy("shard").applyInArrow(count, "doc_id long, band int")
+    by_shard = dealt.groupBy("shard").applyInArrow(count, "doc_id long, band byte")
     return by_shard.groupBy("doc_id", "band").agg(F.count("*").alias("shared"))
 
 
@@ -200,7 +200,7 @@ def _rare_signatures(candidates: DataFrame, scheme: PartEnum) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices_by_size(batch["n_shingles"].to_numpy(), SHINGLES_PER_BLOCK):
+            for rows in slices_by_size(batch["n_shingles"].to_numpy(), SLICE_BYTES // 8):
                 shingles, bounds = from_lists(batch["shingles"][rows])
                 found = scheme.signatures(shingles.view(np.uint64), bounds)
                 holders = {name: batch[name][rows].take(found.sets) for name in ("doc_id", "n_shingles")}

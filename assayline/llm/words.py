@@ -9,17 +9,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.llm.ragged import STEP, bounds_of, ranges, scramble, sums
 
 # Texts are worked on in slices of about this size, which bounds a task's memory. A longer text stays whole.
 SLICE_BYTES = 2**20
+ARROW_BATCH_BYTES = 4 * SLICE_BYTES
 
-# Spark's default of 64 MB per Arrow batch is held several times over by each task, outside the executor's heap.
-SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 8 * SLICE_BYTES}
-
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -94,10 +93,23 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
 
 
-def text_function(compute: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make the session hand rows to Python in small batches, unless it has been given a size.
+
+    Each task holds a batch several times over outside the executor's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def text_function(
+    compute: Callable[..., pa.Array], return_type: str, limit: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that applies ``compute`` to bounded slices of a text column and any further columns."""
 
     def over_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
+        slices = text_slices(columns[0], limit)
+        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in slices])
 
+    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(over_slices, return_type)
