@@ -19,7 +19,8 @@ from assayline.llm.ragged import bounds_of, ranges, sums
 
 Weights = dict[str, np.ndarray]
 
-_LARGEST_SCORE = 30
+# Scores are clipped to this size before a softmax, which is cheaper than subtracting their maximum.
+_LARGEST_SCORE = 40
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class AttentionModel:
     """The model's shape and its map of the vocabulary, made from the training ``counts`` of all subword ids."""
 
     def __init__(self, counts: np.ndarray, shape: Architecture = Architecture()) -> None:
-        self.shape, self.padding = shape, len(counts)
+        self.shape, self.vocabulary_size, self.padding = shape, len(counts), len(counts)
         own = np.argsort(-counts, kind="stable")[: min(shape.symbols, np.count_nonzero(counts), len(counts) - 1)]
         self.symbol_of = np.full(len(counts) + 1, len(own), np.int32)
         self.symbol_of[own], self.symbol_of[self.padding] = np.arange(len(own)), len(own) + 1
@@ -58,24 +59,26 @@ class AttentionModel:
         roots = np.sqrt(self.frequencies)
         levels = ((np.cumsum(roots) - roots) / roots.sum() * shape.classes).astype(int)
         _, class_starts, class_of = np.unique(levels, return_index=True, return_inverse=True)
-        self.class_bounds, self.class_of = np.append(class_starts, len(roots)), class_of.astype(np.int16)
+        self.class_bounds, self.class_of = [*class_starts.tolist(), len(roots)], class_of.astype(np.int16)
         first_query = shape.window - shape.stride
         self.causal_mask = np.tri(shape.stride, shape.window, first_query, dtype=np.float32)
+        self.embedding_cells = np.arange((len(roots) + 1) * shape.width).reshape(-1, shape.width)
 
     def initial_weights(self, seed: int = 0) -> Weights:
-        """Weights that predict the plain subword frequencies and attend mostly to the nearest tokens."""
+        """Weights that predict the plain subword frequencies and attend mostly to the nearest tokens.
+
+        The last column of the two output layers is their bias.
+        """
         shape, random, symbols = self.shape, np.random.default_rng(seed), len(self.frequencies)
         distances = np.arange(shape.window - shape.stride, shape.window)[:, None] - np.arange(shape.window)
+        class_totals, no_input = np.bincount(self.class_of, self.frequencies), ((0, 0), (shape.hidden, 0))
         weights = {
             "embedding": random.normal(0, 0.3, (symbols + 1, shape.width)),
             "query": random.normal(0, 0.1, (shape.width, shape.width)),
             "position": -0.7 * np.abs(distances - 1),
-            "from_token": random.normal(0, shape.width**-0.5, (shape.width, shape.hidden)),
-            "from_context": random.normal(0, shape.width**-0.5, (shape.width, shape.hidden)),
-            "class": np.zeros((len(self.class_bounds) - 1, shape.hidden)),
-            "class_bias": np.log(np.bincount(self.class_of, self.frequencies)),
-            "symbol": np.zeros((symbols, shape.hidden)),
-            "symbol_bias": np.log(self.frequencies),
+            "feed_forward": random.normal(0, shape.width**-0.5, (2 * shape.width, shape.hidden)),
+            "class": np.pad(np.log(class_totals / class_totals.sum())[:, None], no_input),
+            "symbol": np.pad(np.log(self.frequencies / class_totals[self.class_of])[:, None], no_input),
         }
         return {name: values.astype(np.float32) for name, values in weights.items()}
 
@@ -92,13 +95,13 @@ class AttentionModel:
         return sliding_window_view(stream, self.shape.window + 1)[starts], bounds_of(counts)
 
     def batches(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        return iter(np.array_split(windows, max(1, round(len(windows) / self.shape.batch_windows))))
+        return filter(len, np.array_split(windows, max(1, round(len(windows) / self.shape.batch_windows))))
 
     def log_probabilities(self, weights: Weights, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
         windows, window_bounds = self.windows(ids, bounds)
         totals = [self.predict(weights, batch).sum(axis=1) for batch in self.batches(windows)]
-        return sums(np.concatenate(totals), window_bounds)
+        return sums(np.concatenate([[], *totals]), window_bounds)
 
     def predict(self, weights: Weights, windows: np.ndarray, gradients: Weights | None = None) -> np.ndarray:
         """The log probability of each window's last ``stride`` ids, and 0 for padding.
@@ -106,77 +109,104 @@ class AttentionModel:
         If ``gradients`` is given, the gradient of minus their sum is added to it.
         """
         stride, width = self.shape.stride, self.shape.width
-        symbols = self.symbol_of[windows]
-        tokens = weights["embedding"].take(symbols[:, :-1], axis=0)
-        current = tokens[:, -stride:].reshape(-1, width)
-        queries = (current @ weights["query"]).reshape(-1, stride, width)
+        inputs, following = self.symbol_of.take(windows[:, :-1]), windows[:, -stride:].ravel()
+        tokens = weights["embedding"].take(inputs, axis=0)
+        queries = (weights["embedding"] @ weights["query"]).take(inputs[:, -stride:], axis=0)
 
         attention = queries @ tokens.swapaxes(1, 2)
         attention += weights["position"]
         np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
         attention *= self.causal_mask
-        attention /= np.einsum("bqk->bq", attention)[..., None]
-        context = (attention @ tokens).reshape(-1, width)
-        hidden = np.maximum(current @ weights["from_token"] + context @ weights["from_context"], 0)
-
-        # Rows are ordered by their target's class, so that each class is one matrix product.
-        real = np.flatnonzero(windows[:, -stride:] != self.padding)
-        targets = symbols[:, -stride:].ravel()
-        real = real[np.argsort(self.class_of[targets[real]], kind="stable")]
-        chosen, d_rows = self._output(weights, hidden.take(real, axis=0), targets[real], gradients)
-        scores = self.log_shares[windows[:, -stride:]].ravel()
+        scale = 1 / (attention.reshape(len(following), -1) @ np.ones_like(attention[0, 0])).reshape(-1, stride, 1)
+        context = attention @ tokens
+        context *= scale
+
+        # Positions are ordered by their target's class, so that each class is one matrix product.
+        targets, real = self.symbol_of.take(following), np.flatnonzero(following != self.padding)
+        real = real[np.argsort(self.class_of.take(targets[real]), kind="stable")]
+        states = np.concatenate([tokens[:, -stride:], context], axis=2).reshape(len(following), -1)
+        chosen, d_real = self._read_out(weights, states.take(real, axis=0), targets[real], gradients)
+        scores = self.log_shares.take(following)
         scores[real] += chosen
 
         if gradients is not None:
-            d_hidden = np.zeros_like(hidden)
-            d_hidden[real] = d_rows
-            d_hidden *= hidden > 0
-            d_context = d_hidden @ weights["from_context"].T
-            d_scores = d_context.reshape(queries.shape) @ tokens.swapaxes(1, 2)
-            d_scores -= np.einsum("tw,tw->t", d_context, context).reshape(-1, stride, 1)
+            d_states = np.zeros_like(states)
+            d_states[real] = d_real
+            d_current, d_context = np.split(d_states.reshape(-1, stride, 2 * width), 2, axis=2)
+            d_context = d_context * scale
+            d_scores = d_context @ tokens.swapaxes(1, 2)
+            d_scores -= np.einsum("bqw,bqw->bq", d_context, context)[..., None]
             d_scores *= attention
             d_queries = (d_scores @ tokens).reshape(-1, width)
-            d_current = d_hidden @ weights["from_token"].T + d_queries @ weights["query"].T
-            d_tokens = attention.swapaxes(1, 2) @ d_context.reshape(queries.shape) + d_scores.swapaxes(1, 2) @ queries
-            d_tokens[:, -stride:] += d_current.reshape(queries.shape)
+            d_tokens = attention.swapaxes(1, 2) @ d_context
+            d_tokens += d_scores.swapaxes(1, 2) @ queries
+            d_tokens[:, -stride:] += d_current + (d_queries @ weights["query"].T).reshape(queries.shape)
 
-            gradients["from_token"] += current.T @ d_hidden
-            gradients["from_context"] += context.T @ d_hidden
             gradients["position"] += d_scores.sum(axis=0)
-            gradients["query"] += current.T @ d_queries
-            cells = symbols[:, :-1, None] * width + np.arange(width)
-            np.add.at(gradients["embedding"].reshape(-1), cells.ravel(), d_tokens.ravel())
+            gradients["query"] += states[:, :width].T @ d_queries
+            cells = self.embedding_cells.take(inputs, axis=0)
+            np.add.at(gradients["embedding"].ravel(), cells.ravel(), d_tokens.ravel())
         return scores.reshape(-1, stride)
 
-    def _output(
-        self, weights: Weights, rows: np.ndarray, targets: np.ndarray, gradients: Weights | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The log probability of each row's target symbol and, with ``gradients``, the gradient at the rows."""
-        chosen, d_rows = np.zeros(len(rows), rows.dtype), np.zeros_like(rows)
-
-        def choose(layer: str, options: slice, at: slice, answers: np.ndarray) -> None:
-            logits = weights[layer][options] @ rows[at].T
-            logits += weights[f"{layer}_bias"][options, None]
-            logits -= logits.max(axis=0)
-            right = answers, np.arange(len(answers))
-            chosen[at] += logits[right]
-            odds = np.exp(logits, out=logits)
-            total = odds.sum(axis=0)
-            chosen[at] -= np.log(total)
-            if gradients is not None:
-                d_logits = np.divide(odds, total, out=odds)
-                d_logits[right] -= 1
-                gradients[layer][options] += d_logits @ rows[at]
-                gradients[f"{layer}_bias"][options] += d_logits.sum(axis=1)
-                d_rows[at] += d_logits.T @ weights[layer][options]
-
-        classes = self.class_of[targets]
-        choose("class", slice(None), slice(None), classes)
-        row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist()
-        for (start, end), (first, last) in zip(pairwise(row_bounds), pairwise(self.class_bounds.tolist())):
-            if end > start and last > first + 1:
-                choose("symbol", slice(first, last), slice(start, end), targets[start:end] - first)
-        return chosen, d_rows
+    def _read_out(
+        self, weights: Weights, states: np.ndarray, targets: np.ndarray, gradients: Weights | None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log probability of each state's target symbol and, with ``gradients``, the gradient at the states."""
+        hidden = np.ones((len(states), self.shape.hidden + 1), states.dtype)
+        np.matmul(states, weights["feed_forward"], out=hidden[:, :-1])
+        is_active = hidden > 0
+        hidden *= is_active
+
+        classes, class_count = self.class_of.take(targets), len(self.class_bounds) - 1
+        class_rows = np.searchsorted(classes, np.arange(class_count + 1)).tolist()
+        d_class, d_symbol = (gradients["class"], gradients["symbol"]) if gradients else (None, None)
+        of_class, d_hidden = _choose(hidden, [0, len(hidden)], weights["class"], [0, class_count], classes, d_class)
+        in_class, d_more = _choose(hidden, class_rows, weights["symbol"], self.class_bounds, targets, d_symbol)
+        if gradients is None:
+            return of_class + in_class, None
+        d_hidden += d_more
+        d_hidden *= is_active
+        gradients["feed_forward"] += states.T @ d_hidden[:, :-1]
+        return of_class + in_class, d_hidden[:, :-1] @ weights["feed_forward"].T
+
+
+def _choose(
+    rows: np.ndarray,
+    row_bounds: list[int],
+    options: np.ndarray,
+    option_bounds: list[int],
+    answers: np.ndarray,
+    d_options: np.ndarray | None,
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """A softmax in which each group of rows chooses among its own group of options.
+
+    Returns the log probability of each row's answer. With ``d_options``, it adds the gradient at the options to
+    that and also returns the gradient at the rows. All groups' logits lie in one flat array.
+    """
+    group_rows = np.diff(row_bounds)
+    widths = np.repeat(np.diff(option_bounds), group_rows)
+    starts = bounds_of(widths)
+    logits, right = np.empty(starts[-1], rows.dtype), starts[:-1] + answers - np.repeat(option_bounds[:-1], group_rows)
+    groups = [
+        (slice(start, end), slice(first, last), logits[starts[start] : starts[end]].reshape(-1, last - first))
+        for (start, end), (first, last) in zip(pairwise(row_bounds), pairwise(option_bounds))
+    ]
+    for at, among, block in groups:
+        np.dot(rows[at], options[among].T, out=block)
+    chosen = logits.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=logits).take(right)
+    totals = np.add.reduceat(np.exp(logits, out=logits), starts[:-1])
+    chosen -= np.log(totals)
+    if d_options is None:
+        return chosen, None
+
+    # From here on, the same array holds the gradient at the logits.
+    logits *= np.repeat(1 / totals, widths)
+    logits[right] -= 1
+    d_rows = np.empty_like(rows)
+    for at, among, block in groups:
+        d_options[among] += np.dot(block.T, rows[at])
+        np.dot(block, options[among], out=d_rows[at])
+    return chosen, d_rows
 
 
 class Adam:
@@ -188,15 +218,21 @@ class Adam:
         self.means, self.squares = self._zeros(), self._zeros()
 
     def step(self, windows: np.ndarray) -> None:
-        gradients = self._zeros()
+        # Starting just off zero keeps the moments of unused symbols from fading into slow subnormal numbers.
+        gradients = {name: np.full_like(values, 1e-20) for name, values in self.weights.items()}
         self.model.predict(self.weights, windows, gradients)
         self.steps += 1
+        # The moments are kept as decayed sums, whose factors 1 - 0.9 and the root of 1 - 0.99 cancel.
         rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, gradient in gradients.items():
-            # The tiny offsets keep the moments of unused symbols from fading into slow subnormal numbers.
-            self.means[name] += 0.1 * (gradient - self.means[name]) + 1e-20
-            self.squares[name] += 0.01 * (gradient * gradient - self.squares[name]) + 1e-6
-            self.weights[name] -= rate * self.means[name] / np.sqrt(self.squares[name])
+            mean, square = self.means[name], self.squares[name]
+            mean *= 0.9
+            mean += gradient
+            square *= 0.99
+            square += np.square(gradient, out=gradient)
+            square += 1e-4
+            step = np.divide(mean, np.sqrt(square, out=gradient), out=gradient)
+            self.weights[name] -= np.multiply(step, rate, out=step)
 
     def _zeros(self) -> Weights:
         return {name: np.zeros_like(values) for name, values in self.weights.items()}

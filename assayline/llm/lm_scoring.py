@@ -19,22 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.llm.attention import Adam, Architecture, AttentionModel, Weights
-from assayline.llm.ragged import bounds_of, from_lists, sums, to_lists
+from assayline.llm.ragged import bounds_of, from_lists, to_lists
 from assayline.llm.subwords import SubwordEncoder
-from assayline.llm.words import Words, sliced, slices_by_size, text_function
-from assayline.operators.skew import look_up
+from assayline.llm.word_counts import COMMON_WORDS, WordCounts
+from assayline.llm.words import SLICE_BYTES, limit_arrow_batches, slices_by_size, text_function
 from assayline.sources.folders import materialise
 
-COMMON_WORDS = 2**22
-
 _TOKENS_PER_SLICE = 2**20
-_SUMMING_TASKS = 16
+_COPIES_PER_SUM = 64
 _WEIGHTED_SUM = "tokens long, weights array<double>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """One leg per learning rate. A corpus of under ``min_tokens`` is gone over several times, ``max_passes`` at most."""
+    """One leg per learning rate. A corpus of under ``min_tokens`` is gone over up to ``max_passes`` times."""
 
     rates: tuple[float, ...] = (0.02, 0.012, 0.006, 0.002)
     min_tokens: int = 2_000_000
@@ -63,36 +61,26 @@ def score_with_language_model(
     equally likely. The weights, and so ``score``, depend a little on how the input is split into tasks.
     """
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    word_counts = materialise(_count_words(texts.where("NOT held_out")), "word-counts")
-    train_words, distinct_words = word_counts.agg(F.expr("coalesce(sum(count), 0)"), F.count("*")).first()
+    encoder = SubwordEncoder(vocabulary_path)
+    limit_arrow_batches(documents.sparkSession)
+    baseline = WordCounts(texts.where("NOT held_out"), common_words)
+    # Larger slices have more repeated words, each of which is encoded once.
+    subwords = text_function(lambda batch: _packed(*encoder.encode(batch)), "binary", 4 * SLICE_BYTES)("text")
+    words = baseline.look_up_common("text")
+    prepared = {"subwords": subwords, "words": words, "row": F.monotonically_increasing_id()}
+    encoded = materialise(texts.withColumns(prepared).drop("text"), "subwords")
 
-    # Fewer than ``common_words`` words can be this frequent. Tasks look those up; the rest are joined.
-    is_common = F.col("count") > train_words // common_words
-    encoder, common = SubwordEncoder(vocabulary_path), word_counts.where(is_common).toArrow()
-    encoded = materialise(_encode(texts, encoder, common).withColumn("row", F.monotonically_increasing_id()), "subwords")
     examples = encoded.where("NOT held_out").select("doc_id", "subwords")
-    subword_counts = _count_subwords(examples, encoder.size)
-    model = AttentionModel(subword_counts, shape)
-    weights = fit_weights(examples, model, training, int(subword_counts.sum()))
-
-    ends = int(subword_counts[encoder.end_id])
-    train_tokens, distinct_tokens = train_words + ends, distinct_words + (ends > 0)
-    rare = look_up(encoded.select("row", F.explode("rare_words").alias("word")), word_counts.where(~is_common), ["word"], "inner")
-    # Decimal sums do not depend on the order of addition.
-    rare_logs = F.sum(F.log10(F.col("count") + 1).cast("decimal(18, 14)")).cast("double")
-    rare_totals = rare.groupBy("row").agg(F.count("*").alias("n_rare"), rare_logs.alias("rare_logs"))
-    scored = encoded.withColumn("score", model_score(model, weights, "subwords"))
-    logs = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) + F.log10(F.lit(ends + 1))
-    return scored.join(rare_totals, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * F.log10(F.lit(train_tokens + distinct_tokens + 1))).alias("base_score"),
-        "score",
-        "n_subwords",
-    )
+    counts = _count_subwords(examples, encoder.size)
+    model = AttentionModel(counts, shape)
+    weights = fit_weights(examples, model, training, int(counts.sum()))
+    score = model_score(model, weights, "subwords").alias("score")
+    length = (F.octet_length("subwords") / encoder.id_type.itemsize).cast("long").alias("n_subwords")
+    scored = materialise(encoded.select("row", "doc_id", "held_out", score, length), "scores")
+
+    compared = scored.join(baseline.score(encoded), "row")
+    totals = ["n_tokens", "n_known", "train_tokens"]
+    return compared.select("doc_id", "held_out", *totals, "base_score", "score", "n_subwords")
 
 
 def fit_weights(examples: DataFrame, model: AttentionModel, training: Training, tokens: int) -> Weights:
@@ -102,8 +90,7 @@ def fit_weights(examples: DataFrame, model: AttentionModel, training: Training,
     for leg, rate in enumerate(training.rates):
         share = examples.where(F.pmod(F.xxhash64("doc_id"), F.lit(len(training.rates))) == leg).select("subwords")
         copies = share.mapInArrow(partial(_train_copy, model, weights, rate, passes), _WEIGHTED_SUM)
-        subtotals = copies.repartition(_SUMMING_TASKS).mapInArrow(_add_up, _WEIGHTED_SUM)
-        for total in _add_up(subtotals.toArrow().to_batches()):
+        for total in _add_up_in_a_tree(copies, tasks=len(examples.inputFiles())):
             mean = (from_lists(total["weights"])[0] / total["tokens"][0].as_py()).astype(np.float32)
             parts = np.split(mean, bounds_of([values.size for values in weights.values()])[1:-1])
             weights = {name: part.reshape(values.shape) for (name, values), part in zip(weights.items(), parts)}
@@ -111,63 +98,34 @@ def fit_weights(examples: DataFrame, model: AttentionModel, training: Training,
 
 
 def model_score(model: AttentionModel, weights: Weights, subwords: Column | str) -> Column:
-    """The log10 probability of a list of subword ids."""
+    """The log10 probability of a text's packed subword ids."""
 
-    def score(lists: pa.Array) -> pa.Array:
-        scores = [model.log_probabilities(weights, ids, bounds) for ids, bounds in _token_slices(lists)]
+    def score(packed: pa.Array) -> pa.Array:
+        slices = _token_slices(packed, model.vocabulary_size)
+        scores = [model.log_probabilities(weights, ids, bounds) for ids, bounds in slices]
         return pa.array(np.concatenate(scores) / np.log(10))
 
     return F.arrow_udf(score, "double")(subwords)
 
 
-def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words as 64-bit hashes, and their bounds."""
-    words = Words.of(pc.ascii_lower(texts))
-    return words.hashes().view(np.int64), words.bounds
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            yield pa.record_batch(list(np.unique(_word_keys(batch["text"])[0], return_counts=True)), ["word", "count"])
-
-    return texts.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def _encode(texts: DataFrame, encoder: SubwordEncoder, common: pa.Table) -> DataFrame:
-    """Replace each text by its subwords, the totals of its common words and the list of its other words."""
-    known, counts = (column.to_numpy() for column in common.sort_by("word").columns)
-
-    def encode(batch: pa.Array) -> pa.Array:
-        (words, bounds), (ids, id_bounds) = _word_keys(batch), encoder.encode(batch)
-        distinct, kinds = np.unique(words, return_inverse=True)
-        first, last = (np.searchsorted(known, distinct, side) for side in ("left", "right"))
-        logs = np.zeros(len(distinct))
-        logs[last > first] = np.log10(counts[first[last > first]] + 1)
-        is_rare = (last == first)[kinds]
-        fields = {
-            "subwords": to_lists(ids, id_bounds),
-            "n_subwords": np.diff(id_bounds),
-            "n_tokens": np.diff(bounds) + 1,
-            "n_common": sums(~is_rare, bounds),
-            "common_logs": sums(logs[kinds], bounds),
-            "rare_words": to_lists(words[is_rare], bounds_of(sums(is_rare, bounds))),
-        }
-        return pa.record_batch(fields).to_struct_array()
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text's ids as one binary value, which Parquet and Arrow move far faster than a list."""
+    offsets = (bounds * ids.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
-    fields = "subwords:array<int>,n_subwords:long,n_tokens:long,n_common:long,common_logs:double,rare_words:array<long>"
-    return texts.withColumn("text", text_function(encode, f"struct<{fields}>")("text")).select("doc_id", "held_out", "text.*")
 
-
-def _token_slices(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (from_lists(lists[rows]) for rows in slices_by_size(pc.list_value_length(lists).to_numpy(), _TOKENS_PER_SLICE))
+def _token_slices(packed: pa.Array, vocabulary_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    id_type = np.min_scalar_type(vocabulary_size)
+    lengths = pc.binary_length(packed).to_numpy() // id_type.itemsize
+    for rows in slices_by_size(lengths, _TOKENS_PER_SLICE):
+        yield np.frombuffer(b"".join(packed[rows].to_pylist()), id_type), bounds_of(lengths[rows])
 
 
 def _count_subwords(examples: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            for ids, _ in _token_slices(batch["subwords"]):
+            for ids, _ in _token_slices(batch["subwords"], size):
                 counts += np.bincount(ids, minlength=size)
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -182,7 +140,7 @@ def _train_copy(
 ) -> Iterator[pa.RecordBatch]:
     optimiser, random, tokens = Adam(model, weights, rate), np.random.default_rng(0), 0
     for batch in batches:
-        for ids, bounds in _token_slices(batch["subwords"]):
+        for ids, bounds in _token_slices(batch["subwords"], model.vocabulary_size):
             windows, tokens = model.windows(ids, bounds)[0], tokens + len(ids)
             for _ in range(passes):
                 for chosen in model.batches(random.permutation(len(windows))):
@@ -191,6 +149,13 @@ def _train_copy(
         yield _weighted_sum(tokens, tokens * np.concatenate(list(optimiser.weights.values()), axis=None, dtype=float))
 
 
+def _add_up_in_a_tree(copies: DataFrame, tasks: int) -> Iterator[pa.RecordBatch]:
+    """The sum of about one row per task, with as many levels as keep each task's share small."""
+    tasks = tasks // _COPIES_PER_SUM + 1
+    subtotals = copies.repartition(tasks).mapInArrow(_add_up, _WEIGHTED_SUM)
+    return _add_up_in_a_tree(subtotals, tasks) if tasks > 1 else _add_up(subtotals.toArrow().to_batches())
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokens, total = 0, 0.0
     for batch in filter(len, batches):

@@ -33,6 +33,7 @@ class SubwordEncoder:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
         self.end_id = max(ranks.values()) + 1
         self.size = self.end_id + 1
+        self.id_type = np.min_scalar_type(self.size)
         self._encoding = tiktoken.Encoding("subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
         self._byte_counts = np.zeros(self.size, np.int64)
         self._byte_counts[list(ranks.values())] = [len(piece) for piece in ranks]
@@ -43,9 +44,10 @@ class SubwordEncoder:
         Each distinct word is encoded once.
         """
         words = Words.of(pc.ascii_lower(texts))
-        _, examples, kinds = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        spelled = " ".join(["", *words.spellings(examples).to_pylist()])
-        pieces = np.array(self._encoding.encode_ordinary(spelled), np.int32)
+        distinct = pa.array(words.hashes()).dictionary_encode()
+        kinds, examples = distinct.indices.to_numpy(), np.empty(len(distinct.dictionary), np.intp)
+        examples[kinds] = np.arange(len(kinds))
+        pieces = self._encoding.encode_to_numpy(words.spelled(examples)).astype(self.id_type)
         word_offsets = bounds_of(words.ends[examples] - words.starts[examples] + 1)
         piece_bounds = np.searchsorted(bounds_of(self._byte_counts[pieces]), word_offsets)
 

@@ -71,11 +71,12 @@ class Words:
         hashes[longer] += sums(block_hashes(starts, np.repeat(self.ends[longer], blocks) - starts), bounds_of(blocks))
         return hashes
 
-    def spellings(self, chosen: np.ndarray) -> pa.Array:
-        """The chosen words as strings."""
-        edges = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel()])
-        gaps_and_words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
-        return gaps_and_words.take(2 * chosen + 1).cast(pa.string())
+    def spelled(self, chosen: np.ndarray) -> str:
+        """The chosen words, each after a space."""
+        lengths = self.ends[chosen] - self.starts[chosen] + 1
+        letters = self.data[ranges(self.starts[chosen] - 1, lengths)]
+        letters[bounds_of(lengths)[:-1]] = ord(" ")
+        return letters.tobytes().decode()
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:

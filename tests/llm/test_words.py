@@ -18,7 +18,7 @@ def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
     expected = [word for text in texts for word in words_of(text)]
     hashes = words.hashes().tolist()
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
-    assert words.spellings(np.arange(len(expected))).to_pylist() == expected
+    assert words.spelled(np.arange(len(expected))).split(" ")[1:] == expected
     assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
 
 
