@@ -22,6 +22,9 @@ Weights = dict[str, np.ndarray]
 # Scores are clipped to this size before a softmax, which is cheaper than subtracting their maximum.
 _LARGEST_SCORE = 40
 
+# A product with this few columns stays in the processor's cache, and BLAS need not repack its operands.
+_COLUMNS_PER_PRODUCT = 896
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -50,7 +53,7 @@ class AttentionModel:
     def __init__(self, counts: np.ndarray, shape: Architecture = Architecture()) -> None:
         self.shape, self.vocabulary_size, self.padding = shape, len(counts), len(counts)
         own = np.argsort(-counts, kind="stable")[: min(shape.symbols, np.count_nonzero(counts), len(counts) - 1)]
-        self.symbol_of = np.full(len(counts) + 1, len(own), np.int32)
+        self.symbol_of = np.full(len(counts) + 1, len(own), np.intp)
         self.symbol_of[own], self.symbol_of[self.padding] = np.arange(len(own)), len(own) + 1
         self.frequencies = np.bincount(self.symbol_of[:-1], counts + 1)
         self.log_shares = np.append(np.log((counts + 1) / self.frequencies[self.symbol_of[:-1]]), 0)
@@ -59,10 +62,11 @@ class AttentionModel:
         roots = np.sqrt(self.frequencies)
         levels = ((np.cumsum(roots) - roots) / roots.sum() * shape.classes).astype(int)
         _, class_starts, class_of = np.unique(levels, return_index=True, return_inverse=True)
-        self.class_bounds, self.class_of = [*class_starts.tolist(), len(roots)], class_of.astype(np.int16)
+        self.class_bounds, self.class_of = np.append(class_starts, len(roots)), class_of.astype(np.int16)
         first_query = shape.window - shape.stride
         self.causal_mask = np.tri(shape.stride, shape.window, first_query, dtype=np.float32)
-        self.embedding_cells = np.arange((len(roots) + 1) * shape.width).reshape(-1, shape.width)
+        cells_per_symbol = shape.width if shape.width % 2 else shape.width // 2
+        self.embedding_cells = np.arange((len(roots) + 1) * cells_per_symbol).reshape(-1, cells_per_symbol)
 
     def initial_weights(self, seed: int = 0) -> Weights:
         """Weights that predict the plain subword frequencies and attend mostly to the nearest tokens.
@@ -109,104 +113,170 @@ class AttentionModel:
         If ``gradients`` is given, the gradient of minus their sum is added to it.
         """
         stride, width = self.shape.stride, self.shape.width
-        inputs, following = self.symbol_of.take(windows[:, :-1]), windows[:, -stride:].ravel()
-        tokens = weights["embedding"].take(inputs, axis=0)
-        queries = (weights["embedding"] @ weights["query"]).take(inputs[:, -stride:], axis=0)
+        inputs, following = self.symbol_of.take(windows[:, :-1]), windows[:, -stride:].ravel().astype(np.intp)
+        tokens, count = weights["embedding"].take(inputs, axis=0), len(following)
+        current, context = states = np.empty((2, len(windows), stride, width), tokens.dtype)
+        current[:] = tokens[:, -stride:]
+        queries, keys = current @ weights["query"], tokens.swapaxes(1, 2)
 
-        attention = queries @ tokens.swapaxes(1, 2)
+        attention = queries @ keys
         attention += weights["position"]
-        np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
+        np.exp(_clipped(attention), out=attention)
         attention *= self.causal_mask
-        scale = 1 / (attention.reshape(len(following), -1) @ np.ones_like(attention[0, 0])).reshape(-1, stride, 1)
-        context = attention @ tokens
+        scale = 1 / (attention.reshape(count, -1) @ np.ones_like(attention[0, 0])).reshape(-1, stride, 1)
+        np.matmul(attention, tokens, out=context)
         context *= scale
 
         # Positions are ordered by their target's class, so that each class is one matrix product.
         targets, real = self.symbol_of.take(following), np.flatnonzero(following != self.padding)
-        real = real[np.argsort(self.class_of.take(targets[real]), kind="stable")]
-        states = np.concatenate([tokens[:, -stride:], context], axis=2).reshape(len(following), -1)
-        chosen, d_real = self._read_out(weights, states.take(real, axis=0), targets[real], gradients)
+        real = real.take(np.argsort(self.class_of.take(targets.take(real)), kind="stable"))
+        ordered = states.reshape(-1, width).take(np.column_stack([real, real + count]), axis=0).reshape(-1, 2 * width)
+        chosen, d_hidden = self._read_out(weights, ordered.T, targets.take(real), gradients)
         scores = self.log_shares.take(following)
         scores[real] += chosen
 
         if gradients is not None:
-            d_states = np.zeros_like(states)
-            d_states[real] = d_real
-            d_current, d_context = np.split(d_states.reshape(-1, stride, 2 * width), 2, axis=2)
-            d_context = d_context * scale
-            d_scores = d_context @ tokens.swapaxes(1, 2)
+            # Back to the order of the windows, where padding takes an added row of zeros.
+            d_ordered, places = np.zeros((len(real) + 1, 2 * width), tokens.dtype), np.full(count, len(real))
+            _product(weights["feed_forward"], d_hidden, d_ordered[:-1].T)
+            places[real] = np.arange(len(real))
+            d_states = d_ordered.reshape(-1, width).take([2 * places, 2 * places + 1], axis=0)
+            d_current, d_context = d_states.reshape(states.shape)
+            d_context *= scale
+            d_scores = d_context @ keys
             d_scores -= np.einsum("bqw,bqw->bq", d_context, context)[..., None]
             d_scores *= attention
-            d_queries = (d_scores @ tokens).reshape(-1, width)
+            d_queries = d_scores @ tokens
+            d_current += d_queries @ weights["query"].T.copy()
             d_tokens = attention.swapaxes(1, 2) @ d_context
             d_tokens += d_scores.swapaxes(1, 2) @ queries
-            d_tokens[:, -stride:] += d_current + (d_queries @ weights["query"].T).reshape(queries.shape)
+            d_tokens[:, -stride:] += d_current
 
             gradients["position"] += d_scores.sum(axis=0)
-            gradients["query"] += states[:, :width].T @ d_queries
-            cells = self.embedding_cells.take(inputs, axis=0)
-            np.add.at(gradients["embedding"].ravel(), cells.ravel(), d_tokens.ravel())
+            gradients["query"] += (current.swapaxes(1, 2) @ d_queries).sum(axis=0)
+            self._add_to_embedding(gradients["embedding"], inputs, d_tokens)
         return scores.reshape(-1, stride)
 
     def _read_out(
         self, weights: Weights, states: np.ndarray, targets: np.ndarray, gradients: Weights | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log probability of each state's target symbol and, with ``gradients``, the gradient at the states."""
-        hidden = np.ones((len(states), self.shape.hidden + 1), states.dtype)
-        np.matmul(states, weights["feed_forward"], out=hidden[:, :-1])
-        is_active = hidden > 0
-        hidden *= is_active
-
-        classes, class_count = self.class_of.take(targets), len(self.class_bounds) - 1
-        class_rows = np.searchsorted(classes, np.arange(class_count + 1)).tolist()
+        """The log probability of each state's target and, with ``gradients``, the gradient before the rectifier.
+
+        Here a position is a column, so that NumPy's loops run along the long side of every array.
+        """
+        hidden = np.empty((self.shape.hidden + 1, len(targets)), states.dtype)
+        _product(weights["feed_forward"].T, states, hidden[:-1])
+        hidden[-1] = 1
+        np.maximum(hidden, np.zeros_like(hidden[-1]), out=hidden)
+
+        classes = self.class_of.take(targets).astype(np.intp)
         d_class, d_symbol = (gradients["class"], gradients["symbol"]) if gradients else (None, None)
-        of_class, d_hidden = _choose(hidden, [0, len(hidden)], weights["class"], [0, class_count], classes, d_class)
-        in_class, d_more = _choose(hidden, class_rows, weights["symbol"], self.class_bounds, targets, d_symbol)
-        if gradients is None:
-            return of_class + in_class, None
-        d_hidden += d_more
-        d_hidden *= is_active
-        gradients["feed_forward"] += states.T @ d_hidden[:, :-1]
-        return of_class + in_class, d_hidden[:, :-1] @ weights["feed_forward"].T
+        of_class, d_hidden = _choose(hidden, weights["class"], classes, d_class)
+        in_class, d_more = _choose_in_group(hidden, classes, weights["symbol"], self.class_bounds, targets, d_symbol)
+        if gradients is not None:
+            d_hidden += d_more
+            d_hidden *= hidden[:-1] > 0
+            _add_outer_products(gradients["feed_forward"].T, d_hidden, states)
+        return of_class + in_class, d_hidden
+
+    def _add_to_embedding(self, table: np.ndarray, symbols: np.ndarray, rows: np.ndarray) -> None:
+        """``table[symbols] += rows`` for repeated symbols too. A complex cell adds two columns at the cost of one."""
+        cell = table.dtype if self.shape.width % 2 else np.result_type(table, np.complex64)
+        np.add.at(table.view(cell).ravel(), self.embedding_cells.take(symbols, axis=0).ravel(), rows.view(cell).ravel())
+
+
+def _clipped(scores: np.ndarray) -> np.ndarray:
+    """The same array, clipped in place. Finding that no score is too large is the faster and usual case."""
+    if scores.max(initial=0) > _LARGEST_SCORE or scores.min(initial=0) < -_LARGEST_SCORE:
+        scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+    return scores
+
+
+def _column_blocks(count: int) -> list[slice]:
+    return [slice(start, start + _COLUMNS_PER_PRODUCT) for start in range(0, count, _COLUMNS_PER_PRODUCT)]
+
+
+def _product(matrix: np.ndarray, columns: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``matrix @ columns``, block by block."""
+    out = np.empty((len(matrix), columns.shape[1]), columns.dtype) if out is None else out
+    for at in _column_blocks(columns.shape[1]):
+        np.matmul(matrix, columns[:, at], out=out[:, at])
+    return out
+
+
+def _add_outer_products(total: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """``total += left @ right.T``, block by block."""
+    for at in _column_blocks(left.shape[1]):
+        total += left[:, at] @ right[:, at].T
 
 
 def _choose(
-    rows: np.ndarray,
-    row_bounds: list[int],
+    columns: np.ndarray, options: np.ndarray, answers: np.ndarray, d_options: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log probability of each column's answer in a softmax over the rows of ``options``.
+
+    With ``d_options``, it adds the gradient at the options to that and also returns the gradient at the columns,
+    without their last entry, which is constant.
+    """
+    logits, right = _product(options, columns), answers * len(answers) + np.arange(len(answers))
+    chosen = _clipped(logits).take(right)
+    totals = np.ones(len(options), logits.dtype) @ np.exp(logits, out=logits)
+    chosen -= np.log(totals)
+    if d_options is None:
+        return chosen, None
+
+    # From here on, the same array holds the gradient at the logits.
+    logits *= 1 / totals
+    logits.ravel()[right] -= 1
+    _add_outer_products(d_options, logits, columns)
+    return chosen, _product(options[:, :-1].T, logits)
+
+
+def _choose_in_group(
+    columns: np.ndarray,
+    groups: np.ndarray,
     options: np.ndarray,
-    option_bounds: list[int],
+    option_bounds: np.ndarray,
     answers: np.ndarray,
     d_options: np.ndarray | None,
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """A softmax in which each group of rows chooses among its own group of options.
+    """:func:`_choose` for columns in ascending ``groups``, each of which has its own range of the options.
 
-    Returns the log probability of each row's answer. With ``d_options``, it adds the gradient at the options to
-    that and also returns the gradient at the rows. All groups' logits lie in one flat array.
+    All groups' logits lie in one flat array.
     """
-    group_rows = np.diff(row_bounds)
-    widths = np.repeat(np.diff(option_bounds), group_rows)
-    starts = bounds_of(widths)
-    logits, right = np.empty(starts[-1], rows.dtype), starts[:-1] + answers - np.repeat(option_bounds[:-1], group_rows)
-    groups = [
-        (slice(start, end), slice(first, last), logits[starts[start] : starts[end]].reshape(-1, last - first))
-        for (start, end), (first, last) in zip(pairwise(row_bounds), pairwise(option_bounds))
+    sizes = np.bincount(groups, minlength=len(option_bounds) - 1)
+    cells = sizes * (option_bounds[1:] - option_bounds[:-1])
+    firsts, offsets = sizes.cumsum() - sizes, cells.cumsum() - cells
+    origins = offsets - option_bounds[:-1] * sizes - firsts
+    right = origins.take(groups) + answers * sizes.take(groups) + np.arange(len(groups))
+    logits, totals = np.empty(offsets[-1] + cells[-1], columns.dtype), np.empty(len(groups), columns.dtype)
+    layout = zip(firsts.tolist(), sizes.tolist(), offsets.tolist(), pairwise(option_bounds.tolist()))
+    blocks = [
+        (slice(first, first + size), slice(low, high), logits[offset : offset + size * (high - low)].reshape(-1, size))
+        for first, size, offset, (low, high) in layout
+        if size
     ]
-    for at, among, block in groups:
-        np.dot(rows[at], options[among].T, out=block)
-    chosen = logits.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=logits).take(right)
-    totals = np.add.reduceat(np.exp(logits, out=logits), starts[:-1])
+    for at, among, block in blocks:
+        np.matmul(options[among], columns[:, at], out=block)
+    chosen = _clipped(logits).take(right)
+    np.exp(logits, out=logits)
+    ones = np.ones(len(options), logits.dtype)
+    for at, among, block in blocks:
+        ones[among].dot(block, out=totals[at])
     chosen -= np.log(totals)
     if d_options is None:
         return chosen, None
 
-    # From here on, the same array holds the gradient at the logits.
-    logits *= np.repeat(1 / totals, widths)
-    logits[right] -= 1
-    d_rows = np.empty_like(rows)
-    for at, among, block in groups:
-        d_options[among] += np.dot(block.T, rows[at])
-        np.dot(block, options[among], out=d_rows[at])
-    return chosen, d_rows
+    # The gradient at the logits is this array divided by the totals, which is done for all groups at once.
+    logits[right] -= totals
+    shares = 1 / totals
+    rows, d_columns, d_own = (columns * shares).T, np.empty_like(columns[:-1]), np.zeros_like(options)
+    for at, among, block in blocks:
+        np.matmul(block, rows[at], out=d_own[among])
+        np.matmul(options[among, :-1].T, block, out=d_columns[:, at])
+    d_options += d_own
+    d_columns *= shares
+    return chosen, d_columns
 
 
 class Adam:
@@ -219,7 +289,7 @@ class Adam:
 
     def step(self, windows: np.ndarray) -> None:
         # Starting just off zero keeps the moments of unused symbols from fading into slow subnormal numbers.
-        gradients = {name: np.full_like(values, 1e-20) for name, values in self.weights.items()}
+        gradients = {name: np.full_like(values, 1e-15) for name, values in self.weights.items()}
         self.model.predict(self.weights, windows, gradients)
         self.steps += 1
         # The moments are kept as decayed sums, whose factors 1 - 0.9 and the root of 1 - 0.99 cancel.

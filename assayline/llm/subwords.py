@@ -16,6 +16,7 @@ from assayline.llm.ragged import bounds_of, ranges
 from assayline.llm.words import Words
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+REMEMBERED_IDS = 2**22
 
 # How the vocabulary cuts text before merging bytes. Words arrive after single spaces, so no piece spans two.
 # Merging takes quadratic time, so a very long run goes on in a new piece.
@@ -25,10 +26,11 @@ _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}{1,32}| ?\p{N}{1,32}| ?[^\s\p{L}\p{N}]
 class SubwordEncoder:
     """Reads a file of merge ranks, by default ``VOCABULARY_FILE`` in the folder that ``TOKENIZER_DIR`` names.
 
-    Only the submitting process needs the file.
+    Only the submitting process needs the file. An encoder remembers the words that it has seen, and forgets them all
+    when their ids number more than ``remembered_ids``. That bounds its memory and changes no result.
     """
 
-    def __init__(self, path: str | None = None) -> None:
+    def __init__(self, path: str | None = None, remembered_ids: int = REMEMBERED_IDS) -> None:
         lines = Path(path or f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}").read_bytes().splitlines()
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
         self.end_id = max(ranks.values()) + 1
@@ -37,24 +39,43 @@ class SubwordEncoder:
         self._encoding = tiktoken.Encoding("subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
         self._byte_counts = np.zeros(self.size, np.int64)
         self._byte_counts[list(ranks.values())] = [len(piece) for piece in ranks]
+        self._remembered_ids = remembered_ids
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each text's words, A-Z lowered and each after a space, then ``end_id``; and their bounds.
-
-        Each distinct word is encoded once.
-        """
+        """The ids of each text's words, A-Z lowered and each after a space, then ``end_id``; and their bounds."""
         words = Words.of(pc.ascii_lower(texts))
         distinct = pa.array(words.hashes()).dictionary_encode()
-        kinds, examples = distinct.indices.to_numpy(), np.empty(len(distinct.dictionary), np.intp)
+        kinds, hashes = distinct.indices.to_numpy(), distinct.dictionary.to_numpy()
+        examples, places, order = np.empty(len(hashes), np.intp), np.empty(len(hashes), np.intp), np.argsort(hashes)
         examples[kinds] = np.arange(len(kinds))
-        pieces = self._encoding.encode_to_numpy(words.spelled(examples)).astype(self.id_type)
-        word_offsets = bounds_of(words.ends[examples] - words.starts[examples] + 1)
-        piece_bounds = np.searchsorted(bounds_of(self._byte_counts[pieces]), word_offsets)
+        places[order] = self._remember(words, examples[order], hashes[order])
 
-        lengths = np.diff(piece_bounds)[kinds]
-        ids, bounds = pieces[ranges(piece_bounds[kinds], lengths)], bounds_of(lengths)[words.bounds]
+        starts, lengths = self._starts[places][kinds], self._lengths[places][kinds]
+        ids, bounds = self._ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that ids other than ``end_id`` spell."""
         return self._encoding.decode(ids)
+
+    def _forget(self) -> None:
+        """The ``_hashes`` ascend, and word ``i`` has ``_lengths[i]`` of the ``_ids``, from ``_starts[i]`` on."""
+        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, self.id_type)
+        self._starts, self._lengths = np.empty((2, 0), np.int32)
+
+    def _remember(self, words: Words, chosen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Encode those of the chosen words, whose hashes ascend, that are new, and return the places of all."""
+        if len(self._ids) > self._remembered_ids:
+            self._forget()
+        places = np.searchsorted(self._hashes, hashes)
+        is_new = self._hashes.take(places, mode="clip") != hashes if len(self._hashes) else np.ones(len(hashes), bool)
+        new, before = chosen[is_new], places[is_new]
+        ids = self._encoding.encode_to_numpy(words.spelled(new)).astype(self.id_type)
+        bounds = np.searchsorted(bounds_of(self._byte_counts[ids]), bounds_of(words.ends[new] - words.starts[new] + 1))
+
+        self._hashes = np.insert(self._hashes, before, hashes[is_new])
+        self._starts = np.insert(self._starts, before, len(self._ids) + bounds[:-1])
+        self._lengths = np.insert(self._lengths, before, np.diff(bounds))
+        self._ids = np.concatenate([self._ids, ids])
+        return places + bounds_of(is_new)[:-1]

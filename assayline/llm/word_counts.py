@@ -21,6 +21,8 @@ from assayline.sources.folders import materialise
 
 COMMON_WORDS = 2**22
 
+_WORDS_PER_TALLY = 2**22
+
 
 class WordCounts:
     """The stored counts of all words in the ``text`` of the training rows."""
@@ -80,5 +82,16 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts, each over many slices, so that a common word seldom leaves the task."""
+    held = []
     for batch in sliced(batches):
-        yield pa.record_batch(list(np.unique(_word_keys(batch["text"])[0], return_counts=True)), ["word", "count"])
+        held.append(_word_keys(batch["text"])[0])
+        if sum(map(len, held)) >= _WORDS_PER_TALLY:
+            yield _tally(held)
+            held = []
+    if held:
+        yield _tally(held)
+
+
+def _tally(words: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch(list(np.unique(np.concatenate(words), return_counts=True)), ["word", "count"])

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -22,9 +23,9 @@ from tests.support import rows_of
 SMALL = Architecture(window=4, stride=2, width=3, hidden=5, symbols=3, classes=2)
 
 
-@pytest.fixture
-def model_and_weights():
-    model, chance = AttentionModel(np.array([9, 0, 4, 7, 1]), SMALL), np.random.default_rng(1)
+@pytest.fixture(params=[SMALL, replace(SMALL, width=4)], ids=["odd width", "even width"])
+def model_and_weights(request):
+    model, chance = AttentionModel(np.array([9, 0, 4, 7, 1]), request.param), np.random.default_rng(1)
     return model, {name: chance.normal(size=values.shape) for name, values in model.initial_weights().items()}
 
 
@@ -70,6 +71,31 @@ def test_gradients_equal_finite_differences(model_and_weights):
             assert gradients[name][place] == pytest.approx(slope, rel=1e-3, abs=1e-3), name
 
 
+def test_a_large_batch_gives_the_scores_and_gradients_of_its_parts(model_and_weights):
+    model, weights = model_and_weights
+    windows, _ = model.windows(np.random.default_rng(3).integers(5, size=3000), np.array([0, 1, 1200, 3000]))
+    whole, summed = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
+    in_parts = [model.predict(weights, part, summed) for part in np.array_split(windows, 50)]
+    assert model.predict(weights, windows, whole) == pytest.approx(np.vstack(in_parts))
+    for name in weights:
+        assert whole[name] == pytest.approx(summed[name]), name
+
+
+def test_huge_weights_still_give_finite_scores(model_and_weights):
+    model, weights = model_and_weights
+    huge = {name: (1000 * values).astype(np.float32) for name, values in weights.items()}
+    scores = model.log_probabilities(huge, np.random.default_rng(4).integers(5, size=99), np.array([0, 40, 99]))
+    assert np.isfinite(scores).all()
+
+
+@pytest.mark.parametrize("remembered_ids", [0, 500, 10**6])
+def test_remembered_words_are_encoded_like_new_ones(remembered_ids):
+    chance, encoder = random.Random(5), SubwordEncoder(remembered_ids=remembered_ids)
+    texts = [*ODD_TEXTS, *(prose(chance, 8) for _ in range(10))] * 2
+    one_by_one = [encoder.encode(pa.array([text], pa.string()))[0] for text in texts]
+    assert np.array_equal(np.concatenate(one_by_one), SubwordEncoder().encode(pa.array(texts))[0])
+
+
 def test_subwords_spell_the_lowered_words():
     encoder, texts = SubwordEncoder(), [*ODD_TEXTS, "It's  12,345\n<|endoftext|> É \xa0", prose(random.Random(1), 20)]
     ids, bounds = encoder.encode(pa.array(texts))
