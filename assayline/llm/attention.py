@@ -8,6 +8,7 @@ distribution over the whole vocabulary for a few dozen exponentials per token.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -22,6 +23,9 @@ Weights = dict[str, np.ndarray]
 # Scores are clipped to this size before a softmax, which is cheaper than subtracting their maximum.
 _LARGEST_SCORE = 40
 
+# The output layers work out their logits in bits, as a power of two costs about half as much as one of e.
+_BITS_PER_NAT = 1 / math.log(2)
+
 # A product with this few columns stays in the processor's cache, and BLAS need not repack its operands.
 _COLUMNS_PER_PRODUCT = 896
 
@@ -117,7 +121,8 @@ class AttentionModel:
         tokens, count = weights["embedding"].take(inputs, axis=0), len(following)
         current, context = states = np.empty((2, len(windows), stride, width), tokens.dtype)
         current[:] = tokens[:, -stride:]
-        queries, keys = current @ weights["query"], tokens.swapaxes(1, 2)
+        # Small products take twice as long if their right side is a transposed view.
+        queries, keys = current @ weights["query"], tokens.swapaxes(1, 2).copy()
 
         attention = queries @ keys
         attention += weights["position"]
@@ -137,23 +142,27 @@ class AttentionModel:
 
         if gradients is not None:
             # Back to the order of the windows, where padding takes an added row of zeros.
-            d_ordered, places = np.zeros((len(real) + 1, 2 * width), tokens.dtype), np.full(count, len(real))
+            d_ordered, places = np.empty((len(real) + 1, 2 * width), tokens.dtype), np.full(count, len(real))
             _product(weights["feed_forward"], d_hidden, d_ordered[:-1].T)
-            places[real] = np.arange(len(real))
+            d_ordered[-1], places[real] = 0, np.arange(len(real))
+            # Memory that is released early is reused while it is still in the cache.
+            del ordered, d_hidden
             d_states = d_ordered.reshape(-1, width).take([2 * places, 2 * places + 1], axis=0)
+            del d_ordered
             d_current, d_context = d_states.reshape(states.shape)
             d_context *= scale
             d_scores = d_context @ keys
             d_scores -= np.einsum("bqw,bqw->bq", d_context, context)[..., None]
             d_scores *= attention
-            d_queries = d_scores @ tokens
-            d_current += d_queries @ weights["query"].T.copy()
-            d_tokens = attention.swapaxes(1, 2) @ d_context
-            d_tokens += d_scores.swapaxes(1, 2) @ queries
-            d_tokens[:, -stride:] += d_current
-
             gradients["position"] += d_scores.sum(axis=0)
+            d_queries = np.matmul(d_scores, tokens, out=context)
             gradients["query"] += (current.swapaxes(1, 2) @ d_queries).sum(axis=0)
+            d_current += np.matmul(d_queries, weights["query"].T.copy(), out=current)
+
+            d_tokens = np.matmul(d_scores.swapaxes(1, 2), queries, out=tokens)
+            del d_scores
+            d_tokens += attention.swapaxes(1, 2) @ d_context
+            d_tokens[:, -stride:] += d_current
             self._add_to_embedding(gradients["embedding"], inputs, d_tokens)
         return scores.reshape(-1, stride)
 
@@ -185,13 +194,31 @@ class AttentionModel:
         np.add.at(table.view(cell).ravel(), self.embedding_cells.take(symbols, axis=0).ravel(), rows.view(cell).ravel())
 
 
-def _clipped(scores: np.ndarray) -> np.ndarray:
+def flattened(weights: Weights) -> np.ndarray:
+    """A copy of all weights as one vector."""
+    return np.concatenate(list(weights.values()), axis=None)
+
+
+def shaped_like(weights: Weights, vector: np.ndarray) -> Weights:
+    """Views of a :func:`flattened` vector, with the names and shapes of the weights."""
+    parts = np.split(vector, bounds_of([values.size for values in weights.values()])[1:-1])
+    return {name: part.reshape(values.shape) for (name, values), part in zip(weights.items(), parts)}
+
+
+def _clipped(scores: np.ndarray, largest: float = _LARGEST_SCORE) -> np.ndarray:
     """The same array, clipped in place. Finding that no score is too large is the faster and usual case."""
-    if scores.max(initial=0) > _LARGEST_SCORE or scores.min(initial=0) < -_LARGEST_SCORE:
-        scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+    if scores.max(initial=0) > largest or scores.min(initial=0) < -largest:
+        scores.clip(-largest, largest, out=scores)
     return scores
 
 
+def _exponentiate(bits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Turn logits in bits into their powers, in place, and return the chosen logits in nats."""
+    logits = _clipped(bits, _LARGEST_SCORE * _BITS_PER_NAT).take(chosen) / _BITS_PER_NAT
+    np.exp2(bits, out=bits)
+    return logits
+
+
 def _column_blocks(count: int) -> list[slice]:
     return [slice(start, start + _COLUMNS_PER_PRODUCT) for start in range(0, count, _COLUMNS_PER_PRODUCT)]
 
@@ -218,9 +245,9 @@ def _choose(
     With ``d_options``, it adds the gradient at the options to that and also returns the gradient at the columns,
     without their last entry, which is constant.
     """
-    logits, right = _product(options, columns), answers * len(answers) + np.arange(len(answers))
-    chosen = _clipped(logits).take(right)
-    totals = np.ones(len(options), logits.dtype) @ np.exp(logits, out=logits)
+    logits, right = _product(_BITS_PER_NAT * options, columns), answers * len(answers) + np.arange(len(answers))
+    chosen = _exponentiate(logits, right)
+    totals = np.ones(len(options), logits.dtype) @ logits
     chosen -= np.log(totals)
     if d_options is None:
         return chosen, None
@@ -256,10 +283,10 @@ def _choose_in_group(
         for first, size, offset, (low, high) in layout
         if size
     ]
+    in_bits = _BITS_PER_NAT * options
     for at, among, block in blocks:
-        np.matmul(options[among], columns[:, at], out=block)
-    chosen = _clipped(logits).take(right)
-    np.exp(logits, out=logits)
+        np.matmul(in_bits[among], columns[:, at], out=block)
+    chosen = _exponentiate(logits, right)
     ones = np.ones(len(options), logits.dtype)
     for at, among, block in blocks:
         ones[among].dot(block, out=totals[at])
@@ -284,25 +311,22 @@ class Adam:
 
     def __init__(self, model: AttentionModel, weights: Weights, rate: float) -> None:
         self.model, self.rate, self.steps = model, rate, 0
-        self.weights = {name: values.copy() for name, values in weights.items()}
-        self.means, self.squares = self._zeros(), self._zeros()
+        self._values = flattened(weights)
+        self._gradient, self._mean, self._square = np.zeros((3, len(self._values)), self._values.dtype)
+        self.weights, self._gradients = shaped_like(weights, self._values), shaped_like(weights, self._gradient)
 
     def step(self, windows: np.ndarray) -> None:
+        gradient, mean, square = self._gradient, self._mean, self._square
         # Starting just off zero keeps the moments of unused symbols from fading into slow subnormal numbers.
-        gradients = {name: np.full_like(values, 1e-15) for name, values in self.weights.items()}
-        self.model.predict(self.weights, windows, gradients)
+        gradient.fill(1e-15)
+        self.model.predict(self.weights, windows, self._gradients)
         self.steps += 1
         # The moments are kept as decayed sums, whose factors 1 - 0.9 and the root of 1 - 0.99 cancel.
         rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        for name, gradient in gradients.items():
-            mean, square = self.means[name], self.squares[name]
-            mean *= 0.9
-            mean += gradient
-            square *= 0.99
-            square += np.square(gradient, out=gradient)
-            square += 1e-4
-            step = np.divide(mean, np.sqrt(square, out=gradient), out=gradient)
-            self.weights[name] -= np.multiply(step, rate, out=step)
-
-    def _zeros(self) -> Weights:
-        return {name: np.zeros_like(values) for name, values in self.weights.items()}
+        mean *= 0.9
+        mean += gradient
+        square *= 0.99
+        square += np.square(gradient, out=gradient)
+        square += 1e-4
+        step = np.divide(mean, np.sqrt(square, out=gradient), out=gradient)
+        self._values -= np.multiply(step, rate, out=step)
