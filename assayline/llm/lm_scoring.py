@@ -18,16 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.llm.attention import Adam, Architecture, AttentionModel, Weights
+from assayline.llm.attention import Adam, Architecture, AttentionModel, Weights, flattened, shaped_like
 from assayline.llm.ragged import bounds_of, from_lists, to_lists
 from assayline.llm.subwords import SubwordEncoder
-from assayline.llm.word_counts import COMMON_WORDS, WordCounts
-from assayline.llm.words import SLICE_BYTES, limit_arrow_batches, slices_by_size, text_function
+from assayline.llm.word_counts import COMMON_WORDS, CommonWords, WordCounts
+from assayline.llm.words import SLICE_BYTES, Words, limit_arrow_batches, slices_by_size, text_function
 from assayline.sources.folders import materialise
 
 _TOKENS_PER_SLICE = 2**20
-_COPIES_PER_SUM = 64
-_WEIGHTED_SUM = "tokens long, weights array<double>"
+_PIECES_PER_COPY = 32
+_COPIES_PER_SUM = 256
+_PIECES = "piece long, tokens long, weights array<float>"
 
 
 @dataclass(frozen=True)
@@ -64,11 +65,7 @@ def score_with_language_model(
     encoder = SubwordEncoder(vocabulary_path)
     limit_arrow_batches(documents.sparkSession)
     baseline = WordCounts(texts.where("NOT held_out"), common_words)
-    # Larger slices have more repeated words, each of which is encoded once.
-    subwords = text_function(lambda batch: _packed(*encoder.encode(batch)), "binary", 4 * SLICE_BYTES)("text")
-    words = baseline.look_up_common("text")
-    prepared = {"subwords": subwords, "words": words, "row": F.monotonically_increasing_id()}
-    encoded = materialise(texts.withColumns(prepared).drop("text"), "subwords")
+    encoded = materialise(_encoded(texts, encoder, baseline.common), "subwords")
 
     examples = encoded.where("NOT held_out").select("doc_id", "subwords")
     counts = _count_subwords(examples, encoder.size)
@@ -89,14 +86,25 @@ def fit_weights(examples: DataFrame, model: AttentionModel, training: Training,
     passes = min(-(-training.min_tokens // max(tokens, 1)), training.max_passes) or 1
     for leg, rate in enumerate(training.rates):
         share = examples.where(F.pmod(F.xxhash64("doc_id"), F.lit(len(training.rates))) == leg).select("subwords")
-        copies = share.mapInArrow(partial(_train_copy, model, weights, rate, passes), _WEIGHTED_SUM)
-        for total in _add_up_in_a_tree(copies, tasks=len(examples.inputFiles())):
-            mean = (from_lists(total["weights"])[0] / total["tokens"][0].as_py()).astype(np.float32)
-            parts = np.split(mean, bounds_of([values.size for values in weights.values()])[1:-1])
-            weights = {name: part.reshape(values.shape) for (name, values), part in zip(weights.items(), parts)}
+        copies = share.mapInArrow(partial(_train_copy, model, weights, rate, passes), _PIECES)
+        if len(mean := average_copies(copies, tasks=len(examples.inputFiles()))):
+            weights = shaped_like(weights, mean)
     return weights
 
 
+def average_copies(copies: DataFrame, tasks: int, copies_per_sum: int = _COPIES_PER_SUM) -> np.ndarray:
+    """The mean, weighted by ``tokens``, of the vectors that about so many tasks give as ``piece, tokens, weights``.
+
+    Each piece is averaged by itself, in as many levels as keep every group small. No rows give an empty vector.
+    """
+    means, groups = copies.withColumn("group", F.spark_partition_id()), max(tasks, 2)
+    while groups > 1:
+        groups = -(-groups // copies_per_sum)
+        regrouped = means.withColumn("group", F.col("group") % groups)
+        means = regrouped.groupBy("piece", "group").applyInArrow(_weighted_mean, regrouped.schema)
+    return from_lists(means.toArrow().sort_by("piece")["weights"])[0]
+
+
 def model_score(model: AttentionModel, weights: Weights, subwords: Column | str) -> Column:
     """The log10 probability of a text's packed subword ids."""
 
@@ -108,6 +116,25 @@ def model_score(model: AttentionModel, weights: Weights, subwords: Column | str)
     return F.arrow_udf(score, "double")(subwords)
 
 
+def _encoded(texts: DataFrame, encoder: SubwordEncoder, common: CommonWords) -> DataFrame:
+    """A unique ``row``, the packed ``subwords`` and the baseline's ``words`` in place of each text.
+
+    Both tables are of bounded size. As a broadcast, the encoder remembers its words from one task to the next.
+    """
+    tables = texts.sparkSession.sparkContext.broadcast((encoder, common))
+
+    def encode(batch: pa.Array) -> pa.Array:
+        (own_encoder, own_common), words = tables.value, Words.of(pc.ascii_lower(batch))
+        hashes = words.hashes()
+        subwords = _packed(*own_encoder.encode_words(words, hashes))
+        return pa.StructArray.from_arrays([subwords, own_common.look_up(hashes, words.bounds)], ["subwords", "words"])
+
+    # Larger slices have more repeated words, each of which is encoded once.
+    both = text_function(encode, f"struct<subwords:binary,words:{CommonWords.TOTALS}>", 4 * SLICE_BYTES)("text")
+    numbered = texts.withColumns({"text": both, "row": F.monotonically_increasing_id()})
+    return numbered.select("*", "text.*").drop("text")
+
+
 def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each text's ids as one binary value, which Parquet and Arrow move far faster than a list."""
     offsets = (bounds * ids.itemsize).astype(np.int32)
@@ -146,24 +173,13 @@ def _train_copy(
                 for chosen in model.batches(random.permutation(len(windows))):
                     optimiser.step(windows[chosen])
     if tokens:
-        yield _weighted_sum(tokens, tokens * np.concatenate(list(optimiser.weights.values()), axis=None, dtype=float))
-
-
-def _add_up_in_a_tree(copies: DataFrame, tasks: int) -> Iterator[pa.RecordBatch]:
-    """The sum of about one row per task, with as many levels as keep each task's share small."""
-    tasks = tasks // _COPIES_PER_SUM + 1
-    subtotals = copies.repartition(tasks).mapInArrow(_add_up, _WEIGHTED_SUM)
-    return _add_up_in_a_tree(subtotals, tasks) if tasks > 1 else _add_up(subtotals.toArrow().to_batches())
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokens, total = 0, 0.0
-    for batch in filter(len, batches):
-        tokens += pc.sum(batch["tokens"]).as_py()
-        total = total + from_lists(batch["weights"])[0].reshape(len(batch), -1).sum(axis=0)
-    if tokens:
-        yield _weighted_sum(tokens, total)
+        vector, edges = flattened(optimiser.weights), np.arange(_PIECES_PER_COPY + 1)
+        pieces = to_lists(vector, edges * len(vector) // _PIECES_PER_COPY)
+        yield pa.record_batch({"piece": edges[:-1], "tokens": [tokens] * _PIECES_PER_COPY, "weights": pieces})
 
 
-def _weighted_sum(tokens: int, total: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"tokens": [tokens], "weights": to_lists(total, np.array([0, len(total)]))})
+def _weighted_mean(copies: pa.Table) -> pa.Table:
+    tokens, rows = copies["tokens"].to_numpy(), from_lists(copies["weights"])[0].reshape(len(copies), -1)
+    mean = np.average(rows, axis=0, weights=tokens).astype(np.float32)
+    keys = {name: copies[name][:1] for name in ("piece", "group")}
+    return pa.table(keys | {"tokens": [tokens.sum()], "weights": to_lists(mean, np.array([0, len(mean)]))})

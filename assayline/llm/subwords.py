@@ -45,7 +45,11 @@ class SubwordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text's words, A-Z lowered and each after a space, then ``end_id``; and their bounds."""
         words = Words.of(pc.ascii_lower(texts))
-        distinct = pa.array(words.hashes()).dictionary_encode()
+        return self.encode_words(words, words.hashes())
+
+    def encode_words(self, words: Words, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`encode` for texts that are already lowered, split and hashed."""
+        distinct = pa.array(word_hashes).dictionary_encode()
         kinds, hashes = distinct.indices.to_numpy(), distinct.dictionary.to_numpy()
         examples, places, order = np.empty(len(hashes), np.intp), np.empty(len(hashes), np.intp), np.argsort(hashes)
         examples[kinds] = np.arange(len(kinds))

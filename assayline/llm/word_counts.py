@@ -12,11 +12,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.llm.ragged import bounds_of, sums, to_lists
-from assayline.llm.words import Words, sliced, text_function
+from assayline.llm.words import Words, sliced
 from assayline.sources.folders import materialise
 
 COMMON_WORDS = 2**22
@@ -24,6 +24,30 @@ COMMON_WORDS = 2**22
 _WORDS_PER_TALLY = 2**22
 
 
+class CommonWords:
+    """The counts of a bounded number of words, for tasks to look up."""
+
+    TOTALS = "struct<total:long,common:long,common_logs:double,others:array<long>>"
+
+    def __init__(self, counts: pa.Table) -> None:
+        self._known = pd.Index(counts["word"].to_numpy())
+        self._logs = np.append(np.log10(counts["count"].to_numpy() + 1), 0)
+
+    def look_up(self, hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """Each text's ``TOTALS``: its number of words, the sums over its common ones and the list of the others."""
+        words = hashes.view(np.int64)
+        places = self._known.get_indexer(words)
+        others = np.flatnonzero(places < 0)
+        other_bounds = np.searchsorted(others, bounds)
+        fields = {
+            "total": np.diff(bounds),
+            "common": np.diff(bounds - other_bounds),
+            "common_logs": sums(self._logs[places], bounds),
+            "others": to_lists(words[others], other_bounds),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+
 class WordCounts:
     """The stored counts of all words in the ``text`` of the training rows."""
 
@@ -35,28 +59,10 @@ class WordCounts:
 
         # Fewer than ``common_words`` words can be this frequent.
         is_common = F.col("count") > self.total // common_words
-        self._common, self._rare = counts.where(is_common), counts.where(~is_common)
-
-    def look_up_common(self, text: Column | str) -> Column:
-        """A text's number of words, the totals of its common ones and the list of the others."""
-        common = self._common.toArrow()
-        known, logs = pd.Index(common["word"].to_numpy()), np.append(np.log10(common["count"].to_numpy() + 1), 0)
-
-        def look_up(texts: pa.Array) -> pa.Array:
-            words, bounds = _word_keys(texts)
-            places = known.get_indexer(words)
-            fields = {
-                "total": np.diff(bounds),
-                "common": sums(places >= 0, bounds),
-                "common_logs": sums(logs[places], bounds),
-                "others": to_lists(words[places < 0], bounds_of(sums(places < 0, bounds))),
-            }
-            return pa.record_batch(fields).to_struct_array()
-
-        return text_function(look_up, "struct<total:long,common:long,common_logs:double,others:array<long>>")(text)
+        self.common, self._rare = CommonWords(counts.where(is_common).toArrow()), counts.where(~is_common)
 
     def score(self, stored: DataFrame) -> DataFrame:
-        """From stored rows with a unique ``row`` and the ``words`` of :meth:`look_up_common`, each row's
+        """From stored rows with a unique ``row`` and the ``words`` of :meth:`CommonWords.look_up`, each row's
         ``n_tokens, n_known, train_tokens, base_score``. The end of a text is one more token.
         """
         occurrences = stored.select("row", F.explode("words.others").alias("word"))
@@ -76,16 +82,11 @@ class WordCounts:
         )
 
 
-def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(pc.ascii_lower(texts))
-    return words.hashes().view(np.int64), words.bounds
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts, each over many slices, so that a common word seldom leaves the task."""
     held = []
     for batch in sliced(batches):
-        held.append(_word_keys(batch["text"])[0])
+        held.append(Words.of(pc.ascii_lower(batch["text"])).hashes().view(np.int64))
         if sum(map(len, held)) >= _WORDS_PER_TALLY:
             yield _tally(held)
             held = []

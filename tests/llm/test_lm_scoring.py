@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayline.llm.attention import Architecture, AttentionModel
-from assayline.llm.lm_scoring import score_with_language_model
+from assayline.llm.lm_scoring import average_copies, score_with_language_model
 from assayline.llm.queries import language_model_scores
 from assayline.llm.subwords import SubwordEncoder
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, with_clashing, words_of
@@ -104,6 +104,17 @@ def test_subwords_spell_the_lowered_words():
         assert last == encoder.end_id
 
 
+@pytest.mark.parametrize("tasks", [1, 7], ids=["one level", "three levels"])
+def test_copies_are_averaged_by_their_tokens(spark, tasks):
+    vectors, tokens = np.random.default_rng(6).normal(size=(7, 6)), [3, 1, 4, 1, 5, 9, 10**10]
+    rows = [(at, count, row[2 * at : 2 * at + 2]) for count, row in zip(tokens, vectors.tolist()) for at in (2, 0, 1)]
+    copies = spark.createDataFrame(rows, "piece long, tokens long, weights array<float>").repartition(7)
+    for count in (6, 7):
+        mean = average_copies(copies.where(F.col("tokens") <= tokens[count - 1]), tasks, copies_per_sum=2)
+        assert mean == pytest.approx(np.average(vectors[:count], axis=0, weights=tokens[:count]), abs=1e-6)
+    assert len(average_copies(copies.limit(0), tasks)) == 0
+
+
 def test_the_model_learns_to_look_back_and_ignores_held_out_texts(spark):
     # The last word of each phrase repeats the first, which only attention can see.
     chance, colours = random.Random(3), "red green blue black white brown".split()
