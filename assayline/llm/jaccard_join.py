@@ -9,6 +9,9 @@
    meeting is cut into tiles of bounded size. A tile returns one row per document, never its pairs.
 6. Connected components of those rows are the classes.
 
+Counting links takes every tile of a meeting. Finding only the classes does not: sets that are already known to
+be in a meeting's largest class are not compared with each other, so a huge group of near copies costs linear work.
+
 No step loses a link. Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
 """
 
@@ -27,7 +30,7 @@ from assayline.llm.partenum import PartEnum, shingle_sets
 from assayline.llm.ragged import from_lists, owners, scramble, sums, to_lists
 from assayline.llm.words import SLICE_BYTES, sliced, slices_by_size, text_function
 from assayline.operators.components import connected_components, smallest_connected
-from assayline.operators.skew import first_per_key, look_up
+from assayline.operators.skew import first_per_key, flag_members, look_up
 from assayline.sources.folders import materialise
 
 SHINGLES_PER_SHARD = 2**20
@@ -39,12 +42,17 @@ _KNOWN_TO_BE_SHARED = 0
 
 
 def jaccard_join(
-    documents: DataFrame, width: int = 5, scheme: PartEnum = PartEnum(), sets_per_block: int = SETS_PER_BLOCK
+    documents: DataFrame,
+    width: int = 5,
+    scheme: PartEnum = PartEnum(),
+    sets_per_block: int = SETS_PER_BLOCK,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles are at least ``scheme.percent`` percent similar.
 
     Returns ``doc_id, n_shingles, component_id, n_links``: the smallest id that links lead to, the document's own
-    included, and the number of other documents it is linked with.
+    included, and the number of other documents it is linked with. Without ``count_links``, that number is left
+    out and the classes are the same.
 
     A text with fewer words than ``width`` is one shingle. A null or wordless text links with nothing. Rows that
     share an id are one document, the one with most shingles; rows without an id and other columns are ignored.
@@ -64,14 +72,17 @@ def jaccard_join(
     eldest = twins.where("doc_id = eldest").selectExpr("doc_id", "all_copies AS copies")
     candidates = candidates.drop("copies").join(broadcast_if_few(eldest), "doc_id")
     meetings = materialise(_meetings(_rare_signatures(candidates, scheme)), "meetings")
-    verified = materialise(_verify(candidates, meetings, scheme.percent, sets_per_block), "links")
+    members = meetings.withColumns({"leader": F.explode("leaders"), "settled": F.lit(False)})
+    verify = _all_links if count_links else _connecting_links
+    verified = verify(candidates, members, scheme.percent, sets_per_block)
 
     outcomes = classes.join(_roots_and_links(twins, verified), "doc_id", "left").selectExpr(
         "digest", "coalesce(root, doc_id) AS root", "coalesce(links, 0) + copies - 1 AS links"
     )
-    return look_up(sets, outcomes, ["digest"]).selectExpr(
+    joined = look_up(sets, outcomes, ["digest"]).selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, scheme: PartEnum = PartEnum()) -> DataFrame:
@@ -80,7 +91,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, scheme: PartEnum
     Of rows that share a kept id, the one with the longest text stays. Rows without an id all stay.
     """
     rows_per_id = documents.groupBy("doc_id").agg(F.count("*").alias("rows"))
-    classes = jaccard_join(documents, width, scheme).join(rows_per_id, "doc_id")
+    classes = jaccard_join(documents, width, scheme, count_links=False).join(rows_per_id, "doc_id")
     verdicts = classes.withColumn("stays", F.col("doc_id") == F.col("component_id"))
     affected = verdicts.where("NOT stays OR rows > 1").select("doc_id", "stays")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
@@ -180,11 +191,16 @@ def _twins(candidates: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _roots(verified: DataFrame) -> DataFrame:
+    """Each linked ``doc_id`` with the ``root`` of its component."""
+    links = verified.selectExpr("doc_id AS node", "root AS neighbour")
+    return connected_components(links).withColumnRenamed("node", "doc_id")
+
+
 def _roots_and_links(twins: DataFrame, verified: DataFrame) -> DataFrame:
     """Hand each eldest twin's component and links on to the others, and add the links among them."""
-    roots = connected_components(verified.selectExpr("doc_id AS node", "root AS neighbour"))
-    links = verified.groupBy(F.col("doc_id").alias("eldest")).agg(F.sum("links").alias("links"))
-    return look_up(twins, links.join(roots.withColumnRenamed("node", "eldest"), "eldest"), ["eldest"]).selectExpr(
+    links = verified.groupBy("doc_id").agg(F.sum("links").alias("links")).join(_roots(verified), "doc_id")
+    return look_up(twins, links.withColumnRenamed("doc_id", "eldest"), ["eldest"]).selectExpr(
         "doc_id",
         "coalesce(root, IF(alike, eldest, doc_id)) AS root",
         "coalesce(links, 0) + IF(alike, all_copies - copies, 0) AS links",
@@ -227,20 +243,59 @@ def _meetings(signatures: DataFrame) -> DataFrame:
     return led.groupBy("doc_id", "n_shingles").agg(F.collect_set("leader").alias("leaders"))
 
 
-def _verify(candidates: DataFrame, meetings: DataFrame, percent: int, sets_per_block: int) -> DataFrame:
-    """Compare the sets of each meeting. A row gives a set's ``links`` in one tile and the ``root`` they lead to."""
-    members = meetings.withColumn("leader", F.explode("leaders"))
-    blocks = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("n_shingles") / SHINGLES_PER_BLOCK))
-    sized = look_up(members, members.groupBy("leader").agg(blocks.alias("blocks")), ["leader"], "inner")
-    placed = sized.join(candidates.select("doc_id", "copies", "shingles"), "doc_id").withColumns(
-        {"block": F.pmod(F.xxhash64("doc_id"), "blocks"), "other": F.explode(F.expr("sequence(0, blocks - 1)"))}
-    )
-    tiles = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+def _all_links(candidates: DataFrame, members: DataFrame, percent: int, sets_per_block: int) -> DataFrame:
+    """Compare all sets of each meeting."""
+    return _compare_blocks(candidates, _in_blocks(members, sets_per_block), percent)
+
+
+def _connecting_links(candidates: DataFrame, members: DataFrame, percent: int, sets_per_block: int) -> DataFrame:
+    """Enough links to give the same components as all of them.
+
+    Every set is first compared with one block of its meeting, which connects nearly all of a large class. Those
+    now in the meeting's largest component are ``settled``, and only the others are compared with everyone.
+    """
+    placed = materialise(_in_blocks(members, sets_per_block), "members")
+    first = _compare_blocks(candidates, placed.withColumn("partners", F.expr("IF(block = 0, partners, 1)")), percent)
+    unfinished = placed.where("partners > 1").drop("settled")
+    if unfinished.isEmpty():
+        return first
+
+    rooted = look_up(unfinished, _roots(first), ["doc_id"]).withColumn("root", F.coalesce("root", "doc_id"))
+    largest = first_per_key(rooted.groupBy("leader", "root").count(), ["leader"], [F.desc("count"), "root"])
+    remaining = materialise(flag_members(rooted, largest, ["leader", "root"], "settled").drop("root"), "members")
+    return first.unionByName(_compare_blocks(candidates, _in_blocks(remaining, sets_per_block), percent))
+
+
+def _in_blocks(members: DataFrame, sets_per_block: int) -> DataFrame:
+    """Give each member of a meeting its ``block``, which is to be compared with the first ``partners`` blocks.
+
+    Members that are ``settled`` have the last blocks to themselves, and those are no partners of each other.
+    """
+
+    def blocks_for(chosen: Column) -> Column:
+        shingles = F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.ceil(F.greatest(F.count_if(chosen) / sets_per_block, shingles / SHINGLES_PER_BLOCK))
+
+    settled = F.col("settled")
+    sizes = members.groupBy("leader").agg(blocks_for(~settled).alias("open"), blocks_for(settled).alias("closed"))
+    places = {
+        "block": F.expr("IF(settled, open, 0) + pmod(xxhash64(doc_id), IF(settled, closed, open))"),
+        "partners": F.expr("open + IF(settled, 0, closed)"),
+    }
+    return look_up(members, sizes.where("open > 0"), ["leader"], "inner").withColumns(places).drop("open", "closed")
+
+
+def _compare_blocks(candidates: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Stored rows, each of which gives a set's ``links`` in one tile and the ``root`` that they lead to."""
+    sets = placed.join(candidates.select("doc_id", "copies", "shingles"), "doc_id")
+    paired = sets.withColumn("other", F.explode(F.expr("sequence(0, partners - 1)")))
+    tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, percent)
 
-    return tiles.groupBy("leader", "low", "high").applyInArrow(compare, "doc_id long, root long, links long")
+    links = tiles.groupBy("leader", "low", "high").applyInArrow(compare, "doc_id long, root long, links long")
+    return materialise(links, "links")
 
 
 def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from assayline.llm import jaccard_join as join_module
 from assayline.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from assayline.llm.partenum import PartEnum
 from assayline.llm.queries import near_duplicates
@@ -61,6 +62,13 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, scheme,
     assert values_of(joined, *COLUMNS) == all_pairs(dict(enumerate(texts)), width, scheme.percent)
 
 
+@pytest.mark.parametrize("block", [2, 16])
+def test_classes_without_link_counts_equal_those_of_all_pairs(spark, block):
+    texts = hard_texts()
+    joined = jaccard_join(documents(spark, texts), sets_per_block=block, count_links=False)
+    assert values_of(joined, *joined.columns) == [row[:3] for row in all_pairs(dict(enumerate(texts)))]
+
+
 def test_sets_at_the_threshold_share_a_signature_and_unrelated_ones_do_not():
     chance, scheme = np.random.default_rng(1), PartEnum()
     for union in [*range(1, 300), 5000]:
@@ -79,6 +87,21 @@ def test_very_many_near_copies_are_not_compared_in_pairs(spark):
     assert values_of(outcomes, *COLUMNS[1:], "count") == [(27, 0, 39_999, 40_000)]
 
 
+def test_a_class_of_differently_edited_copies_is_found_with_linear_work(spark, monkeypatch):
+    chance, compare, workloads = random.Random(3), join_module._compare_blocks, []
+
+    def compare_and_count(candidates, placed, percent):
+        workloads.append(placed.selectExpr("count(*) AS members", "coalesce(sum(partners), 0) AS tile_rows").first())
+        return compare(candidates, placed, percent)
+
+    monkeypatch.setattr(join_module, "_compare_blocks", compare_and_count)
+    page = invented_words(chance, 250)
+    texts = [" ".join(page[place] for place in sorted(chance.sample(range(250), 248))) for _ in range(1500)]
+    classes = jaccard_join(documents(spark, texts), sets_per_block=32, count_links=False)
+    assert values_of(classes.groupBy("component_id").count(), "component_id", "count") == [(0, 1500)]
+    assert sum(workload.tile_rows for workload in workloads) < 2.5 * workloads[0].members
+
+
 def test_one_document_of_each_class_stays(spark):
     texts = ["a b c", "A  b c", "d e f", "d e f", "d", None, "", "", "a b c"]
     rows = with_clashing(documents(spark, texts, doc_id=[7, 3, 4, 4, 4, 5, 6, 8, None]), "row rows stays component_id")
