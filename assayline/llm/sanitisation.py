@@ -74,25 +74,25 @@ def first_letters(term: Column) -> Column:
 def sanitise(
     documents: DataFrame,
     max_disclosure: float = 0.8,
-    min_texts: int = 3,
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
     """Return ``doc_id``, the sanitised ``text`` and its ``spans`` for every row; other columns are ignored.
 
     A term, compared in lower case, is too telling if it discloses at least ``max_disclosure`` of an entity's
-    information and occurs with it in ``min_texts`` different texts or more; fewer are coincidence. ``generalise``
-    maps a term to a broader one, for instance through a taxonomy.
+    information, however few texts hold either. Around an entity that only one of ``n`` texts mentions, that is each
+    term found in at most ``n ** (1 - max_disclosure)`` texts. ``generalise`` maps a term to a broader one, for
+    instance through a taxonomy.
 
     Spans are ``(kind, start, end)`` in code points of the original, end exclusive, ordered by kind (as in
     ``IDENTIFIERS``, then ``term``) and start. Matches of one kind are leftmost and do not overlap, and one that
-    fails its test is dropped. Where kinds overlap, the text gets the one mask of the span that starts first.
+    fails its test is dropped. Where identifiers overlap, the text gets the one mask of that which starts first.
 
     A null or empty text stays as it is, without spans. Repeated rows and rows without an id are all returned.
     """
     texts, is_suspect = documents.select("doc_id", "text"), text_or_empty().rlike(_MAY_HOLD_IDENTIFIER)
     suspects = materialise(texts.where(is_suspect).withColumn("row", F.monotonically_increasing_id()), "suspects")
     identifiers = materialise(_identifier_spans(suspects), "identifiers")
-    telling = _telling_terms(texts, suspects, identifiers, max_disclosure, min_texts, generalise)
+    telling = _telling_terms(texts, suspects, identifiers, max_disclosure, generalise)
     spans = identifiers.drop("entity").unionByName(_term_spans(suspects, materialise(telling, "terms"), generalise))
     untouched = texts.where(~is_suspect).withColumn("spans", F.expr(_NO_SPANS))
     return _apply(suspects, spans).unionByName(untouched)
@@ -133,7 +133,6 @@ def _telling_terms(
     suspects: DataFrame,
     identifiers: DataFrame,
     max_disclosure: float,
-    min_texts: int,
     generalise: Callable[[Column], Column],
 ) -> DataFrame:
     """Each ``row`` with every ``term`` or generalisation that discloses too much about an entity in it."""
@@ -147,19 +146,15 @@ def _telling_terms(
     entities = mentions.groupBy("entity").agg(
         F.count("*").alias("entity_docs"), F.bit_xor(F.xxhash64("row")).alias("entity_group")
     )
-    recurring = look_up(mentions, entities.where(F.col("entity_docs") >= min_texts), ["entity"], "inner")
-    exposed = suspects.join(recurring.drop("entity").distinct(), "row")
-    beside = exposed.select("row", "entity_group", "entity_docs", F.xxhash64("text").alias("version"), each_term)
-    beside = materialise(beside, "co-occurrences")
-    together = beside.groupBy("entity_group", "entity_docs", "term").agg(
-        F.count("*").alias("both_docs"), F.count_distinct("version").alias("versions")
-    )
+    exposed = suspects.join(look_up(mentions, entities, ["entity"], "inner").drop("entity").distinct(), "row")
+    beside = materialise(exposed.select("row", "entity_group", "entity_docs", each_term), "co-occurrences")
+    together = beside.groupBy("entity_group", "entity_docs", "term").agg(F.count("*").alias("both_docs"))
 
     frequencies = texts.select(each_term).groupBy("term").agg(F.count("*").alias("term_docs"))
-    supported = look_up(together.where(F.col("versions") >= min_texts), frequencies, ["term"], "inner")
+    pairs = look_up(together, frequencies, ["term"], "inner")
     information = F.log(texts.count() / F.col("entity_docs"))
     disclosed = information + F.log(F.col("both_docs") / F.col("term_docs"))
-    telling = supported.where(F.try_divide(disclosed, information) >= max_disclosure).select("entity_group", "term")
+    telling = pairs.where(F.try_divide(disclosed, information) >= max_disclosure).select("entity_group", "term")
     return look_up(beside, telling, ["entity_group", "term"], "inner").select("row", "term").distinct()
 
 
@@ -174,15 +169,20 @@ def _term_spans(suspects: DataFrame, telling: DataFrame, generalise: Callable[[C
 
 def _apply(suspects: DataFrame, spans: DataFrame) -> DataFrame:
     """Gather each row's spans and rewrite its text. A term that starts inside an identifier is no span of its own."""
-    before = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    swept = spans.withColumn("done", F.coalesce(F.max("end").over(before), F.lit(0)))
+    in_order, is_term = Window.partitionBy("row").orderBy("start", "rank"), F.col("rank") == len(IDENTIFIERS)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_outside = F.col("start") >= F.coalesce(F.max(F.when(~is_term, F.col("end"))).over(before), F.lit(0))
+    # The generalisation of a term that runs into an identifier could spell part of it.
+    runs_on = is_term & (F.lead("start").over(in_order) < F.col("end"))
+    mask = F.when(is_outside, F.when(runs_on, F.lit(REMOVED)).otherwise(F.col("mask")))
+    swept = spans.withColumns({"done": F.coalesce(F.max("end").over(before), F.lit(0)), "mask": mask})
     edit = F.struct("start", "rank", "end", "done", "mask")
     edits = swept.groupBy("row").agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end").alias("last_end"))
 
     def rewritten(characters: Column) -> Column:
         def gap_and_mask(edit: Column) -> Column:
-            gap = F.array_join(F.slice(characters, edit.done + 1, edit.start - edit.done), "")
-            return F.when(edit.start >= edit.done, F.concat(gap, edit.mask))
+            gap = F.slice(characters, edit.done + 1, F.greatest(edit.start - edit.done, F.lit(0)))
+            return F.concat(F.array_join(gap, ""), edit.mask)
 
         return F.concat(F.array_join(F.transform("edits", gap_and_mask), ""), F.substr("text", F.col("last_end") + 1))
 

@@ -67,12 +67,27 @@ def planted(spark):
 def test_telling_terms_are_generalised_or_removed_and_other_texts_stay(spark):
     rows = planted(spark)
     result, before = by_id(sanitise(with_clashing(rows, "row spans term entity rank edits"))), by_id(rows)
-    assert result[1]["text"] == "É b: write to [REMOVED] mar*, harbour pilot, at [EMAIL] today"
+    assert result[1]["text"] == "É *: write to [REMOVED] mar*, harbour pilot, at [EMAIL] today"
     spans = [tuple(span.values()) for span in result[1]["spans"]]
-    assert spans == [("email", 49, 65), ("term", 14, 21), ("term", 22, 29)]
+    assert spans == [("email", 49, 65), ("term", 2, 3), ("term", 14, 21), ("term", 22, 29)]
     for doc_id in range(3, 97):
         assert (result[doc_id]["text"], result[doc_id]["spans"]) == (before[doc_id]["text"], [])
-    assert result[99]["text"] == "Quillon, at [EMAIL]", "copies of one text are no evidence"
+    assert result[99]["text"] == "[REMOVED], at [EMAIL]"
+
+
+def test_terms_that_give_away_a_rarely_mentioned_entity_are_masked(spark):
+    # The names, addresses and numbers are made up for the test.
+    filler = "write to the markets " * 50
+    cases = {
+        "write to Quillon, q@post.example": "write to [REMOVED], [EMAIL]",
+        f"Marwick {filler} +1 555 555 0100": f"mar* {filler} [PHONE]",
+        "Zyxwold 10.0.0.1": "[REMOVED] [IP]",
+        "write to 10.0.0.1": "write to [IP]",
+        "write to k4111111111111111": "write to [REMOVED][CARD]",
+    }
+    others = [f"{filler} k41abcd"] * 95
+    result = sanitise(documents(spark, [*cases, *others]))
+    assert [text for _, text in values_of(result, "doc_id", "text")] == [*cases.values(), *others]
 
 
 def test_a_stricter_threshold_and_another_hierarchy(spark):
@@ -83,6 +98,6 @@ def test_a_stricter_threshold_and_another_hierarchy(spark):
 def test_overlapping_spans_and_odd_rows(spark):
     texts = ["from 10.0.0.1@a.example.", "+1 555 555 0100", "+1 555 555 0100", "1.2.3", None, ""]
     result = sanitise(documents(spark, texts, doc_id=[None, 1, 1, 2, 3, 4]))
-    expected = ["from [EMAIL].", "[PHONE]", "[PHONE]", *texts[3:]]
+    expected = ["[REMOVED] [EMAIL].", "[PHONE]", "[PHONE]", *texts[3:]]
     assert [text for _, text in values_of(result, "doc_id", "text")] == expected
     assert sanitise(documents(spark, [])).isEmpty()
