@@ -9,14 +9,15 @@ Entropy cannot judge a host with one page, nor adverts and reader comments that
 markup itself says therefore acts as a prior: link text and elements that declare themselves furniture have no
 importance, and declared articles and headlines help to find the main branch.
 
-The tree is built by two aggregations of hashes, so a host with most of the pages is reduced in every task.
+The tree is built by two aggregations of hashes, so a host with most of the pages is reduced in every task. Its
+frequent nodes reach the pages as one row per host, and each of the others is joined to just the pages that have it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import ChainMap, Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -55,25 +56,42 @@ def extract_main_text(
     """Return ``page_id, url, text`` for every row of ``pages (page_id, url, html)``; other columns are ignored.
 
     The text is the blocks that remain, in page order and joined by line feeds. A branch goes if nothing in it
-    reaches ``threshold`` times the highest importance in the page's main branch. The trees are broadcast if they
-    have at most ``broadcast_nodes`` nodes in all, and joined by a shuffle otherwise.
+    reaches ``threshold`` times the highest importance in the page's main branch.
+
+    The other two settings do not change the result. A host's row holds the nodes that at least ``min_share`` of its
+    pages have, and so at most ``1 / min_share`` times the nodes of its average page; rarer nodes go into rows per
+    page. Either table is broadcast if it has at most ``broadcast_nodes`` nodes, and joined by a shuffle otherwise.
 
     Null or empty HTML gives an empty text. A page without a host is judged by its markup alone. Repeated rows
     count as pages, and each is returned. Of equally good main branches, the first wins.
     """
-    trees = materialise(site_style_trees(pages, min_share), "style-trees")
-    if (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= broadcast_nodes:
-        trees = F.broadcast(trees)
-    located = pages.select("page_id", "url", "html", _site().alias("site")).join(trees, "site", "left")
-    text = text_function(partial(_extract, threshold), "string")("html", "site", "nodes")
-    return located.select("page_id", "url", text.alias("text"))
+
+    def stored(table: DataFrame, column: str) -> DataFrame:
+        table = materialise(table, "style-trees")
+        return F.broadcast(table) if (table.agg(F.sum(F.size(column))).first()[0] or 0) <= broadcast_nodes else table
+
+    nodes, node = site_style_nodes(pages), F.struct("node", "styles", "presentation", "content")
+    is_rare = F.col("node_pages") < min_share * F.col("site_pages")
+    per_site = nodes.groupBy("site").agg(
+        F.collect_list(F.when(~is_rare, node)).alias("nodes"), F.bool_or(is_rare).alias("has_rare_nodes")
+    )
+    keyed = pages.select("page_id", "url", "html", _site().alias("site"), F.xxhash64("html").alias("version"))
+    located = keyed.join(stored(per_site, "nodes"), "site", "left")
+
+    missing = text_function(_missing_keys, "array<long>")("html", "site", "nodes")
+    wanted = located.where("has_rare_nodes").select("site", "version", F.explode(missing).alias("node"))
+    found = look_up(wanted, nodes.where(is_rare), ["site", "node"], "inner")
+    per_page = found.groupBy("site", "version").agg(F.collect_set(node).alias("rare_nodes"))
+    complete = look_up(located, stored(per_page, "rare_nodes"), ["site", "version"])
+
+    text = text_function(partial(_extract, threshold), "string")("html", "site", "nodes", "rare_nodes")
+    return complete.select("page_id", "url", text.alias("text"))
 
 
-def site_style_trees(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """One row per ``site`` (its host's hash) with its ``nodes``: ``node, styles, presentation, content``.
+def site_style_nodes(pages: DataFrame) -> DataFrame:
+    """One row per ``site`` (its host's hash) and ``node`` that two or more of its pages have.
 
-    A node belongs to the site's template if two or more pages have it, and at least ``min_share`` of them. A
-    tree thus has at most ``1 / min_share`` times the nodes of the host's average page.
+    It has the node's ``styles, presentation, content``, and says that ``node_pages`` of ``site_pages`` have it.
     """
     features = pages.select(_site().alias("site"), F.col("html").alias("text")).where("site IS NOT NULL")
     counted = (
@@ -93,9 +111,7 @@ def site_style_trees(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
     nodes = materialise(merged.where("node_pages > 1"), "style-nodes")
     roots = nodes.where("node = 0").selectExpr("site", "node_pages AS site_pages")
-    template = look_up(nodes, roots, ["site"], "inner").where(F.col("node_pages") >= min_share * F.col("site_pages"))
-    node = F.struct("node", "styles", "presentation", "content")
-    return template.groupBy("site").agg(F.collect_list(node).alias("nodes"))
+    return look_up(nodes, roots, ["site"], "inner")
 
 
 def _site() -> Column:
@@ -120,12 +136,29 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["site", "node", "feature", "chars"])
 
 
-def _extract(threshold: float, markups: pa.Array, sites: pa.Array, nodes: pa.Array) -> pa.Array:
-    trees, texts = {}, []
+def _by_key(nodes: pa.ListScalar) -> dict[int, dict]:
+    return {node["node"]: node for node in nodes.as_py() or ()}
+
+
+def _with_trees(markups: pa.Array, sites: pa.Array, nodes: pa.Array) -> Iterator[tuple[Page, dict[int, dict]]]:
+    """Each parsed page with the frequent nodes of its site."""
+    trees = {}
     for row, (markup, site) in enumerate(zip(markups.to_pylist(), sites.to_pylist())):
         if site not in trees:
-            trees[site] = {node["node"]: node for node in nodes[row].as_py() or ()}
-        texts.append(_main_text(parse_page(markup), trees[site], threshold))
+            trees[site] = _by_key(nodes[row])
+        yield parse_page(markup), trees[site]
+
+
+def _missing_keys(markups: pa.Array, sites: pa.Array, nodes: pa.Array) -> pa.Array:
+    """For each page, its nodes that are not among the frequent ones."""
+    pages = _with_trees(markups, sites, nodes)
+    keys = [list({element.key for element in page.elements if element.key not in tree}) for page, tree in pages]
+    return pa.array(keys, pa.list_(pa.int64()))
+
+
+def _extract(threshold: float, markups: pa.Array, sites: pa.Array, nodes: pa.Array, rare_nodes: pa.Array) -> pa.Array:
+    pages = zip(_with_trees(markups, sites, nodes), map(_by_key, rare_nodes))
+    texts = [_main_text(page, ChainMap(rare, tree) if rare else tree, threshold) for (page, tree), rare in pages]
     return pa.array(texts, pa.string())
 
 
@@ -139,7 +172,7 @@ class _Branch:
     peak: float = 0.0
 
 
-def _main_text(page: Page, tree: dict[int, dict], threshold: float) -> str:
+def _main_text(page: Page, tree: Mapping[int, dict], threshold: float) -> str:
     branches = _weigh(_without_furniture(page), tree)
     main = _main_branch(branches, threshold)
     cutoff, kept = threshold * branches[main].peak, {main}
@@ -189,7 +222,7 @@ def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
 
 
-def _weigh(elements: list[Element], tree: dict[int, dict]) -> dict[Element, _Branch]:
+def _weigh(elements: list[Element], tree: Mapping[int, dict]) -> dict[Element, _Branch]:
     """Carry importance from the leaves to the root. What the site's tree does not know is the page's own."""
     branches = {element: _Branch() for element in elements}
     for element, branch in reversed(branches.items()):

@@ -54,6 +54,16 @@ def test_articles_come_back_from_their_templates(spark, broadcast_nodes):
     assert values_of(extracted, "url", "text") == sorted(articles)
 
 
+@pytest.mark.parametrize("broadcast_nodes", [0, 1000])
+def test_a_small_section_of_a_large_host_loses_its_template(spark, broadcast_nodes):
+    (section, section_articles), (bulk, bulk_articles) = site("boxes", 8), site("semantic", 1000)
+    rows = [(None, f"https://large.example/{url}", markup) for _, url, markup in section + bulk + section[:1]]
+    articles = section_articles + bulk_articles + section_articles[:1]
+    extracted = extract_main_text(pages(spark, rows), broadcast_nodes=broadcast_nodes)
+    expected = sorted((f"https://large.example/{url}", text) for url, text in articles)
+    assert values_of(extracted, "url", "text") == expected
+
+
 def test_it_takes_other_pages_of_the_same_host_to_know_a_template(spark):
     rows = [(number, f"https://host{number}.example/", markup) for number, _, markup in site("boxes", 8)[0]]
     assert all("no responsibility" in text for text in values_of(extract_main_text(pages(spark, rows)), "text"))
