@@ -1,8 +1,11 @@
-"""Removing passages that the corpus has already, by hashing sliding runs of sentences.
+"""Removing passages that the corpus has already, by hashing sliding runs of sentences and words.
 
 Every run gets a 64-bit hash. One aggregation finds the smallest id that has each hash, and a join tells every
 other document which of its runs came earlier. Only hashes and ids are shuffled for that, and a passage that
 millions of documents share is reduced before the aggregation and split by adaptive execution in the join.
+
+There is about one run per word, so the far fewer *seeds* are compared first. Equal runs have equal seeds, and a
+run whose seed no other document has need not be shuffled.
 """
 
 from __future__ import annotations
@@ -18,23 +21,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.llm.ragged import STEP, from_lists, owners, sequence_hashes, sums
-from assayline.llm.words import Words, sliced, text_function
+from assayline.llm.ragged import STEP, bounds_of, from_lists, owners, sequence_hashes, sums
+from assayline.llm.words import Words, limit_arrow_batches, sliced, text_function
 from assayline.operators.skew import look_up
 from assayline.sources.folders import materialise
 
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
+# Changes no result. Shorter seeds are fewer, but more of them are shared by chance.
+_SEED_WORDS = 8
 
 
 @dataclass(frozen=True)
 class Spans:
-    """Which runs of consecutive sentences are compared.
+    """Which runs of consecutive sentences or words are compared.
 
     A span is a run of ``sentences`` sentences. One with under ``min_words`` words may be a stock phrase or repeat
     by chance, so it grows, forwards and also backwards, until it has that many. A shorter run is a span too if it
     has ``long_words`` words. Sentences end at a line break or at a word that ends in ``.``, ``!`` or ``?``, perhaps
     followed by a closing quote or bracket. They are compared word by word, with A-Z lowered.
+
+    A repeat may also start and end inside sentences. Any ``min_words`` words in a row are therefore a span if they
+    hold ``sentences`` whole sentences, and any ``long_words`` words in a row are one whatever they hold.
     """
 
     sentences: int = 3
@@ -43,15 +51,23 @@ class Spans:
 
 
 def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataFrame:
-    """Remove each sentence covered by a span that occurs under a smaller id, or earlier in the same text.
+    """Remove each word covered by a span that occurs under a smaller id, or earlier in the same text.
 
     Returns ``doc_id, text, n_sentences, n_removed_sentences, n_removed_words`` for every row. What is left on
     either side of a cut is joined by a line feed if the cut held one, and by a space otherwise. A text that loses
     nothing is unchanged, null included; one that loses everything is empty. Rows that share an id do not count as
     earlier than each other, a row without an id is compared only with itself, and other columns are ignored.
+    A sentence counts as removed if it loses all its words.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    hashed = texts.where("doc_id IS NOT NULL").mapInArrow(partial(_distinct_spans, spans), "doc_id long, span long")
+    limit_arrow_batches(documents.sparkSession)
+    named = texts.where("doc_id IS NOT NULL")
+    seeds = materialise(named.mapInArrow(partial(_distinct_seeds, spans), "doc_id long, seed long"), "seeds")
+    spread = seeds.groupBy("seed").agg(F.count("*").alias("holders")).where("holders > 1").select("seed")
+    shared = look_up(seeds, spread, ["seed"], "inner").groupBy("doc_id").agg(F.collect_set("seed").alias("shared"))
+
+    candidates = named.join(materialise(shared, "shared-seeds"), "doc_id")
+    hashed = candidates.mapInArrow(partial(_distinct_spans, spans), "doc_id long, span long")
     occurrences = materialise(hashed, "spans")
     holders = occurrences.groupBy("span").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
     repeats = look_up(occurrences, holders.where("holders > 1"), ["span"], "inner").where("doc_id > first")
@@ -64,7 +80,7 @@ def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataF
 
 class _Runs(NamedTuple):
     """Sentence ``s`` has the words ``word_bounds[s]:word_bounds[s + 1]``, and text ``i`` the sentences
-    ``bounds[i]:bounds[i + 1]``. Each span has its text, its first sentence, the one after its last, and its hash.
+    ``bounds[i]:bounds[i + 1]``. Each span has its text, its first word, the one after its last, and its hash.
     """
 
     word_bounds: np.ndarray
@@ -75,7 +91,7 @@ class _Runs(NamedTuple):
     hashes: np.ndarray
 
     def first_in_text(self) -> np.ndarray:
-        return np.sort(np.unique(_within_row(self.hashes, self.rows), return_index=True)[1])
+        return _first_in_row(self.hashes, self.rows)
 
 
 def _sentence_word_bounds(words: Words) -> np.ndarray:
@@ -85,26 +101,59 @@ def _sentence_word_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(is_boundary)
 
 
-def _runs(words: Words, spans: Spans) -> _Runs:
-    word_bounds = _sentence_word_bounds(words)
-    bounds = np.searchsorted(word_bounds, words.bounds)
-    row_of, count = owners(np.diff(bounds)), len(word_bounds) - 1
+def _runs(words: Words, hashes: np.ndarray, spans: Spans) -> _Runs:
+    word_bounds, row_of = _sentence_word_bounds(words), owners(words.counts)
+    long_hashes = _window_hashes(hashes, spans.long_words)
+    starts = np.arange(len(long_hashes))
+    kinds = [(starts, starts + spans.long_words, long_hashes), _sentence_runs(word_bounds, hashes, spans)]
+    if spans.min_words < spans.long_words:
+        short_hashes = _window_hashes(hashes, spans.min_words)
+        bounds_before = bounds_of(np.bincount(word_bounds))
+        bounds_within = bounds_before[spans.min_words + 1 :] - bounds_before[: len(short_hashes)]
+        starts = np.flatnonzero(bounds_within > spans.sentences)
+        kinds.append((starts, starts + spans.min_words, short_hashes[starts]))
+
+    first, end, hashed = map(np.concatenate, zip(*kinds))
+    in_one_text = row_of[first] == row_of[end - 1]
+    first, end, hashed = first[in_one_text], end[in_one_text], hashed[in_one_text]
+    return _Runs(word_bounds, np.searchsorted(word_bounds, words.bounds), row_of[first], first, end, hashed)
+
 
+def _sentence_runs(word_bounds: np.ndarray, hashes: np.ndarray, spans: Spans) -> tuple[np.ndarray, ...]:
+    """First word, end and hash of the spans of whole sentences that are too short for ``long_words`` to cover."""
+    count = len(word_bounds) - 1
     first = np.arange(count - spans.sentences + 1)
     end = first + spans.sentences
     grown_end = np.searchsorted(word_bounds, word_bounds[first] + spans.min_words)
     grown_first = np.searchsorted(word_bounds, word_bounds[end] - spans.min_words, side="right") - 1
     firsts, ends = [first, np.minimum(first, grown_first)], [np.maximum(end, grown_end), end]
-    for length in range(1, spans.sentences):
-        firsts.append(np.flatnonzero(word_bounds[length:] - word_bounds[:-length] >= spans.long_words))
-        ends.append(firsts[-1] + length)
 
     first, end = np.concatenate(firsts), np.concatenate(ends)
     first, end = np.divmod(np.unique((first * (count + 1) + end)[(first >= 0) & (end <= count)]), count + 1)
-    in_one_text = row_of[first] == row_of[end - 1]
-    first, end = first[in_one_text], end[in_one_text]
-    sentence_hashes = sequence_hashes(words.hashes(), word_bounds[:-1], np.diff(word_bounds))
-    return _Runs(word_bounds, bounds, row_of[first], first, end, sequence_hashes(sentence_hashes, first, end - first))
+    is_short = word_bounds[end] - word_bounds[first] < spans.long_words
+    first, end = first[is_short], end[is_short]
+    sentence_hashes = sequence_hashes(hashes, word_bounds[:-1], np.diff(word_bounds))
+    return word_bounds[first], word_bounds[end], sequence_hashes(sentence_hashes, first, end - first)
+
+
+def _window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place that has so many left."""
+    windows = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for place in range(size):
+        windows *= STEP
+        windows += hashes[place : place + len(windows)]
+    return windows
+
+
+def _seeds(hashes: np.ndarray, firsts: np.ndarray, spans: Spans) -> np.ndarray:
+    """Each span's smallest hash of a few words in a row, among as many opening words as every span has."""
+    opening = min(spans.min_words, spans.long_words)
+    size = min(_SEED_WORDS, opening)
+    pieces = _window_hashes(hashes, size)
+    smallest = pieces[: max(len(hashes) - opening + 1, 0)].copy()
+    for place in range(1, opening - size + 1):
+        np.minimum(smallest, pieces[place : place + len(smallest)], out=smallest)
+    return smallest[firsts]
 
 
 def _within_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -112,24 +161,51 @@ def _within_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return hashes.view(np.uint64) + rows.view(np.uint64) * STEP
 
 
+def _first_in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.sort(np.unique(_within_row(hashes, rows), return_index=True)[1])
+
+
+def _is_listed(hashes: np.ndarray, rows: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each hash is in the list of its row."""
+    listed, bounds = from_lists(lists)
+    known = pa.array(_within_row(listed, owners(np.diff(bounds))))
+    return pc.is_in(pa.array(_within_row(hashes, rows)), known).to_numpy(zero_copy_only=False)
+
+
+def _distinct_seeds(spans: Spans, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        runs, seeds = _seeded_runs(batch["text"], spans)
+        changes = np.flatnonzero(np.diff(seeds, prepend=seeds[:1]).astype(bool) | (np.diff(runs.rows, prepend=-1) != 0))
+        kept = changes[_first_in_row(seeds[changes], runs.rows[changes])]
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(runs.rows[kept]), "seed": seeds[kept].view(np.int64)})
+
+
 def _distinct_spans(spans: Spans, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        runs = _runs(Words.of(pc.ascii_lower(batch["text"])), spans)
-        kept = runs.first_in_text()
+        runs, seeds = _seeded_runs(batch["text"], spans)
+        seeded = np.flatnonzero(_is_listed(seeds, runs.rows, batch["shared"]))
+        kept = seeded[_first_in_row(runs.hashes[seeded], runs.rows[seeded])]
         doc_ids = batch["doc_id"].take(runs.rows[kept])
         yield pa.record_batch({"doc_id": doc_ids, "span": runs.hashes[kept].view(np.int64)})
 
 
+def _seeded_runs(texts: pa.Array, spans: Spans) -> tuple[_Runs, np.ndarray]:
+    words = Words.of(pc.ascii_lower(texts))
+    hashes = words.hashes()
+    runs = _runs(words, hashes, spans)
+    return runs, _seeds(hashes, runs.firsts, spans)
+
+
 def _cut(spans: Spans, texts: pa.Array, earlier: pa.Array) -> pa.Array:
     words = Words.of(pc.ascii_lower(texts))
-    runs, (known, known_bounds) = _runs(words, spans), from_lists(earlier)
+    runs = _runs(words, words.hashes(), spans)
     repeated = np.ones(len(runs.hashes), bool)
     repeated[runs.first_in_text()] = False
-    repeated |= np.isin(_within_row(runs.hashes, runs.rows), _within_row(known, owners(np.diff(known_bounds))))
-    opened, closed = (np.bincount(side[repeated], minlength=len(runs.word_bounds)) for side in (runs.firsts, runs.ends))
-    removed = np.cumsum(opened - closed)[:-1] > 0
+    repeated |= _is_listed(runs.hashes, runs.rows, earlier)
+    opened, closed = (np.bincount(side[repeated], minlength=len(words.starts) + 1) for side in (runs.firsts, runs.ends))
+    removed_words = np.cumsum(opened - closed)[:-1] > 0
 
-    removed_words = np.repeat(removed, np.diff(runs.word_bounds))
+    removed = sums(~removed_words, runs.word_bounds) == 0
     losses, cleaned = sums(removed_words, words.bounds), texts.cast(pa.large_binary()).to_pylist()
     for row in np.flatnonzero(losses):
         own, offset = slice(words.bounds[row], words.bounds[row + 1]), words.offsets[row]

@@ -2,6 +2,8 @@
 
 import random
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 
@@ -36,19 +38,30 @@ def spans_of(sentences):
     return sorted(spans - {None})
 
 
+def word_spans_of(bounds):
+    around_three = (at for at in range(bounds[-1] - 19) if bisect_right(bounds, at + 20) - bisect_left(bounds, at) > 3)
+    return [(at, at + 20) for at in around_three] + [(at, at + 25) for at in range(bounds[-1] - 24)]
+
+
 def assert_equals_sequential_pass(result, texts: dict):
     seen, cleaned = set(), by_id(result)
     assert cleaned.keys() == texts.keys()
     for doc_id, text in sorted(texts.items()):
         sentences, removed = sentences_of(text), set()
+        bounds, lowered = [0, *accumulate(map(len, sentences))], words_of(lower_ascii(text))
         for first, end in spans_of(sentences):
             key = tuple(lower_ascii(" ".join(sentence)) for sentence in sentences[first:end])
+            removed.update(range(bounds[first], bounds[end]) if key in seen else ())
+            seen.add(key)
+        for first, end in word_spans_of(bounds):
+            key = " ".join(lowered[first:end])
             removed.update(range(first, end) if key in seen else ())
             seen.add(key)
-        kept = [word for place, sentence in enumerate(sentences) if place not in removed for word in sentence]
+        kept = [word for place, word in enumerate(words_of(text)) if place not in removed]
+        emptied = sum(removed.issuperset(range(*sentence)) for sentence in pairwise(bounds))
         row = cleaned[doc_id]
         assert words_of(row["text"]) == kept
-        assert (row["n_sentences"], row["n_removed_sentences"]) == (len(sentences), len(removed))
+        assert (row["n_sentences"], row["n_removed_sentences"]) == (len(sentences), emptied)
         assert row["n_removed_words"] == len(words_of(text)) - len(kept)
         assert removed or row["text"] == text
     assert any(row["n_removed_words"] for row in cleaned.values())
@@ -63,6 +76,18 @@ def test_removal_equals_a_sequential_pass(spark):
     assert_equals_sequential_pass(result, dict(enumerate(texts)))
 
 
+def test_a_repeat_that_starts_and_ends_inside_sentences_is_cut(spark):
+    def passage(name, *lengths):
+        return ". ".join(" ".join(f"{name}{part}w{at}" for at in range(size)) for part, size in enumerate(lengths))
+
+    long_enough = [passage("a", 17, 9, 3, 6, 16), passage("b", 20, 13, 20), passage("c", 25)]
+    long_enough.append(passage("d", 1, 9, 3, 6, 1))
+    too_short = [passage("e", 24), passage("f", 1, 8, 3, 6, 1)]
+    first, later = ([f"{word} {text} {word}." for text in long_enough + too_short] for word in ("one", "two"))
+    result = remove_repeated_spans(documents(spark, first + later))
+    assert [text for _, text in values_of(result, "doc_id", "text")] == first + ["two two."] * 4 + later[4:]
+
+
 def test_cuts_keep_the_lines_apart_and_rows_without_their_own_id_stay(spark):
     passage = prose(random.Random(2), 1, 60)
     texts = [passage, passage, f"Before. {passage} After.", f"Above. {passage}\nBelow.", f" {passage}\n", passage]
