@@ -34,15 +34,15 @@ _COLUMNS_PER_PRODUCT = 896
 class Architecture:
     """Windows of ``window`` tokens start ``stride`` apart, and each predicts its last ``stride`` next tokens.
 
-    The ``symbols`` commonest subwords have weights of their own. All others share one symbol, whose probability
-    is divided among them by their counts plus one.
+    Every subword seen in training has weights of its own, or only the ``symbols`` commonest if that is given. All
+    others share one symbol, whose probability is divided among them by their counts plus one.
     """
 
     window: int = 32
     stride: int = 16
     width: int = 16
     hidden: int = 32
-    symbols: int = 2048
+    symbols: int | None = None
     classes: int = 32
     batch_windows: int = 256
 
@@ -56,7 +56,7 @@ class AttentionModel:
 
     def __init__(self, counts: np.ndarray, shape: Architecture = Architecture()) -> None:
         self.shape, self.vocabulary_size, self.padding = shape, len(counts), len(counts)
-        own = np.argsort(-counts, kind="stable")[: min(shape.symbols, np.count_nonzero(counts), len(counts) - 1)]
+        own = np.argsort(-counts, kind="stable")[: min(np.count_nonzero(counts), len(counts) - 1)][: shape.symbols]
         self.symbol_of = np.full(len(counts) + 1, len(own), np.intp)
         self.symbol_of[own], self.symbol_of[self.padding] = np.arange(len(own)), len(own) + 1
         self.frequencies = np.bincount(self.symbol_of[:-1], counts + 1)

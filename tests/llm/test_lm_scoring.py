@@ -58,6 +58,15 @@ def test_a_window_gives_its_first_token_the_context_of_the_window_before(model_a
     assert scores[2, 0] != scores[5, 0] and scores[2, 1] == 0
 
 
+def test_context_tells_apart_the_rarest_subwords_of_a_wide_vocabulary():
+    model, chance = AttentionModel(np.append(np.arange(5000, 0, -1), [0, 0])), np.random.default_rng(7)
+    weights = {name: chance.normal(0, 0.3, values.shape) for name, values in model.initial_weights().items()}
+    windows, _ = model.windows(np.array([4998, 0, 4999, 0]), np.array([0, 2, 4]))
+    after_one, after_other = model.predict(weights, windows)[:, 1]
+    assert after_one != pytest.approx(after_other)
+    assert len(set(model.symbol_of[:5001])) == 5001
+
+
 def test_gradients_equal_finite_differences(model_and_weights):
     model, weights = model_and_weights
     windows, _ = model.windows(np.random.default_rng(2).integers(5, size=30), np.array([0, 1, 12, 30]))
