@@ -93,3 +93,19 @@ def test_overlapping_scopes_leave_no_setting_behind(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get("assayline.example", None) == "on"
     assert spark.conf.get("assayline.example", None) is None
+
+
+def test_tracing_shuffles_each_side_once(spark):
+    versions = [record(source_ref=None)] * 2 + [record(source_ref=None, currency="CHF"), record(source_ref="")]
+    rows = [row | {"after_run": 0} for row in versions] + [record(source_ref=None, currency="USD", after_run=1)]
+    silver = frame(spark, rows, f"{SILVER}, after_run int")
+    published = frame(
+        spark,
+        [{"isin": isin(1), "caev": "DVCA", "ex_date": date(2026, 3, 2), "golden_source": "ISSUER", "run_number": 1}],
+        "isin string, caev string, ex_date date, golden_source string, source_ref string, "
+        "changed_in_version int, run_number int, lei_request_id bigint",
+    )
+    with scoped_settings(spark, NO_BROADCAST):
+        traced = trace_published(published, silver, hot_records=False)
+        assert planned_shuffles(traced) == 2
+        assert values_of(traced, "rows_in_file") == values_of(trace_published(published, silver), "rows_in_file") == [2]
