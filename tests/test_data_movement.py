@@ -109,3 +109,15 @@ def test_tracing_shuffles_each_side_once(spark):
         traced = trace_published(published, silver, hot_records=False)
         assert planned_shuffles(traced) == 2
         assert values_of(traced, "rows_in_file") == values_of(trace_published(published, silver), "rows_in_file") == [2]
+
+
+def test_a_run_that_stopped_at_its_golden_table_resumes_without_a_shuffle(spark, warehouse, monkeypatch):
+    def fail_on_golden(name, _rows):
+        if name == GOLDEN_TABLE:
+            raise OSError("storage is away")
+
+    with pytest.raises(OSError):
+        master_on(1, Warehouse(spark, warehouse.folder.path, audit=fail_on_golden), record())
+    shuffles = count_shuffles(monkeypatch)
+    assert values_of(master_on(1, warehouse, record()).read(GOLDEN_TABLE), "source_ref") == ["R1"]
+    assert shuffles == {GOLDEN_TABLE: 0}
