@@ -121,3 +121,16 @@ def test_a_run_that_stopped_at_its_golden_table_resumes_without_a_shuffle(spark,
     shuffles = count_shuffles(monkeypatch)
     assert values_of(master_on(1, warehouse, record()).read(GOLDEN_TABLE), "source_ref") == ["R1"]
     assert shuffles == {GOLDEN_TABLE: 0}
+
+
+def test_one_shuffle_takes_changed_records_from_checked_to_published(spark, warehouse, monkeypatch):
+    shuffles = count_shuffles(monkeypatch)
+    for day in (1, 2):
+        run = master_on(day, warehouse, record(isin=isin(day)), record(source_ref=f"N{day}", isin=isin(10 + day)))
+        with scoped_settings(spark, NO_BROADCAST):
+            store_enrichment(run, frame(spark, [], LEI_RESPONSES))
+            publish_run(run)
+    tables = (REPORTS_TABLE, GOLDEN_TABLE, AGREEMENT_TABLE, TALLIES_TABLE, CHANGE_LOG_TABLE, PUBLISHED_TABLE)
+    assert [shuffles[name] for name in tables] == [1, 0, 0, 0, 0, 0]
+    assert values_of(run.read(ENRICHED_TABLE), "isin") == [isin(2), isin(11), isin(12)]
+    assert values_of(PublishedEvents(warehouse).read(), "isin") == [isin(1), isin(2), isin(11), isin(12)]
