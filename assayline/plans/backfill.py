@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, FEEDS, EventFamily, Feed
+from assayline.functions.identifiers import valid_isin_sql
 from assayline.operators.entities import current_answers, with_lei
 from assayline.operators.mastering import check_latest, master
 from assayline.operators.quality import quality_kpi
 from assayline.operators.rules import passing
 from assayline.operators.standardise import to_bronze, to_silver
 from assayline.plans.daily import publish_run, run_daily_job
-from assayline.plans.mastering import ENRICHED_TABLE, KPI_TABLE, read_kpi_history
+from assayline.plans.mastering import ENRICHED_TABLE, KPI_TABLE, event_buckets, read_kpi_history
 from assayline.plans.publishing import PublishedEvents
-from assayline.schemas import EVENT_KEY
+from assayline.schemas import EVENT_KEY, RECORD_KEY
 from assayline.session import concurrently
 from assayline.sources.archive import Archive
+from assayline.sources.buckets import Buckets, bucket_count
 from assayline.sources.folders import materialise
 from assayline.sources.landing import Landing
 from assayline.sources.warehouse import Run, Warehouse
@@ -67,7 +69,7 @@ def backfill_kpi_history(past: Sequence[Delivery], warehouse: Warehouse) -> Data
         checked = check_latest(silver)
         run.store(KPI_TABLE, quality_kpi(checked, passing(checked).select(*EVENT_KEY).distinct(), run.time))
 
-    _for_each_run(past, warehouse, record)
+    _for_each_run(past, _parsed_once(past)[0], warehouse, record)
     return read_kpi_history(warehouse)
 
 
@@ -76,20 +78,32 @@ def backfill_published(past: Sequence[Delivery], warehouse: Warehouse) -> Publis
 
     The runs' golden records do not depend on each other and are computed side by side; the merges do.
     """
+    parsed, count = _parsed_once(past)
+    buckets = event_buckets(parsed.where(valid_isin_sql("isin")), count)
 
     def enrich(run: Run, silver: DataFrame, seen: Archive) -> None:
-        run.store(ENRICHED_TABLE, with_lei(master(silver), current_answers(seen.read("lei_responses"))))
+        golden, answers = master(silver, buckets=buckets), current_answers(seen.read("lei_responses"))
+        run.store(ENRICHED_TABLE, with_lei(golden, answers, buckets), buckets=buckets)
 
-    for run in _for_each_run(past, warehouse, enrich):
+    for run in _for_each_run(past, parsed, warehouse, enrich):
         publish_run(run)
     return PublishedEvents(warehouse)
 
 
+def _parsed_once(past: Sequence[Delivery]) -> tuple[DataFrame, int]:
+    """All stored silver rows, and the number of buckets for so many.
+
+    Unless a record is hot, they lie in buckets by record, so that no run shuffles them again.
+    """
+    silver = materialise(archived_silver(past[-1].seen).drop("source_file"), "silver")
+    buckets = Buckets(RECORD_KEY, bucket_count(silver))
+    return buckets.materialise(silver, "records") if buckets.suit(silver) else silver, buckets.count
+
+
 def _for_each_run(
-    past: Sequence[Delivery], warehouse: Warehouse, step: Callable[[Run, DataFrame, Archive], None]
+    past: Sequence[Delivery], silver: DataFrame, warehouse: Warehouse, step: Callable[[Run, DataFrame, Archive], None]
 ) -> list[Run]:
-    """Parse the feeds once, and give each run the silver rows and the part of the archive that it had seen."""
-    silver = materialise(archived_silver(past[-1].seen), "silver")
+    """Give each run the silver rows and the part of the archive that it had seen."""
 
     def take_step(run: Run, seen: Archive) -> None:
         step(run, silver.where(F.col("ingest_ts") < F.lit(seen.before)) if seen.before else silver, seen)

@@ -134,3 +134,26 @@ def test_one_shuffle_takes_changed_records_from_checked_to_published(spark, ware
     assert [shuffles[name] for name in tables] == [1, 0, 0, 0, 0, 0]
     assert values_of(run.read(ENRICHED_TABLE), "isin") == [isin(2), isin(11), isin(12)]
     assert values_of(PublishedEvents(warehouse).read(), "isin") == [isin(1), isin(2), isin(11), isin(12)]
+
+
+@pytest.fixture(scope="module")
+def backfilled(spark, tmp_path_factory):
+    """A warehouse whose second run moved a record to another instrument, and the shuffles of that run."""
+    root = tmp_path_factory.mktemp("backfilled")
+    lines = [issuer_line("R1"), issuer_line("R1", isin=isin(2), ingest_ts=at("2026-04-01"))]
+    archive = Archive(spark, write_archive(root / "archive", {"issuer_feed": lines}))
+    warehouse = Warehouse(spark, str(root / "warehouse"))
+    with pytest.MonkeyPatch.context() as monkeypatch, scoped_settings(spark, NO_BROADCAST):
+        shuffles = count_shuffles(monkeypatch)
+        backfill_published(deliveries(archive, [at("2026-03-01"), at("2026-05-01")]), warehouse)
+    return warehouse, shuffles
+
+
+def test_a_restore_rewrites_the_table_within_its_buckets(spark, backfilled, warehouse, monkeypatch):
+    published, shuffles = PublishedEvents(warehouse), count_shuffles(monkeypatch)
+    with scoped_settings(spark, NO_BROADCAST):
+        for version in (1, 2):
+            source, buckets = backfilled[0].table(ENRICHED_TABLE).read_bucketed(version)
+            published.publish(source, version, buckets)
+        published.restore(1)
+    assert (values_of(published.read(), "isin"), shuffles[PUBLISHED_TABLE]) == ([isin(1)], 0)
