@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline import schemas
+from assayline.sources.folders import COMPACT_PARQUET
 
 # By default a file stream silently skips files a week older than the newest one it has seen.
 NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
@@ -64,7 +65,7 @@ class Archive:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        rows.write.mode("append").parquet(self.path(name))
+        rows.write.options(**COMPACT_PARQUET).mode("append").parquet(self.path(name))
 
     def _in_period(self, name: str, rows: DataFrame) -> DataFrame:
         arrival_time = TABLES[name].arrival_time

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,8 @@ from assayline.config import CASH_EVENTS, EventFamily
 from assayline.operators.quality import score_files, tally_files
 from assayline.plans.lookups import stored_lookups
 from assayline.plans.mastering import GOLDEN_TABLE, store_master_tables
+from assayline.schemas import LINEAGE_COLUMNS
+from assayline.sources.folders import materialise
 from assayline.sources.warehouse import Run, Warehouse
 
 FILE_TALLIES_TABLE = "file_tallies"
@@ -26,7 +27,12 @@ FILE_QUALITY_TABLE = "file_quality"
 
 def refresh_golden(silver: DataFrame, warehouse: Warehouse, family: EventFamily = CASH_EVENTS) -> None:
     """Refresh the checked, quarantine, golden and reconciliation tables after each increment."""
-    _for_each_increment(silver, warehouse, GOLDEN_TABLE, partial(store_master_tables, family=family))
+
+    def refresh(run: Run, increment: DataFrame) -> None:
+        # An increment is measured before it is dealt into buckets, which should not mean parsing it twice.
+        store_master_tables(run, materialise(increment.drop(*LINEAGE_COLUMNS), "arrived"), family)
+
+    _for_each_increment(silver, warehouse, GOLDEN_TABLE, refresh)
 
 
 def refresh_file_quality(silver: DataFrame, warehouse: Warehouse, family: EventFamily = CASH_EVENTS) -> None:

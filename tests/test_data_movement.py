@@ -157,3 +157,13 @@ def test_a_restore_rewrites_the_table_within_its_buckets(spark, backfilled, ware
             published.publish(source, version, buckets)
         published.restore(1)
     assert (values_of(published.read(), "isin"), shuffles[PUBLISHED_TABLE]) == ([isin(1)], 0)
+
+
+def test_a_stream_shuffles_its_valid_records_once_for_all_event_tables(spark, warehouse, tmp_path, monkeypatch):
+    inbox, shuffles = Archive(spark, str(tmp_path / "inbox")), count_shuffles(monkeypatch)
+    inbox.append("silver", frame(spark, [record(), record("EXCHANGE")], SILVER))
+    refresh_golden(spark.readStream.schema(SILVER).parquet(inbox.path("silver")), warehouse)
+    assert [shuffles[name] for name in (GOLDEN_TABLE, AGREEMENT_TABLE, TALLIES_TABLE)] == [0, 0, 0]
+    assert values_of(warehouse.table(AGREEMENT_TABLE).read(), "valid_records") == [2]
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
