@@ -167,3 +167,11 @@ def test_a_stream_shuffles_its_valid_records_once_for_all_event_tables(spark, wa
     assert values_of(warehouse.table(AGREEMENT_TABLE).read(), "valid_records") == [2]
     files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_backfilled_run_shuffles_its_records_only_by_instrument(backfilled):
+    warehouse, shuffles = backfilled
+    # The other two are those of the registry responses.
+    assert shuffles[ENRICHED_TABLE] == 3
+    drift = publish_drift(PublishedEvents(warehouse).read(), warehouse.table(ENRICHED_TABLE).read())
+    assert values_of(drift, "isin", "drift") == [(isin(1), "WITHDRAWN")]
