@@ -175,3 +175,9 @@ def test_a_backfilled_run_shuffles_its_records_only_by_instrument(backfilled):
     assert shuffles[ENRICHED_TABLE] == 3
     drift = publish_drift(PublishedEvents(warehouse).read(), warehouse.table(ENRICHED_TABLE).read())
     assert values_of(drift, "isin", "drift") == [(isin(1), "WITHDRAWN")]
+
+
+def test_a_new_version_is_stored_without_a_shuffle_and_leaves_the_earlier_one_readable(backfilled):
+    warehouse, shuffles = backfilled
+    assert shuffles[PUBLISHED_TABLE] == 0
+    assert values_of(PublishedEvents(warehouse).read(1), "isin") == [isin(1)]
