@@ -181,3 +181,9 @@ def test_a_new_version_is_stored_without_a_shuffle_and_leaves_the_earlier_one_re
     warehouse, shuffles = backfilled
     assert shuffles[PUBLISHED_TABLE] == 0
     assert values_of(PublishedEvents(warehouse).read(1), "isin") == [isin(1)]
+
+
+def test_changes_are_found_without_a_shuffle(backfilled):
+    warehouse, shuffles = backfilled
+    assert shuffles[CHANGE_LOG_TABLE] == 0
+    assert values_of(PublishedEvents(warehouse).change_log(), "version", "isin") == [(1, isin(1)), (2, isin(2))]
