@@ -187,3 +187,21 @@ def test_changes_are_found_without_a_shuffle(backfilled):
     warehouse, shuffles = backfilled
     assert shuffles[CHANGE_LOG_TABLE] == 0
     assert values_of(PublishedEvents(warehouse).change_log(), "version", "isin") == [(1, isin(1)), (2, isin(2))]
+
+
+def test_large_files_reach_the_import_tasks_a_few_at_a_time(spark, landing, tmp_path, monkeypatch):
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 8 * 2**20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def guarded(rows, task, schema):
+        return map_in_arrow(rows, lambda batches: task(map(small, batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", guarded)
+    files = [message_file(f"{number}.mt564", "x" * 2**20) for number in range(24)]
+    landing.import_feeds(Archive(spark, write_archive(tmp_path / "archive", {"depositary_files": files})), [DEPOSITARY])
+    assert [path.stat().st_size for path in (tmp_path / "landing").rglob("*.imported")] == [2**20] * 24
