@@ -205,3 +205,10 @@ def test_large_files_reach_the_import_tasks_a_few_at_a_time(spark, landing, tmp_
     files = [message_file(f"{number}.mt564", "x" * 2**20) for number in range(24)]
     landing.import_feeds(Archive(spark, write_archive(tmp_path / "archive", {"depositary_files": files})), [DEPOSITARY])
     assert [path.stat().st_size for path in (tmp_path / "landing").rglob("*.imported")] == [2**20] * 24
+
+
+def test_a_merge_keeps_source_changes_and_target_in_the_same_buckets(backfilled):
+    tables = (backfilled[0].table(name).read_bucketed() for name in (PUBLISHED_TABLE, CHANGE_LOG_TABLE, ENRICHED_TABLE))
+    scans, layouts = zip(*tables)
+    assert layouts[0] is not None and layouts[0] == layouts[1] == layouts[2]
+    assert values_of(merge_actions(*scans), "isin", "merge_action") == [(isin(1), "KEPT"), (isin(2), "INSERTED")]
