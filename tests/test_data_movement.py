@@ -27,6 +27,7 @@ from assayline.schemas import LEI_RESPONSES, RECORD_COLUMNS, RECORD_KEY, SILVER
 from assayline.session import scoped_settings
 from assayline.sources.archive import Archive
 from assayline.sources.buckets import Buckets
+from assayline.sources.folders import COMPACT_PARQUET
 from assayline.sources.warehouse import VersionedTable, Warehouse
 from assayline.streaming.refresh import refresh_golden
 from tests.builders import at, frame, isin, issuer_line, message_file, record, write_archive
@@ -212,3 +213,14 @@ def test_a_merge_keeps_source_changes_and_target_in_the_same_buckets(backfilled)
     scans, layouts = zip(*tables)
     assert layouts[0] is not None and layouts[0] == layouts[1] == layouts[2]
     assert values_of(merge_actions(*scans), "isin", "merge_action") == [(isin(1), "KEPT"), (isin(2), "INSERTED")]
+
+
+def test_runs_of_sorted_keys_and_their_amounts_take_less_room_than_with_a_dictionary(spark, tmp_path):
+    def size(folder: str) -> int:
+        return sum(path.stat().st_size for path in (tmp_path / folder).glob("*.parquet"))
+
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("string(100000 + id DIV 3) AS key", "decimal(id DIV 3) AS amount")
+    rows.write.options(**COMPACT_PARQUET).parquet(str(tmp_path / "dictionary"))
+    Buckets(["key"], 1).write(rows, str(tmp_path / "buckets"))
+    assert size("buckets") < 0.6 * size("dictionary")
+    assert values_of(spark.read.parquet(str(tmp_path / "buckets")), *rows.columns) == values_of(rows, *rows.columns)
