@@ -29,17 +29,23 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def current_answers(responses: DataFrame) -> DataFrame:
-    """Each instrument's newest successful response, parsed. A failed request never erases an answer."""
-    newest = first_per_key(responses.where(_SUCCEEDED), ["isin"], [F.desc("fetched_ts"), F.desc("request_id")])
-    parsed = parse_responses(newest)
-    return parsed.selectExpr("isin", "lei", "entity_name", "match_count", "request_id AS lei_request_id")
+def current_answers(responses: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    """Each instrument's newest successful response, parsed. A failed request never erases an answer.
 
+    The bodies are parsed where they lie and never shuffled. Given ``buckets`` by instrument, the answers go straight
+    into those, unless a hot instrument's must be reduced first.
+    """
+    parsed = parse_responses(responses)
+    if buckets and buckets.suit(responses):
+        parsed = buckets.deal(parsed)
+    newest = first_per_key(parsed, ["isin"], [F.desc("fetched_ts"), F.desc("request_id")])
+    return newest.selectExpr("isin", "lei", "entity_name", "match_count", "request_id AS lei_request_id")
 
-def instrument_lei(events: DataFrame, responses: DataFrame) -> DataFrame:
+
+def instrument_lei(events: DataFrame, responses: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """One row per instrument among the events, with its LEI, legal name, number of matches and their request."""
     instruments = events.select("isin").distinct()
-    return instruments.join(current_answers(responses), "isin", "left").fillna(0, ["match_count"])
+    return instruments.join(current_answers(responses, buckets), "isin", "left").fillna(0, ["match_count"])
 
 
 def with_lei(golden: DataFrame, answers: DataFrame, buckets: Buckets | None = None) -> DataFrame:

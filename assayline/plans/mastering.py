@@ -172,7 +172,7 @@ def store_enrichment(run: Run, responses: DataFrame | Registry) -> DataFrame:
     golden, buckets = run.read_bucketed(GOLDEN_TABLE)
     if isinstance(responses, Registry):
         responses = responses.responses_for(golden)
-    run.store(LEI_TABLE, instrument_lei(golden, responses), buckets=buckets and replace(buckets, order=()))
+    run.store(LEI_TABLE, instrument_lei(golden, responses, buckets), buckets=buckets and replace(buckets, order=()))
     answers, _ = run.read_bucketed(LEI_TABLE)
     return run.store(ENRICHED_TABLE, with_lei(golden, answers, buckets), buckets=buckets)
 

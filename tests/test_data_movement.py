@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from assayline.config import DEPOSITARY
+from assayline.operators.entities import current_answers
 from assayline.operators.mastering import compare_outcomes, fold_versions, record_outcomes
 from assayline.operators.merging import merge_actions, publish_drift
 from assayline.operators.versions import trace_published
@@ -17,6 +18,7 @@ from assayline.plans.mastering import (
     CHECKED_TABLE,
     ENRICHED_TABLE,
     GOLDEN_TABLE,
+    LEI_TABLE,
     REPORTS_TABLE,
     TALLIES_TABLE,
     store_enrichment,
@@ -30,7 +32,7 @@ from assayline.sources.buckets import Buckets
 from assayline.sources.folders import COMPACT_PARQUET
 from assayline.sources.warehouse import VersionedTable, Warehouse
 from assayline.streaming.refresh import refresh_golden
-from tests.builders import at, frame, isin, issuer_line, message_file, record, write_archive
+from tests.builders import at, frame, isin, issuer_line, message_file, record, response, write_archive
 from tests.support import values_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -224,3 +226,14 @@ def test_runs_of_sorted_keys_and_their_amounts_take_less_room_than_with_a_dictio
     Buckets(["key"], 1).write(rows, str(tmp_path / "buckets"))
     assert size("buckets") < 0.6 * size("dictionary")
     assert values_of(spark.read.parquet(str(tmp_path / "buckets")), *rows.columns) == values_of(rows, *rows.columns)
+
+
+def test_registry_answers_are_shuffled_once_and_without_their_bodies(spark, warehouse, monkeypatch):
+    late = {"fetched_ts": at("2026-02-04")}
+    rows = [response(1, isin(1), "B", **late), response(2, isin(1), "A"), response(3, isin(1), http_status=500, **late)]
+    responses, shuffles = frame(spark, rows, LEI_RESPONSES), count_shuffles(monkeypatch)
+    with scoped_settings(spark, NO_BROADCAST):
+        enriched = store_enrichment(master_on(5, warehouse, record()), responses)
+    assert (values_of(enriched, "lei", "lei_request_id"), shuffles[LEI_TABLE]) == ([("B", 1)], 1)
+    plan = current_answers(responses)._jdf.queryExecution().executedPlan().toString()
+    assert "response_body" not in plan.partition("Exchange hashpartitioning")[0]
