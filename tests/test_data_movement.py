@@ -237,3 +237,13 @@ def test_registry_answers_are_shuffled_once_and_without_their_bodies(spark, ware
     assert (values_of(enriched, "lei", "lei_request_id"), shuffles[LEI_TABLE]) == ([("B", 1)], 1)
     plan = current_answers(responses)._jdf.queryExecution().executedPlan().toString()
     assert "response_body" not in plan.partition("Exchange hashpartitioning")[0]
+
+
+def test_drift_is_found_without_a_shuffle(spark, backfilled):
+    published, buckets = PublishedEvents(backfilled[0]).read_bucketed()
+    golden, _ = backfilled[0].table(ENRICHED_TABLE).read_bucketed()
+    with scoped_settings(spark, NO_BROADCAST):
+        drift = publish_drift(published, golden.replace("EUR", "USD", "currency"), buckets=buckets)
+        assert planned_shuffles(drift) == 0
+        found = values_of(drift, "isin", "drift", "stale_columns")
+    assert found == [(isin(1), "WITHDRAWN", []), (isin(2), "STALE", ["currency"])]
