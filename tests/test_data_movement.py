@@ -247,3 +247,9 @@ def test_drift_is_found_without_a_shuffle(spark, backfilled):
         assert planned_shuffles(drift) == 0
         found = values_of(drift, "isin", "drift", "stale_columns")
     assert found == [(isin(1), "WITHDRAWN", []), (isin(2), "STALE", ["currency"])]
+
+
+def test_the_previous_version_is_read_from_its_stored_copy_without_a_shuffle(backfilled):
+    earlier = PublishedEvents(backfilled[0]).read_with_versions(as_of=1)
+    assert planned_shuffles(earlier) == 0
+    assert values_of(earlier, "isin", "changed_in_version") == [(isin(1), 1)]
