@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, EventFamily
 from assayline.operators.merging import changes_between
 from assayline.operators.rules import apply_rules, failing, passed, passing
-from assayline.operators.skew import first_per_key, flag_members, look_up, look_up_bucketed
+from assayline.operators.skew import first_per_key, flag_members, hashed, look_up, look_up_bucketed
 from assayline.schemas import EVENT_FIELDS, LINEAGE_COLUMNS, RECORD_KEY, VERSION_ORDER
 from assayline.sources.buckets import Buckets
 
@@ -57,6 +57,23 @@ def latest_versions(
     return keyed.unionByName(versions.where(~has_reference()))
 
 
+def latest_by_run(silver: DataFrame, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
+    """The :func:`latest_versions` of many runs at once, from rows that name the ``first_run`` to have seen them.
+
+    A version is the latest from that run until the run it is ``replaced_in``, which is null if there is none.
+    """
+    candidates = latest_versions(silver, order, keys=[*RECORD_KEY, "first_run"])
+    newest_first = Window.partitionBy(*hashed(RECORD_KEY)).orderBy(*map(F.desc, order), "first_run")
+    replaced_in = F.min("first_run").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return candidates.withColumn("replaced_in", replaced_in).where("replaced_in IS NULL OR first_run < replaced_in")
+
+
+def latest_in_run(versions: DataFrame, number: int) -> DataFrame:
+    """Those rows of :func:`latest_by_run` that were the latest in one run."""
+    holds = (F.col("first_run") <= number) & (F.isnull("replaced_in") | (F.col("replaced_in") > number))
+    return versions.where(holds).drop("first_run", "replaced_in")
+
+
 def fold_versions(
     latest: DataFrame, arrived: DataFrame, family: EventFamily = CASH_EVENTS, buckets: Buckets | None = None
 ) -> DataFrame:

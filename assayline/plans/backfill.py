@@ -7,13 +7,20 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.config import CASH_EVENTS, FEEDS, EventFamily, Feed
 from assayline.functions.identifiers import valid_isin_sql
 from assayline.operators.entities import current_answers, with_lei
-from assayline.operators.mastering import check_latest, master
+from assayline.operators.mastering import (
+    check_latest,
+    check_records,
+    golden_records,
+    latest_by_run,
+    latest_in_run,
+    master,
+)
 from assayline.operators.quality import quality_kpi
 from assayline.operators.rules import passing
 from assayline.operators.standardise import to_bronze, to_silver
@@ -64,50 +71,53 @@ def run_delivery(delivery: Delivery, landing: Landing, warehouse: Warehouse) ->
 
 def backfill_kpi_history(past: Sequence[Delivery], warehouse: Warehouse) -> DataFrame:
     """Store only the KPI row of each run, and return the history."""
+    silver, by_record = _parsed_once(past)
+    if by_record.suit(silver):
+        silver = by_record.materialise(silver, "records")
 
-    def record(run: Run, silver: DataFrame, _seen: Archive) -> None:
-        checked = check_latest(silver)
+    def record(run: Run, seen: Archive) -> None:
+        checked = check_latest(silver.where(_is_in(seen)))
         run.store(KPI_TABLE, quality_kpi(checked, passing(checked).select(*EVENT_KEY).distinct(), run.time))
 
-    _for_each_run(past, _parsed_once(past)[0], warehouse, record)
+    concurrently(warehouse.spark, [partial(record, run, seen) for run, seen in _begin_runs(past, warehouse)])
     return read_kpi_history(warehouse)
 
 
 def backfill_published(past: Sequence[Delivery], warehouse: Warehouse) -> PublishedEvents:
     """Publish the versions that the daily job would have, without its files and intermediate tables.
 
+    A record version is shuffled once by record and once into the events' buckets, however many runs saw it.
     The runs' golden records do not depend on each other and are computed side by side; the merges do.
     """
-    parsed, count = _parsed_once(past)
-    buckets = event_buckets(parsed.where(valid_isin_sql("isin")), count)
-
-    def enrich(run: Run, silver: DataFrame, seen: Archive) -> None:
-        golden, answers = master(silver, buckets=buckets), current_answers(seen.read("lei_responses"))
+    silver, by_record = _parsed_once(past)
+    buckets = event_buckets(silver.where(valid_isin_sql("isin")), by_record.count)
+    runs = _begin_runs(past, warehouse)
+    dated = silver.withColumn("first_run", F.coalesce(*(F.when(_is_in(seen), run.number) for run, seen in runs)))
+    # The versions of a hot record are first reduced where they lie.
+    valid = passing(check_records(latest_by_run(by_record.deal(dated) if by_record.suit(silver) else dated)))
+    valid = buckets.materialise(valid, "reports") if buckets else materialise(valid, "reports")
+
+    def enrich(run: Run, seen: Archive) -> None:
+        golden = golden_records(latest_in_run(valid, run.number))
+        answers = current_answers(seen.read("lei_responses"), buckets)
         run.store(ENRICHED_TABLE, with_lei(golden, answers, buckets), buckets=buckets)
 
-    for run in _for_each_run(past, parsed, warehouse, enrich):
+    concurrently(warehouse.spark, [partial(enrich, run, seen) for run, seen in runs])
+    for run, _ in runs:
         publish_run(run)
     return PublishedEvents(warehouse)
 
 
-def _parsed_once(past: Sequence[Delivery]) -> tuple[DataFrame, int]:
-    """All stored silver rows, and the number of buckets for so many.
-
-    Unless a record is hot, they lie in buckets by record, so that no run shuffles them again.
-    """
+def _parsed_once(past: Sequence[Delivery]) -> tuple[DataFrame, Buckets]:
+    """All stored silver rows, and buckets by record for so many."""
     silver = materialise(archived_silver(past[-1].seen).drop("source_file"), "silver")
-    buckets = Buckets(RECORD_KEY, bucket_count(silver))
-    return buckets.materialise(silver, "records") if buckets.suit(silver) else silver, buckets.count
+    return silver, Buckets(RECORD_KEY, bucket_count(silver))
 
 
-def _for_each_run(
-    past: Sequence[Delivery], silver: DataFrame, warehouse: Warehouse, step: Callable[[Run, DataFrame, Archive], None]
-) -> list[Run]:
-    """Give each run the silver rows and the part of the archive that it had seen."""
+def _begin_runs(past: Sequence[Delivery], warehouse: Warehouse) -> list[tuple[Run, Archive]]:
+    """Each delivery's run, with the part of the archive that it had seen."""
+    return [(warehouse.begin_run(delivery.run_time), delivery.seen) for delivery in past]
 
-    def take_step(run: Run, seen: Archive) -> None:
-        step(run, silver.where(F.col("ingest_ts") < F.lit(seen.before)) if seen.before else silver, seen)
 
-    runs = [warehouse.begin_run(delivery.run_time) for delivery in past]
-    concurrently(warehouse.spark, [partial(take_step, run, delivery.seen) for run, delivery in zip(runs, past)])
-    return runs
+def _is_in(seen: Archive) -> Column:
+    return F.col("ingest_ts") < F.lit(seen.before) if seen.before else F.lit(True)

@@ -2,13 +2,21 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from assayline.config import DEPOSITARY
 from assayline.operators.entities import current_answers
-from assayline.operators.mastering import compare_outcomes, fold_versions, record_outcomes
+from assayline.operators.mastering import (
+    compare_outcomes,
+    fold_versions,
+    latest_by_run,
+    latest_in_run,
+    latest_versions,
+    record_outcomes,
+)
 from assayline.operators.merging import merge_actions, publish_drift
 from assayline.operators.versions import trace_published
 from assayline.plans.backfill import backfill_published, deliveries
@@ -33,7 +41,7 @@ from assayline.sources.folders import COMPACT_PARQUET
 from assayline.sources.warehouse import VersionedTable, Warehouse
 from assayline.streaming.refresh import refresh_golden
 from tests.builders import at, frame, isin, issuer_line, message_file, record, response, write_archive
-from tests.support import values_of
+from tests.support import bag, values_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -174,8 +182,8 @@ def test_a_stream_shuffles_its_valid_records_once_for_all_event_tables(spark, wa
 
 def test_a_backfilled_run_shuffles_its_records_only_by_instrument(backfilled):
     warehouse, shuffles = backfilled
-    # The other two are those of the registry responses.
-    assert shuffles[ENRICHED_TABLE] == 3
+    # The records were shuffled by instrument for all runs together; this one is that of the registry's answers.
+    assert shuffles[ENRICHED_TABLE] == 1
     drift = publish_drift(PublishedEvents(warehouse).read(), warehouse.table(ENRICHED_TABLE).read())
     assert values_of(drift, "isin", "drift") == [(isin(1), "WITHDRAWN")]
 
@@ -253,3 +261,19 @@ def test_the_previous_version_is_read_from_its_stored_copy_without_a_shuffle(bac
     earlier = PublishedEvents(backfilled[0]).read_with_versions(as_of=1)
     assert planned_shuffles(earlier) == 0
     assert values_of(earlier, "isin", "changed_in_version") == [(isin(1), 1)]
+
+
+def test_one_shuffle_finds_the_latest_versions_of_all_runs_however_late_they_arrive(spark):
+    histories = list(product([None, at("2026-02-01"), at("2026-02-02")], repeat=4))
+    rows = [
+        record(source_ref=reference, received_ts=time, first_run=number)
+        for reference, times in zip([None, "", *map(str, range(len(histories)))], histories)
+        for number, time in zip((1, 2, 2, 3), times)
+    ]
+    silver = frame(spark, [*rows, record(source_ref="new", first_run=3)], f"{SILVER}, first_run int")
+    versions = latest_by_run(Buckets(RECORD_KEY, 3).deal(silver))
+    assert planned_shuffles(versions) == 1
+    for number in (1, 2, 3):
+        assert bag(latest_in_run(versions, number)) == bag(
+            latest_versions(silver.where(f"first_run <= {number}").drop("first_run"))
+        )
