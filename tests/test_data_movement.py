@@ -277,3 +277,12 @@ def test_one_shuffle_finds_the_latest_versions_of_all_runs_however_late_they_arr
         assert bag(latest_in_run(versions, number)) == bag(
             latest_versions(silver.where(f"first_run <= {number}").drop("first_run"))
         )
+
+
+def test_the_actions_of_a_merge_are_told_without_a_shuffle(spark, backfilled):
+    merged, buckets = PublishedEvents(backfilled[0]).read_bucketed()
+    changes, source = (backfilled[0].table(name).read_bucketed()[0] for name in (CHANGE_LOG_TABLE, ENRICHED_TABLE))
+    with scoped_settings(spark, NO_BROADCAST):
+        actions = merge_actions(merged, changes, source, buckets=buckets)
+        assert planned_shuffles(actions) == 0
+        assert values_of(actions, "isin", "merge_action") == [(isin(1), "KEPT"), (isin(2), "INSERTED")]
